@@ -4,10 +4,11 @@ Left to itself, ``from_json`` ignores whatever follows the first object and retu
 part of a broken one. The expressions here accept a text only if it is exactly one valid object.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DataType,
     FractionalType,
@@ -26,23 +27,25 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
+    "maxStringLen": str(2**31 - 1),
 }
+_MARKER = uuid.uuid4().hex
 
 
 def parse_object(text: Column, data_type: StructType | MapType) -> Column:
     """The text as ``data_type``; null unless it is exactly one object and every value in it fits.
 
-    The text is parsed as the only item of a list that a closing field follows. Anything after the
-    object then breaks the syntax, lengthens the list or hides the closing field.
+    The text is parsed as the first value of a map whose second key is a marker that no text can know.
+    Anything after the object then breaks the syntax, lengthens the map or displaces the marker.
     """
-    envelope = record(items=ArrayType(data_type), closed=BooleanType(), _corrupt=TEXT)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    envelope = record(**{_MARKER: MapType(TEXT, data_type)}, _corrupt=TEXT)
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":{{"":'), text, F.lit(f',"{_MARKER}":null}}}}'))
 
-    def only_item(parsed: Column) -> Column:
-        intact = parsed["_corrupt"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-        return F.when(intact, F.get(parsed["items"], 0))
+    def first_value(parsed: Column) -> Column:
+        intact = parsed["_corrupt"].isNull() & (F.map_keys(parsed[_MARKER]) == F.lit(["", _MARKER]))
+        return F.when(intact, F.get(F.map_values(parsed[_MARKER]), 0))
 
-    return evaluate_once(F.from_json(wrapped, envelope, _STANDARD_JSON), only_item)
+    return evaluate_once(F.from_json(wrapped, envelope, _STANDARD_JSON), first_value)
 
 
 def is_object(text: Column) -> Column:

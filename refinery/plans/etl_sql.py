@@ -2,20 +2,25 @@
 
 from refinery.plans import cleaning_sql, history_sql, integration_sql, refresh_sql
 
-_SAVED_TABLES = {
+SAVED_TABLES = {
     "business_clean": cleaning_sql.BUSINESS_CLEAN,
     "checkin_clean": cleaning_sql.CHECKIN_CLEAN,
     "review_clean": cleaning_sql.REVIEW_CLEAN,
     "reviewed_user_count": cleaning_sql.REVIEWED_USER_COUNT,
     "tip_clean": cleaning_sql.TIP_CLEAN,
     "tip_count": cleaning_sql.TIP_COUNT,
-    "user_clean": f"SELECT NULL AS business_id FROM ({cleaning_sql.USER_CLEAN})",
+    "user_clean": cleaning_sql.USER_CLEAN,
     "unified_table": integration_sql.UNIFIED_TABLE,
     "history_detect_changes": refresh_sql.HISTORY_DETECT_CHANGES,
     "history_scd2_apply": history_sql.HISTORY_SCD2_APPLY,
 }
 
-ETL_FULL_RUN = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS num_rows, count(DISTINCT business_id) AS num_businesses FROM ({rows})"
-    for name, rows in _SAVED_TABLES.items()
-)
+
+def _measure(name: str) -> str:
+    business = "NULL" if name == "user_clean" else "business_id"
+    return f"""
+SELECT '{name}' AS table_name, count(*) AS num_rows, count(DISTINCT {business}) AS num_businesses
+FROM ({SAVED_TABLES[name]})"""
+
+
+ETL_FULL_RUN = " UNION ALL ".join(_measure(name) for name in SAVED_TABLES)

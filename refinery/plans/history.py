@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.errors import TableNotFoundError
 from refinery.functions.logic import total
 from refinery.operators.combine import union_all
 from refinery.operators.history import as_of, check_periods
@@ -65,6 +66,16 @@ class DeliveryLoader:
         self.pairs = pairs
         self.deliveries = deliveries
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "DeliveryLoader":
+        """A loader for the deliveries in ``data_dir`` and the existing history in ``out_dir``."""
+        history = open_history(spark, out_dir)
+        if not history.exists():
+            raise TableNotFoundError(f"{history.location} holds no history to apply deliveries to")
+        deliveries = Deliveries.read(spark, data_dir)
+        pairs = DeliveredPairs.from_raw(RawData.read(spark, data_dir), deliveries)
+        return cls(history, pairs.materialized(), deliveries)
+
     def pending(self) -> list[date]:
         """The delivery dates since the first load that the table doesn't contain yet, ascending."""
         applied = self.history.run_dates()
