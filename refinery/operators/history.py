@@ -40,44 +40,46 @@ def detect_changes(source: DataFrame, target: DataFrame, keys: Sequence[str], ti
     return compared.select(*source.columns, change_type.alias("change_type")).dropna(subset="change_type")
 
 
-def detect_tracked_changes(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], tracked: Sequence[str]
-) -> DataFrame:
-    """One row per key whose set of ``tracked`` tuples differs between the sides, null equalling null.
+def compare_tuples(source: DataFrame, target: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Per key, its distinct ``tracked`` tuples counted ``in_source``, ``in_target`` and ``in_both``.
 
-    ``added`` counts the tuples that only the source has and ``removed`` those that only the target has.
+    Null equals null, in keys as well as in tuples.
     """
     sides = union_sparse(
         source.select(*keys, *tracked, F.lit(True).alias("_source")),
         target.select(*keys, *tracked, F.lit(True).alias("_target")),
     )
     tuples = sides.groupBy(*keys, *tracked).agg(F.max("_source").alias("_source"), F.max("_target").alias("_target"))
-    change_type = F.when(F.count("_target") == 0, NEW).when(F.count("_source") == 0, GONE).otherwise(CHANGED)
-    compared = tuples.groupBy(*keys).agg(
-        change_type.alias("change_type"),
-        F.count_if(F.col("_target").isNull()).alias("added"),
-        F.count_if(F.col("_source").isNull()).alias("removed"),
+    return tuples.groupBy(*keys).agg(
+        F.count("_source").alias("in_source"),
+        F.count("_target").alias("in_target"),
+        F.count_if(F.col("_source") & F.col("_target")).alias("in_both"),
     )
-    return compared.where(F.col("added") + F.col("removed") > 0)
 
 
-def apply_changes(
-    history: DataFrame, changes: DataFrame, keys: Sequence[str], day: date, *, reopen: bool = True
-) -> DataFrame:
-    """Close the current rows of changed keys on ``day``, and insert the changes as current versions.
+def differing_keys(compared: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of ``compare_tuples``, the keys whose sets differ: the ``change_type``, tuples ``added`` and ``removed``."""
+    in_source, in_target, in_both = F.col("in_source"), F.col("in_target"), F.col("in_both")
+    return compared.where(in_source + in_target > 2 * in_both).select(
+        *keys,
+        F.when(in_target == 0, NEW).when(in_source == 0, GONE).otherwise(CHANGED).alias("change_type"),
+        (in_source - in_both).alias("added"),
+        (in_target - in_both).alias("removed"),
+    )
+
 
-    ``changes`` are whole rows with a ``change_type``, as ``detect_changes`` gives them. Without
-    ``reopen``, changed keys are only closed and flagged, and just the new keys are inserted.
-    Rows that are already closed never change, and nothing is deleted.
+def close_versions(rows: DataFrame, changes: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
+    """End each open row on the ``start_date`` of its key's first change from a later load, if there is one.
+
+    On both sides the column ``load`` numbers the loads, from 0. A key has one closing per load at most,
+    which bounds each window.
     """
-    changed_keys = changes.where(F.col("change_type") == CHANGED).select(*keys).distinct()
-    marked = join_on(history, changed_keys.withColumn("_changed", F.lit(True)), keys, "left", match_nulls=True)
-    closes = F.col("flag") & F.col("_changed").isNotNull()
-    closed = marked.withColumns(
-        {"end_date": F.when(closes, F.lit(day)).otherwise(F.col("end_date")), "flag": F.col("flag") & ~closes}
-    )
-    inserts = changes if reopen else changes.where(F.col("change_type") == NEW)
-    return closed.drop("_changed").unionByName(open_versions(inserts.drop("change_type"), day))
+    closings = changes.select(*keys, F.col(load).alias("_closed_by"), F.col("start_date").alias("_closed_on")).distinct()
+    previous = F.lag("_closed_by", default=0).over(Window.partitionBy(*keys).orderBy("_closed_by"))
+    is_next = (F.col("_previous") <= F.col(load)) & (F.col(load) < F.col("_closed_by"))
+    marked = join_on(rows, closings.withColumn("_previous", previous), keys, "left", match_nulls=True, where=is_next)
+    validity = {"end_date": F.coalesce("_closed_on", "end_date"), "flag": F.col("_closed_on").isNull()}
+    return marked.withColumns(validity).select(*rows.columns)
 
 
 def as_of(history: DataFrame, day: date) -> DataFrame:

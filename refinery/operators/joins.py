@@ -42,4 +42,5 @@ def join_on(
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, null matching null."""
-    return join_on(rows, other.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
+    # Spark would move a semi join below the projections that make ``rows`` narrow, and shuffle them wide.
+    return join_on(rows, other.select(*keys).distinct(), keys, match_nulls=True)

@@ -29,38 +29,33 @@ def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
         raise DataCheckError(f"a merge source must not repeat a key, but has {repeated.asDict()}")
 
 
-def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    update: Sequence[str] | None = None,
-    *,
-    newer_by: Sequence[str] = (),
-) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Sequence[str] | None = None) -> DataFrame:
     """The target after a merge, with a ``merge_action`` of 'updated', 'inserted' or 'kept' on each row.
 
-    A matched target row takes the source's ``update`` columns (by default all), nulls included. With
-    ``newer_by`` it does so only if the source row is greater in those columns. An unmatched source
-    row is inserted whole. Null keys match nothing, and a source that repeats a key is refused.
+    A matched target row takes the source's ``update`` columns (by default all), nulls included. An
+    unmatched source row is inserted whole. Null keys match nothing, and a source that repeats a key
+    is refused.
 
     A full outer join could be neither broadcast nor split, so matches and inserts are found apart.
     """
     require_unique_keys(source, keys)
-    source = source.select(*target.columns)
-    offers = source.select(*keys, F.struct(*source.columns).alias("_offer"))
-    offer = F.col("_offer")
-    accepted = offer.isNotNull()
-    if newer_by:
-        accepted &= F.struct(*(offer[name].alias(name) for name in newer_by)) > F.struct(*newer_by)
     if update is None:
         update = [name for name in target.columns if name not in keys]
-    changes = {name: F.when(accepted, offer[name]).otherwise(F.col(name)) for name in update}
-    changes["merge_action"] = F.when(accepted, "updated").otherwise("kept")
+    offers = source.select(*keys, F.struct(*update).alias("_offer"))
+    matched = F.col("_offer").isNotNull()
+    changes = {name: F.when(matched, F.col("_offer")[name]).otherwise(F.col(name)) for name in update}
+    changes["merge_action"] = F.when(matched, "updated").otherwise("kept")
     existing = join_on(target, offers, keys, "left").withColumns(changes).drop("_offer")
-    inserted = join_on(source, target.select(*keys).distinct(), keys, "left_anti")
+    inserted = join_on(source.select(*target.columns), target.select(*keys).distinct(), keys, "left_anti")
     return existing.unionByName(inserted.withColumn("merge_action", F.lit("inserted")))
 
 
+def newer_rows(source: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The source rows that no target row of their key equals or beats in the ``order`` columns, null lowest."""
+    saved = target.select(*keys, F.struct(*order).alias("_saved"))
+    return join_on(source, saved, keys, "left_anti", where=F.col("_saved") >= F.struct(*order))
+
+
 def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source's rows, and the target's rows of all other keys. Null keys match nothing."""
     kept = join_on(target, source.select(*keys).distinct(), keys, "left_anti")

@@ -41,21 +41,20 @@ def on_star_scale() -> Column:
 
 
 def typed_businesses(
-    raw: DataFrame, separator: str = LIST_SEPARATOR, *, keep_uncategorised: bool = False
+    raw: DataFrame, *carried: str, separator: str = LIST_SEPARATOR, keep_uncategorised: bool = False
 ) -> DataFrame:
-    """One converted row per listing and category, before any is dropped."""
+    """One converted row per listing and category, before any is dropped, followed by the ``carried`` columns."""
     place = ["city", "state", "postal_code"]
-    listings = raw.select(
-        "business_id", "name", "address", *place, *BUSINESS_NUMBERS, "categories", "attributes.ByAppointmentOnly"
-    )
+    columns = ["business_id", "name", "address", *place, *BUSINESS_NUMBERS, "categories"]
+    listings = raw.select(*columns, "attributes.ByAppointmentOnly", *carried)
     listings = strip_non_alphanumeric(cast_columns(listings, BUSINESS_TYPES), ["business_id", *place])
     flat = explode_list(listings, "categories", separator, keep_null=keep_uncategorised)
     return strip_non_alphanumeric(flat, ["categories"])
 
 
-def clean_businesses(raw: DataFrame) -> DataFrame:
+def clean_businesses(raw: DataFrame, *carried: str) -> DataFrame:
     """The distinct rows per business and category that have sound stars and review counts."""
-    return drop_negative(typed_businesses(raw), BUSINESS_NUMBERS).distinct()
+    return drop_negative(typed_businesses(raw, *carried), BUSINESS_NUMBERS).distinct()
 
 
 def report_businesses(raw: DataFrame) -> DataFrame:
@@ -144,9 +143,9 @@ def clean_users(raw: DataFrame) -> DataFrame:
     return drop_negative(typed_users(raw), USER_NUMBERS)
 
 
-def valid_accounts(raw: DataFrame) -> DataFrame:
+def valid_accounts(raw: DataFrame, *carried: str) -> DataFrame:
     """The accounts behind ``clean_users``, without multiplying each by its elite entries and friends."""
-    with_both_lists = _accounts(raw).where(F.col("elite").isNotNull() & F.col("friends").isNotNull())
+    with_both_lists = _accounts(raw, *carried).where(F.col("elite").isNotNull() & F.col("friends").isNotNull())
     return drop_negative(_typed_accounts(with_both_lists.drop("elite", "friends")), USER_NUMBERS)
 
 
@@ -155,8 +154,9 @@ def report_users(raw: DataFrame) -> DataFrame:
     return negative_null_report(typed_users(raw), USER_NUMBERS)
 
 
-def _accounts(raw: DataFrame) -> DataFrame:
-    return raw.select("user_id", "name", "review_count", "member_since", "average_stars", "elite", "friends", "fans")
+def _accounts(raw: DataFrame, *carried: str) -> DataFrame:
+    columns = ["user_id", "name", "review_count", "member_since", "average_stars", "elite", "friends", "fans"]
+    return raw.select(*columns, *carried)
 
 
 def _typed_accounts(accounts: DataFrame) -> DataFrame:

@@ -23,16 +23,17 @@ from refinery.plans.integration import (
     unify,
 )
 from refinery.plans.loading import load_export
-from refinery.plans.refresh import DeliveredPairs, find_later_reviews
+from refinery.plans.refresh import find_later_reviews, reviewed_again_from_saved
 from refinery.session import run_together
 from refinery.sources.files import Folder
 from refinery.sources.history_table import HistoryTable
 from refinery.sources.inputs import Deliveries, RawData
 from refinery.sources.scratch import output_folder
-from refinery.sources.tables import Table, save_tables
+from refinery.sources.tables import Table, save_missing_tables, save_tables
 
 logger = logging.getLogger(__name__)
 
+_HISTORY = "history_scd2_apply"
 MANIFEST_TABLES = (
     "business_clean",
     "checkin_clean",
@@ -43,7 +44,7 @@ MANIFEST_TABLES = (
     "user_clean",
     "unified_table",
     "history_detect_changes",
-    "history_scd2_apply",
+    _HISTORY,
 )
 
 
@@ -87,7 +88,7 @@ class FullRun:
         self.run_date, self.merge_date = run_date, merge_date
         self.raw = RawData.read(spark, data_dir)
         self.deliveries = Deliveries.read(spark, data_dir)
-        self.history = HistoryTable(spark, f"{out_dir}/history_scd2_apply", PAIR)
+        self.history = HistoryTable(spark, f"{out_dir}/{_HISTORY}", PAIR)
         self._claim_output()
 
     def run(self) -> DataFrame:
@@ -134,10 +135,11 @@ class FullRun:
 
     def detect_changes(self) -> None:
         """Save the unified rows that the deliveries add or give a later review."""
-        pairs = DeliveredPairs.from_cleaned(self.raw, self.deliveries, self._counts, self.read("review_clean"))
-        first_version = self.history.read(self.history.version(1))
-        changes = find_later_reviews(pairs.unified_rows(self.deliveries), first_version)
-        self._save_unfinished({"history_detect_changes": changes})
+        changes = self._table("history_detect_changes")
+        if not changes.exists():
+            deliveries = self.deliveries.all_on(self.merge_date)
+            source = reviewed_again_from_saved(self.raw, deliveries, self._counts, self.read("review_clean"))
+            changes.overwrite(find_later_reviews(source, self.history.current()))
 
     def merge(self) -> None:
         """Merge the saved changes into the history."""
@@ -162,11 +164,10 @@ class FullRun:
         return combine_counts(self.read("tip_count"), self.read("checkin_clean"), self.read("reviewed_user_count"))
 
     def _table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.out_dir}/{name}")
+        return self.history if name == _HISTORY else Table(self.spark, f"{self.out_dir}/{name}")
 
     def _save_unfinished(self, tables: Mapping[str, DataFrame]) -> None:
-        unfinished = {name: rows for name, rows in tables.items() if not self._table(name).exists()}
-        save_tables(self.spark, self.out_dir, unfinished)
+        save_missing_tables(self.spark, self.out_dir, tables)
 
     def _claim_output(self) -> None:
         """Refuse to resume a run that had other parameters, whose finished tables would be the wrong ones."""

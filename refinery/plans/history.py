@@ -4,6 +4,7 @@ The rows of one user and business, usually one per category, are versioned toget
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from refinery.functions.logic import total
 from refinery.operators.combine import union_all
 from refinery.operators.history import as_of, check_periods
 from refinery.plans.integration import PAIR, unify
-from refinery.plans.refresh import DeliveredPairs, find_later_reviews
+from refinery.plans.refresh import Timeline, find_later_reviews
 from refinery.session import run_together
 from refinery.sources.backups import back_up, restore
 from refinery.sources.history_table import HistoryTable
@@ -40,67 +41,74 @@ def flag_changes(history: HistoryTable, source: DataFrame, run_date: date) -> Da
     A changed pair is left without a current row, so closed rows count as known too; otherwise a
     rerun would take the pair for a new one.
     """
-    changes = materialize(find_later_reviews(source, history.read()))
-    return history.merge(changes, run_date, reopen=False)
+    return history.merge(find_later_reviews(source, history.read(among=source)), run_date, reopen=False)
 
 
 def prepare_versions(history: HistoryTable, source: DataFrame, run_date: date) -> Version:
     """Write, but don't yet publish, new versions for the pairs that are new or have a later review."""
-    changes = materialize(find_later_reviews(source, history.current()))
-    return history.prepare_merge(changes, run_date)
+    return history.prepare_merge(find_later_reviews(source, history.current(among=source)), run_date)
 
 
 def add_versions(history: HistoryTable, source: DataFrame, run_date: date) -> DataFrame:
     """Close the current rows of changed pairs and insert new versions and new pairs; return the whole table."""
-    return history.read(history.publish(prepare_versions(history, source, run_date)))
+    history.finish_merge(prepare_versions(history, source, run_date))
+    return history.read()
 
 
 class DeliveryLoader:
-    """Applies deliveries, one date after another, to a history that was started from the same first export.
+    """Applies the deliveries of ``days`` one after another; ``rows`` are their unified rows by ``run_date``.
 
     The table records the dates it contains, so a new loader continues where a stopped one left off.
     """
 
-    def __init__(self, history: HistoryTable, pairs: DeliveredPairs, deliveries: Deliveries):
+    def __init__(self, history: HistoryTable, days: Sequence[date], rows: DataFrame | None):
         self.history = history
-        self.pairs = pairs
-        self.deliveries = deliveries
+        self.days = list(days)
+        self.rows = rows
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "DeliveryLoader":
-        """A loader for the deliveries in ``data_dir`` and the existing history in ``out_dir``."""
+        """A loader for the deliveries in ``data_dir`` and a history that was started from its first export.
+
+        Rows that came late, under a date that the history has passed, take effect with the next delivery.
+        """
         history = open_history(spark, out_dir)
         if not history.exists():
             raise TableNotFoundError(f"{history.location} holds no history to apply deliveries to")
         deliveries = Deliveries.read(spark, data_dir)
-        pairs = DeliveredPairs.from_raw(RawData.read(spark, data_dir), deliveries)
-        return cls(history, pairs.materialized(), deliveries)
+        days = deliveries.dates_after(history.run_dates()[-1])
+        if not days:
+            return cls(history, days, None)
+        timeline = Timeline.of(RawData.read(spark, data_dir), deliveries.not_before(days[0]))
+        return cls(history, days, materialize(timeline.during()))
 
     def pending(self) -> list[date]:
-        """The delivery dates since the first load that the table doesn't contain yet, ascending."""
-        applied = self.history.run_dates()
-        return [day for day in self.deliveries.dates_after(applied[0]) if day not in applied]
+        """The delivery dates that the table doesn't contain yet, ascending."""
+        reached = self.history.run_dates()[-1]
+        return [day for day in self.days if day > reached]
 
     def prepare(self, day: date) -> Version:
-        """Do all the work of a delivery except publishing it."""
-        return prepare_versions(self.history, self.pairs.unified_rows(self.deliveries.until(day)), day)
+        """Do all the work of the first pending delivery except publishing it."""
+        if [day] != self.pending()[:1]:
+            raise ValueError(f"{day} is not the next of the pending deliveries {self.pending()}")
+        return prepare_versions(self.history, self.rows.where(F.col("run_date") == day), day)
 
     def apply(self, day: date) -> bool:
         """Save a delivery wholly or not at all; false if the table already contains it."""
         if day in self.history.run_dates():
             logger.info("skipping the delivery of %s, which is already applied", day)
             return False
-        self.history.publish(self.prepare(day))
+        self.history.finish_merge(self.prepare(day))
         logger.info("applied the delivery of %s", day)
         return True
 
     def catch_up(self) -> DataFrame:
-        """Apply all pending deliveries, check that the periods are sound, and return the whole table."""
+        """Apply all pending deliveries, check that their pairs' periods are sound, and return the whole table."""
         for day in self.pending():
             self.apply(day)
-        rows = self.history.read()
-        check_periods(rows, self.history.keys)
-        return rows
+        if self.rows is not None:
+            check_periods(self.history.read(among=self.rows), self.history.keys)
+        return self.history.read()
 
 
 def summarise_history(history: DataFrame) -> DataFrame:
@@ -120,16 +128,22 @@ def summarise_history(history: DataFrame) -> DataFrame:
     )
 
 
-def _first_load(spark: SparkSession, data_dir: str, out_dir: str | None, run_date: date) -> DeliveryLoader:
-    """Start the history afresh, and meanwhile gather what the deliveries will need from the first export."""
-    raw, deliveries = RawData.read(spark, data_dir), Deliveries.read(spark, data_dir)
+def _start(timeline: Timeline, out_dir: str | None, run_date: date) -> tuple[HistoryTable, DataFrame]:
+    """Start the history afresh, and meanwhile work out the rows that the deliveries bring."""
+    spark = timeline.pairs.sparkSession
     history = open_history(spark, output_folder(spark, out_dir))
-    _, pairs = run_together(
-        spark,
-        lambda: history.start(unify(raw), run_date),
-        lambda: DeliveredPairs.from_raw(raw, deliveries).materialized(),
+    _, delivered = run_together(
+        spark, lambda: history.start(timeline.before().unify(), run_date), lambda: materialize(timeline.during())
     )
-    return DeliveryLoader(history, pairs, deliveries)
+    return history, delivered
+
+
+def _start_with_loader(spark: SparkSession, data_dir: str, out_dir: str | None, run_date: date) -> DeliveryLoader:
+    deliveries = Deliveries.read(spark, data_dir)
+    days = deliveries.dates_after(run_date)
+    timeline = Timeline.of(RawData.read(spark, data_dir), deliveries.not_before(min(days, default=run_date)))
+    history, delivered = _start(timeline, out_dir, run_date)
+    return DeliveryLoader(history, days, delivered)
 
 
 def history_initial_load(
@@ -147,8 +161,8 @@ def history_merge(
     merge_date: date = MERGE_DATE,
 ) -> DataFrame:
     """Start the history, then close and flag the pairs that the deliveries changed and insert the new ones."""
-    loader = _first_load(spark, data_dir, out_dir, run_date)
-    return flag_changes(loader.history, loader.pairs.unified_rows(loader.deliveries), merge_date)
+    history, delivered = _start(Timeline.of_one_run(spark, data_dir, merge_date), out_dir, run_date)
+    return flag_changes(history, delivered, merge_date)
 
 
 def history_scd2_apply(
@@ -159,8 +173,8 @@ def history_scd2_apply(
     merge_date: date = MERGE_DATE,
 ) -> DataFrame:
     """Start the history, then merge all deliveries at once as new versions."""
-    loader = _first_load(spark, data_dir, out_dir, run_date)
-    return add_versions(loader.history, loader.pairs.unified_rows(loader.deliveries), merge_date)
+    history, delivered = _start(Timeline.of_one_run(spark, data_dir, merge_date), out_dir, run_date)
+    return add_versions(history, delivered, merge_date)
 
 
 def history_scd2_deliveries(
@@ -171,11 +185,11 @@ def history_scd2_deliveries(
     The first delivery is abandoned after its files are written, a new loader takes over, and the
     last delivery is offered a second time. None of that shows in the table.
     """
-    stopped = _first_load(spark, data_dir, out_dir, run_date)
+    stopped = _start_with_loader(spark, data_dir, out_dir, run_date)
     for day in stopped.pending()[:1]:
         stopped.prepare(day)
     history = HistoryTable(spark, stopped.history.location, PAIR)
-    resumed = DeliveryLoader(history, stopped.pairs, stopped.deliveries)
+    resumed = DeliveryLoader(history, stopped.days, stopped.rows)
     resumed.catch_up()
     resumed.apply(history.run_dates()[-1])
     return history.read()
@@ -189,7 +203,7 @@ def history_as_of(
     day: date = date(2024, 1, 15),
 ) -> DataFrame:
     """Save the history of all deliveries, and read from it the unified table as it was recorded on ``day``."""
-    return as_of(_first_load(spark, data_dir, out_dir, run_date).catch_up(), day)
+    return as_of(_start_with_loader(spark, data_dir, out_dir, run_date).catch_up(), day)
 
 
 def history_backup_restore(
@@ -202,10 +216,10 @@ def history_backup_restore(
     """Back the history up before and after a merge, restore both copies to new places, and summarise each."""
     out_dir = output_folder(spark, out_dir)
     backup_dir = f"{out_dir}/backups"
-    loader = _first_load(spark, data_dir, out_dir, run_date)
-    back_up(loader.history, backup_dir, run_date)
-    add_versions(loader.history, loader.pairs.unified_rows(loader.deliveries), merge_date)
-    back_up(loader.history, backup_dir, merge_date)
+    history, delivered = _start(Timeline.of_one_run(spark, data_dir, merge_date), out_dir, run_date)
+    back_up(history, backup_dir, run_date)
+    add_versions(history, delivered, merge_date)
+    back_up(history, backup_dir, merge_date)
 
     def restored_summary(day: date) -> DataFrame:
         rows = restore(open_history(spark, f"{out_dir}/restored/{day}"), backup_dir, day)

@@ -25,7 +25,8 @@ PAIR = ("user_id", "business_id")
 _COUNTS = ("tip_count", "checkin_count", "num_of_user_who_reviewed")
 _LISTING = ("business_name", "city", "state", "postal_code", "stars", "review_count", "categories")
 _PROFILE = ("user_name", "member_since")
-UNIFIED_COLUMNS = (*PAIR, *_COUNTS, *_LISTING, "avg_stars_single_user", "latest_review_date", *_PROFILE)
+PAIR_SUMMARY = ("avg_stars_single_user", "latest_review_date")
+UNIFIED_COLUMNS = (*PAIR, *_COUNTS, *_LISTING, *PAIR_SUMMARY, *_PROFILE)
 
 
 def summarise_pairs(reviews: DataFrame) -> DataFrame:
@@ -35,26 +36,26 @@ def summarise_pairs(reviews: DataFrame) -> DataFrame:
     )
 
 
-def combine_counts(tips: DataFrame, checkins: DataFrame, reviewing_users: DataFrame) -> DataFrame:
-    """The three per-business counts side by side, for the businesses that have a tip."""
-    return tips.join(checkins, "business_id", "left").join(reviewing_users, "business_id", "left")
+def combine_counts(tips: DataFrame, *others: DataFrame) -> DataFrame:
+    """Counts per business side by side, for the businesses that have a tip. Each input has one row per business."""
+    for counts in others:
+        tips = tips.join(counts, "business_id", "left")
+    return tips
 
 
-def count_activity(raw: RawData) -> DataFrame:
-    """``combine_counts`` straight from the raw datasets."""
-    return combine_counts(
-        count_tips(clean_tips(raw.tip)), count_checkins(raw.checkin), count_reviewing_users(valid_reviews(raw.review))
-    )
+def count_tips_and_checkins(raw: RawData) -> DataFrame:
+    """The counts of the unified table that no review affects."""
+    return combine_counts(count_tips(clean_tips(raw.tip)), count_checkins(raw.checkin))
 
 
-def listing_details(businesses: DataFrame) -> DataFrame:
+def listing_details(businesses: DataFrame, *carried: str) -> DataFrame:
     """What the unified table shows of clean listings: normally one row per business and category."""
-    return businesses.withColumnRenamed("name", "business_name").select("business_id", *_LISTING).distinct()
+    return businesses.withColumnRenamed("name", "business_name").select("business_id", *_LISTING, *carried).distinct()
 
 
-def profile_details(users: DataFrame) -> DataFrame:
+def profile_details(users: DataFrame, *carried: str) -> DataFrame:
     """What the unified table shows of clean accounts: normally one row per user."""
-    return users.select("user_id", *_PROFILE).distinct()
+    return users.select("user_id", *_PROFILE, *carried).distinct()
 
 
 @dataclass(frozen=True)
@@ -69,12 +70,14 @@ class UnifiedParts:
     @classmethod
     def from_raw(cls, raw: RawData) -> "UnifiedParts":
         """Clean and reduce the raw datasets, reading and shuffling only what the unified table needs."""
-        return cls(
-            counts=count_activity(raw),
-            listings=listing_details(clean_businesses(raw.business)),
-            pairs=summarise_pairs(review_facts(raw.review)),
-            profiles=profile_details(valid_accounts(raw.user)),
-        )
+        counts = combine_counts(count_tips_and_checkins(raw), count_reviewing_users(valid_reviews(raw.review)))
+        return cls.with_details(raw, counts, summarise_pairs(review_facts(raw.review)))
+
+    @classmethod
+    def with_details(cls, raw: RawData, counts: DataFrame, pairs: DataFrame) -> "UnifiedParts":
+        """Complete given counts and pairs by the listings and accounts of the raw datasets."""
+        listings, profiles = listing_details(clean_businesses(raw.business)), profile_details(valid_accounts(raw.user))
+        return cls(counts, listings, pairs, profiles)
 
     def unify(self) -> DataFrame:
         """One row per business with a tip, category and reviewing user; what is missing is null.
@@ -84,22 +87,25 @@ class UnifiedParts:
         while they are on the right of an outer join. Distinct parts give distinct rows, so the wide
         result is never shuffled.
         """
-        return union_sparse(self.reviewed_rows(), _without_reviews(self._businesses()))
-
-    def reviewed_rows(self) -> DataFrame:
-        """The unified rows that belong to one of the ``pairs``."""
         # Users are attached first, while there is still one narrow row per pair.
-        pairs = join_on(self.pairs, self.profiles, ["user_id"], "left")
-        return join_on(pairs, self._businesses(), ["business_id"]).select(*UNIFIED_COLUMNS)
-
-    def unified_pairs(self) -> DataFrame:
-        """Just the pairs of the unified table and their ``latest_review_date``, one row each."""
-        reviewed = join_on(self.pairs, self.counts, ["business_id"], "left_semi")
-        return union_sparse(reviewed, _without_reviews(self.counts)).select(*PAIR, "latest_review_date")
+        reviewed = join_on(self._pairs_with_profiles(), self.business_side(), ["business_id"])
+        return union_sparse(reviewed.select(*UNIFIED_COLUMNS), _without_reviews(self.business_side()))
 
-    def _businesses(self) -> DataFrame:
+    def business_side(self) -> DataFrame:
+        """The columns of the unified table that depend on the business alone: a row per business and listing."""
         return self.counts.join(self.listings, "business_id", "left")
 
+    def pair_side(self) -> DataFrame:
+        """The other columns, a row per pair and profile; a business without reviews has one row of nulls.
+
+        Joined to ``business_side`` with null matching null, it gives the unified table.
+        """
+        reviewed = self._pairs_with_profiles().where(F.col("business_id").isNotNull())
+        return union_sparse(reviewed, _without_reviews(self.counts).select("business_id"))
+
+    def _pairs_with_profiles(self) -> DataFrame:
+        return join_on(self.pairs, self.profiles, ["user_id"], "left")
+
 
 def unify(raw: RawData) -> DataFrame:
     """The unified table of the raw datasets."""

@@ -2,22 +2,25 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refinery.operators.combine import check_rows_conserved, union_all
-from refinery.operators.history import detect_changes, detect_tracked_changes
+from refinery.operators.combine import check_rows_conserved, union_all, union_sparse
+from refinery.operators.history import OPEN_END, compare_tuples, detect_changes, differing_keys
 from refinery.operators.joins import join_on, with_keys_in
 from refinery.operators.merge import latest_per_key, replace_keys
 from refinery.plans.cleaning import clean_businesses, slim_reviews, valid_accounts, valid_reviews
 from refinery.plans.integration import (
     PAIR,
+    PAIR_SUMMARY,
+    UNIFIED_COLUMNS,
     UnifiedParts,
-    count_activity,
+    combine_counts,
+    count_tips_and_checkins,
     listing_details,
     profile_details,
-    summarise_pairs,
     unify,
 )
 from refinery.schemas import DELIVERY_ORDER, REVIEW
@@ -36,6 +39,9 @@ TRACKED_COLUMNS = (
     "user_name",
 )
 
+# The run dates from which, and before which, a form of a record stands; null leaves that end open.
+_PERIOD = ("since", "until")
+
 
 def add_reviews(first: DataFrame, delivered: DataFrame) -> DataFrame:
     """All raw reviews of the first export and of later deliveries; ``batch_date`` is null for the former."""
@@ -59,58 +65,138 @@ def refresh(raw: RawData, deliveries: Deliveries) -> RawData:
     )
 
 
-def find_later_reviews(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The unified source rows whose pair is new to the target or has a later review, with ``change_type``."""
-    return detect_changes(source, target, PAIR, "latest_review_date")
+def records_over_time(records: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """What ``replace_records`` gives after each run: every form of a record, valid ``since`` and ``until``."""
+    delivered = delivered.where(F.col(key).isNotNull())
+    first_forms = join_on(records, delivered.groupBy(key).agg(F.min("run_date").alias("until")), [key], "left")
+    later_forms = latest_per_key(delivered, [key, "run_date"], DELIVERY_ORDER).withColumnRenamed("run_date", "since")
+    until = F.lead("since").over(Window.partitionBy(key).orderBy("since"))
+    return union_sparse(first_forms, later_forms.withColumn("until", until))
 
 
-@dataclass(frozen=True)
-class DeliveredPairs:
-    """The part of the refreshed unified table in which ``find_later_reviews`` can find anything.
+def pairs_over_time(first: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The summary of each pair in the first export (null ``run_date``) and after each run that adds a review.
+
+    Both inputs are ``slim_reviews``; a review counts from the run that first brings it. ``is_first`` and
+    ``is_last`` mark the ends of a pair's series, which has at most one row per run.
+    """
+    delivered_only = F.count("run_date") == F.count("*")
+    reviews = union_sparse(first, delivered).groupBy(*first.columns)
+    reviews = reviews.agg(F.when(delivered_only, F.min("run_date")).alias("run_date"))
+    steps = reviews.groupBy(*PAIR, "run_date").agg(
+        F.sum("stars").alias("stars"), F.count("*").alias("reviews"), F.max("review_date").alias("latest")
+    )
+    series = Window.partitionBy(*PAIR).orderBy("run_date")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return steps.select(
+        *PAIR,
+        "run_date",
+        (F.sum("stars").over(so_far) / F.sum("reviews").over(so_far)).alias("avg_stars_single_user"),
+        F.max("latest").over(so_far).alias("latest_review_date"),
+        F.lag("reviews").over(series).isNull().alias("is_first"),
+        F.lead("reviews").over(series).isNull().alias("is_last"),
+    )
+
 
-    A pair can only be new, or get a later review, through a delivered review. So instead of the whole
-    table, only the rows of those pairs are rebuilt. From the first export that takes the ``counts`` per
-    business and the ``earlier`` reviews of the same pairs.
+def reviewed_again(raw: RawData, deliveries: Deliveries, counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per ``run_date``, the unified rows of the pairs that got a review in that run, as a rebuild would give them.
+
+    Only a delivered review can make a pair new or its latest review later, so these are all the rows in
+    which ``find_later_reviews`` can find anything. ``counts`` are those of the first export, and ``pairs``
+    are the ``pairs_over_time`` of at least the delivered pairs.
     """
+    run_date = F.col("run_date")
+    stands = F.coalesce(F.col("since") <= run_date, F.lit(True)) & F.coalesce(run_date < F.col("until"), F.lit(True))
+    listings = clean_businesses(records_over_time(raw.business, deliveries.business, "business_id"), *_PERIOD)
+    accounts = valid_accounts(records_over_time(raw.user, deliveries.user, "user_id"), *_PERIOD)
+
+    pairs = pairs.where(run_date.isNotNull())
+    newcomers = F.count_if(F.col("is_first") & F.col("user_id").isNotNull())
+    runs = pairs.groupBy("business_id", "run_date").agg(newcomers.alias("newcomers"))
+    runs = runs.withColumn("newcomers", F.sum("newcomers").over(Window.partitionBy("business_id").orderBy("run_date")))
+    reviewing_users = (F.zeroifnull("num_of_user_who_reviewed") + F.col("newcomers")).cast("int")
+    businesses = runs.join(counts, "business_id").withColumn("num_of_user_who_reviewed", reviewing_users)
+
+    businesses = join_on(businesses, listing_details(listings, *_PERIOD), ["business_id"], "left", where=stands)
+    pairs = join_on(pairs, profile_details(accounts, *_PERIOD), ["user_id"], "left", where=stands)
+    # Raw ids that become equal through cleaning can supply the same details twice, under different periods.
+    return join_on(pairs, businesses, ["business_id", "run_date"]).select(*UNIFIED_COLUMNS, "run_date").distinct()
+
+
+def reviewed_again_from_saved(raw: RawData, deliveries: Deliveries, counts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``reviewed_again`` from the first export's saved counts and clean reviews, of which few are needed."""
+    delivered = _delivered_reviews(deliveries)
+    pairs = pairs_over_time(with_keys_in(slim_reviews(reviews), delivered, PAIR), delivered)
+    return reviewed_again(raw, deliveries, counts, materialize(pairs))
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """The unified table before, during and after any number of runs, from one pass over the big datasets."""
 
     raw: RawData
-    counts: DataFrame
-    earlier: DataFrame
+    deliveries: Deliveries
+    tips_and_checkins: DataFrame
+    pairs: DataFrame
 
     @classmethod
-    def from_cleaned(
-        cls, raw: RawData, deliveries: Deliveries, counts: DataFrame, reviews: DataFrame
-    ) -> "DeliveredPairs":
-        """Start from the first export's ``combine_counts`` and its reviews, which may still hold repeats."""
-        earlier = slim_reviews(with_keys_in(reviews, valid_reviews(deliveries.review), PAIR)).distinct()
-        return cls(raw, counts, earlier)
+    def of(cls, raw: RawData, deliveries: Deliveries) -> "Timeline":
+        """Reduce reviews, tips and check-ins now. The deliveries must have their ``run_date``."""
+        pairs = pairs_over_time(slim_reviews(valid_reviews(raw.review)), _delivered_reviews(deliveries))
+        reduced = run_together(
+            pairs.sparkSession, lambda: materialize(count_tips_and_checkins(raw)), lambda: materialize(pairs)
+        )
+        return cls(raw, deliveries, *reduced)
 
     @classmethod
-    def from_raw(cls, raw: RawData, deliveries: Deliveries) -> "DeliveredPairs":
-        """Start from the raw datasets alone."""
-        return cls.from_cleaned(raw, deliveries, count_activity(raw), valid_reviews(raw.review))
-
-    def materialized(self) -> "DeliveredPairs":
-        """Read the first export's reviews, tips and check-ins now, once, for any number of deliveries."""
-        counts, earlier = run_together(
-            self.counts.sparkSession, lambda: materialize(self.counts), lambda: materialize(self.earlier)
-        )
-        return replace(self, counts=counts, earlier=earlier)
-
-    def unified_rows(self, deliveries: Deliveries) -> DataFrame:
-        """The pairs' rows, as a full rebuild would give them after some or all of the deliveries."""
-        delivered = slim_reviews(valid_reviews(deliveries.review))
-        new_pairs = join_on(delivered, self.earlier.select(*PAIR).distinct(), PAIR, "left_anti", match_nulls=True)
-        newcomers = new_pairs.groupBy("business_id").agg(F.count_distinct("user_id").alias("_newcomers"))
-        reviewing_users = F.zeroifnull("num_of_user_who_reviewed") + F.zeroifnull("_newcomers")
-        counts = self.counts.join(newcomers, "business_id", "left")
-        refreshed = refresh(self.raw, deliveries)
-        return UnifiedParts(
-            counts=counts.withColumn("num_of_user_who_reviewed", reviewing_users.cast("int")),
-            listings=listing_details(clean_businesses(refreshed.business)),
-            pairs=summarise_pairs(self.earlier.unionByName(delivered).distinct()),
-            profiles=profile_details(valid_accounts(refreshed.user)),
-        ).reviewed_rows()
+    def of_one_run(cls, spark: SparkSession, data_dir: str, run_date: date = OPEN_END) -> "Timeline":
+        """The timeline of a folder's input tables, with all deliveries taking effect together."""
+        return cls.of(RawData.read(spark, data_dir), Deliveries.read(spark, data_dir).all_on(run_date))
+
+    def before(self) -> UnifiedParts:
+        """The parts of the first export."""
+        return UnifiedParts.with_details(self.raw, *self._counts_and_pairs("run_date IS NULL"))
+
+    def during(self) -> DataFrame:
+        """The rows of ``reviewed_again``."""
+        counts, _ = self._counts_and_pairs("run_date IS NULL")
+        return reviewed_again(self.raw, self.deliveries, counts, self.pairs)
+
+    def after(self) -> UnifiedParts:
+        """The parts once all deliveries have taken effect."""
+        return UnifiedParts.with_details(refresh(self.raw, self.deliveries), *self._counts_and_pairs("is_last"))
+
+    def _counts_and_pairs(self, moment: str) -> tuple[DataFrame, DataFrame]:
+        pairs = self.pairs.where(moment).select(*PAIR, *PAIR_SUMMARY)
+        users = pairs.groupBy("business_id").agg(F.count("user_id").cast("int").alias("num_of_user_who_reviewed"))
+        return combine_counts(self.tips_and_checkins, users), pairs
+
+
+def find_later_reviews(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The unified source rows whose pair is new to the target or has a later review, with ``change_type``."""
+    return detect_changes(source.select(*UNIFIED_COLUMNS), target, PAIR, "latest_review_date")
+
+
+def find_tracked_changes(source: UnifiedParts, target: UnifiedParts, tracked: Sequence[str]) -> DataFrame:
+    """The pairs whose sets of ``tracked`` tuples differ between two unified tables, without building either.
+
+    A pair's rows combine each row of its business side with each row of its pair side. So the sides are
+    compared apart, and their counts of tuples are multiplied.
+    """
+    if unknown := set(tracked) - set(UNIFIED_COLUMNS):
+        raise ValueError(f"the unified table has no columns {', '.join(sorted(unknown))}")
+
+    def compare(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return compare_tuples(after, before, keys, [name for name in after.columns if name in set(tracked) - set(keys)])
+
+    measures = {name: f"business_{name}" for name in ("in_source", "in_target", "in_both")}
+    businesses = compare(source.business_side(), target.business_side(), ["business_id"]).withColumnsRenamed(measures)
+    pairs = join_on(compare(source.pair_side(), target.pair_side(), PAIR), businesses, ["business_id"], match_nulls=True)
+    return differing_keys(pairs.withColumns({own: F.col(own) * F.col(other) for own, other in measures.items()}), PAIR)
+
+
+def _delivered_reviews(deliveries: Deliveries) -> DataFrame:
+    return slim_reviews(valid_reviews(deliveries.review, "run_date"))
 
 
 def review_union_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,14 +214,11 @@ def unified_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed unified rows that are new, or have a later review, compared with the first export."""
-    raw, deliveries = RawData.read(spark, data_dir), Deliveries.read(spark, data_dir)
-    source = DeliveredPairs.from_raw(raw, deliveries).unified_rows(deliveries)
-    return find_later_reviews(source, UnifiedParts.from_raw(raw).unified_pairs())
+    timeline = Timeline.of_one_run(spark, data_dir)
+    return find_later_reviews(timeline.during(), timeline.before().pair_side())
 
 
-def history_tracked_changes(
-    spark: SparkSession, data_dir: str, tracked: Sequence[str] = TRACKED_COLUMNS
-) -> DataFrame:
+def history_tracked_changes(spark: SparkSession, data_dir: str, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """The pairs whose ``tracked`` columns the deliveries changed, with or without a later review."""
-    raw, deliveries = RawData.read(spark, data_dir), Deliveries.read(spark, data_dir)
-    return detect_tracked_changes(unify(refresh(raw, deliveries)), unify(raw), PAIR, tracked)
+    timeline = Timeline.of_one_run(spark, data_dir)
+    return find_tracked_changes(timeline.after(), timeline.before(), tracked)

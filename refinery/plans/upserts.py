@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from refinery.functions.strings import is_present
 from refinery.operators.combine import union_sparse
-from refinery.operators.merge import latest_per_key, upsert
+from refinery.operators.merge import latest_per_key, newer_rows, upsert
 from refinery.plans.cleaning import VOTES, valid_reviews
 from refinery.schemas import DELIVERY_ORDER, USER
 from refinery.sources.inputs import read_inputs
 from refinery.sources.scratch import materialize, output_folder
-from refinery.sources.tables import Table
+from refinery.sources.tables import KeyedTable, Table
 
 # What a delivery may change in a known account.
 UPDATED_USER_COLUMNS = ("name", "review_count", "elite", "friends", "fans", "average_stars")
@@ -39,14 +39,19 @@ def reviews_after_deliveries(first: DataFrame, delivered: DataFrame) -> DataFram
     return current_reviews(union_sparse(first, delivered))
 
 
-def merge_reviews(table: Table, delivered: DataFrame) -> DataFrame:
+def open_reviews(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table of ``current_reviews`` in an output folder; it need not exist yet."""
+    return KeyedTable(spark, f"{out_dir}/reviews", ["review_id"])
+
+
+def merge_reviews(table: KeyedTable, delivered: DataFrame) -> DataFrame:
     """Upsert raw deliveries into a saved table of ``current_reviews``, and return it as read back.
 
     Each saved row remembers its delivery, so a late or repeated one never overwrites a newer form.
+    Only those two columns and the id are read from the table, and only the newer rows are written.
     """
-    source = materialize(current_reviews(delivered))
-    merged = upsert(table.read(), source, ["review_id"], newer_by=DELIVERY_ORDER)
-    return table.overwrite(merged.drop("merge_action"))
+    table.upsert(newer_rows(current_reviews(delivered), table.read(), table.keys, DELIVERY_ORDER))
+    return table.read()
 
 
 def user_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,6 +65,6 @@ def user_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def review_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save one row per review of the first export, merge edits and new reviews into it, and return the table."""
     first, delivered = read_inputs(spark, data_dir, "review_raw", "review_updates")
-    table = Table(spark, f"{output_folder(spark, out_dir)}/reviews")
+    table = open_reviews(spark, output_folder(spark, out_dir))
     table.overwrite(current_reviews(first))
     return merge_reviews(table, delivered).drop("update_id")

@@ -20,7 +20,7 @@ def back_up(table: Table, backup_dir: str, day: date) -> bool:
     base = backup.latest()
     if base.number:
         return False
-    version = table.latest()
+    version = table.finished()
     rows = table.read(version)
     folders, original = run_together(table.spark, lambda: backup.write_files(rows), lambda: fingerprint(rows))
     backup.publish(base.followed_by(folders, rows.schema, {"fingerprint": original, "notes": version.notes}))

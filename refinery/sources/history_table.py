@@ -1,4 +1,9 @@
-"""A saved type 2 history, laid out so that a merge never reads or rewrites closed rows."""
+"""A saved type 2 history whose merges write only their changes.
+
+Changed keys are scattered over all files, so closing their rows in place would rewrite the whole table
+for every delivery. Instead a merge saves its changes beside the rows, and reading closes the rows that
+they supersede. ``compact`` does that closing once and for all; closed rows are never rewritten after it.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,54 +12,100 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators.history import apply_changes, open_versions
+from refinery.operators.history import NEW, close_versions, open_versions
+from refinery.operators.joins import with_keys_in
 from refinery.sources.tables import Table, Version
 
-_CURRENT = "_current=true"
+# The roles of a table's folders. A full write saves current and closed rows. A merge saves the rows of
+# new keys, and those of changed keys as replacements or, if they are not to be inserted, as mere closings.
+_CURRENT, _CLOSED, _ADDED, _REPLACING, _CLOSING = "current", "closed", "added", "replacing", "closing"
 
 
 class HistoryTable(Table):
-    """Current rows lie in one folder that each merge replaces; closed rows pile up in folders of their own.
+    """A history of the rows of ``keys``. Once more than ``max_change_folders`` wait, a merge also compacts.
 
     The run dates of the first load and of every merge are published together with the rows, so the
     table itself says which deliveries it contains.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_change_folders: int = 16):
         super().__init__(spark, location)
         self.keys = list(keys)
+        self.max_change_folders = max_change_folders
 
     def start(self, rows: DataFrame, run_date: date) -> DataFrame:
         """Replace the table by a first version of every row, and return it as read back."""
         return self.overwrite(open_versions(rows, run_date), run_dates=[run_date.isoformat()])
 
     def prepare_overwrite(self, rows: DataFrame, **notes: Any) -> Version:
-        """Write replacement rows, which already have validity columns, with the current ones apart."""
-        base = self.latest()
-        return base.followed_by(self._write_split(rows), rows.schema, notes)
+        """Write replacement rows, which already have validity columns."""
+        return self._prepare_settled(self.latest(), [], rows, notes)
+
+    def read(self, version: Version | None = None, *, among: DataFrame | None = None) -> DataFrame:
+        """The rows of all versions, or only those of the keys that occur in ``among``."""
+        version = version or self.finished()
+        rows = self._unsettled(version, among)
+        if closed := _folders(version, _CLOSED):
+            rows = rows.unionByName(self._narrowed(self.scan(version, closed), among).drop("_load"))
+        return rows
 
-    def current(self, version: Version | None = None) -> DataFrame:
-        """The rows whose ``flag`` is true."""
-        version = version or self.latest()
-        return self.scan(version, [folder for folder in version.folders if folder.endswith(_CURRENT)])
+    def current(self, *, among: DataFrame | None = None) -> DataFrame:
+        """The rows whose ``flag`` is true, or only those of the keys that occur in ``among``."""
+        return self._unsettled(self.finished(), among).where("flag")
 
     def run_dates(self) -> list[date]:
         """The dates of the first load and of all merges since, ascending."""
         return [date.fromisoformat(day) for day in self.latest().notes.get("run_dates", [])]
 
     def prepare_merge(self, changes: DataFrame, run_date: date, *, reopen: bool = True) -> Version:
-        """Write the outcome of ``apply_changes`` without showing it; ``publish`` completes the merge."""
-        base = self.latest()
-        merged = apply_changes(self.current(base), changes, self.keys, run_date, reopen=reopen)
+        """Write a merge without showing it; ``finish_merge`` then shows its closings and inserts together.
+
+        ``changes`` are whole rows with a ``change_type``, as ``detect_changes`` gives them. The current rows
+        of changed keys close on ``run_date``, and the changes become current versions. Without ``reopen``,
+        changed keys are only closed, and just the new keys are inserted. Nothing is deleted.
+        """
+        base = self.finished()
         run_dates = sorted({*base.notes.get("run_dates", []), run_date.isoformat()})
         if run_dates[-1] != run_date.isoformat():
             raise ValueError(f"cannot merge as of {run_date}: {self.location} is already at {run_dates[-1]}")
-        closed = [folder for folder in base.folders if not folder.endswith(_CURRENT)]
-        return base.followed_by(closed + self._write_split(merged), merged.schema, {"run_dates": run_dates})
+        role = F.when(F.col("change_type") == NEW, _ADDED).otherwise(_REPLACING if reopen else _CLOSING)
+        rows = open_versions(changes, run_date).withColumns({"_load": F.lit(base.number), "_role": role})
+        rows = rows.drop("change_type")
+        schema = rows.drop("_role").schema
+        self.require_same_columns(base, schema)
+        return base.followed_by(base.folders + self.write_files(rows, "_role"), schema, {"run_dates": run_dates})
+
+    def finish_merge(self, prepared: Version) -> None:
+        """Publish a prepared merge."""
+        self.publish(prepared)
+        if len(_folders(prepared, _ADDED, _REPLACING, _CLOSING)) > self.max_change_folders:
+            self.compact()
 
     def merge(self, changes: DataFrame, run_date: date, *, reopen: bool = True) -> DataFrame:
-        """Save the closings and inserts of ``apply_changes`` together, and return the table as read back."""
-        return self.read(self.publish(self.prepare_merge(changes, run_date, reopen=reopen)))
+        """Prepare and finish a merge, and return the table as read back."""
+        self.finish_merge(self.prepare_merge(changes, run_date, reopen=reopen))
+        return self.read()
+
+    def compact(self) -> None:
+        """Write the waiting changes into the current rows, so that reading needs no join."""
+        base = self.finished()
+        self.publish(self._prepare_settled(base, _folders(base, _CLOSED), self._unsettled(base), base.notes))
+
+    def _unsettled(self, version: Version, among: DataFrame | None = None) -> DataFrame:
+        """The rows that were saved as current, closed where a waiting change supersedes them."""
+        rows = self._narrowed(self.scan(version, _folders(version, _CURRENT, _ADDED, _REPLACING)), among)
+        if changed := _folders(version, _REPLACING, _CLOSING):
+            rows = close_versions(rows, self.scan(version, changed), self.keys, "_load")
+        return rows.drop("_load")
+
+    def _narrowed(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
+        return rows if among is None else with_keys_in(rows, among, self.keys)
+
+    def _prepare_settled(self, base: Version, kept: list[str], rows: DataFrame, notes: dict[str, Any]) -> Version:
+        rows = rows.withColumn("_load", F.lit(0))
+        role = F.when(F.col("flag"), _CURRENT).otherwise(_CLOSED)
+        return base.followed_by(kept + self.write_files(rows.withColumn("_role", role), "_role"), rows.schema, notes)
+
 
-    def _write_split(self, rows: DataFrame) -> list[str]:
-        return self.write_files(rows.withColumn("_current", F.col("flag")), split_by="_current")
+def _folders(version: Version, *roles: str) -> list[str]:
+    return [folder for folder in version.folders if folder.rpartition("=")[2] in roles]

@@ -4,13 +4,16 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.combine import require_columns, union_all
 from refinery.schemas import DATASETS, INPUT_TABLES
 from refinery.session import run_together
 
+# How streams watch a folder. By default Spark skips a new file that is a week older than the newest it has seen.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(64 << 30), "maxFileAge": "36500d"}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, refusing a table that lacks one of its declared columns.
@@ -27,6 +30,12 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, *(partial(read_input, spark, data_dir, name) for name in names))
 
 
+def watch_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stream of the rows of the Parquet files that land in the folder ``<data_dir>/<name>.parquet``."""
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**WATCH_OPTIONS)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
 @dataclass(frozen=True)
 class RawData:
     """The five datasets as exported, before any cleaning."""
@@ -60,14 +69,21 @@ class Deliveries:
         """Read the three ``*_updates`` tables of a folder."""
         return cls(*read_inputs(spark, data_dir, "business_updates", "review_updates", "user_updates"))
 
-    def until(self, day: date) -> "Deliveries":
-        """What had been delivered by the end of a day."""
-        return Deliveries(*(rows.where(F.col("batch_date") <= day) for rows in self._tables()))
+    def all_on(self, day: date) -> "Deliveries":
+        """The deliveries with a ``run_date``, the day on which a row takes effect: the same day for all."""
+        return self._with_run_date(F.lit(day))
+
+    def not_before(self, day: date) -> "Deliveries":
+        """The deliveries with a ``run_date``: their own date, but ``day`` for those delivered earlier."""
+        return self._with_run_date(F.greatest("batch_date", F.lit(day)))
 
     def dates_after(self, day: date) -> list[date]:
         """The delivery dates after a day, ascending. There is at most one per calendar day."""
         dates = union_all(self._tables(), ["batch_date"]).where(F.col("batch_date") > day).distinct()
         return sorted(row.batch_date for row in dates.collect())
 
+    def _with_run_date(self, run_date: Column) -> "Deliveries":
+        return Deliveries(*(rows.withColumn("run_date", run_date) for rows in self._tables()))
+
     def _tables(self) -> list[DataFrame]:
         return [self.business, self.review, self.user]

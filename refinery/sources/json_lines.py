@@ -14,6 +14,7 @@ from refinery.functions.json_text import is_object, parse_record
 from refinery.functions.logic import any_of, evaluate_once
 from refinery.schemas import DATASETS, FIELD_ALIASES
 from refinery.sources.files import Folder
+from refinery.sources.inputs import WATCH_OPTIONS
 
 # What can become of a line. The last two are the reasons for quarantine.
 LOADED, BLANK, NOT_AN_OBJECT, WRONG_TYPE = "loaded", "blank", "not_an_object", "wrong_type"
@@ -26,11 +27,9 @@ def read_lines(spark: SparkSession, export_dir: str, dataset: str) -> DataFrame:
     return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(f"{export_dir}/{dataset}"), export_dir)
 
 
-def watch_lines(spark: SparkSession, export_dir: str, max_batch_bytes: int) -> DataFrame:
+def watch_lines(spark: SparkSession, export_dir: str) -> DataFrame:
     """A stream of the lines of the files that land in an export folder, with the columns of ``read_lines``."""
-    # By default Spark skips a new file that is a week older than the newest one it has seen.
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
-    return _with_origin(reader.text(str(export_dir)), export_dir)
+    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS | WATCH_OPTIONS).text(str(export_dir)), export_dir)
 
 
 def parse_lines(lines: DataFrame, datasets: Mapping[str, StructType] = DATASETS) -> DataFrame:

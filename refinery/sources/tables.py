@@ -64,6 +64,13 @@ class Table:
                 step //= 2
         return self.version(found) if found else _NOT_CREATED
 
+    def finished(self) -> Version:
+        """The newest finished version, which must exist."""
+        version = self.latest()
+        if not version.number:
+            raise TableNotFoundError(f"{self.location} holds no finished table")
+        return version
+
     def version(self, number: int) -> Version:
         """A finished version by its number, counted from 1."""
         if not self._versions.has(_file_name(number)):
@@ -72,7 +79,7 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes don't affect them."""
-        version = version or self.latest()
+        version = version or self.finished()
         return self.scan(version, version.folders)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
@@ -87,14 +94,22 @@ class Table:
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, which must have the table's columns and types."""
         base = self.latest()
-        if base.number and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"{rows.schema.simpleString()} doesn't match the columns of {self.location}")
+        self.require_same_columns(base, rows.schema)
         self.publish(base.followed_by(base.folders + self.write_files(rows), rows.schema, notes))
 
+    def compact(self) -> None:
+        """Rewrite the same rows and notes into one folder, so that reading no longer has to combine many."""
+        base = self.finished()
+        rows = self.read(base)
+        self.publish(base.followed_by(self.write_files(rows), rows.schema, base.notes))
+
+    def require_same_columns(self, base: Version, schema: StructType) -> None:
+        """Raise ``ValueError`` unless rows of that schema can be added to a version."""
+        if base.number and StructType.fromJson(base.schema).simpleString() != schema.simpleString():
+            raise ValueError(f"{schema.simpleString()} doesn't match the columns of {self.location}")
+
     def scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         """The rows in some of a version's folders."""
-        if not version.number:
-            raise TableNotFoundError(f"{self.location} holds no finished table")
         schema = StructType.fromJson(version.schema)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -132,7 +147,7 @@ class KeyedTable(Table):
 
     def read(self, version: Version | None = None) -> DataFrame:
         """For each key, the rows of the newest write that held it."""
-        version = version or self.latest()
+        version = version or self.finished()
         patches = [self.scan(version, [folder]) for folder in version.folders[1:]]
         return self._overlay(self.scan(version, version.folders[:1]), patches)
 
@@ -140,7 +155,7 @@ class KeyedTable(Table):
         """Replace all saved rows of the keys in ``rows``, null matching null. Repeating it changes nothing."""
         self.append(rows)
         if len(self.latest().folders) - 1 > self.max_patches:
-            self.overwrite(self.read())
+            self.compact()
 
     def _overlay(self, base: DataFrame, patches: list[DataFrame]) -> DataFrame:
         if not patches:
@@ -158,5 +173,12 @@ def save_tables(spark: SparkSession, out_dir: str, tables: Mapping[str, DataFram
     return dict(zip(tables, run_together(spark, *writes), strict=True))
 
 
+def save_missing_tables(spark: SparkSession, out_dir: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Like ``save_tables``, but a table that is already finished is read as it is."""
+    missing = {name: rows for name, rows in tables.items() if not Table(spark, f"{out_dir}/{name}").exists()}
+    saved = save_tables(spark, out_dir, missing)
+    return {name: saved[name] if name in saved else Table(spark, f"{out_dir}/{name}").read() for name in tables}
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

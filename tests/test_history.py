@@ -3,19 +3,13 @@
 from datetime import date
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from refinery.errors import DataCheckError
-from refinery.operators.history import (
-    OPEN_END,
-    apply_changes,
-    as_of,
-    check_periods,
-    detect_changes,
-    detect_tracked_changes,
-)
+from refinery.errors import DataCheckError, TableNotFoundError
+from refinery.operators.history import OPEN_END, as_of, check_periods, compare_tuples, detect_changes, differing_keys
 from refinery.operators.merge import upsert
 from refinery.plans import etl_sql, history_sql, upserts_sql
 from refinery.plans.etl import FullRun
@@ -28,12 +22,14 @@ from refinery.plans.history import (
     history_initial_load,
     open_history,
 )
-from refinery.plans.refresh import unified_refresh
-from refinery.plans.upserts import current_reviews, merge_reviews
+from refinery.plans.integration import PAIR, unified_table
+from refinery.plans.refresh import history_tracked_changes, unified_refresh
+from refinery.plans.upserts import current_reviews, merge_reviews, open_reviews
 from refinery.sources.history_table import HistoryTable
 from refinery.sources.inputs import read_inputs
 from refinery.sources.scratch import materialize
 from refinery.sources.tables import Table
+from tests.awkward import write_tables
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
@@ -44,25 +40,43 @@ def timed(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, time int")
 
 
+def merge_later(table, source, day):
+    return table.merge(detect_changes(source, table.current(among=source), ["key"], "time"), day)
+
+
 def test_only_new_keys_and_strictly_later_times_are_changes(spark):
-    target = timed(spark, ("later", 1), ("same", 1), ("earlier", 2), ("was null", None), ("now null", 1), (None, 1), ("gone", 1))
-    source = timed(spark, ("later", 2), ("same", 1), ("earlier", 1), ("was null", 1), ("now null", None), (None, 1), ("new", None))
+    before = {"later": 1, "same": 1, "earlier": 2, "was null": None, "now null": 1, None: 1, "gone": 1}
+    after = {"later": 2, "same": 1, "earlier": 1, "was null": 1, "now null": None, None: 1, "new": None}
+    source, target = timed(spark, *after.items()), timed(spark, *before.items())
     assert_rows(detect_changes(source, target, ["key"], "time"), [("later", 2, "changed"), ("new", None, "new")])
     assert_rows(detect_changes(target, target, ["key"], "time"), [])
     assert_rows(
-        detect_tracked_changes(source, target, ["key"], ["time"]),
+        differing_keys(compare_tuples(source, target, ["key"], ["time"]), ["key"]),
         [(key, "changed", 1, 1) for key in ("later", "earlier", "was null", "now null")]
         + [("new", "new", 1, 0), ("gone", "gone", 0, 1)],
     )
 
 
+def test_any_columns_can_be_tracked(spark, awkward_dir):
+    after, before = materialize(unified_refresh(spark, awkward_dir)), materialize(unified_table(spark, awkward_dir))
+    for tracked in (["user_id"], ["num_of_user_who_reviewed", "avg_stars_single_user", "member_since"]):
+        expected = differing_keys(compare_tuples(after, before, PAIR, set(tracked) - set(PAIR)), PAIR)
+        assert_rows(history_tracked_changes(spark, awkward_dir, tracked), expected)
+    with pytest.raises(ValueError, match="no columns address"):
+        history_tracked_changes(spark, awkward_dir, ["address"])
+
+
+LOADS = st.dictionaries(st.sampled_from([None, "", "a", "b"]), st.none() | st.integers(0, 3))
+
+
 @search_settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.dictionaries(st.sampled_from([None, "", "a", "b"]), st.none() | st.integers(0, 3)), max_size=3))
-def test_loads_build_the_history_that_a_row_by_row_merge_builds(spark, loads):
-    expected = []
-    for day, load in zip((JAN, FEB, MAR), loads, strict=False):
-        before = spark.createDataFrame(expected, HISTORY)
-        changes = detect_changes(timed(spark, *load.items()), before.where("flag"), ["key"], "time")
+@given(loads=st.lists(LOADS, max_size=4), max_change_folders=st.sampled_from([1, 16]))
+@example(loads=[{"a": 0, None: 0}, {"a": 1, "b": 0}, {"a": 2, "b": 1}, {"a": 3, None: 3}], max_change_folders=16)
+@example(loads=[{"a": 0, None: 0}, {"a": 1, "b": 0}, {"a": 2, "b": 1}, {"a": 3, None: 3}], max_change_folders=2)
+def test_loads_build_the_history_that_a_row_by_row_merge_builds(spark, tmp_path_factory, loads, max_change_folders):
+    table, expected = HistoryTable(spark, tmp_path_factory.mktemp("history"), ["key"], max_change_folders), []
+    table.start(timed(spark), JAN)
+    for day, load in zip((JAN, FEB, FEB, MAR), loads, strict=False):
         for key, time in load.items():
             current = next((row for row in expected if row[0] == key and row[4]), None)
             if current is not None:
@@ -70,7 +84,7 @@ def test_loads_build_the_history_that_a_row_by_row_merge_builds(spark, loads):
                     continue
                 expected[expected.index(current)] = (*current[:3], day, False)
             expected.append((key, time, day, OPEN_END, True))
-        assert_rows(apply_changes(before, changes, ["key"], day), expected)
+        assert_rows(merge_later(table, timed(spark, *load.items()), day), expected)
 
 
 @pytest.mark.parametrize(
@@ -88,20 +102,35 @@ def test_unsound_periods_are_found(spark, periods):
         check_periods(spark.createDataFrame([(None, 1, *period) for period in periods], HISTORY), ["key"])
 
 
-def test_merges_leave_closed_files_alone_and_go_forward_in_time(spark, tmp_path):
+def test_merges_write_only_their_changes_and_go_forward_in_time(spark, tmp_path):
     table = HistoryTable(spark, tmp_path, ["key"])
-    table.start(timed(spark, ("a", 1), ("b", 1)), JAN)
+    with pytest.raises(TableNotFoundError):
+        table.current()
+    first_files = set(table.start(timed(spark, ("a", 1), ("b", 1)), JAN).inputFiles())
 
-    def merge(time, day):
-        return table.merge(detect_changes(timed(spark, ("a", time)), table.current(), ["key"], "time"), day)
+    history = merge_later(table, timed(spark, ("a", 2), ("b", 1)), FEB)
+    assert first_files <= set(history.inputFiles())
+    assert spark.read.parquet(*set(history.inputFiles()) - first_files).count() == 1
+    with pytest.raises(ValueError, match="already at"):
+        merge_later(table, timed(spark, ("a", 4)), JAN)
+    with pytest.raises(ValueError, match="doesn't match"):
+        merge_later(table, timed(spark, ("a", 4)).withColumn("extra", F.lit(1)), MAR)
 
-    closed_files = set(merge(2, FEB).inputFiles()) - set(table.current().inputFiles())
-    history = merge(3, MAR)
-    assert closed_files and closed_files <= set(history.inputFiles())
+
+def test_compaction_changes_no_row_and_leaves_closed_files_alone(spark, tmp_path):
+    table = HistoryTable(spark, tmp_path, ["key"])
+    table.start(timed(spark, ("a", 1), ("b", 1)), JAN)
+    merge_later(table, timed(spark, ("a", 2)), FEB)
+    table.compact()
+    closed_files = set(table.read().inputFiles()) - set(table.current().inputFiles())
+
+    merged = rows_of(merge_later(table, timed(spark, ("a", 3)), MAR))
+    table.compact()
+    assert_rows(table.read(), merged)
+    assert closed_files and closed_files <= set(table.read().inputFiles())
     assert table.run_dates() == [JAN, FEB, MAR]
-    assert_rows(as_of(history, FEB), [("a", 2, FEB, MAR, False), ("b", 1, JAN, OPEN_END, True)])
-    with pytest.raises(ValueError, match="already at"):
-        merge(4, FEB)
+    assert_rows(as_of(table.read(), FEB), [("a", 2, FEB, MAR, False), ("b", 1, JAN, OPEN_END, True)])
+    assert_rows(table.read(among=timed(spark, ("a", 0))).select("time", "flag"), [(1, False), (2, False), (3, True)])
 
 
 @pytest.mark.parametrize(
@@ -120,6 +149,8 @@ def test_deliveries_resume_after_a_crash_and_are_applied_once(spark, awkward_dir
     history_initial_load(spark, awkward_dir, tmp_path)
     crashing = DeliveryLoader.open(spark, awkward_dir, tmp_path)
     first, second = crashing.pending()
+    with pytest.raises(ValueError, match="not the next"):
+        crashing.apply(second)
     assert crashing.apply(first)
     after_first = rows_of(crashing.history.read())
 
@@ -135,6 +166,24 @@ def test_deliveries_resume_after_a_crash_and_are_applied_once(spark, awkward_dir
     assert_matches_sql(resumed.history.read(), awkward_dir, history_sql.HISTORY_SCD2_DELIVERIES)
 
 
+def test_rows_under_a_date_already_passed_take_effect_with_the_next_delivery(spark, tmp_path):
+    def deliver(*reviews):
+        sound = {"business_id": "b", "stars": 3.0, "useful": 0, "funny": 0, "cool": 0, "date": "2024-01-05 00:00:00"}
+        rows = [sound | {"update_id": n, "user_id": user, "batch_date": day} for n, (user, day) in enumerate(reviews)]
+        tips = [{"business_id": "b", "compliment_count": 0}]
+        return write_tables(tmp_path, {"tip_raw": tips, "review_updates": rows})
+
+    out = tmp_path / "out"
+    history_initial_load(spark, deliver(("on time", FEB)), out)
+    DeliveryLoader.open(spark, str(tmp_path), out).catch_up()
+    late = [("on time", FEB), ("late row", FEB), ("late delivery", date(2024, 1, 20))]
+    assert DeliveryLoader.open(spark, deliver(*late), out).pending() == []
+
+    history = DeliveryLoader.open(spark, deliver(*late, ("next", MAR)), out).catch_up()
+    expected = [(None, JAN), ("ontime", FEB), ("laterow", MAR), ("latedelivery", MAR), ("next", MAR)]
+    assert_rows(history.select("user_id", "start_date"), expected)
+
+
 def test_a_full_run_redoes_only_unfinished_tables(spark, awkward_dir, tmp_path):
     def start():
         return FullRun(spark, awkward_dir, tmp_path, FIRST_RUN_DATE, MERGE_DATE)
@@ -171,7 +220,7 @@ def test_upsert_updates_inserts_and_keeps(spark):
 
 def test_review_deliveries_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path):
     first, delivered = read_inputs(spark, awkward_dir, "review_raw", "review_updates")
-    table = Table(spark, tmp_path)
+    table = open_reviews(spark, tmp_path)
     table.overwrite(current_reviews(first))
     for condition in ("batch_date > '2024-01-15'", "batch_date <= '2024-01-15'", "batch_date <= '2024-01-15'"):
         merged = merge_reviews(table, delivered.where(condition))
