@@ -1,14 +1,14 @@
 """The command line: one subcommand for each thing that a scheduler would start."""
 
 import argparse
-import importlib
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refinery.catalog import batch_jobs, purpose, stream_jobs
 from refinery.operators.history import as_of
 from refinery.plans.etl import FullRun, files_to_history
 from refinery.plans.history import DeliveryLoader, history_initial_load, open_history, summarise_history
@@ -19,6 +19,7 @@ from refinery.sources.tables import Table
 _FOLDERS = {
     "export": "folder with a subfolder of JSON-lines files per dataset",
     "data": "folder with the Parquet input tables",
+    "source": "folder to watch: a JSON export for json_ingest, else the folder with the Parquet input tables",
     "out": "folder of the saved tables",
     "backups": "folder of the dated backups",
 }
@@ -29,7 +30,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("refinery").setLevel(logging.INFO)
-    args.action(spark or build_session(), args).show(truncate=40)
+    result = args.action(spark or build_session(), args)
+    if result is not None:
+        result.show(truncate=40)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -47,6 +50,13 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return summarise_history(DeliveryLoader.open(spark, args.data, args.out).catch_up())
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the merged changes into the history's rows, so that reading it needs no join."""
+    history = open_history(spark, args.out)
+    history.compact()
+    return summarise_history(history.read())
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run or resume all stages from cleaning to the merge, saving every table."""
     return FullRun(spark, args.data, args.out, args.date, args.merge_date).run()
@@ -54,7 +64,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _as_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the unified table as the history recorded it on a day."""
-    return Table(spark, f"{args.out}/as_of/{args.date}").overwrite(as_of(open_history(spark, args.out).read(), args.date))
+    rows = as_of(open_history(spark, args.out).read(), args.date)
+    return Table(spark, f"{args.out}/as_of/{args.date}").overwrite(rows)
 
 
 def _backup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -70,20 +81,16 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run any batch job or model, and save its result as the table <out>/results/<job>."""
-    side_outputs = {"out_dir": args.out} if "out_dir" in inspect.signature(args.job).parameters else {}
-    return Table(spark, f"{args.out}/results/{args.job.__name__}").overwrite(args.job(spark, args.data, **side_outputs))
+    """Run any batch job or model, and save its result as the table <out>/results/<name>."""
+    job = batch_jobs()[args.name]
+    side_outputs = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
+    return Table(spark, f"{args.out}/results/{args.name}").overwrite(job(spark, args.data, **side_outputs))
 
 
-def _find_job(path: str) -> Callable[..., DataFrame]:
-    module, _, name = path.rpartition(".")
-    try:
-        job = getattr(importlib.import_module(f"refinery.{module}"), name)
-    except (ImportError, AttributeError):
-        job = None
-    if not inspect.isfunction(job) or list(inspect.signature(job).parameters)[:2] != ["spark", "data_dir"]:
-        raise argparse.ArgumentTypeError(f"there is no job {path}")
-    return job
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume a stream that keeps tables current as files land."""
+    trigger = {"availableNow": True} if args.once else None
+    stream_jobs()[args.name](spark, args.source, args.out, trigger).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,11 +110,22 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "export", "out", date_help="start date of the first versions")
     add("start", _start, "data", "out", date_help="start date of the first versions")
     add("deliver", _deliver, "data", "out")
+    add("compact", _compact, "out")
     run = add("run", _run, "data", "out")
     run.add_argument("--date", type=date.fromisoformat, required=True, help="start date of the first versions")
     run.add_argument("--merge-date", type=date.fromisoformat, required=True, help="start date of the merged versions")
     add("as-of", _as_of, "out", date_help="day to look at")
     add("backup", _backup, "out", "backups", date_help="date of the backup")
     add("restore", _restore, "out", "backups", date_help="date of the backup")
-    add("job", _job, "data", "out").add_argument("job", type=_find_job, help="such as plans.analytics.top_businesses")
+    _offer(add("job", _job, "data", "out"), batch_jobs())
+    stream = add("stream", _stream, "source", "out")
+    stream.add_argument("--once", action="store_true", help="stop when all files that have landed are processed")
+    _offer(stream, stream_jobs())
     return parser
+
+
+def _offer(command: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> None:
+    """Let the command take one of the jobs by name, and list them with their purposes in its help."""
+    command.add_argument("name", choices=jobs, metavar="name", help="one of those listed below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {purpose(job)}" for name, job in jobs.items())

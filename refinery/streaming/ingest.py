@@ -16,12 +16,9 @@ from refinery.streaming.sinks import Trigger, append_once, for_each_batch
 QUARANTINE = "quarantine"
 
 
-def ingest_files(
-    spark: SparkSession, export_dir: str, out_dir: str, trigger: Trigger = None, max_batch_bytes: int = 64 << 30
-) -> StreamingQuery:
+def ingest_files(spark: SparkSession, export_dir: str, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
     """Watch an export folder, and append good rows to a table per dataset and bad lines to a quarantine."""
-    lines = watch_lines(spark, export_dir, max_batch_bytes)
-    return for_each_batch(lines, partial(ingest_batch, out_dir=out_dir), out_dir, trigger)
+    return for_each_batch(watch_lines(spark, export_dir), partial(ingest_batch, out_dir=out_dir), out_dir, trigger)
 
 
 def ingest_batch(lines: DataFrame, batch_id: int, out_dir: str) -> None:

@@ -19,19 +19,14 @@ def listing_history(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/business_history", KEY)
 
 
-def start_listing_history(raw_businesses: DataFrame, out_dir: str, run_date: date) -> None:
-    """Save the first version of every business whose first records agree."""
-    spark = raw_businesses.sparkSession
-    states = _state_log(spark, out_dir).overwrite(first_states(raw_businesses, run_date))
-    listing_history(spark, out_dir).overwrite(listing_versions(states))
+def keep_listing_history(
+    raw_businesses: DataFrame, delivered: DataFrame, out_dir: str, run_date: date, trigger: Trigger = None
+) -> StreamingQuery:
+    """Start the history from the first export as of ``run_date``, then merge each delivered batch into it.
 
-
-def keep_listing_history(delivered: DataFrame, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
-    """Merge each batch into the history. A late record takes its place by date, splitting or moving versions."""
+    A late record takes its place by date, splitting or moving versions that are already saved.
+    """
     spark = delivered.sparkSession
-    log, view = _state_log(spark, out_dir), listing_history(spark, out_dir)
-    return refold_touched_keys(delivered_states(delivered), log, view, listing_versions, trigger)
-
-
-def _state_log(spark: SparkSession, out_dir: str) -> Table:
-    return Table(spark, f"{out_dir}/business_states")
+    log, view = Table(spark, f"{out_dir}/business_states"), listing_history(spark, out_dir)
+    first, arriving = first_states(raw_businesses, run_date), delivered_states(delivered)
+    return refold_touched_keys(first, arriving, log, view, listing_versions, trigger)

@@ -8,7 +8,7 @@ from refinery.functions.digests import row_digest
 from refinery.operators.joins import join_on
 from refinery.plans.cleaning import slim_reviews, valid_reviews
 from refinery.plans.integration import PAIR, summarise_pairs
-from refinery.sources.tables import KeyedTable, Table, save_tables
+from refinery.sources.tables import KeyedTable, Table, save_missing_tables
 from refinery.streaming.repeats import first_arrivals
 from refinery.streaming.sinks import Trigger, append_rows, read_appended, refold_touched_keys
 
@@ -23,22 +23,20 @@ def read_clean_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_appended(spark, f"{out_dir}/review_clean")
 
 
-def save_review_details(businesses: DataFrame, users: DataFrame, out_dir: str) -> None:
-    """Fix the details of clean listings and accounts that ``enrich_arriving_reviews`` attaches.
+def enrich_arriving_reviews(
+    delivered_reviews: DataFrame, businesses: DataFrame, users: DataFrame, out_dir: str, trigger: Trigger = None
+) -> StreamingQuery:
+    """Append every valid delivered review with the details of its clean listing and account, or nulls.
 
-    Saving them spares every batch the cleaning, and gives a restarted stream the same details.
+    The details are saved at the first start, which spares every batch the cleaning and keeps them the
+    same across restarts.
     """
     listings = businesses.select("business_id", F.col("name").alias("business_name"), "city", "state")
     details = {"business_details": listings.distinct(), "user_details": users.select("user_id", "user_name").distinct()}
-    save_tables(businesses.sparkSession, out_dir, details)
-
-
-def enrich_arriving_reviews(delivered_reviews: DataFrame, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
-    """Append every valid delivered review with the saved details of its business and user, or nulls."""
-    spark = delivered_reviews.sparkSession
+    saved = save_missing_tables(businesses.sparkSession, out_dir, details)
     rows = valid_reviews(delivered_reviews, "update_id").select("update_id", "review_id", *PAIR, "stars", "review_date")
-    rows = join_on(rows, Table(spark, f"{out_dir}/business_details").read(), ["business_id"], "left")
-    rows = join_on(rows, Table(spark, f"{out_dir}/user_details").read(), ["user_id"], "left")
+    rows = join_on(rows, saved["business_details"], ["business_id"], "left")
+    rows = join_on(rows, saved["user_details"], ["user_id"], "left")
     return append_rows(rows, f"{out_dir}/review_enriched", trigger)
 
 
@@ -52,22 +50,16 @@ def pair_summaries(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/review_pair_summary", PAIR)
 
 
-def start_pair_summaries(raw_reviews: DataFrame, out_dir: str) -> None:
-    """Save the summaries of the first export, and the ratings behind them so that repeats can be told later."""
-    spark = raw_reviews.sparkSession
-    ratings = _rating_log(spark, out_dir).overwrite(_ratings(raw_reviews))
-    pair_summaries(spark, out_dir).overwrite(_summarise(ratings))
-
+def keep_pair_summaries(
+    first_reviews: DataFrame, arriving_reviews: DataFrame, out_dir: str, trigger: Trigger = None
+) -> StreamingQuery:
+    """Start from the first export's summaries, and keep each pair's mean stars and latest time current.
 
-def keep_pair_summaries(raw_reviews: DataFrame, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
-    """Keep each pair's mean stars and latest time current. A review seen before adds nothing; an edit counts."""
-    spark = raw_reviews.sparkSession
-    log, view = _rating_log(spark, out_dir), pair_summaries(spark, out_dir)
-    return refold_touched_keys(_ratings(raw_reviews), log, view, _summarise, trigger)
-
-
-def _rating_log(spark: SparkSession, out_dir: str) -> Table:
-    return Table(spark, f"{out_dir}/review_ratings")
+    The ratings behind them are saved too, so that a review seen before adds nothing while an edit counts.
+    """
+    spark = first_reviews.sparkSession
+    log, view = Table(spark, f"{out_dir}/review_ratings"), pair_summaries(spark, out_dir)
+    return refold_touched_keys(_ratings(first_reviews), _ratings(arriving_reviews), log, view, _summarise, trigger)
 
 
 def _ratings(raw_reviews: DataFrame) -> DataFrame:

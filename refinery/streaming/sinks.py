@@ -12,21 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from refinery.operators.joins import with_keys_in
+from refinery.session import default_settings
 from refinery.sources.tables import KeyedTable, Table
 
 Trigger = Mapping[str, Any] | None
 
+# No watermark limits the state of these streams, so it belongs on disk rather than on the executors' heaps.
+# These apply unless the session has chosen otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], location: str, trigger: Trigger
 ) -> StreamingQuery:
     """Hand each batch and its number to ``handle``. After a failure, the last batch is handed over again."""
-    return _start(rows.writeStream.outputMode("update").foreachBatch(handle), location, trigger)
+    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), location, trigger)
 
 
 def append_rows(rows: DataFrame, location: str, trigger: Trigger) -> StreamingQuery:
     """Append every row exactly once to the Parquet folder that ``read_appended`` reads."""
-    return _start(rows.writeStream.format("parquet").option("path", f"{location}/rows"), location, trigger)
+    writer = rows.writeStream.format("parquet").option("path", f"{location}/rows")
+    return _start(rows.sparkSession, writer, location, trigger)
 
 
 def read_appended(spark: SparkSession, location: str) -> DataFrame:
@@ -40,12 +52,22 @@ def upsert_totals(totals: DataFrame, table: KeyedTable, trigger: Trigger) -> Str
 
 
 def refold_touched_keys(
-    records: DataFrame, log: Table, view: KeyedTable, fold: Callable[[DataFrame], DataFrame], trigger: Trigger
+    first: DataFrame,
+    arriving: DataFrame,
+    log: Table,
+    view: KeyedTable,
+    fold: Callable[[DataFrame], DataFrame],
+    trigger: Trigger,
 ) -> StreamingQuery:
     """Append each batch to a log, then replace the view's rows of its keys by ``fold`` of their logged records.
 
     A key is always derived from all of its records, so neither arrival order nor a repeated batch matters.
+    The log and the view begin with the ``first`` records, which a restart doesn't read again.
     """
+    if not log.exists():
+        log.overwrite(first)
+    if not view.exists():
+        view.overwrite(fold(log.read()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_once(log, batch, batch_id)
@@ -53,7 +75,7 @@ def refold_touched_keys(
         arrived = log.scan(logged, logged.folders[-1:])
         view.upsert(fold(with_keys_in(log.read(logged), arrived, view.keys)))
 
-    return for_each_batch(records, handle, log.location, trigger)
+    return for_each_batch(arriving, handle, log.location, trigger)
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -62,6 +84,8 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, batch_id=batch_id)
 
 
-def _start(writer: DataStreamWriter, location: str, trigger: Trigger) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, location: str, trigger: Trigger) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{location}/progress")
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    # A stream copies the session's settings when it starts, so they can be taken back at once.
+    with default_settings(spark, STATE_SETTINGS):
+        return (writer.trigger(**trigger) if trigger else writer).start()

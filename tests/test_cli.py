@@ -1,11 +1,15 @@
 """The command line, driven through the life of a history table."""
 
+import shutil
+
 import pytest
 
+from refinery.catalog import batch_jobs, purpose, stream_jobs
 from refinery.cli import main
 from refinery.plans import cleaning_sql, history_sql
 from refinery.plans.history import open_history
 from refinery.sources.tables import Table
+from refinery.streaming import counts
 from tests.support import assert_matches_sql
 
 
@@ -15,6 +19,7 @@ def test_a_restored_history_takes_further_deliveries(spark, awkward_dir, tmp_pat
     main(["backup", "--out", live, "--backups", backups, "--date", "2024-01-02"], spark)
     main(["restore", "--out", restored, "--backups", backups, "--date", "2024-01-02"], spark)
     main(["deliver", "--data", awkward_dir, "--out", restored], spark)
+    main(["compact", "--out", restored], spark)
     main(["as-of", "--out", restored, "--date", "2024-01-15"], spark)
 
     assert_matches_sql(open_history(spark, live).read(), awkward_dir, history_sql.HISTORY_INITIAL_LOAD)
@@ -22,7 +27,7 @@ def test_a_restored_history_takes_further_deliveries(spark, awkward_dir, tmp_pat
 
 
 def test_a_job_saves_its_result_and_side_outputs(spark, awkward_dir, tmp_path):
-    main(["job", "plans.cleaning.tip_clean", "--data", awkward_dir, "--out", str(tmp_path)], spark)
+    main(["job", "tip_clean", "--data", awkward_dir, "--out", str(tmp_path)], spark)
     saved = {
         "results/tip_clean": cleaning_sql.TIP_CLEAN,
         "tip_count": cleaning_sql.TIP_COUNT,
@@ -32,8 +37,24 @@ def test_a_job_saves_its_result_and_side_outputs(spark, awkward_dir, tmp_path):
         assert_matches_sql(Table(spark, tmp_path / name).read(), awkward_dir, statement)
 
 
-@pytest.mark.parametrize("name", ["nothing", "plans.cleaning.nothing", "plans.cleaning.clean_tips"])
+def test_a_stream_catches_up_with_the_files_that_have_landed(spark, awkward_dir, tmp_path):
+    landed, out = tmp_path / "in" / "tip_raw.parquet", str(tmp_path / "out")
+    landed.mkdir(parents=True)
+    shutil.copy(f"{awkward_dir}/tip_raw.parquet", landed / "first.parquet")
+    main(["stream", "tip_count", "--source", str(landed.parent), "--out", out, "--once"], spark)
+    assert_matches_sql(counts.tip_counts(spark, out).read(), awkward_dir, cleaning_sql.TIP_COUNT)
+
+
+@pytest.mark.parametrize("name", ["nothing", "clean_tips", "_start_with_loader"])
 def test_unknown_jobs_are_refused(name, capsys):
     with pytest.raises(SystemExit):
         main(["job", name, "--data", "in", "--out", "out"])
-    assert "there is no job" in capsys.readouterr().err
+    assert "invalid choice" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(("command", "jobs"), [("job", batch_jobs), ("stream", stream_jobs)])
+def test_the_help_says_what_each_job_is_for(command, jobs, capsys):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+    listed = capsys.readouterr().out
+    assert all(f"{name}\n    {purpose(job)}" in listed for name, job in jobs().items())

@@ -15,10 +15,11 @@ from refinery.functions.times import utc_day
 from refinery.plans import cleaning_sql, integration_sql, listings_sql, refresh_sql
 from refinery.plans.flattening import checkin_events
 from refinery.plans.history import FIRST_RUN_DATE
-from refinery.schemas import DATASETS, INPUT_TABLES
-from refinery.sources.inputs import read_input
+from refinery.schemas import DATASETS
+from refinery.sources.inputs import read_input, watch_input
 from refinery.sources.tables import Table
 from refinery.streaming import counts, ingest, listings, reviews
+from refinery.streaming.sinks import STATE_SETTINGS
 from tests.awkward import BROKEN_LINES, TRICKY_LINES, write_export, write_tables
 from tests.plain_json import judge
 from tests.support import assert_matches_sql, assert_rows
@@ -53,9 +54,9 @@ def feed(spark, tmp_path, out_dir, crash_after_saving):
     """Streams a table in three batches with a restart before each; with ``crash``, the second runs twice."""
 
     def run(data_dir, name, job, crash=True):
-        rows, landed = pq.read_table(Path(data_dir, f"{name}.parquet")), tmp_path / "landed"
-        landed.mkdir()
-        start = partial(job, spark.readStream.schema(INPUT_TABLES[name]).parquet(str(landed)), out_dir, UNTIL_CAUGHT_UP)
+        rows, landed = pq.read_table(Path(data_dir, f"{name}.parquet")), tmp_path / f"landed/{name}.parquet"
+        landed.mkdir(parents=True)
+        start = partial(job, watch_input(spark, str(landed.parent), name), out_dir=out_dir, trigger=UNTIL_CAUGHT_UP)
         for batch in range(3):
             pq.write_table(rows[batch::3], landed / f"{batch}.parquet")
             if crash and batch == 1:
@@ -75,6 +76,12 @@ def test_tip_counts(spark, awkward_dir, out_dir, feed):
     assert_matches_sql(counts.tip_counts(spark, out_dir).read(), awkward_dir, cleaning_sql.TIP_COUNT)
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, out_dir, feed):
+    feed(awkward_dir, "tip_raw", counts.keep_tip_counts, crash=False)
+    assert list(Path(out_dir).glob("tip_count/progress/state/**/*.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
 def test_daily_checkins(spark, awkward_dir, out_dir, feed):
     feed(awkward_dir, "checkin_raw", counts.keep_daily_checkins)
     days = checkin_events(spark, awkward_dir).groupBy("business_id", utc_day("checkin_date"))
@@ -83,15 +90,15 @@ def test_daily_checkins(spark, awkward_dir, out_dir, feed):
 
 
 def test_pair_summaries(spark, awkward_dir, out_dir, feed):
-    reviews.start_pair_summaries(read_input(spark, awkward_dir, "review_raw"), out_dir)
-    feed(awkward_dir, "review_updates", reviews.keep_pair_summaries)
+    first = read_input(spark, awkward_dir, "review_raw")
+    feed(awkward_dir, "review_updates", partial(reviews.keep_pair_summaries, first))
     expected = refresh_sql.after_deliveries(integration_sql.REVIEW_PAIR_SUMMARY)
     assert_matches_sql(reviews.pair_summaries(spark, out_dir).read(), awkward_dir, expected)
 
 
 def test_listing_history_with_records_out_of_order(spark, awkward_dir, out_dir, feed):
-    listings.start_listing_history(read_input(spark, awkward_dir, "business_raw"), out_dir, FIRST_RUN_DATE)
-    feed(awkward_dir, "business_updates", listings.keep_listing_history)
+    first = read_input(spark, awkward_dir, "business_raw")
+    feed(awkward_dir, "business_updates", partial(listings.keep_listing_history, first, run_date=FIRST_RUN_DATE))
     assert_matches_sql(listings.listing_history(spark, out_dir).read(), awkward_dir, listings_sql.BUSINESS_HISTORY)
 
 
@@ -110,13 +117,13 @@ def test_delivery_faults(spark, tmp_path, out_dir, feed):
 
 def test_enrichment_keeps_unmatched_rows_and_multiplies_conflicts(spark, tmp_path, out_dir, feed):
     businesses = [("b1", "Old", "X", "Y"), ("b1", "New", "X", "Y"), ("", "Blank", "X", "Y"), (None, "Null", "X", "Y")]
-    reviews.save_review_details(
-        spark.createDataFrame(businesses, "business_id string, name string, city string, state string"),
-        spark.createDataFrame([("u1", "Una")] * 2, "user_id string, user_name string"),
-        out_dir,
+    enrich = partial(
+        reviews.enrich_arriving_reviews,
+        businesses=spark.createDataFrame(businesses, "business_id string, name string, city string, state string"),
+        users=spark.createDataFrame([("u1", "Una")] * 2, "user_id string, user_name string"),
     )
     rows = [{"business_id": "b-1", "user_id": "u_1"}, {"business_id": "--"}, {}, {"business_id": "b1", "cool": -1}]
-    feed(delivered_reviews(tmp_path, *rows), "review_updates", reviews.enrich_arriving_reviews, crash=False)
+    feed(delivered_reviews(tmp_path, *rows), "review_updates", enrich, crash=False)
     enriched = reviews.read_enriched_reviews(spark, out_dir).select("update_id", "business_name", "user_name")
     assert_rows(enriched, [(0, "Old", "Una"), (0, "New", "Una"), (1, "Blank", None), (2, None, None)])
 
