@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,12 @@ def purpose(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("``", "")
 
 
+def options(job: Callable) -> dict[str, date | tuple[str, ...]]:
+    """The dates and lists of columns that a job lets its caller choose, with their defaults."""
+    parameters = inspect.signature(job).parameters
+    return {name: given.default for name, given in parameters.items() if isinstance(given.default, date | tuple)}
+
+
 def _jobs_in(module: ModuleType) -> dict[str, Callable]:
     return {
         name: function

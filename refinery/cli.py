@@ -8,16 +8,17 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refinery.catalog import batch_jobs, purpose, stream_jobs
+from refinery.catalog import batch_jobs, options, purpose, stream_jobs
 from refinery.operators.history import as_of
+from refinery.plans.deliveries import DeliveryLoader
 from refinery.plans.etl import FullRun, files_to_history
-from refinery.plans.history import DeliveryLoader, history_initial_load, open_history, summarise_history
+from refinery.plans.history import history_initial_load, open_history, summarise_history
 from refinery.session import build_session
 from refinery.sources.backups import back_up, restore
 from refinery.sources.tables import Table
 
 _FOLDERS = {
-    "export": "folder with a subfolder of JSON-lines files per dataset",
+    "export": "folder of JSON-lines files, named after their dataset or lying in its subfolder",
     "data": "folder with the Parquet input tables",
     "source": "folder to watch: a JSON export for json_ingest, else the folder with the Parquet input tables",
     "out": "folder of the saved tables",
@@ -69,10 +70,11 @@ def _as_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _backup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Copy the history to a dated backup, unless that day has one."""
+    """Copy the history as it stood on a day to a dated backup, unless that day has one."""
     history = open_history(spark, args.out)
-    back_up(history, args.backups, args.date)
-    return summarise_history(history.read())
+    version = history.version_on(args.date)
+    back_up(history, args.backups, args.date, version)
+    return summarise_history(history.read(version))
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,14 +85,17 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any batch job or model, and save its result as the table <out>/results/<name>."""
     job = batch_jobs()[args.name]
-    side_outputs = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
-    return Table(spark, f"{args.out}/results/{args.name}").overwrite(job(spark, args.data, **side_outputs))
+    chosen = {name: getattr(args, name) for name in options(job)}
+    if "out_dir" in inspect.signature(job).parameters:
+        chosen["out_dir"] = args.out
+    return Table(spark, f"{args.out}/results/{args.name}").overwrite(job(spark, args.data, **chosen))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream that keeps tables current as files land."""
-    trigger = {"availableNow": True} if args.once else None
-    stream_jobs()[args.name](spark, args.source, args.out, trigger).awaitTermination()
+    job, trigger = stream_jobs()[args.name], {"availableNow": True} if args.once else None
+    chosen = {name: getattr(args, name) for name in options(job)}
+    job(spark, args.source, args.out, trigger, **chosen).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -100,8 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, action: Callable, *folders: str, date_help: str | None = None) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for folder in folders:
-            command.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+        _add_folders(command, *folders)
         if date_help:
             today = datetime.now(UTC).date()
             command.add_argument("--date", type=date.fromisoformat, default=today, help=f"{date_help} (default: today)")
@@ -117,15 +121,29 @@ def _parser() -> argparse.ArgumentParser:
     add("as-of", _as_of, "out", date_help="day to look at")
     add("backup", _backup, "out", "backups", date_help="date of the backup")
     add("restore", _restore, "out", "backups", date_help="date of the backup")
-    _offer(add("job", _job, "data", "out"), batch_jobs())
-    stream = add("stream", _stream, "source", "out")
-    stream.add_argument("--once", action="store_true", help="stop when all files that have landed are processed")
-    _offer(stream, stream_jobs())
+    for job in _offer(add("job", _job), batch_jobs()):
+        _add_folders(job, "data", "out")
+    for stream in _offer(add("stream", _stream), stream_jobs()):
+        _add_folders(stream, "source", "out")
+        stream.add_argument("--once", action="store_true", help="stop when all files that have landed are processed")
     return parser
 
 
-def _offer(command: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> None:
-    """Let the command take one of the jobs by name, and list them with their purposes in its help."""
-    command.add_argument("name", choices=jobs, metavar="name", help="one of those listed below")
+def _add_folders(command: argparse.ArgumentParser, *folders: str) -> None:
+    for folder in folders:
+        command.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+
+
+def _offer(command: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> list[argparse.ArgumentParser]:
+    """Let the command take one of the jobs by name, listing their purposes in its help; return their parsers."""
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name}\n    {purpose(job)}" for name, job in jobs.items())
+    names = command.add_subparsers(dest="name", required=True, metavar="name", help="one of those listed below")
+    parsers = []
+    for name, job in jobs.items():
+        parser = names.add_parser(name, description=purpose(job))
+        for option, default in options(job).items():
+            reading = {"type": date.fromisoformat} if isinstance(default, date) else {"nargs": "+"}
+            parser.add_argument(f"--{option.replace('_', '-')}", default=default, help=f"default: {default}", **reading)
+        parsers.append(parser)
+    return parsers

@@ -5,6 +5,7 @@ part of a broken one. The expressions here accept a text only if it is exactly o
 """
 
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,9 +59,14 @@ def parse_record(text: Column, schema: StructType) -> Column:
 
     Texts that parse cleanly are read once; only the others are looked at field by field.
     """
+    # A text field takes any value, so it needs no check.
+    typed = defaultdict(list)
+    for field in schema:
+        if not _is_text(field):
+            typed[field.dataType].append(field.name)
 
     def is_misfit(entry: Column) -> Column:
-        return any_of((entry["name"] == field.name) & ~_fits(entry, field.dataType) for field in schema)
+        return any_of(entry["name"].isin(names) & ~_fits(entry, data_type) for data_type, names in typed.items())
 
     last_values_fit = ~F.exists(last_of_each_name(object_fields(text)), is_misfit)
     best_effort = F.from_json(text, schema, _STANDARD_JSON)
@@ -112,8 +118,6 @@ def _kind(literal: Column) -> Column:
 def _fits(entry: Column, data_type: DataType) -> Column:
     kind = entry["kind"]
     match data_type:
-        case StringType():
-            return F.lit(True)
         case IntegralType():
             return (kind == "null") | ((kind == "integer") & entry["literal"].try_cast(data_type).isNotNull())
         case FractionalType():

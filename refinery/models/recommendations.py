@@ -20,6 +20,7 @@ from refinery.plans.cleaning import clean_businesses, valid_reviews
 from refinery.plans.integration import PAIR
 from refinery.sources.inputs import read_inputs
 from refinery.sources.scratch import materialize, output_folder
+from refinery.sources.tables import Table
 
 LIST_SIZE = 10
 
@@ -65,9 +66,8 @@ def best_candidates(candidates: DataFrame, measure: str, size: int) -> DataFrame
     return best.select("user_id", "place", "business_id")
 
 
-def hit_shares(lists: dict[str, DataFrame], visits: DataFrame, later_visits: DataFrame) -> DataFrame:
-    """One row: the known users who later reviewed something new, and for how many each list foresaw it."""
-    discoveries = join_on(with_keys_in(later_visits, visits, ["user_id"]), visits, PAIR, "left_anti")
+def hit_shares(lists: dict[str, DataFrame], discoveries: DataFrame) -> DataFrame:
+    """One row: the users who later reviewed something new, and for what share of them each list foresaw it."""
     for name, recommended in lists.items():
         discoveries = join_on(discoveries, recommended.select(*PAIR, F.lit(1).alias(name)), PAIR, "left")
     users = discoveries.groupBy("user_id").agg(*(F.zeroifnull(F.max(name)).alias(name) for name in lists))
@@ -82,15 +82,18 @@ def _page(position: Column) -> Column:
 def business_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
-    """Ten unreviewed businesses for each user. Saves their hit share beside that of the most reviewed ones."""
+    """Ten unreviewed businesses for each user. Saves them, and their hit share beside that of popular ones."""
+    out_dir = output_folder(spark, out_dir)
     business, review = read_inputs(spark, data_dir, "business_raw", "review_raw")
-    training, held_out = split_by_time(valid_reviews(review).where(is_present(*PAIR)), holdout_start)
-    visits = materialize(training.select(*PAIR).distinct())
+    pairs = valid_reviews(review).where(is_present(*PAIR)).groupBy(*PAIR)
+    first_reviews = materialize(pairs.agg(F.min("review_date").alias("review_date")))
+    visits, later_visits = (part.select(*PAIR) for part in split_by_time(first_reviews, holdout_start))
     candidates = materialize(score_candidates(visits, clean_businesses(business), LIST_SIZE))
-    lists = {
-        "model": best_candidates(candidates, "score", LIST_SIZE),
-        "baseline": best_candidates(candidates, "popularity", LIST_SIZE),
-    }
-    evaluation = hit_shares(lists, visits, held_out.select(*PAIR).distinct())
-    report(evaluation, f"{output_folder(spark, out_dir)}/business_recommendation_hits")
-    return lists["model"]
+    recommended = best_candidates(candidates, "score", LIST_SIZE)
+    recommended = Table(spark, f"{out_dir}/business_recommendations").overwrite(recommended)
+
+    popular = best_candidates(with_keys_in(candidates, later_visits, ["user_id"]), "popularity", LIST_SIZE)
+    discoveries = with_keys_in(later_visits, visits, ["user_id"])
+    evaluation = hit_shares({"model": recommended, "baseline": popular}, discoveries)
+    report(evaluation, f"{out_dir}/business_recommendation_hits")
+    return recommended

@@ -5,15 +5,14 @@ reviewed business is a single vector no longer than the vocabulary.
 """
 
 from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.strings import is_present
 from refinery.operators.terms import count_terms
 from refinery.plans.cleaning import clean_reviews
-from refinery.schemas import TEXT, record
 from refinery.sources.inputs import read_inputs
 from refinery.sources.scratch import materialize
 
@@ -44,12 +43,12 @@ def find_topics(
     vocabulary = telling_words(term_counts, vocabulary_size)
     if not vocabulary:
         return spark.createDataFrame([], _RESULT)
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
-    documents = _documents(term_counts, spark.range(1).select(F.posexplode(words).alias("at", "term")), len(vocabulary))
+    documents = materialize(_documents(term_counts, vocabulary))
     # Every pass sees all documents, so the model can take large steps from the start.
     lda = LDA(k=num_topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.1, seed=seed)
     model = lda.fit(documents)
 
+    words = F.split(F.lit(" ".join(vocabulary)), " ")
     top_terms = F.transform("termIndices", lambda at: F.get(words, at)).alias("top_terms")
     topics = model.describeTopics(terms_per_topic).select("topic", top_terms)
     mixes = model.transform(documents).select("business_id", vector_to_array("topicDistribution").alias("mix"))
@@ -59,21 +58,13 @@ def find_topics(
     return shares.join(F.broadcast(topics), "topic").select("business_id", "topic", "share", "top_terms")
 
 
-def _documents(term_counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """Per business, a sparse ``features`` vector of damped counts, so that no one business dictates a topic."""
-    # The vocabulary has ``size`` rows, which bounds both the broadcast and each business's list.
-    indexed = term_counts.join(F.broadcast(vocabulary), "term", "left")
-    entry = F.when(F.col("at").isNotNull(), F.struct("at", (1 + F.log("tf")).alias("weight")))
-    entries = indexed.groupBy("business_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    # This is how Spark ML stores a sparse vector in Parquet, so reading it back needs no Python.
-    stored = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(size).alias("size"),
-        F.col("entries.at").alias("indices"),
-        F.col("entries.weight").alias("values"),
-    )
-    vectors = entries.select("business_id", stored.alias("features"))
-    return materialize(vectors, read_as=record(business_id=TEXT, features=VectorUDT()))
+def _documents(term_counts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Per business, a ``features`` vector of damped counts, so that no one business dictates a topic."""
+    # A business's list holds each word of the vocabulary at most as often as the logarithm of its count.
+    mentions = F.array_repeat("term", F.round(1 + F.log("tf")).cast("int"))
+    words = F.flatten(F.collect_list(F.when(F.col("term").isin(vocabulary), mentions)))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    return vectorizer.transform(term_counts.groupBy("business_id").agg(words.alias("words"))).drop("words")
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:

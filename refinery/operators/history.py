@@ -68,13 +68,22 @@ def differing_keys(compared: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def detect_differences(source: DataFrame, target: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The source rows whose key is new or has other ``tracked`` tuples in the target, with ``change_type``.
+
+    As in ``detect_changes``, keys that only the target has give no row.
+    """
+    compared = compare_tuples(source, target, keys, [name for name in tracked if name not in keys])
+    return join_on(source, differing_keys(compared, keys).select(*keys, "change_type"), keys, match_nulls=True)
+
+
 def close_versions(rows: DataFrame, changes: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
     """End each open row on the ``start_date`` of its key's first change from a later load, if there is one.
 
     On both sides the column ``load`` numbers the loads, from 0. A key has one closing per load at most,
     which bounds each window.
     """
-    closings = changes.select(*keys, F.col(load).alias("_closed_by"), F.col("start_date").alias("_closed_on")).distinct()
+    closings = changes.select(*keys, load, "start_date").distinct().toDF(*keys, "_closed_by", "_closed_on")
     previous = F.lag("_closed_by", default=0).over(Window.partitionBy(*keys).orderBy("_closed_by"))
     is_next = (F.col("_previous") <= F.col(load)) & (F.col(load) < F.col("_closed_by"))
     marked = join_on(rows, closings.withColumn("_previous", previous), keys, "left", match_nulls=True, where=is_next)

@@ -1,7 +1,6 @@
 """Measurements of how dirty a table is. Each aggregates before it shuffles, so hot values are harmless."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +25,12 @@ def negative_null_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return faulty.agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
 
 
-def rejected_rows(raw: DataFrame, columns: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    """The raw rows that converting to ``types`` and then ``drop_negative`` would lose, with ``reasons``.
+def rejected_rows(
+    raw: DataFrame, numbers: Sequence[str], types: Mapping[str, str], lists: Sequence[str] = ()
+) -> DataFrame:
+    """The raw rows lost by converting to ``types``, ``drop_negative`` on ``numbers`` and exploding ``lists``.
 
-    Each faulty column is listed as ``column:fault``, where the fault is null, overflow or negative.
+    ``reasons`` names each faulty column as ``column:fault``, where the fault is null, overflow or negative.
     """
 
     def fault(name: str) -> Column:
@@ -40,7 +41,8 @@ def rejected_rows(raw: DataFrame, columns: Sequence[str], types: Mapping[str, st
             .when(converted < 0, f"{name}:negative")
         )
 
-    reasons = F.concat_ws(LIST_SEPARATOR, *(fault(name) for name in columns))
+    missing_lists = (F.when(F.col(name).isNull(), f"{name}:null") for name in lists)
+    reasons = F.concat_ws(LIST_SEPARATOR, *(fault(name) for name in numbers), *missing_lists)
     return raw.withColumn("reasons", reasons).where(F.col("reasons") != "")
 
 
@@ -163,14 +165,6 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def fingerprint(rows: DataFrame) -> dict[str, Any]:
-    """Types, row count and a checksum that doesn't depend on row order or on how rows are cut into files."""
-    # xxhash64 skips nulls, so the flags keep (null, x) apart from (x, null).
-    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
-    num_rows, checksum = rows.agg(F.count("*"), total(row_hash.cast("decimal(38,0)"))).first()
-    return {"types": rows.schema.simpleString(), "num_rows": num_rows, "checksum": str(checksum)}
-
-
 def _leaf_types(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     for field in schema:
         if isinstance(field.dataType, StructType):

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from refinery.functions.words import letters_only, split_words, tokenize
 from refinery.operators.joins import join_on
+from refinery.sources.scratch import materialize
 
 # A stop list up to this long becomes part of the expression; a longer one is joined.
 MAX_INLINE_STOP_WORDS = 10_000
 
+# The weights of at most this many common terms, each at most this long, are broadcast.
+MAX_COMMON_TERMS = 200_000
+_MAX_COMMON_TERM_BYTES = 40
+
 
 def prepare_tokens(
     rows: DataFrame, column: str, stop_words: DataFrame, *, max_inline: int = MAX_INLINE_STOP_WORDS
@@ -42,11 +47,17 @@ def count_terms(rows: DataFrame, document: str, column: str, stop_words: DataFra
     return terms.groupBy(document, "term").agg(F.count("*").alias("tf"))
 
 
-def weigh_terms(counts: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add ``df`` and ``tfidf`` = tf * ln((N + 1) / (df + 1)) to term counts; N is the rows of ``documents``."""
-    # Mentioning tf keeps both uses of the counts identical, so Spark splits the texts only once.
-    frequencies = counts.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
-    num_documents = documents.groupBy().count().scalar()
-    idf = F.log((num_documents + 1) / (F.col("df") + 1))
-    weighted = join_on(counts, frequencies.withColumn("_idf", idf), ["term"], match_nulls=True)
-    return weighted.withColumn("tfidf", F.col("tf") * F.col("_idf")).drop("_idf")
+def weigh_terms(counts: DataFrame, documents: DataFrame, max_common: int = MAX_COMMON_TERMS) -> DataFrame:
+    """Add ``df`` and ``tfidf`` = tf * ln((N + 1) / (df + 1)) to term counts; N is the rows of ``documents``.
+
+    A few terms make up most of the counts. Their weights are broadcast, so that only the counts of rare
+    terms are shuffled. The counts are read three times and should be saved.
+    """
+    idf = F.log((documents.groupBy().count().scalar() + 1) / (F.col("df") + 1))
+    weights = materialize(counts.groupBy("term").agg(F.count("*").alias("df")).withColumn("_idf", idf))
+    # No more than max_common terms can each have a share of 1 / max_common, which bounds the broadcast.
+    is_common = F.col("df") >= weights.agg(F.sum("df")).scalar() / max_common
+    common = F.broadcast(weights.where(is_common & (F.octet_length("term") <= _MAX_COMMON_TERM_BYTES)))
+    rare = join_on(counts.join(common, "term", "left_anti"), weights, ["term"])
+    weighted = rare.unionByName(counts.join(common, "term"))
+    return weighted.select(*counts.columns, "df", (F.col("tf") * F.col("_idf")).alias("tfidf"))

@@ -31,6 +31,9 @@ REVIEW_NUMBERS = ("stars", *VOTES)
 TIP_NUMBERS = ("compliment_count",)
 USER_NUMBERS = ("user_review_count", "user_average_stars", "fans")
 
+# The user numbers as they are named before cleaning; those of the other datasets keep their names.
+RAW_USER_NUMBERS = ("review_count", "average_stars", "fans")
+
 # The fewest and most stars that a user can give.
 STAR_SCALE = (1, 5)
 

@@ -11,6 +11,7 @@ from refinery.operators.joins import join_on
 from refinery.operators.terms import explode_terms
 from refinery.plans.cleaning import (
     BUSINESS_NUMBERS,
+    RAW_USER_NUMBERS,
     REVIEW_NUMBERS,
     TIP_NUMBERS,
     clean_businesses,
@@ -27,7 +28,7 @@ CHECKED_NUMBERS = {
     "business_raw": BUSINESS_NUMBERS,
     "review_raw": REVIEW_NUMBERS,
     "tip_raw": TIP_NUMBERS,
-    "user_raw": ("review_count", "average_stars", "fans"),
+    "user_raw": RAW_USER_NUMBERS,
 }
 
 # A sketch of 2**14 buckets takes at most 16 KiB and has a standard error of about 0.8%.

@@ -13,11 +13,16 @@ from refinery.sources.inputs import read_input
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def list_visits(raw_checkins: DataFrame) -> DataFrame:
-    """One row per distinct business and readable check-in time. Works on a stream as well."""
+def readable_visits(raw_checkins: DataFrame) -> DataFrame:
+    """One row per list item that has a business and is a readable time, repeats included."""
     lists = strip_non_alphanumeric(raw_checkins, ["business_id"]).where(is_present("business_id"))
     visits = explode_list(lists, "date").select("business_id", parse_time(F.col("date")).alias("checkin_date"))
-    return visits.where(F.col("checkin_date").isNotNull()).distinct()
+    return visits.where(F.col("checkin_date").isNotNull())
+
+
+def list_visits(raw_checkins: DataFrame) -> DataFrame:
+    """One row per distinct business and readable check-in time."""
+    return readable_visits(raw_checkins).distinct()
 
 
 def list_elite_years(raw_users: DataFrame) -> DataFrame:

@@ -1,30 +1,25 @@
-"""The saved type 2 history of the unified table: starting it, merging into it, querying and backing it up.
+"""The saved type 2 history of the unified table: starting it, merging into it and backing it up.
 
-The rows of one user and business, usually one per category, are versioned together.
+The rows of one user and business, usually one per category, are versioned together. Only the initial
+load replaces a saved history. The other jobs continue the one they find, and start one if there is none.
 """
 
-import logging
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.errors import TableNotFoundError
 from refinery.functions.logic import total
 from refinery.operators.combine import union_all
-from refinery.operators.history import as_of, check_periods
-from refinery.plans.integration import PAIR, unify
+from refinery.plans.integration import PAIR, UnifiedParts, unify
 from refinery.plans.refresh import Timeline, find_later_reviews
 from refinery.session import run_together
 from refinery.sources.backups import back_up, restore
 from refinery.sources.history_table import HistoryTable
-from refinery.sources.inputs import Deliveries, RawData
+from refinery.sources.inputs import RawData
 from refinery.sources.scratch import materialize, output_folder
 from refinery.sources.tables import Version
 
-logger = logging.getLogger(__name__)
-
 # The default run dates: the day of the first export, and the day on which its deliveries are merged.
 FIRST_RUN_DATE = date(2024, 1, 1)
 MERGE_DATE = date(2024, 2, 1)
@@ -35,6 +30,22 @@ def open_history(spark: SparkSession, out_dir: str) -> HistoryTable:
     return HistoryTable(spark, f"{out_dir}/history", PAIR)
 
 
+def start_if_missing(history: HistoryTable, first: UnifiedParts, run_date: date) -> None:
+    """Start the history from the first export, unless it has been started before."""
+    if not history.exists():
+        history.start(first.unify(), run_date)
+
+
+def merge_inputs(
+    first: UnifiedParts, source: DataFrame, out_dir: str | None, run_date: date
+) -> tuple[HistoryTable, DataFrame]:
+    """Both sides of a merge, made ready side by side: the history, started if need be, and the computed source."""
+    spark = source.sparkSession
+    history = open_history(spark, output_folder(spark, out_dir))
+    _, computed = run_together(spark, lambda: start_if_missing(history, first, run_date), lambda: materialize(source))
+    return history, computed
+
+
 def flag_changes(history: HistoryTable, source: DataFrame, run_date: date) -> DataFrame:
     """Close the rows of pairs with a later review in ``source``, and insert only the rows of new pairs.
 
@@ -55,62 +66,6 @@ def add_versions(history: HistoryTable, source: DataFrame, run_date: date) -> Da
     return history.read()
 
 
-class DeliveryLoader:
-    """Applies the deliveries of ``days`` one after another; ``rows`` are their unified rows by ``run_date``.
-
-    The table records the dates it contains, so a new loader continues where a stopped one left off.
-    """
-
-    def __init__(self, history: HistoryTable, days: Sequence[date], rows: DataFrame | None):
-        self.history = history
-        self.days = list(days)
-        self.rows = rows
-
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "DeliveryLoader":
-        """A loader for the deliveries in ``data_dir`` and a history that was started from its first export.
-
-        Rows that came late, under a date that the history has passed, take effect with the next delivery.
-        """
-        history = open_history(spark, out_dir)
-        if not history.exists():
-            raise TableNotFoundError(f"{history.location} holds no history to apply deliveries to")
-        deliveries = Deliveries.read(spark, data_dir)
-        days = deliveries.dates_after(history.run_dates()[-1])
-        if not days:
-            return cls(history, days, None)
-        timeline = Timeline.of(RawData.read(spark, data_dir), deliveries.not_before(days[0]))
-        return cls(history, days, materialize(timeline.during()))
-
-    def pending(self) -> list[date]:
-        """The delivery dates that the table doesn't contain yet, ascending."""
-        reached = self.history.run_dates()[-1]
-        return [day for day in self.days if day > reached]
-
-    def prepare(self, day: date) -> Version:
-        """Do all the work of the first pending delivery except publishing it."""
-        if [day] != self.pending()[:1]:
-            raise ValueError(f"{day} is not the next of the pending deliveries {self.pending()}")
-        return prepare_versions(self.history, self.rows.where(F.col("run_date") == day), day)
-
-    def apply(self, day: date) -> bool:
-        """Save a delivery wholly or not at all; false if the table already contains it."""
-        if day in self.history.run_dates():
-            logger.info("skipping the delivery of %s, which is already applied", day)
-            return False
-        self.history.finish_merge(self.prepare(day))
-        logger.info("applied the delivery of %s", day)
-        return True
-
-    def catch_up(self) -> DataFrame:
-        """Apply all pending deliveries, check that their pairs' periods are sound, and return the whole table."""
-        for day in self.pending():
-            self.apply(day)
-        if self.rows is not None:
-            check_periods(self.history.read(among=self.rows), self.history.keys)
-        return self.history.read()
-
-
 def summarise_history(history: DataFrame) -> DataFrame:
     """One row: how many rows a history has, how many are current and closed, its pairs and its latest review."""
     pairs = history.groupBy(*PAIR).agg(
@@ -128,24 +83,6 @@ def summarise_history(history: DataFrame) -> DataFrame:
     )
 
 
-def _start(timeline: Timeline, out_dir: str | None, run_date: date) -> tuple[HistoryTable, DataFrame]:
-    """Start the history afresh, and meanwhile work out the rows that the deliveries bring."""
-    spark = timeline.pairs.sparkSession
-    history = open_history(spark, output_folder(spark, out_dir))
-    _, delivered = run_together(
-        spark, lambda: history.start(timeline.before().unify(), run_date), lambda: materialize(timeline.during())
-    )
-    return history, delivered
-
-
-def _start_with_loader(spark: SparkSession, data_dir: str, out_dir: str | None, run_date: date) -> DeliveryLoader:
-    deliveries = Deliveries.read(spark, data_dir)
-    days = deliveries.dates_after(run_date)
-    timeline = Timeline.of(RawData.read(spark, data_dir), deliveries.not_before(min(days, default=run_date)))
-    history, delivered = _start(timeline, out_dir, run_date)
-    return DeliveryLoader(history, days, delivered)
-
-
 def history_initial_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = FIRST_RUN_DATE
 ) -> DataFrame:
@@ -160,8 +97,9 @@ def history_merge(
     run_date: date = FIRST_RUN_DATE,
     merge_date: date = MERGE_DATE,
 ) -> DataFrame:
-    """Start the history, then close and flag the pairs that the deliveries changed and insert the new ones."""
-    history, delivered = _start(Timeline.of_one_run(spark, data_dir, merge_date), out_dir, run_date)
+    """In the saved history, close and flag the pairs that the deliveries changed, and insert the new ones."""
+    timeline = Timeline.of_one_run(spark, data_dir, merge_date)
+    history, delivered = merge_inputs(timeline.before(), timeline.during(), out_dir, run_date)
     return flag_changes(history, delivered, merge_date)
 
 
@@ -172,40 +110,12 @@ def history_scd2_apply(
     run_date: date = FIRST_RUN_DATE,
     merge_date: date = MERGE_DATE,
 ) -> DataFrame:
-    """Start the history, then merge all deliveries at once as new versions."""
-    history, delivered = _start(Timeline.of_one_run(spark, data_dir, merge_date), out_dir, run_date)
+    """Merge all deliveries at once into the saved history, as new versions."""
+    timeline = Timeline.of_one_run(spark, data_dir, merge_date)
+    history, delivered = merge_inputs(timeline.before(), timeline.during(), out_dir, run_date)
     return add_versions(history, delivered, merge_date)
 
 
-def history_scd2_deliveries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = FIRST_RUN_DATE
-) -> DataFrame:
-    """Start the history and apply the deliveries date by date, rehearsing recovery on the way.
-
-    The first delivery is abandoned after its files are written, a new loader takes over, and the
-    last delivery is offered a second time. None of that shows in the table.
-    """
-    stopped = _start_with_loader(spark, data_dir, out_dir, run_date)
-    for day in stopped.pending()[:1]:
-        stopped.prepare(day)
-    history = HistoryTable(spark, stopped.history.location, PAIR)
-    resumed = DeliveryLoader(history, stopped.days, stopped.rows)
-    resumed.catch_up()
-    resumed.apply(history.run_dates()[-1])
-    return history.read()
-
-
-def history_as_of(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_date: date = FIRST_RUN_DATE,
-    day: date = date(2024, 1, 15),
-) -> DataFrame:
-    """Save the history of all deliveries, and read from it the unified table as it was recorded on ``day``."""
-    return as_of(_start_with_loader(spark, data_dir, out_dir, run_date).catch_up(), day)
-
-
 def history_backup_restore(
     spark: SparkSession,
     data_dir: str,
@@ -216,8 +126,9 @@ def history_backup_restore(
     """Back the history up before and after a merge, restore both copies to new places, and summarise each."""
     out_dir = output_folder(spark, out_dir)
     backup_dir = f"{out_dir}/backups"
-    history, delivered = _start(Timeline.of_one_run(spark, data_dir, merge_date), out_dir, run_date)
-    back_up(history, backup_dir, run_date)
+    timeline = Timeline.of_one_run(spark, data_dir, merge_date)
+    history, delivered = merge_inputs(timeline.before(), timeline.during(), out_dir, run_date)
+    back_up(history, backup_dir, run_date, history.version_on(run_date))
     add_versions(history, delivered, merge_date)
     back_up(history, backup_dir, merge_date)
 

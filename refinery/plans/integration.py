@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.functions.logic import all_of
 from refinery.operators.cleaning import strip_non_alphanumeric
 from refinery.operators.combine import union_sparse
 from refinery.operators.joins import join_on
@@ -112,10 +113,15 @@ def unify(raw: RawData) -> DataFrame:
     return UnifiedParts.from_raw(raw).unify()
 
 
+def last_corrections(corrections: DataFrame) -> DataFrame:
+    """Per pair of cleaned ids, its last manual correction that has both ids and stars."""
+    complete = corrections.where(all_of(F.col(name).isNotNull() for name in (*PAIR, "stars")))
+    return latest_per_key(strip_non_alphanumeric(complete, PAIR), PAIR, ["correction_id"])
+
+
 def correct_stars(unified: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Set ``stars`` from each pair's last complete manual correction, and mark those rows ``corrected``."""
-    usable = strip_non_alphanumeric(corrections.dropna(subset=[*PAIR, "stars"]), PAIR)
-    return override_column(unified, latest_per_key(usable, PAIR, ["correction_id"]), PAIR, "stars")
+    """Set ``stars`` from the ``last_corrections``, and mark those rows ``corrected``."""
+    return override_column(unified, last_corrections(corrections), PAIR, "stars")
 
 
 def _without_reviews(businesses: DataFrame) -> DataFrame:

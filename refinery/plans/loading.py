@@ -3,19 +3,18 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.errors import DataCheckError
 from refinery.functions.json_text import last_of_each_name, object_fields
-from refinery.functions.logic import total
-from refinery.operators.combine import union_labelled, union_sparse
 from refinery.schemas import DATASETS
 from refinery.session import run_together
 from refinery.sources.inputs import RawData, read_input
 from refinery.sources.json_lines import (
     bad_lines,
     count_outcomes,
+    is_loaded,
     loaded_rows,
     parse_lines,
     read_lines,
@@ -37,18 +36,19 @@ class Loaded:
 def load_dataset(spark: SparkSession, export_dir: str, dataset: str, out_dir: str) -> Loaded:
     """Load all files of a dataset under its declared schema, saving the results below ``<out_dir>/<dataset>``.
 
-    The files are parsed once, into Parquet. Bad lines go to a quarantine table and don't stop the
-    load, but lost or added rows do.
+    The files are read and parsed once, into Parquet. Bad lines go to a quarantine table and don't stop
+    the load, but lost or added rows do.
     """
-    lines = read_lines(spark, export_dir, dataset)
+    reading = Observation()
+    lines = read_lines(spark, export_dir, dataset).observe(reading, F.count("*").alias("lines"))
     parsed = without_good_text(parse_lines(lines, {dataset: DATASETS[dataset]}))
     parsed = Table(spark, f"{out_dir}/{dataset}/lines").overwrite(parsed)
     quarantine, ledger = run_together(
         spark,
         lambda: Table(spark, f"{out_dir}/{dataset}/quarantine").overwrite(bad_lines(parsed)),
-        lambda: Table(spark, f"{out_dir}/{dataset}/ledger").overwrite(account_for_lines(lines, parsed)),
+        lambda: Table(spark, f"{out_dir}/{dataset}/ledger").overwrite(account_for_lines(parsed)),
     )
-    check_ledger(ledger)
+    check_ledger(ledger, lines_read=reading.get["lines"])
     return Loaded(loaded_rows(parsed, dataset), quarantine, ledger)
 
 
@@ -58,32 +58,30 @@ def load_export(spark: SparkSession, export_dir: str, out_dir: str) -> RawData:
     return RawData(**{name: loaded.rows for name, loaded in zip(DATASETS, loads, strict=True)})
 
 
-def account_for_lines(lines: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per file, its lines before parsing, what became of them, and the rows of its dataset's combined table.
+def account_for_lines(parsed: DataFrame) -> DataFrame:
+    """Per file, its lines, what became of them, and the rows that all files of its dataset give together."""
+    combined = parsed.groupBy("dataset").agg(F.count_if(is_loaded()).alias("dataset_rows"))
+    return count_outcomes(parsed).join(combined, "dataset")
 
-    The three are counted independently of each other, so that ``check_ledger`` can compare them.
+
+def check_ledger(ledger: DataFrame, lines_read: int | None = None) -> None:
+    """Raise ``DataCheckError`` unless the ledger explains each line once and a table's rows are its files' sum.
+
+    ``lines_read`` is the number of lines as counted before they were parsed and saved.
     """
-    outcomes = ["blank_lines", "bad_lines", "loaded_rows"]
-    read = lines.groupBy("dataset", "file_name").agg(F.count("*").alias("num_lines"))
-    files = union_sparse(read, count_outcomes(parsed)).groupBy("dataset", "file_name")
-    files = files.agg(*(total(name).alias(name) for name in ["num_lines", *outcomes]))
-    combined = {
-        name: loaded_rows(parsed, name).agg(F.count("*").alias("dataset_rows"))
-        for name in DATASETS
-        if name in parsed.columns
-    }
-    return files.join(union_labelled(combined, "dataset"), "dataset")
-
-
-def check_ledger(ledger: DataFrame) -> None:
-    """Raise ``DataCheckError`` if a file has unexplained lines, or a table's rows differ from its files' sum."""
     unexplained = F.col("num_lines") - F.col("blank_lines") - F.col("bad_lines") - F.col("loaded_rows")
     datasets = ledger.groupBy("dataset", "dataset_rows").agg(
-        F.sum("loaded_rows").alias("rows_in_files"), F.sum(F.abs(unexplained)).alias("unexplained_lines")
+        F.sum("num_lines").alias("num_lines"),
+        F.sum("loaded_rows").alias("rows_in_files"),
+        F.sum(F.abs(unexplained)).alias("unexplained_lines"),
     )
-    wrong = datasets.where((F.col("rows_in_files") != F.col("dataset_rows")) | (F.col("unexplained_lines") > 0))
-    if (fault := wrong.first()) is not None:
-        raise DataCheckError(f"loading lost or added rows: {fault.asDict()}")
+    sums = datasets.collect()
+    for dataset in sums:
+        if dataset.unexplained_lines or dataset.rows_in_files != dataset.dataset_rows:
+            raise DataCheckError(f"loading lost or added rows: {dataset.asDict()}")
+    lines_listed = sum(dataset.num_lines for dataset in sums)
+    if lines_read not in (None, lines_listed):
+        raise DataCheckError(f"{lines_read} lines were read, but {lines_listed} are accounted for")
 
 
 def take_field_census(lines: DataFrame) -> DataFrame:
@@ -105,9 +103,10 @@ def load_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def load_row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every file in ``json_lines``; fails if combining the files changes the count."""
-    lines = read_input(spark, data_dir, "json_lines")
-    ledger = materialize(account_for_lines(lines, materialize(without_good_text(parse_lines(lines)))))
-    check_ledger(ledger)
+    lines = read_input(spark, data_dir, "json_lines").where(F.col("dataset").isin(*DATASETS))
+    outcomes = materialize(parse_lines(lines).select("dataset", "file_name", "outcome"))
+    ledger = materialize(account_for_lines(outcomes))
+    check_ledger(ledger, lines_read=lines.count())
     return ledger
 
 

@@ -191,7 +191,8 @@ def find_tracked_changes(source: UnifiedParts, target: UnifiedParts, tracked: Se
 
     measures = {name: f"business_{name}" for name in ("in_source", "in_target", "in_both")}
     businesses = compare(source.business_side(), target.business_side(), ["business_id"]).withColumnsRenamed(measures)
-    pairs = join_on(compare(source.pair_side(), target.pair_side(), PAIR), businesses, ["business_id"], match_nulls=True)
+    pairs = compare(source.pair_side(), target.pair_side(), PAIR)
+    pairs = join_on(pairs, businesses, ["business_id"], match_nulls=True)
     return differing_keys(pairs.withColumns({own: F.col(own) * F.col(other) for own, other in measures.items()}), PAIR)
 
 

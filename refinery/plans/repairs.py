@@ -1,32 +1,23 @@
-"""Alternatives to dropping imperfect rows silently: keep them, fill them in, or set them aside with a reason."""
+"""Alternatives to dropping imperfect rows silently: keep them, fill them in, or set outliers aside."""
 
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.errors import DataCheckError
-from refinery.functions.logic import any_of, total
+from refinery.functions.logic import any_of
 from refinery.operators.cleaning import drop_negative, strip_non_alphanumeric
-from refinery.operators.combine import count_rows
 from refinery.operators.joins import join_on
-from refinery.operators.quality import rejected_rows
 from refinery.operators.ranking import exact_quantile
 from refinery.plans.cleaning import (
     BUSINESS_NUMBERS,
-    REVIEW_NUMBERS,
-    REVIEW_TYPES,
     STAR_SCALE,
     VOTES,
     clean_reviews,
     on_star_scale,
     review_facts,
-    slim_reviews,
     typed_businesses,
-    valid_reviews,
 )
-from refinery.schemas import REVIEW
-from refinery.session import run_together
 from refinery.sources.inputs import read_input
 from refinery.sources.scratch import materialize, output_folder
 from refinery.sources.tables import Table, save_tables
@@ -85,23 +76,6 @@ def split_outliers(reviews: DataFrame, limits: DataFrame) -> tuple[DataFrame, Da
     return reviews.where(~is_outlier), reviews.where(is_outlier)
 
 
-def reject_reviews(raw: DataFrame) -> DataFrame:
-    """The raw reviews that cleaning drops, unchanged, with ``reasons`` such as 'stars:null, cool:negative'."""
-    return rejected_rows(raw.select(*REVIEW.names), REVIEW_NUMBERS, REVIEW_TYPES)
-
-
-def check_reviews_accounted_for(raw: DataFrame, rejected: DataFrame) -> None:
-    """Raise ``DataCheckError`` unless rejected, repeated and clean reviews add up to the raw ones."""
-    valid = slim_reviews(valid_reviews(raw))
-    copies = valid.groupBy(*valid.columns).count()
-    kept = copies.agg(F.count("*").alias("clean"), total(F.col("count") - 1).alias("repeated"))
-    counts, (clean, repeated) = run_together(
-        raw.sparkSession, lambda: count_rows({"raw": raw, "rejected": rejected}), kept.first
-    )
-    if counts["rejected"] + repeated + clean != counts["raw"]:
-        raise DataCheckError(f"reviews went missing: {counts}, {repeated} repeated and {clean} clean")
-
-
 def _value_of(measure: str, alias: str) -> Column:
     return F.max(F.when(F.col("measure") == measure, F.col("value"))).alias(alias)
 
@@ -124,11 +98,3 @@ def review_outlier_filter(spark: SparkSession, data_dir: str, out_dir: str | Non
     normal, outliers = split_outliers(clean_reviews(raw), limits)
     save_tables(spark, out_dir, {"review_outliers": outliers})
     return normal
-
-
-def review_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the reviews that cleaning drops, with the reasons, and check that no review is unaccounted for."""
-    raw = read_input(spark, data_dir, "review_raw")
-    rejected = Table(spark, f"{output_folder(spark, out_dir)}/review_rejects").overwrite(reject_reviews(raw))
-    check_reviews_accounted_for(raw, rejected)
-    return rejected

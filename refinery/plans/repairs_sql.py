@@ -17,12 +17,6 @@ def _within_limit(vote: str) -> str:
     return f"{vote} <= (SELECT list({vote} ORDER BY {vote})[(count(*) * 999 + 999) // 1000] FROM reviews)"
 
 
-def _fault(column: str, is_int: bool = True) -> str:
-    return f"""CASE WHEN {column} IS NULL THEN '{column}:null'
-                    WHEN {is_int} AND TRY_CAST({column} AS INT) IS NULL THEN '{column}:overflow'
-                    WHEN {column} < 0 THEN '{column}:negative' END"""
-
-
 BUSINESS_CLEAN_LENIENT = f"""
 SELECT DISTINCT * FROM ({typed_businesses("coalesce(string_split(categories, ','), [NULL])")})
 WHERE coalesce(stars, 0) >= 0 AND coalesce(review_count, 0) >= 0"""
@@ -44,7 +38,3 @@ REVIEW_OUTLIER_FILTER = f"""
 WITH reviews AS ({REVIEW_CLEAN})
 SELECT * FROM reviews
 WHERE stars BETWEEN 1 AND 5 AND {_within_limit("useful")} AND {_within_limit("funny")} AND {_within_limit("cool")}"""
-
-REVIEW_REJECTS = f"""
-SELECT *, concat_ws(', ', {_fault("stars", False)}, {_fault("useful")}, {_fault("funny")}, {_fault("cool")}) AS reasons
-FROM review_raw WHERE reasons <> ''"""

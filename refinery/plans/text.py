@@ -18,7 +18,7 @@ _SCORE_DECIMALS = 6
 def weigh_review_terms(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """TF-IDF per review and term. Rows that share an id form one document; terms are never hashed together."""
     identified = reviews.where(is_present("review_id"))
-    counts = count_terms(identified, "review_id", "text", stop_words)
+    counts = materialize(count_terms(identified, "review_id", "text", stop_words))
     return weigh_terms(counts, identified.select("review_id").distinct())
 
 

@@ -1,4 +1,7 @@
-"""Saved tables that keep only the newest form of each account and review."""
+"""Saved tables that keep only the newest form of each account and review.
+
+A job saves the first export only if the table doesn't exist yet, so earlier merges are never undone.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +58,18 @@ def merge_reviews(table: KeyedTable, delivered: DataFrame) -> DataFrame:
 
 
 def user_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the raw accounts, upsert the delivered ones, and return the table with each row's ``merge_action``."""
+    """Upsert the delivered accounts into the saved raw ones, and return the table with each ``merge_action``."""
     accounts, delivered = read_inputs(spark, data_dir, "user_raw", "user_updates")
     table = Table(spark, f"{output_folder(spark, out_dir)}/users")
-    table.overwrite(accounts.select(*USER.names))
+    if not table.exists():
+        table.overwrite(accounts.select(*USER.names))
     return merge_users(table, delivered)
 
 
 def review_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save one row per review of the first export, merge edits and new reviews into it, and return the table."""
+    """Merge edits and new reviews into the saved table of one row per review, and return the table."""
     first, delivered = read_inputs(spark, data_dir, "review_raw", "review_updates")
     table = open_reviews(spark, output_folder(spark, out_dir))
-    table.overwrite(current_reviews(first))
+    if not table.exists():
+        table.overwrite(current_reviews(first))
     return merge_reviews(table, delivered).drop("update_id")

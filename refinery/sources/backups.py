@@ -2,16 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from refinery.errors import DataCheckError, TableNotFoundError
-from refinery.operators.quality import fingerprint
-from refinery.session import run_together
-from refinery.sources.tables import Table
+from refinery.functions.logic import total
+from refinery.sources.tables import Table, Version
 
 
-def back_up(table: Table, backup_dir: str, day: date) -> bool:
-    """Copy the table's newest version to ``<backup_dir>/<day>``, with a fingerprint of the original rows.
+def back_up(table: Table, backup_dir: str, day: date, version: Version | None = None) -> bool:
+    """Copy a version, by default the newest, to ``<backup_dir>/<day>``, taking its fingerprint on the way.
 
     A finished backup is never touched again: if the day has one, the result is false. An unfinished
     one is simply started over.
@@ -20,10 +20,10 @@ def back_up(table: Table, backup_dir: str, day: date) -> bool:
     base = backup.latest()
     if base.number:
         return False
-    version = table.finished()
-    rows = table.read(version)
-    folders, original = run_together(table.spark, lambda: backup.write_files(rows), lambda: fingerprint(rows))
-    backup.publish(base.followed_by(folders, rows.schema, {"fingerprint": original, "notes": version.notes}))
+    version = version or table.finished()
+    rows, original = table.read(version), Observation()
+    folders = backup.write_files(rows.observe(original, *_fingerprint(rows)))
+    backup.publish(base.followed_by(folders, rows.schema, {"fingerprint": original.get, "notes": version.notes}))
     return True
 
 
@@ -37,10 +37,23 @@ def restore(target: Table, backup_dir: str, day: date) -> DataFrame:
     if not saved.number:
         raise TableNotFoundError(f"{backup_dir} holds no finished backup of {day}")
     restored = target.prepare_overwrite(backup.read(saved), **saved.notes["notes"])
-    if fingerprint(target.read(restored)) != saved.notes["fingerprint"]:
+    rows = target.read(restored)
+    if rows.agg(*_fingerprint(rows)).first().asDict() != saved.notes["fingerprint"]:
         raise DataCheckError(f"the backup of {day} in {backup_dir} no longer holds the rows that were backed up")
-    return target.read(target.publish(restored))
+    target.publish(restored)
+    return rows
 
 
 def _backup_of(table: Table, backup_dir: str, day: date) -> Table:
     return Table(table.spark, f"{backup_dir}/{day.isoformat()}")
+
+
+def _fingerprint(rows: DataFrame) -> list[Column]:
+    """Aggregates for the types, the row count and a checksum that doesn't depend on the order of the rows."""
+    # xxhash64 skips nulls, so the flags keep (null, x) apart from (x, null).
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    return [
+        F.lit(rows.schema.simpleString()).alias("types"),
+        F.count("*").alias("num_rows"),
+        total(row_hash.cast("decimal(38,0)")).cast("string").alias("checksum"),
+    ]

@@ -18,10 +18,6 @@ class Folder:
         """How many path segments lie between the root of the file system and the folder's entries."""
         return self._path.depth()
 
-    def create(self) -> None:
-        """Make the folder and any missing parents."""
-        self._fs.mkdirs(self._path)
-
     def create_temporary(self, label: str) -> str:
         """Make a new, uniquely named subfolder that lasts until the application ends; return its location."""
         path = self._entry(f"{label}-{uuid.uuid4().hex}")
@@ -59,10 +55,5 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(self._entry(name).toString())
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename an entry; both names are relative to the folder."""
-        if not self._fs.rename(self._entry(name), self._entry(new_name)):
-            raise OSError(f"cannot move {name} to {new_name} in {self._path.toString()}")
-
     def _entry(self, name: str):
         return self._to_path(self._path, name)

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.errors import TableNotFoundError
 from refinery.operators.history import NEW, close_versions, open_versions
 from refinery.operators.joins import with_keys_in
 from refinery.sources.tables import Table, Version
@@ -35,7 +36,10 @@ class HistoryTable(Table):
 
     def start(self, rows: DataFrame, run_date: date) -> DataFrame:
         """Replace the table by a first version of every row, and return it as read back."""
-        return self.overwrite(open_versions(rows, run_date), run_dates=[run_date.isoformat()])
+        base, rows = self.latest(), open_versions(rows, run_date).withColumn("_load", F.lit(0))
+        # All rows have the same role, and a partitioned write would sort the whole table to find that out.
+        folders = self.write_files(rows, f"_role={_CURRENT}")
+        return self.read(self.publish(base.followed_by(folders, rows.schema, {"run_dates": [run_date.isoformat()]})))
 
     def prepare_overwrite(self, rows: DataFrame, **notes: Any) -> Version:
         """Write replacement rows, which already have validity columns."""
@@ -55,7 +59,16 @@ class HistoryTable(Table):
 
     def run_dates(self) -> list[date]:
         """The dates of the first load and of all merges since, ascending."""
-        return [date.fromisoformat(day) for day in self.latest().notes.get("run_dates", [])]
+        return _run_dates(self.latest())
+
+    def version_on(self, day: date) -> Version:
+        """The newest version that contains no run after ``day``."""
+        version = self.finished()
+        while any(run_date > day for run_date in _run_dates(version)):
+            if version.number == 1:
+                raise TableNotFoundError(f"{self.location} was started after {day}")
+            version = self.version(version.number - 1)
+        return version
 
     def prepare_merge(self, changes: DataFrame, run_date: date, *, reopen: bool = True) -> Version:
         """Write a merge without showing it; ``finish_merge`` then shows its closings and inserts together.
@@ -73,7 +86,7 @@ class HistoryTable(Table):
         rows = rows.drop("change_type")
         schema = rows.drop("_role").schema
         self.require_same_columns(base, schema)
-        return base.followed_by(base.folders + self.write_files(rows, "_role"), schema, {"run_dates": run_dates})
+        return base.followed_by(base.folders + self.write_partitions(rows, "_role"), schema, {"run_dates": run_dates})
 
     def finish_merge(self, prepared: Version) -> None:
         """Publish a prepared merge."""
@@ -104,8 +117,13 @@ class HistoryTable(Table):
     def _prepare_settled(self, base: Version, kept: list[str], rows: DataFrame, notes: dict[str, Any]) -> Version:
         rows = rows.withColumn("_load", F.lit(0))
         role = F.when(F.col("flag"), _CURRENT).otherwise(_CLOSED)
-        return base.followed_by(kept + self.write_files(rows.withColumn("_role", role), "_role"), rows.schema, notes)
+        folders = self.write_partitions(rows.withColumn("_role", role), "_role")
+        return base.followed_by(kept + folders, rows.schema, notes)
 
 
 def _folders(version: Version, *roles: str) -> list[str]:
     return [folder for folder in version.folders if folder.rpartition("=")[2] in roles]
+
+
+def _run_dates(version: Version) -> list[date]:
+    return [date.fromisoformat(day) for day in version.notes.get("run_dates", [])]

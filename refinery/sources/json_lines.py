@@ -1,7 +1,8 @@
 """JSON-lines files, read with a declared schema so that every line is accounted for.
 
-An export folder has one subfolder per dataset. Each entry of a subfolder is one file of the dataset,
-or a folder of part files that together count as one file.
+A file in an export folder belongs to the first dataset that is a word of its name (``review_4.json``),
+or to the dataset whose subfolder it lies in (``review/4.json``). In place of a file there may be a
+folder of part files, which together count as one file.
 """
 
 from collections.abc import Mapping
@@ -19,12 +20,14 @@ from refinery.sources.inputs import WATCH_OPTIONS
 # What can become of a line. The last two are the reasons for quarantine.
 LOADED, BLANK, NOT_AN_OBJECT, WRONG_TYPE = "loaded", "blank", "not_an_object", "wrong_type"
 
+_DATASET_IN_NAME = f"(?<![a-z])({'|'.join(DATASETS)})(?![a-z])"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 def read_lines(spark: SparkSession, export_dir: str, dataset: str) -> DataFrame:
     """All lines of all files of one dataset, as ``dataset``, ``file_name`` and ``line``."""
-    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(f"{export_dir}/{dataset}"), export_dir)
+    lines = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(f"{export_dir}/*{dataset}*"), export_dir)
+    return lines.where(F.col("dataset") == dataset).withColumn("dataset", F.lit(dataset))
 
 
 def watch_lines(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -61,10 +64,14 @@ def is_bad() -> Column:
     return F.col("outcome").isin(NOT_AN_OBJECT, WRONG_TYPE)
 
 
+def is_loaded() -> Column:
+    """Whether a parsed line gave a record."""
+    return F.col("outcome") == LOADED
+
+
 def loaded_rows(parsed: DataFrame, dataset: str, *origin: str) -> DataFrame:
     """The typed rows of one dataset among parsed lines, followed by any ``origin`` columns."""
-    is_loaded = (F.col("dataset") == dataset) & (F.col("outcome") == LOADED)
-    return parsed.where(is_loaded).select(f"{dataset}.*", *origin)
+    return parsed.where((F.col("dataset") == dataset) & is_loaded()).select(f"{dataset}.*", *origin)
 
 
 def bad_lines(parsed: DataFrame, *origin: str) -> DataFrame:
@@ -73,11 +80,12 @@ def bad_lines(parsed: DataFrame, *origin: str) -> DataFrame:
 
 
 def count_outcomes(parsed: DataFrame) -> DataFrame:
-    """Per file, how many of its lines were blank, bad and loaded."""
+    """Per file, how many lines it has and how many of them were blank, bad and loaded."""
     return parsed.groupBy("dataset", "file_name").agg(
+        F.count("*").alias("num_lines"),
         F.count_if(F.col("outcome") == BLANK).alias("blank_lines"),
         F.count_if(is_bad()).alias("bad_lines"),
-        F.count_if(F.col("outcome") == LOADED).alias("loaded_rows"),
+        F.count_if(is_loaded()).alias("loaded_rows"),
     )
 
 
@@ -102,9 +110,13 @@ def _parse_with_aliases(line: Column, schema: StructType, aliases: Mapping[str,
 
 
 def _with_origin(text: DataFrame, export_dir: str) -> DataFrame:
-    depth = Folder(text.sparkSession, export_dir).depth()
-    below_export = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)/([^/]+)"
-    dataset, file_name = (F.regexp_extract("_metadata.file_path", below_export, group) for group in (1, 2))
-    # The path is a URI. Its plus signs are literal, while url_decode would read them as blanks.
+    """Name the dataset and file of each line, from a path written ``scheme:/a/b`` or ``scheme://host/a/b``."""
+    path = F.col("_metadata.file_path")
+    segments = F.split(path, "/")
+    below_export = Folder(text.sparkSession, export_dir).depth() + F.when(path.contains("://"), 3).otherwise(1)
+    entry, inner_entry = F.get(segments, below_export), F.get(segments, below_export + 1)
+    dataset = F.regexp_extract(entry, _DATASET_IN_NAME, 1)
+    file_name = F.coalesce(F.when(entry.isin(*DATASETS), inner_entry), entry)
+    # Plus signs in a path are literal, while url_decode would read them as blanks.
     file_name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
     return text.select(dataset.alias("dataset"), file_name.alias("file_name"), F.col("value").alias("line"))

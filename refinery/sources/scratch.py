@@ -3,7 +3,6 @@
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from refinery.sources.files import Folder
 
@@ -30,7 +29,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return new_folder(spark) if out_dir is None else str(out_dir)
 
 
-def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared space and return a scan of them.
 
     This cuts the lineage, and tells the optimizer the true size of the rows when it picks a join.
@@ -38,4 +37,4 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     spark = rows.sparkSession
     location = f"{new_folder(spark)}/rows"
     rows.write.parquet(location)
-    return spark.read.schema(read_as or rows.schema).parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)

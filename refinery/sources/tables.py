@@ -115,14 +115,18 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.location}/{folder}" for folder in folders))
 
-    def write_files(self, rows: DataFrame, split_by: str | None = None) -> list[str]:
-        """Write rows to new folders, one per value of ``split_by``; no reader sees them until published."""
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=split_by)
-        if split_by is None:
-            return [folder]
+    def write_files(self, rows: DataFrame, name: str = "rows") -> list[str]:
+        """Write rows to a new folder called ``name``; no reader sees them until published."""
+        folder = f"{_new_data_folder()}/{name}"
+        rows.write.parquet(f"{self.location}/{folder}")
+        return [folder]
+
+    def write_partitions(self, rows: DataFrame, column: str) -> list[str]:
+        """Like ``write_files``, but with a folder ``<column>=<value>`` per value, for which each task sorts."""
+        folder = _new_data_folder()
+        rows.write.parquet(f"{self.location}/{folder}", partitionBy=column)
         names = Folder(self.spark, f"{self.location}/{folder}").names()
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{split_by}=")]
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
 
     def publish(self, version: Version) -> Version:
         """Make a prepared version the newest, in one step."""
@@ -182,3 +186,7 @@ def save_missing_tables(spark: SparkSession, out_dir: str, tables: Mapping[str,
 
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _new_data_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"

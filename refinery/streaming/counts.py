@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from refinery.functions.logic import any_of
 from refinery.functions.times import utc_day
 from refinery.plans.cleaning import REVIEW_NUMBERS, count_tips, typed_reviews, valid_tips
-from refinery.plans.flattening import list_visits
+from refinery.plans.flattening import readable_visits
 from refinery.schemas import TIP
 from refinery.sources.tables import KeyedTable
-from refinery.streaming.repeats import first_arrivals
+from refinery.streaming.repeats import combine_copies, first_arrivals
 from refinery.streaming.sinks import Trigger, upsert_totals
 
 # A review written more than this many days before its delivery is late.
@@ -35,7 +35,8 @@ def daily_checkins(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 def keep_daily_checkins(raw_checkins: DataFrame, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
     """Keep the visits per business and UTC day current. Lists may span years and overlap; a visit counts once."""
-    days = list_visits(raw_checkins).groupBy("business_id", utc_day("checkin_date").alias("checkin_day"))
+    visits = combine_copies(readable_visits(raw_checkins)).distinct()
+    days = visits.groupBy("business_id", utc_day("checkin_date").alias("checkin_day"))
     counts = days.agg(
         F.count("*").alias("num_checkins"),
         F.min("checkin_date").alias("first_checkin"),

@@ -1,5 +1,8 @@
 """Recognising rows that a stream has delivered before."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from refinery.functions.digests import row_digest
@@ -11,4 +14,20 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     Rows come years late and some have no time at all, so a watermark would lose or repeat them. The
     state therefore never expires, but holds only a 32-byte digest per distinct row.
     """
-    return rows.withColumn("_digest", row_digest(rows.schema)).dropDuplicates(["_digest"]).drop("_digest")
+    digested = combine_copies(rows).withColumn("_digest", row_digest(rows.schema))
+    return digested.dropDuplicates(["_digest"]).drop("_digest")
+
+
+def combine_copies(rows: DataFrame) -> DataFrame:
+    """The same distinct rows, with most copies removed where they are read. Columns must not be nested.
+
+    Unlike a batch ``distinct``, that of a stream shuffles every copy, so a row that is sent over and
+    over would swamp the one task that holds its state. Here each Arrow batch passes on one copy.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_within, rows.schema)

@@ -31,7 +31,14 @@ GOOD_TIMES = [
     "2024-01-15 00:00:00",
     "2024-01-25 12:00:00",
 ]
-BAD_TIMES = ["", "2021-02-30 10:00:00", "2021-01-01", "2021-1-01 10:00:00", "2021-01-01 24:00:00", "2021-01-01 10:00:00\n"]
+BAD_TIMES = [
+    "",
+    "2021-02-30 10:00:00",
+    "2021-01-01",
+    "2021-1-01 10:00:00",
+    "2021-01-01 24:00:00",
+    "2021-01-01 10:00:00\n",
+]
 TIMES = [*GOOD_TIMES * 4, *BAD_TIMES, None]
 TEXTS = [
     None,
@@ -45,7 +52,15 @@ TEXTS = [
     "good bread " * 20,
 ]
 CATEGORIES = [None, "", "Tea", "Tea, Tea", "Tea,Bread", "Tea & Co, Bread, ", "Café, tea", "Bread, Tea"]
-HOURS = [None, "", "{}", "soon", '{"Monday":"8:0-9:0","sunday":"x"}', '{"Friday":{"a":[1]},"Sunday":7}', '{"Monday":"8:0",']
+HOURS = [
+    None,
+    "",
+    "{}",
+    "soon",
+    '{"Monday":"8:0-9:0","sunday":"x"}',
+    '{"Friday":{"a":[1]},"Sunday":7}',
+    '{"Monday":"8:0",',
+]
 DELIVERY_DATES = [date(2023, 12, 25), date(2024, 1, 1), *[date(2024, 1, 15), date(2024, 1, 22)] * 3]
 
 BROKEN_LINES = [

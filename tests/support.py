@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refinery.schemas import INPUT_TABLES
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "VARCHAR[]": "array<string>",
+    "STRUCT(ByAppointmentOnly VARCHAR)": "struct<ByAppointmentOnly:string>",
+}
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

@@ -108,7 +108,8 @@ def test_parts_are_stacked_by_column_name(spark):
 
 
 def test_row_digests_tell_rows_apart_as_distinct_does(spark):
-    values = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("", "a", 0.0), ("a", "", None), ("null", "", None)]
+    values = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("", "a", 0.0)]
+    values += [("a", "", None), ("null", "", None)]
     rows = spark.createDataFrame(values, "a string, b string, c double")
     assert rows.select(row_digest(rows.schema)).distinct().count() == rows.distinct().count() == 5
 
@@ -118,7 +119,8 @@ def test_tokens_equal_those_of_the_spark_ml_stages(spark, max_inline):
     stop_list = ["the", "and", "don't"]
     stop_words = spark.createDataFrame([(word,) for word in stop_list], "word string")
     rows = texts(spark, *TEXTS, *TEXTS)
-    split = Tokenizer(inputCol="value", outputCol="words").transform(rows.dropna().withColumn("value", letters_only("value")))
+    letters = rows.dropna().withColumn("value", letters_only("value"))
+    split = Tokenizer(inputCol="value", outputCol="words").transform(letters)
     expected = StopWordsRemover(inputCol="words", outputCol="kept", stopWords=stop_list).transform(split).collect()
 
     tokens = prepare_tokens(rows, "value", stop_words, max_inline=max_inline)

@@ -1,16 +1,17 @@
 """The command line, driven through the life of a history table."""
 
 import shutil
+from datetime import date
 
 import pytest
 
 from refinery.catalog import batch_jobs, purpose, stream_jobs
 from refinery.cli import main
-from refinery.plans import cleaning_sql, history_sql
+from refinery.plans import cleaning_sql, deliveries_sql, history_sql
 from refinery.plans.history import open_history
 from refinery.sources.tables import Table
 from refinery.streaming import counts
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 def test_a_restored_history_takes_further_deliveries(spark, awkward_dir, tmp_path):
@@ -23,7 +24,7 @@ def test_a_restored_history_takes_further_deliveries(spark, awkward_dir, tmp_pat
     main(["as-of", "--out", restored, "--date", "2024-01-15"], spark)
 
     assert_matches_sql(open_history(spark, live).read(), awkward_dir, history_sql.HISTORY_INITIAL_LOAD)
-    assert_matches_sql(Table(spark, f"{restored}/as_of/2024-01-15").read(), awkward_dir, history_sql.HISTORY_AS_OF)
+    assert_matches_sql(Table(spark, f"{restored}/as_of/2024-01-15").read(), awkward_dir, deliveries_sql.HISTORY_AS_OF)
 
 
 def test_a_job_saves_its_result_and_side_outputs(spark, awkward_dir, tmp_path):
@@ -37,6 +38,12 @@ def test_a_job_saves_its_result_and_side_outputs(spark, awkward_dir, tmp_path):
         assert_matches_sql(Table(spark, tmp_path / name).read(), awkward_dir, statement)
 
 
+def test_the_dates_of_a_job_are_options(spark, awkward_dir, tmp_path):
+    folders = ["--data", awkward_dir, "--out", str(tmp_path)]
+    main(["job", "history_initial_load", *folders, "--run-date", "2025-03-04"], spark)
+    assert_rows(open_history(spark, tmp_path).read().select("start_date").distinct(), [(date(2025, 3, 4),)])
+
+
 def test_a_stream_catches_up_with_the_files_that_have_landed(spark, awkward_dir, tmp_path):
     landed, out = tmp_path / "in" / "tip_raw.parquet", str(tmp_path / "out")
     landed.mkdir(parents=True)
@@ -45,7 +52,7 @@ def test_a_stream_catches_up_with_the_files_that_have_landed(spark, awkward_dir,
     assert_matches_sql(counts.tip_counts(spark, out).read(), awkward_dir, cleaning_sql.TIP_COUNT)
 
 
-@pytest.mark.parametrize("name", ["nothing", "clean_tips", "_start_with_loader"])
+@pytest.mark.parametrize("name", ["nothing", "clean_tips", "merge_inputs"])
 def test_unknown_jobs_are_refused(name, capsys):
     with pytest.raises(SystemExit):
         main(["job", name, "--data", "in", "--out", "out"])

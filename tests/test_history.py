@@ -11,20 +11,24 @@ from pyspark.sql import functions as F
 from refinery.errors import DataCheckError, TableNotFoundError
 from refinery.operators.history import OPEN_END, as_of, check_periods, compare_tuples, detect_changes, differing_keys
 from refinery.operators.merge import upsert
-from refinery.plans import etl_sql, history_sql, upserts_sql
+from refinery.plans import deliveries_sql, etl_sql, history_sql, revisions_sql, upserts_sql
+from refinery.plans.deliveries import DeliveryLoader, history_as_of
 from refinery.plans.etl import FullRun
 from refinery.plans.history import (
     FIRST_RUN_DATE,
     MERGE_DATE,
-    DeliveryLoader,
     add_versions,
     flag_changes,
+    history_backup_restore,
     history_initial_load,
+    history_merge,
+    history_scd2_apply,
     open_history,
 )
 from refinery.plans.integration import PAIR, unified_table
 from refinery.plans.refresh import history_tracked_changes, unified_refresh
-from refinery.plans.upserts import current_reviews, merge_reviews, open_reviews
+from refinery.plans.revisions import history_star_corrections, history_tracked_apply
+from refinery.plans.upserts import current_reviews, merge_reviews, open_reviews, review_upsert, user_upsert
 from refinery.sources.history_table import HistoryTable
 from refinery.sources.inputs import read_inputs
 from refinery.sources.scratch import materialize
@@ -145,6 +149,30 @@ def test_merging_a_full_refresh_twice_equals_merging_it_once(spark, awkward_dir,
         assert_matches_sql(merge(open_history(spark, tmp_path), source, MERGE_DATE), awkward_dir, statement)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(history_merge, history_sql.HISTORY_MERGE, id="flag"),
+        pytest.param(history_as_of, deliveries_sql.HISTORY_AS_OF, id="as of"),
+        pytest.param(history_tracked_apply, revisions_sql.HISTORY_TRACKED_APPLY, id="tracked"),
+        pytest.param(history_star_corrections, revisions_sql.HISTORY_STAR_CORRECTIONS, id="corrections"),
+    ],
+)
+def test_a_job_continues_the_saved_history_and_may_be_repeated(spark, awkward_dir, tmp_path, job, statement):
+    first_files = set(history_initial_load(spark, awkward_dir, tmp_path).inputFiles())
+    for _ in range(2):
+        assert_matches_sql(job(spark, awkward_dir, tmp_path), awkward_dir, statement)
+        assert first_files <= set(open_history(spark, tmp_path).read().inputFiles())
+
+
+def test_a_backup_taken_late_holds_the_history_of_its_own_day(spark, awkward_dir, tmp_path):
+    history_scd2_apply(spark, awkward_dir, tmp_path)
+    summaries = history_backup_restore(spark, awkward_dir, tmp_path)
+    assert_matches_sql(summaries, awkward_dir, history_sql.HISTORY_BACKUP_RESTORE)
+    with pytest.raises(TableNotFoundError, match="started after"):
+        open_history(spark, tmp_path).version_on(date(2023, 12, 31))
+
+
 def test_deliveries_resume_after_a_crash_and_are_applied_once(spark, awkward_dir, tmp_path, monkeypatch):
     history_initial_load(spark, awkward_dir, tmp_path)
     crashing = DeliveryLoader.open(spark, awkward_dir, tmp_path)
@@ -163,7 +191,7 @@ def test_deliveries_resume_after_a_crash_and_are_applied_once(spark, awkward_dir
     assert resumed.pending() == [second]
     resumed.catch_up()
     assert not resumed.apply(second)
-    assert_matches_sql(resumed.history.read(), awkward_dir, history_sql.HISTORY_SCD2_DELIVERIES)
+    assert_matches_sql(resumed.history.read(), awkward_dir, deliveries_sql.HISTORY_SCD2_DELIVERIES)
 
 
 def test_rows_under_a_date_already_passed_take_effect_with_the_next_delivery(spark, tmp_path):
@@ -225,3 +253,9 @@ def test_review_deliveries_may_come_in_any_order_and_again(spark, awkward_dir, t
     for condition in ("batch_date > '2024-01-15'", "batch_date <= '2024-01-15'", "batch_date <= '2024-01-15'"):
         merged = merge_reviews(table, delivered.where(condition))
     assert_matches_sql(merged.drop("update_id"), awkward_dir, upserts_sql.REVIEW_UPSERT)
+
+
+@pytest.mark.parametrize("job", [user_upsert, review_upsert])
+def test_an_upsert_keeps_what_earlier_runs_merged(spark, awkward_dir, empty_dir, tmp_path, job):
+    merged = rows_of(job(spark, awkward_dir, tmp_path).drop("merge_action"))
+    assert_rows(job(spark, empty_dir, tmp_path).drop("merge_action"), merged)

@@ -1,11 +1,16 @@
-"""One business, or the missing user id, on a third of all reviews must not end up in a single task."""
+"""One key, term or row that makes up a third of the data must not end up in a single task."""
+
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from refinery.operators.joins import join_on
+from refinery.operators.terms import weigh_terms
 from refinery.plans.integration import UnifiedParts
 from refinery.sources.scratch import materialize
+from refinery.streaming.repeats import first_arrivals
+from refinery.streaming.sinks import append_rows, read_appended
 from tests.support import assert_rows, settings
 
 ROWS = 60_000
@@ -65,3 +70,24 @@ def test_the_unified_rows_of_a_hot_business_are_built_by_many_tasks(spark):
     unified = UnifiedParts(counts, materialize(listings), pairs, profiles).unify()
     assert unified.count() == ROWS
     assert largest_task_share(unified) < 0.1
+
+
+@pytest.mark.parametrize("max_common", [1, 3, 1000], ids=["all shuffled", "mixed", "all broadcast"])
+def test_common_and_rare_terms_are_weighed_alike(spark, max_common):
+    spread = {"hot": 6, "warm": 2, "rare": 1, "long" * 20: 6}
+    counts = [(document, term, document + 1) for term, df in spread.items() for document in range(df)]
+    expected = [(*row, spread[row[1]], row[2] * math.log(9 / (spread[row[1]] + 1))) for row in counts]
+    counts = spark.createDataFrame(counts, "document int, term string, tf long")
+    assert_rows(weigh_terms(counts, spark.range(8), max_common), expected)
+
+
+def test_few_copies_of_a_hot_row_reach_the_state_of_a_stream(spark, tmp_path):
+    rows = spark.range(ROWS, numPartitions=4).selectExpr("if(id % 3 = 0, NULL, id) AS id")
+    rows.write.parquet(str(tmp_path / "in"))
+    arriving = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in"))
+    query = append_rows(first_arrivals(arriving), str(tmp_path / "out"), {"availableNow": True})
+    query.awaitTermination()
+
+    assert_rows(read_appended(spark, str(tmp_path / "out")), rows.distinct())
+    [batch] = [progress for progress in query.recentProgress if progress.numInputRows]
+    assert batch.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < ROWS / 1000

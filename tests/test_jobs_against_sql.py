@@ -24,7 +24,7 @@ JOBS = list(jobs_with_sql())
 
 
 def test_all_statements_are_found():
-    assert len(JOBS) >= 61
+    assert len(JOBS) >= 67
 
 
 @pytest.mark.parametrize(("job", "statement"), JOBS)

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from refinery.errors import DataCheckError
@@ -33,6 +34,20 @@ def test_every_line_is_loaded_skipped_or_quarantined(spark, tmp_path, dataset):
     assert_rows(loaded.ledger.select("file_name", "num_lines"), Counter(name for name, *_ in judged).items())
 
 
+def test_a_file_is_found_by_its_name_or_its_subfolder(spark, tmp_path):
+    tips = ["tip.json", "site_tip12.json", "tip_by_user.json/0.txt", "tip/user_3.json"]
+    others = ["multiple.json", "tips.json", "user_tip.json", "user/tip.json"]
+    export = write_export(tmp_path / "tip" / "export", {name: [json.dumps({"text": name})] for name in tips + others})
+
+    loaded = loading.load_dataset(spark, export, "tip", str(tmp_path / "out"))
+
+    assert_rows(loaded.rows.select("text"), [(name,) for name in tips])
+    files = ["tip.json", "site_tip12.json", "tip_by_user.json", "user_3.json"]
+    assert_rows(loaded.ledger.select("file_name"), [(name,) for name in files])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        loading.load_dataset(spark, export, "review", str(tmp_path / "out"))
+
+
 def test_a_very_long_line_stays_whole(spark, tmp_path):
     visits = ", ".join(["2020-01-01 10:00:00"] * 1_100_000)
     export = write_export(tmp_path, {"checkin/1.json": [json.dumps({"business_id": "b", "date": visits})]})
@@ -65,6 +80,12 @@ def test_a_ledger_that_does_not_add_up_fails(spark, counts):
         loading.check_ledger(spark.createDataFrame([("tip", *counts)], columns))
 
 
+def test_a_ledger_that_lacks_a_line_that_was_read_fails(spark):
+    parsed = spark.createDataFrame([("tip", "1.json", "loaded")], "dataset string, file_name string, outcome string")
+    with pytest.raises(DataCheckError, match="2 lines were read"):
+        loading.check_ledger(loading.account_for_lines(parsed), lines_read=2)
+
+
 def test_census_counts_fields_by_json_type(spark, data_dir):
     expected = Counter(
         (dataset, file_name, name, JSON_TYPES[type(value)])

@@ -74,7 +74,8 @@ def test_recommendations_are_new_to_the_user_and_beat_popularity(spark, data_dir
         assert places.get(user, set()) == set(range(1, len(popular) + 1))
         assert lists.get(user, set()) <= popularity.keys() - visited
         if discovered := later.get(user, set()) - visited:
-            hits.update(users=1, model=bool(discovered & lists.get(user, set())), popular=bool(discovered & set(popular)))
+            foreseen = discovered & lists.get(user, set())
+            hits.update(users=1, model=bool(foreseen), popular=bool(discovered & set(popular)))
 
     if hits["users"] >= 200:
         assert hits["model"] > hits["popular"]
@@ -130,7 +131,8 @@ def test_suggested_categories_come_from_others_and_mostly_fit(spark, data_dir, t
 
 def test_a_business_is_never_suggested_a_label_that_only_it_has(spark):
     businesses = [f"b{n}" for n in range(12)]
-    counts = spark.createDataFrame([(name, "tea", 3) for name in businesses], "business_id string, term string, tf long")
+    words = [(name, "tea", 3) for name in businesses]
+    counts = spark.createDataFrame(words, "business_id string, term string, tf long")
     labels = spark.createDataFrame([("b0", "Tea")], "business_id string, label string")
     expected = [("b0", True, None)] + [(name, False, "Tea") for name in businesses[1:]]
     assert_rows(suggest_categories(counts.select("business_id"), counts, labels), expected)

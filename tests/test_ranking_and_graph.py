@@ -58,6 +58,7 @@ def test_page_rank_equals_plain_iteration(spark):
         neighbours[other].append(one)
     ranks = dict.fromkeys(neighbours, 1.0)
     for _ in range(7):
-        ranks = {node: 0.2 + 0.8 * sum(ranks[n] / len(neighbours[n]) for n in near) for node, near in neighbours.items()}
+        shares = {node: ranks[node] / len(near) for node, near in neighbours.items()}
+        ranks = {node: 0.2 + 0.8 * sum(shares[other] for other in near) for node, near in neighbours.items()}
     result = page_rank(spark.createDataFrame(links, "a string, b string"), "a", "b", iterations=7, damping=0.8)
     assert_rows(result, [(node, len(neighbours[node]), rank) for node, rank in ranks.items()])

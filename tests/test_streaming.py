@@ -103,12 +103,14 @@ def test_listing_history_with_records_out_of_order(spark, awkward_dir, out_dir,
 
 
 def delivered_reviews(folder, *changes):
-    sound = {"batch_date": date(2024, 1, 15), "stars": 3.0, "useful": 0, "funny": 0, "cool": 0, "date": "2024-01-08 00:00:00"}
+    sound = {"batch_date": date(2024, 1, 15), "date": "2024-01-08 00:00:00"}
+    sound |= {"stars": 3.0, "useful": 0, "funny": 0, "cool": 0}
     return write_tables(folder, {"review_updates": [sound | {"update_id": n} | row for n, row in enumerate(changes)]})
 
 
 def test_delivery_faults(spark, tmp_path, out_dir, feed):
-    rows = [{}, {"stars": -1.0, "cool": None}, {"funny": 2**31}, {"date": "2024-01-07 23:59:59"}, {"date": "2024-01-08"}]
+    rows = [{}, {"stars": -1.0, "cool": None}, {"funny": 2**31}]
+    rows += [{"date": "2024-01-07 23:59:59"}, {"date": "2024-01-08"}]
     data_dir = delivered_reviews(tmp_path, *rows, {"batch_date": date(2024, 1, 8)})
     feed(data_dir, "review_updates", counts.watch_delivery_faults)
     expected = [(date(2024, 1, 15), 5, 1, 2, 2, 1, 1), (date(2024, 1, 8), 1, 0, 0, 0, 0, 0)]

@@ -65,7 +65,8 @@ def test_append_adds_rows_of_the_same_shape_only(spark, tmp_path):
 
 def test_upserts_replace_all_rows_of_their_keys_and_get_folded(spark, tmp_path):
     table, expected = KeyedTable(spark, tmp_path, ["key"], max_patches=2), []
-    batches = [[("a", 1), ("a", 2), (None, 1), ("b", 1)], [("a", 3)], [], [(None, 4), (None, 5)], [("c", 6)], [("c", 6)]]
+    batches = [[("a", 1), ("a", 2), (None, 1), ("b", 1)], [("a", 3)], []]
+    batches += [[(None, 4), (None, 5)], [("c", 6)], [("c", 6)]]
     for batch in batches:
         table.upsert(pairs(spark, *batch))
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
