@@ -18,9 +18,8 @@ from refinery.operators.joins import join_on, with_keys_in
 from refinery.operators.merge import latest_per_key
 from refinery.operators.terms import count_terms
 from refinery.plans.cleaning import clean_businesses, clean_reviews
-from refinery.session import run_together
 from refinery.sources.inputs import read_inputs
-from refinery.sources.scratch import materialize, output_folder
+from refinery.sources.scratch import materialize_all, output_folder
 from refinery.sources.tables import Table
 
 FOLDS = 5
@@ -122,10 +121,8 @@ def category_from_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = output_folder(spark, out_dir)
     business, review, stop_words = read_inputs(spark, data_dir, "business_raw", "review_raw", "stop_words")
     reviews = clean_reviews(review).where(is_present("business_id"))
-    term_counts, labels = run_together(
-        spark,
-        lambda: materialize(count_terms(reviews, "business_id", "text", stop_words)),
-        lambda: materialize(list_labels(clean_businesses(business))),
+    term_counts, labels = materialize_all(
+        count_terms(reviews, "business_id", "text", stop_words), list_labels(clean_businesses(business))
     )
     suggestions = suggest_categories(reviews.select("business_id").distinct(), term_counts, labels)
     suggestions = Table(spark, f"{out_dir}/category_from_text").overwrite(suggestions)

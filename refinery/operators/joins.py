@@ -24,7 +24,8 @@ def join_on(
     Spark splits a skewed join only if both sides come straight from a shuffle. A side that was just
     aggregated on the join key needs no further shuffle, so a plain join against it would leave the
     hot key in a single task. A null-safe comparison partitions on derived expressions, which gives
-    both sides a shuffle of their own; a side that turns out small is broadcast as usual.
+    both sides a shuffle of their own; a side that turns out small is broadcast as usual. The exception
+    is a side that this function has just joined on the same keys: make that earlier join a plain one.
 
     Only the left side of an outer, semi or anti join can be split, so the rows with hot keys go on
     the left. Null keys match nothing unless ``match_nulls`` is set. ``where`` is a further condition

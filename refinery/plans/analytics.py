@@ -84,7 +84,8 @@ def rate_places(parts: UnifiedParts) -> DataFrame:
     """
     group = ["state", "city", "categories"]
     places = parts.listings.where(is_present("categories")).select("business_id", *group).distinct()
-    members = join_on(places, parts.counts.select("business_id", "tip_count", "checkin_count"), ["business_id"])
+    # A plain join, so that the one after it can split the pairs of a very popular business.
+    members = places.join(parts.counts.select("business_id", "tip_count", "checkin_count"), "business_id")
     pairs = parts.pairs.where(F.col("user_id").isNotNull())
     ratings = join_on(pairs, members.select("business_id", *group), ["business_id"])
     return (

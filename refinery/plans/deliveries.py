@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from refinery.errors import TableNotFoundError
 from refinery.functions.logic import total
 from refinery.operators.history import OPEN_END, as_of, check_periods
-from refinery.plans.history import FIRST_RUN_DATE, merge_inputs, open_history, prepare_versions
+from refinery.plans.history import FIRST_RUN_DATE, delivered_rows, open_history, prepare_versions
 from refinery.plans.integration import PAIR
-from refinery.plans.refresh import Timeline
 from refinery.sources.history_table import HistoryTable
 from refinery.sources.inputs import Deliveries, RawData
-from refinery.sources.scratch import materialize, output_folder
+from refinery.sources.scratch import output_folder
 from refinery.sources.tables import Version
 
 logger = logging.getLogger(__name__)
@@ -33,31 +32,22 @@ class DeliveryLoader:
         self.rows = rows
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "DeliveryLoader":
-        """A loader for the deliveries in ``data_dir`` and a history that was started from its first export.
+    def open(cls, spark: SparkSession, data_dir: str, out_dir: str, run_date: date | None = None) -> "DeliveryLoader":
+        """A loader for the deliveries in ``data_dir`` and the history of its first export.
 
-        Rows that came late, under a date that the history has passed, take effect with the next delivery.
+        A missing history is started if ``run_date`` says as of when. Rows that came late, under a date
+        that the history has passed, take effect with the next delivery.
         """
         history = open_history(spark, out_dir)
-        if not history.exists():
+        reached = max(history.run_dates(), default=run_date)
+        if reached is None:
             raise TableNotFoundError(f"{history.location} holds no history to apply deliveries to")
         deliveries = Deliveries.read(spark, data_dir)
-        days = deliveries.dates_after(history.run_dates()[-1])
-        if not days:
+        days = deliveries.dates_after(reached)
+        if history.exists() and not days:
             return cls(history, days, None)
-        timeline = Timeline.of(RawData.read(spark, data_dir), deliveries.not_before(days[0]))
-        return cls(history, days, materialize(timeline.during()))
-
-    @classmethod
-    def open_or_start(cls, spark: SparkSession, data_dir: str, out_dir: str, run_date: date) -> "DeliveryLoader":
-        """Like ``open``, but a missing history is started as of ``run_date``, from the same pass over the inputs."""
-        if open_history(spark, out_dir).exists():
-            return cls.open(spark, data_dir, out_dir)
-        deliveries = Deliveries.read(spark, data_dir)
-        days = deliveries.dates_after(run_date)
-        timeline = Timeline.of(RawData.read(spark, data_dir), deliveries.not_before(min(days, default=run_date)))
-        history, rows = merge_inputs(timeline.before(), timeline.during(), out_dir, run_date)
-        return cls(history, days, rows)
+        deliveries = deliveries.not_before(min(days, default=reached))
+        return cls(history, days, delivered_rows(history, RawData.read(spark, data_dir), deliveries, reached))
 
     def pending(self) -> list[date]:
         """The delivery dates that the table doesn't contain yet, ascending."""
@@ -114,7 +104,7 @@ def history_scd2_deliveries(
     last delivery is offered a second time. None of that shows in the table.
     """
     out_dir = output_folder(spark, out_dir)
-    stopped = DeliveryLoader.open_or_start(spark, data_dir, out_dir, run_date)
+    stopped = DeliveryLoader.open(spark, data_dir, out_dir, run_date)
     for day in stopped.pending()[:1]:
         stopped.prepare(day)
     history = open_history(spark, out_dir)
@@ -132,7 +122,7 @@ def history_as_of(
     day: date = date(2024, 1, 15),
 ) -> DataFrame:
     """Apply any pending deliveries, and read the unified table as the saved history recorded it on ``day``."""
-    loader = DeliveryLoader.open_or_start(spark, data_dir, output_folder(spark, out_dir), run_date)
+    loader = DeliveryLoader.open(spark, data_dir, output_folder(spark, out_dir), run_date)
     return as_of(loader.catch_up(), day)
 
 
@@ -140,5 +130,5 @@ def history_run_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = FIRST_RUN_DATE
 ) -> DataFrame:
     """Apply any pending deliveries, and count what each run opened and closed, so that an odd one stands out."""
-    loader = DeliveryLoader.open_or_start(spark, data_dir, output_folder(spark, out_dir), run_date)
+    loader = DeliveryLoader.open(spark, data_dir, output_folder(spark, out_dir), run_date)
     return summarise_runs(loader.catch_up())

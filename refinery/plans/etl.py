@@ -23,12 +23,12 @@ from refinery.plans.integration import (
     unify,
 )
 from refinery.plans.loading import load_export
-from refinery.plans.refresh import find_later_reviews, reviewed_again_from_saved
+from refinery.plans.refresh import Increment, delivered_pairs, find_later_reviews
 from refinery.session import run_together
 from refinery.sources.files import Folder
 from refinery.sources.history_table import HistoryTable
 from refinery.sources.inputs import Deliveries, RawData
-from refinery.sources.scratch import output_folder
+from refinery.sources.scratch import materialize, output_folder
 from refinery.sources.tables import Table, save_missing_tables, save_tables
 
 logger = logging.getLogger(__name__)
@@ -138,8 +138,9 @@ class FullRun:
         changes = self._table("history_detect_changes")
         if not changes.exists():
             deliveries = self.deliveries.all_on(self.merge_date)
-            source = reviewed_again_from_saved(self.raw, deliveries, self._counts, self.read("review_clean"))
-            changes.overwrite(find_later_reviews(source, self.history.current()))
+            pairs = materialize(delivered_pairs(self.read("review_clean"), deliveries))
+            source = Increment(self.raw, deliveries, self._counts, pairs).rows()
+            changes.overwrite(find_later_reviews(source, self.history.current(among=pairs)))
 
     def merge(self) -> None:
         """Merge the saved changes into the history."""

@@ -1,5 +1,7 @@
 """Files for consumers outside Spark."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.plans.cleaning import clean_reviews
@@ -8,9 +10,12 @@ from refinery.sources.scratch import output_folder
 from refinery.sources.sorted_files import export_sorted
 from refinery.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 def review_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the clean reviews in ascending business order; return each with its business's first position."""
     table = Table(spark, f"{output_folder(spark, out_dir)}/review_export")
     exported = export_sorted(clean_reviews(read_input(spark, data_dir, "review_raw")), table, "business_id")
+    logger.info("the ordered files are in %s", *table.paths())
     return exported.select("review_id", "business_id", "review_date", "first_position")

@@ -8,6 +8,7 @@ from refinery.operators.cleaning import explode_list, strip_non_alphanumeric
 from refinery.operators.graph import connected_components, page_rank
 from refinery.operators.joins import join_on
 from refinery.sources.inputs import read_input
+from refinery.sources.scratch import materialize
 
 # What an export writes in place of an empty friend list.
 NO_FRIENDS = "None"
@@ -27,7 +28,9 @@ def link_friends(raw_users: DataFrame) -> DataFrame:
 def find_circles(raw_users: DataFrame) -> DataFrame:
     """Every user with the smallest id and the size of their circle; a user without links is a circle of one."""
     linked = connected_components(link_friends(raw_users), "user_a", "user_b").toDF("user_id", "component_id")
-    sizes = linked.groupBy("component_id").agg(F.count("*").alias("component_size"))
+    # Nearly everyone is in one circle. If Spark learned only after shuffling the users by circle that the
+    # sizes fit a broadcast, it would no longer split that circle, so they are computed first.
+    sizes = materialize(linked.groupBy("component_id").agg(F.count("*").alias("component_size")))
     accounts = strip_non_alphanumeric(raw_users.select("user_id"), ["user_id"]).where(_is_user("user_id"))
     alone = join_on(accounts.distinct(), linked, ["user_id"], "left_anti")
     alone = alone.withColumns({"component_id": F.col("user_id"), "component_size": F.lit(1).cast("bigint")})

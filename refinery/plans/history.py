@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from refinery.functions.logic import total
 from refinery.operators.combine import union_all
-from refinery.plans.integration import PAIR, UnifiedParts, unify
-from refinery.plans.refresh import Timeline, find_later_reviews
+from refinery.plans.integration import PAIR, unify
+from refinery.plans.refresh import Increment, Timeline, find_later_reviews
 from refinery.session import run_together
 from refinery.sources.backups import back_up, restore
 from refinery.sources.history_table import HistoryTable
-from refinery.sources.inputs import RawData
+from refinery.sources.inputs import Deliveries, RawData
 from refinery.sources.scratch import materialize, output_folder
 from refinery.sources.tables import Version
 
@@ -30,20 +30,17 @@ def open_history(spark: SparkSession, out_dir: str) -> HistoryTable:
     return HistoryTable(spark, f"{out_dir}/history", PAIR)
 
 
-def start_if_missing(history: HistoryTable, first: UnifiedParts, run_date: date) -> None:
-    """Start the history from the first export, unless it has been started before."""
-    if not history.exists():
-        history.start(first.unify(), run_date)
-
-
-def merge_inputs(
-    first: UnifiedParts, source: DataFrame, out_dir: str | None, run_date: date
-) -> tuple[HistoryTable, DataFrame]:
-    """Both sides of a merge, made ready side by side: the history, started if need be, and the computed source."""
-    spark = source.sparkSession
-    history = open_history(spark, output_folder(spark, out_dir))
-    _, computed = run_together(spark, lambda: start_if_missing(history, first, run_date), lambda: materialize(source))
-    return history, computed
+def delivered_rows(history: HistoryTable, raw: RawData, deliveries: Deliveries, run_date: date) -> DataFrame:
+    """Compute the rows to merge. A missing history is started meanwhile, from the same pass over the inputs."""
+    if history.exists():
+        return materialize(Increment.of(raw, deliveries).rows())
+    timeline = Timeline.of(raw, deliveries)
+    _, rows = run_together(
+        history.spark,
+        lambda: history.start(timeline.before().unify(), run_date),
+        lambda: materialize(timeline.during().rows()),
+    )
+    return rows
 
 
 def flag_changes(history: HistoryTable, source: DataFrame, run_date: date) -> DataFrame:
@@ -83,6 +80,15 @@ def summarise_history(history: DataFrame) -> DataFrame:
     )
 
 
+def _merge_inputs(
+    spark: SparkSession, data_dir: str, out_dir: str | None, run_date: date, merge_date: date
+) -> tuple[HistoryTable, DataFrame]:
+    """The history, and the rows of all deliveries taken together."""
+    history = open_history(spark, output_folder(spark, out_dir))
+    deliveries = Deliveries.read(spark, data_dir).all_on(merge_date)
+    return history, delivered_rows(history, RawData.read(spark, data_dir), deliveries, run_date)
+
+
 def history_initial_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = FIRST_RUN_DATE
 ) -> DataFrame:
@@ -98,8 +104,7 @@ def history_merge(
     merge_date: date = MERGE_DATE,
 ) -> DataFrame:
     """In the saved history, close and flag the pairs that the deliveries changed, and insert the new ones."""
-    timeline = Timeline.of_one_run(spark, data_dir, merge_date)
-    history, delivered = merge_inputs(timeline.before(), timeline.during(), out_dir, run_date)
+    history, delivered = _merge_inputs(spark, data_dir, out_dir, run_date, merge_date)
     return flag_changes(history, delivered, merge_date)
 
 
@@ -111,8 +116,7 @@ def history_scd2_apply(
     merge_date: date = MERGE_DATE,
 ) -> DataFrame:
     """Merge all deliveries at once into the saved history, as new versions."""
-    timeline = Timeline.of_one_run(spark, data_dir, merge_date)
-    history, delivered = merge_inputs(timeline.before(), timeline.during(), out_dir, run_date)
+    history, delivered = _merge_inputs(spark, data_dir, out_dir, run_date, merge_date)
     return add_versions(history, delivered, merge_date)
 
 
@@ -126,8 +130,7 @@ def history_backup_restore(
     """Back the history up before and after a merge, restore both copies to new places, and summarise each."""
     out_dir = output_folder(spark, out_dir)
     backup_dir = f"{out_dir}/backups"
-    timeline = Timeline.of_one_run(spark, data_dir, merge_date)
-    history, delivered = merge_inputs(timeline.before(), timeline.during(), out_dir, run_date)
+    history, delivered = _merge_inputs(spark, data_dir, out_dir, run_date, merge_date)
     back_up(history, backup_dir, run_date, history.version_on(run_date))
     add_versions(history, delivered, merge_date)
     back_up(history, backup_dir, merge_date)

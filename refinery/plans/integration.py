@@ -49,6 +49,11 @@ def count_tips_and_checkins(raw: RawData) -> DataFrame:
     return combine_counts(count_tips(clean_tips(raw.tip)), count_checkins(raw.checkin))
 
 
+def count_activity(raw: RawData) -> DataFrame:
+    """All three counts of the unified table."""
+    return combine_counts(count_tips_and_checkins(raw), count_reviewing_users(valid_reviews(raw.review)))
+
+
 def listing_details(businesses: DataFrame, *carried: str) -> DataFrame:
     """What the unified table shows of clean listings: normally one row per business and category."""
     return businesses.withColumnRenamed("name", "business_name").select("business_id", *_LISTING, *carried).distinct()
@@ -59,6 +64,11 @@ def profile_details(users: DataFrame, *carried: str) -> DataFrame:
     return users.select("user_id", *_PROFILE, *carried).distinct()
 
 
+def with_unreviewed(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """The pairs that name a business, and a pair of nulls for each counted business without reviews."""
+    return union_sparse(_with_business(pairs), _without_reviews(counts).select("business_id"))
+
+
 @dataclass(frozen=True)
 class UnifiedParts:
     """The four inputs of the unified table, each reduced to distinct rows before anything is multiplied."""
@@ -71,8 +81,7 @@ class UnifiedParts:
     @classmethod
     def from_raw(cls, raw: RawData) -> "UnifiedParts":
         """Clean and reduce the raw datasets, reading and shuffling only what the unified table needs."""
-        counts = combine_counts(count_tips_and_checkins(raw), count_reviewing_users(valid_reviews(raw.review)))
-        return cls.with_details(raw, counts, summarise_pairs(review_facts(raw.review)))
+        return cls.with_details(raw, count_activity(raw), summarise_pairs(review_facts(raw.review)))
 
     @classmethod
     def with_details(cls, raw: RawData, counts: DataFrame, pairs: DataFrame) -> "UnifiedParts":
@@ -89,8 +98,10 @@ class UnifiedParts:
         result is never shuffled.
         """
         # Users are attached first, while there is still one narrow row per pair.
-        reviewed = join_on(self._pairs_with_profiles(), self.business_side(), ["business_id"])
-        return union_sparse(reviewed.select(*UNIFIED_COLUMNS), _without_reviews(self.business_side()))
+        pairs, businesses = self._with_profiles(_with_business(self.pairs)), self.business_side()
+        # Null ids are removed from the pairs alone, so both uses of the businesses share their shuffles.
+        reviewed = join_on(pairs, businesses, ["business_id"], match_nulls=True)
+        return union_sparse(reviewed.select(*UNIFIED_COLUMNS), _without_reviews(businesses))
 
     def business_side(self) -> DataFrame:
         """The columns of the unified table that depend on the business alone: a row per business and listing."""
@@ -101,11 +112,10 @@ class UnifiedParts:
 
         Joined to ``business_side`` with null matching null, it gives the unified table.
         """
-        reviewed = self._pairs_with_profiles().where(F.col("business_id").isNotNull())
-        return union_sparse(reviewed, _without_reviews(self.counts).select("business_id"))
+        return self._with_profiles(with_unreviewed(self.pairs, self.counts))
 
-    def _pairs_with_profiles(self) -> DataFrame:
-        return join_on(self.pairs, self.profiles, ["user_id"], "left")
+    def _with_profiles(self, pairs: DataFrame) -> DataFrame:
+        return join_on(pairs, self.profiles, ["user_id"], "left")
 
 
 def unify(raw: RawData) -> DataFrame:
@@ -124,6 +134,10 @@ def correct_stars(unified: DataFrame, corrections: DataFrame) -> DataFrame:
     return override_column(unified, last_corrections(corrections), PAIR, "stars")
 
 
+def _with_business(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("business_id").isNotNull())
+
+
 def _without_reviews(businesses: DataFrame) -> DataFrame:
     return businesses.where(F.col("num_of_user_who_reviewed").isNull())
 

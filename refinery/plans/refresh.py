@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.operators.combine import check_rows_conserved, union_all, union_sparse
@@ -18,15 +17,16 @@ from refinery.plans.integration import (
     UNIFIED_COLUMNS,
     UnifiedParts,
     combine_counts,
+    count_activity,
     count_tips_and_checkins,
     listing_details,
     profile_details,
     unify,
+    with_unreviewed,
 )
 from refinery.schemas import DELIVERY_ORDER, REVIEW
-from refinery.session import run_together
 from refinery.sources.inputs import Deliveries, RawData, read_inputs
-from refinery.sources.scratch import materialize
+from refinery.sources.scratch import materialize_all
 
 TRACKED_COLUMNS = (
     "business_name",
@@ -98,36 +98,55 @@ def pairs_over_time(first: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def reviewed_again(raw: RawData, deliveries: Deliveries, counts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per ``run_date``, the unified rows of the pairs that got a review in that run, as a rebuild would give them.
+def delivered_pairs(reviews: DataFrame, deliveries: Deliveries) -> DataFrame:
+    """The ``pairs_over_time`` of just the pairs with a delivered review, given the first export's clean reviews."""
+    delivered = _delivered_reviews(deliveries)
+    return pairs_over_time(with_keys_in(slim_reviews(reviews), delivered, PAIR), delivered)
+
+
+@dataclass(frozen=True)
+class Increment:
+    """The part of the unified table that got a delivered review.
 
-    Only a delivered review can make a pair new or its latest review later, so these are all the rows in
-    which ``find_later_reviews`` can find anything. ``counts`` are those of the first export, and ``pairs``
-    are the ``pairs_over_time`` of at least the delivered pairs.
+    Only such a review can make a pair new or its latest review later, so a merge needs no other rows.
+    ``counts`` are those of the first export, and ``pairs`` hold at least the ``delivered_pairs``.
     """
-    run_date = F.col("run_date")
-    stands = F.coalesce(F.col("since") <= run_date, F.lit(True)) & F.coalesce(run_date < F.col("until"), F.lit(True))
-    listings = clean_businesses(records_over_time(raw.business, deliveries.business, "business_id"), *_PERIOD)
-    accounts = valid_accounts(records_over_time(raw.user, deliveries.user, "user_id"), *_PERIOD)
-
-    pairs = pairs.where(run_date.isNotNull())
-    newcomers = F.count_if(F.col("is_first") & F.col("user_id").isNotNull())
-    runs = pairs.groupBy("business_id", "run_date").agg(newcomers.alias("newcomers"))
-    runs = runs.withColumn("newcomers", F.sum("newcomers").over(Window.partitionBy("business_id").orderBy("run_date")))
-    reviewing_users = (F.zeroifnull("num_of_user_who_reviewed") + F.col("newcomers")).cast("int")
-    businesses = runs.join(counts, "business_id").withColumn("num_of_user_who_reviewed", reviewing_users)
-
-    businesses = join_on(businesses, listing_details(listings, *_PERIOD), ["business_id"], "left", where=stands)
-    pairs = join_on(pairs, profile_details(accounts, *_PERIOD), ["user_id"], "left", where=stands)
-    # Raw ids that become equal through cleaning can supply the same details twice, under different periods.
-    return join_on(pairs, businesses, ["business_id", "run_date"]).select(*UNIFIED_COLUMNS, "run_date").distinct()
-
-
-def reviewed_again_from_saved(raw: RawData, deliveries: Deliveries, counts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """``reviewed_again`` from the first export's saved counts and clean reviews, of which few are needed."""
-    delivered = _delivered_reviews(deliveries)
-    pairs = pairs_over_time(with_keys_in(slim_reviews(reviews), delivered, PAIR), delivered)
-    return reviewed_again(raw, deliveries, counts, materialize(pairs))
+
+    raw: RawData
+    deliveries: Deliveries
+    counts: DataFrame
+    pairs: DataFrame
+
+    @classmethod
+    def of(cls, raw: RawData, deliveries: Deliveries) -> "Increment":
+        """Reduce reviews, tips and check-ins now. The deliveries must have their ``run_date``."""
+        counts, pairs = materialize_all(count_activity(raw), delivered_pairs(valid_reviews(raw.review), deliveries))
+        return cls(raw, deliveries, counts, pairs)
+
+    def rows(self) -> DataFrame:
+        """Per ``run_date``, the unified rows of the pairs that got a review in that run, as a rebuild gives them."""
+        listings = records_over_time(self.raw.business, self.deliveries.business, "business_id")
+        listings = listing_details(clean_businesses(listings, *_PERIOD), *_PERIOD)
+        accounts = records_over_time(self.raw.user, self.deliveries.user, "user_id")
+        profiles = profile_details(valid_accounts(accounts, *_PERIOD), *_PERIOD)
+
+        reviewed = self.pairs.where(F.col("run_date").isNotNull())
+        businesses = join_on(self._counts_per_run(reviewed), listings, ["business_id"], "left", where=_stands())
+        pairs = join_on(reviewed, profiles, ["user_id"], "left", where=_stands())
+        # Raw ids that become equal through cleaning can supply the same details twice, under different periods.
+        return join_on(pairs, businesses, ["business_id", "run_date"]).select(*UNIFIED_COLUMNS, "run_date").distinct()
+
+    def pairs_before(self) -> DataFrame:
+        """What the first export's unified table knows of the same pairs."""
+        return with_unreviewed(self.pairs.where(F.col("run_date").isNull()), self.counts)
+
+    def _counts_per_run(self, reviewed: DataFrame) -> DataFrame:
+        """The counts of each business after each run that reviews it; users new to it add to the first count."""
+        newcomers = F.count_if(F.col("is_first") & F.col("user_id").isNotNull())
+        runs = reviewed.groupBy("business_id", "run_date").agg(newcomers.alias("newcomers"))
+        so_far = F.sum("newcomers").over(Window.partitionBy("business_id").orderBy("run_date"))
+        users = (F.zeroifnull("num_of_user_who_reviewed") + so_far).cast("int")
+        return runs.join(self.counts, "business_id").withColumn("num_of_user_who_reviewed", users)
 
 
 @dataclass(frozen=True)
@@ -143,24 +162,21 @@ class Timeline:
     def of(cls, raw: RawData, deliveries: Deliveries) -> "Timeline":
         """Reduce reviews, tips and check-ins now. The deliveries must have their ``run_date``."""
         pairs = pairs_over_time(slim_reviews(valid_reviews(raw.review)), _delivered_reviews(deliveries))
-        reduced = run_together(
-            pairs.sparkSession, lambda: materialize(count_tips_and_checkins(raw)), lambda: materialize(pairs)
-        )
-        return cls(raw, deliveries, *reduced)
+        return cls(raw, deliveries, *materialize_all(count_tips_and_checkins(raw), pairs))
 
     @classmethod
-    def of_one_run(cls, spark: SparkSession, data_dir: str, run_date: date = OPEN_END) -> "Timeline":
+    def of_one_run(cls, spark: SparkSession, data_dir: str) -> "Timeline":
         """The timeline of a folder's input tables, with all deliveries taking effect together."""
-        return cls.of(RawData.read(spark, data_dir), Deliveries.read(spark, data_dir).all_on(run_date))
+        return cls.of(RawData.read(spark, data_dir), Deliveries.read(spark, data_dir).all_on(OPEN_END))
 
     def before(self) -> UnifiedParts:
         """The parts of the first export."""
         return UnifiedParts.with_details(self.raw, *self._counts_and_pairs("run_date IS NULL"))
 
-    def during(self) -> DataFrame:
-        """The rows of ``reviewed_again``."""
+    def during(self) -> Increment:
+        """What the deliveries bring."""
         counts, _ = self._counts_and_pairs("run_date IS NULL")
-        return reviewed_again(self.raw, self.deliveries, counts, self.pairs)
+        return Increment(self.raw, self.deliveries, counts, self.pairs)
 
     def after(self) -> UnifiedParts:
         """The parts once all deliveries have taken effect."""
@@ -196,6 +212,12 @@ def find_tracked_changes(source: UnifiedParts, target: UnifiedParts, tracked: Se
     return differing_keys(pairs.withColumns({own: F.col(own) * F.col(other) for own, other in measures.items()}), PAIR)
 
 
+def _stands() -> Column:
+    """Whether a form from ``records_over_time`` is the valid one on a row's ``run_date``."""
+    since, run_date, until = F.col("since"), F.col("run_date"), F.col("until")
+    return (since.isNull() | (since <= run_date)) & (until.isNull() | (run_date < until))
+
+
 def _delivered_reviews(deliveries: Deliveries) -> DataFrame:
     return slim_reviews(valid_reviews(deliveries.review, "run_date"))
 
@@ -215,8 +237,8 @@ def unified_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed unified rows that are new, or have a later review, compared with the first export."""
-    timeline = Timeline.of_one_run(spark, data_dir)
-    return find_later_reviews(timeline.during(), timeline.before().pair_side())
+    increment = Increment.of(RawData.read(spark, data_dir), Deliveries.read(spark, data_dir).all_on(OPEN_END))
+    return find_later_reviews(increment.rows(), increment.pairs_before())
 
 
 def history_tracked_changes(spark: SparkSession, data_dir: str, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:

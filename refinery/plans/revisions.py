@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.operators.combine import require_columns
 from refinery.operators.history import detect_differences
 from refinery.operators.merge import override_column
-from refinery.plans.history import FIRST_RUN_DATE, MERGE_DATE, merge_inputs, open_history, start_if_missing
-from refinery.plans.integration import PAIR, UNIFIED_COLUMNS, UnifiedParts, last_corrections
+from refinery.plans.history import FIRST_RUN_DATE, MERGE_DATE, open_history
+from refinery.plans.integration import PAIR, UNIFIED_COLUMNS, last_corrections, unify
 from refinery.plans.refresh import TRACKED_COLUMNS, Timeline
 from refinery.sources.history_table import HistoryTable
 from refinery.sources.inputs import RawData, read_input
@@ -22,13 +22,15 @@ from refinery.sources.scratch import materialize, output_folder
 
 def version_differences(history: HistoryTable, source: DataFrame, tracked: Sequence[str], run_date: date) -> DataFrame:
     """Insert the new pairs of ``source``, and version those that differ in ``tracked``; return the whole table."""
-    return history.merge(detect_differences(source, history.current(), PAIR, tracked), run_date)
+    require_columns(source, tracked, "the unified table")
+    return history.merge(detect_differences(materialize(source), history.current(), PAIR, tracked), run_date)
 
 
 def version_corrections(history: HistoryTable, corrections: DataFrame, run_date: date) -> DataFrame:
     """Version the pairs whose current stars a manual correction changes; return the whole table.
 
-    Rows of a pair that the correction makes equal count once in its new version.
+    Rows of a pair that the correction makes equal count once in its new version. A later version from a
+    delivery shows the listing's own stars again, so corrections are applied after deliveries.
     """
     wanted = materialize(last_corrections(corrections))
     current = materialize(history.current(among=wanted).select(*UNIFIED_COLUMNS))
@@ -45,11 +47,10 @@ def history_tracked_apply(
     tracked: Sequence[str] = TRACKED_COLUMNS,
 ) -> DataFrame:
     """Give every pair whose ``tracked`` columns the deliveries changed a new version in the saved history."""
-    timeline = Timeline.of_one_run(spark, data_dir, merge_date)
-    refreshed = timeline.after().unify()
-    require_columns(refreshed, tracked, "the unified table")
-    history, refreshed = merge_inputs(timeline.before(), refreshed, out_dir, run_date)
-    return version_differences(history, refreshed, tracked, merge_date)
+    history, timeline = open_history(spark, output_folder(spark, out_dir)), Timeline.of_one_run(spark, data_dir)
+    if not history.exists():
+        history.start(timeline.before().unify(), run_date)
+    return version_differences(history, timeline.after().unify(), tracked, merge_date)
 
 
 def history_star_corrections(
@@ -61,5 +62,6 @@ def history_star_corrections(
 ) -> DataFrame:
     """Record the manual ``star_corrections`` in the saved history, keeping the former stars as closed versions."""
     history = open_history(spark, output_folder(spark, out_dir))
-    start_if_missing(history, UnifiedParts.from_raw(RawData.read(spark, data_dir)), run_date)
+    if not history.exists():
+        history.start(unify(RawData.read(spark, data_dir)), run_date)
     return version_corrections(history, read_input(spark, data_dir, "star_corrections"), merge_date)

@@ -1,9 +1,11 @@
 """Working space that every executor can reach, for results that must outlive a lost executor."""
 
 import tempfile
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refinery.session import run_together
 from refinery.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,3 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = f"{new_folder(spark)}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent tables side by side."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

@@ -82,6 +82,10 @@ class Table:
         version = version or self.finished()
         return self.scan(version, version.folders)
 
+    def paths(self) -> list[str]:
+        """The folders of Parquet files that make up the newest version, for readers outside Spark."""
+        return [f"{self.location}/{folder}" for folder in self.finished().folders]
+
     def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the table's rows and return them as read back."""
         return self.read(self.publish(self.prepare_overwrite(rows, **notes)))

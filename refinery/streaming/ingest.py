@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from refinery.operators.combine import union_labelled, union_sparse
-from refinery.schemas import DATASETS
+from refinery.schemas import DATASETS, TEXT, record
 from refinery.session import run_together
 from refinery.sources.json_lines import bad_lines, loaded_rows, parse_lines, watch_lines, without_good_text
 from refinery.sources.tables import Table
@@ -40,8 +40,15 @@ def ingested(spark: SparkSession, out_dir: str, name: str) -> Table:
 
 def count_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per dataset and file, how many of its lines are in the dataset's table and how many in quarantine."""
-    loaded = {name: ingested(spark, out_dir, name).read().select("file_name") for name in DATASETS}
-    lines = union_sparse(union_labelled(loaded, "dataset"), ingested(spark, out_dir, QUARANTINE).read())
+
+    def saved(name: str, *columns: str) -> DataFrame:
+        table = ingested(spark, out_dir, name)
+        if not table.exists():
+            return spark.createDataFrame([], record(**dict.fromkeys(columns, TEXT)))
+        return table.read().select(*columns)
+
+    loaded = union_labelled({name: saved(name, "file_name") for name in DATASETS}, "dataset")
+    lines = union_sparse(loaded, saved(QUARANTINE, "dataset", "file_name", "reason"))
     return lines.groupBy("dataset", "file_name").agg(
         F.count_if(F.col("reason").isNull()).alias("loaded_rows"), F.count("reason").alias("bad_lines")
     )

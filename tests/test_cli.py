@@ -2,7 +2,9 @@
 
 import shutil
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from refinery.catalog import batch_jobs, purpose, stream_jobs
@@ -52,7 +54,17 @@ def test_a_stream_catches_up_with_the_files_that_have_landed(spark, awkward_dir,
     assert_matches_sql(counts.tip_counts(spark, out).read(), awkward_dir, cleaning_sql.TIP_COUNT)
 
 
-@pytest.mark.parametrize("name", ["nothing", "clean_tips", "merge_inputs"])
+@pytest.mark.parametrize("name", sorted(stream_jobs().keys() - {"json_ingest"}))
+def test_every_stream_over_tables_starts_and_saves_rows(spark, awkward_dir, tmp_path, name):
+    for table in Path(awkward_dir).glob("*.parquet"):
+        (tmp_path / "in" / table.name).mkdir(parents=True)
+        shutil.copy(table, tmp_path / "in" / table.name)
+    main(["stream", name, "--source", str(tmp_path / "in"), "--out", str(tmp_path / "out"), "--once"], spark)
+    assert list(tmp_path.glob("out/*/progress/commits/0"))
+    assert any(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet"))
+
+
+@pytest.mark.parametrize("name", ["nothing", "clean_tips", "_merge_inputs"])
 def test_unknown_jobs_are_refused(name, capsys):
     with pytest.raises(SystemExit):
         main(["job", name, "--data", "in", "--out", "out"])

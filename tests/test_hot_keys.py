@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from refinery.operators.joins import join_on
 from refinery.operators.terms import weigh_terms
+from refinery.plans.analytics import rate_places
+from refinery.plans.friends import find_circles
 from refinery.plans.integration import UnifiedParts
 from refinery.sources.scratch import materialize
 from refinery.streaming.repeats import first_arrivals
@@ -52,7 +54,9 @@ def test_a_join_that_cannot_split_is_refused(spark):
         join_on(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_the_unified_rows_of_a_hot_business_are_built_by_many_tasks(spark):
+@pytest.fixture
+def hot_business(spark):
+    """The parts of a unified table in which one business has a third of the pairs."""
     ids = spark.range(ROWS, numPartitions=16)
     pairs = ids.selectExpr(
         "string(id) AS user_id",
@@ -66,12 +70,35 @@ def test_the_unified_rows_of_a_hot_business_are_built_by_many_tasks(spark):
     details = [F.lit("x").alias(name) for name in ("business_name", "city", "state", "postal_code", "categories")]
     listings = counts.select("business_id", *details, F.lit(3.0).alias("stars"), F.lit(1).alias("review_count"))
     profiles = ids.selectExpr("string(id) AS user_id", "'x' AS user_name", "DATE '2020-01-01' AS member_since")
+    return UnifiedParts(counts, materialize(listings), pairs, profiles)
 
-    unified = UnifiedParts(counts, materialize(listings), pairs, profiles).unify()
+
+def test_the_unified_rows_of_a_hot_business_are_built_by_many_tasks(hot_business):
+    unified = hot_business.unify()
     assert unified.count() == ROWS
     assert largest_task_share(unified) < 0.1
 
 
+def test_the_ratings_of_a_hot_business_reach_its_place_through_a_split_join(hot_business, capsys):
+    places = rate_places(hot_business)
+    assert [place.num_reviewers for place in places.collect()] == [ROWS]
+    places.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "8k"])
+def test_a_circle_of_all_users_is_sized_by_several_tasks(spark, broadcast_limit):
+    users = spark.range(ROWS, numPartitions=16).selectExpr("md5(string(id)) AS user_id", "'hub' AS friends")
+    adaptive = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.files.minPartitionNum": "8",
+    }
+    with settings(spark, adaptive):
+        assert largest_task_share(find_circles(users)) < 0.25
+
+
 @pytest.mark.parametrize("max_common", [1, 3, 1000], ids=["all shuffled", "mixed", "all broadcast"])
 def test_common_and_rare_terms_are_weighed_alike(spark, max_common):
     spread = {"hot": 6, "warm": 2, "rare": 1, "long" * 20: 6}

@@ -106,7 +106,7 @@ def test_an_export_is_ordered_across_files_and_splits_a_hot_key(spark, tmp_path)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         exported = export_sorted(pairs(spark, *zip(keys, range(len(keys)), strict=True)), table, "key")
 
-    files = sorted(Path(tmp_path, *table.latest().folders).glob("*.parquet"))
+    files = sorted(Path(*table.paths()).glob("*.parquet"))
     contents = [pq.read_table(file)["key"].to_pylist() for file in files]
     ordered = sorted(keys, key=lambda key: (key is not None, key))
     assert [key for content in contents for key in content] == ordered
