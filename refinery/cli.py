@@ -13,6 +13,7 @@ from refinery.operators.history import as_of
 from refinery.plans.deliveries import DeliveryLoader
 from refinery.plans.etl import FullRun, files_to_history
 from refinery.plans.history import history_initial_load, open_history, summarise_history
+from refinery.schemas import DATASETS, FIELD_ALIASES
 from refinery.session import build_session
 from refinery.sources.backups import back_up, restore
 from refinery.sources.tables import Table
@@ -38,7 +39,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a JSON export, clean and join it, and start the history."""
-    return summarise_history(files_to_history(spark, args.export, args.out, args.date))
+    aliases = {dataset: dict(FIELD_ALIASES.get(dataset, {})) for dataset in DATASETS}
+    for dataset, field, spelling in args.alias:
+        aliases[dataset][field] = spelling
+    return summarise_history(files_to_history(spark, args.export, args.out, args.date, aliases))
 
 
 def _start(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -88,7 +92,8 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     chosen = {name: getattr(args, name) for name in options(job)}
     if "out_dir" in inspect.signature(job).parameters:
         chosen["out_dir"] = args.out
-    return Table(spark, f"{args.out}/results/{args.name}").overwrite(job(spark, args.data, **chosen))
+    result = job(spark, args.data, **chosen)
+    return result if args.no_copy else Table(spark, f"{args.out}/results/{args.name}").overwrite(result)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,7 +116,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--date", type=date.fromisoformat, default=today, help=f"{date_help} (default: today)")
         return command
 
-    add("load", _load, "export", "out", date_help="start date of the first versions")
+    load = add("load", _load, "export", "out", date_help="start date of the first versions")
+    load.add_argument("--alias", type=_alias, action="append", default=[], help=_alias.__doc__)
     add("start", _start, "data", "out", date_help="start date of the first versions")
     add("deliver", _deliver, "data", "out")
     add("compact", _compact, "out")
@@ -123,12 +129,22 @@ def _parser() -> argparse.ArgumentParser:
     add("restore", _restore, "out", "backups", date_help="date of the backup")
     for job in _offer(add("job", _job), batch_jobs()):
         _add_folders(job, "data", "out")
+        job.add_argument("--no-copy", action="store_true", help="save only what the job itself saves")
     for stream in _offer(add("stream", _stream), stream_jobs()):
         _add_folders(stream, "source", "out")
         stream.add_argument("--once", action="store_true", help="stop when all files that have landed are processed")
     return parser
 
 
+def _alias(text: str) -> tuple[str, str, str]:
+    """A second spelling of a field in the files, such as user.member_since=joined."""
+    declared, _, spelling = text.partition("=")
+    dataset, _, field = declared.partition(".")
+    if dataset not in DATASETS or field not in DATASETS[dataset].names or not spelling:
+        raise argparse.ArgumentTypeError(f"{text!r} is not <dataset>.<declared field>=<spelling>")
+    return dataset, field, spelling
+
+
 def _add_folders(command: argparse.ArgumentParser, *folders: str) -> None:
     for folder in folders:
         command.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])

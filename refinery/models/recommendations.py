@@ -37,7 +37,8 @@ def score_candidates(visits: DataFrame, businesses: DataFrame, size: int, overal
 
     entries = charted.groupBy("chart", "business_id").agg(F.count("*").alias("popularity"))
     entries = running_totals(entries, ["chart"], [F.desc("popularity"), "business_id"], F.lit(1))
-    totals = entries.groupBy("chart").agg(F.sum("popularity").alias("chart_visits"))
+    # Once Spark knows how few charts there are, it joins their totals without shuffling the users by chart.
+    totals = materialize(entries.groupBy("chart").agg(F.sum("popularity").alias("chart_visits")))
 
     readers = charted.groupBy("user_id", "chart").agg(F.count("*").alias("known"))
     readers = join_on(readers, totals, ["chart"], match_nulls=True)

@@ -34,6 +34,10 @@ CHECKED_NUMBERS = {
 # A sketch of 2**14 buckets takes at most 16 KiB and has a standard error of about 0.8%.
 _LOG_SKETCH_BUCKETS = 14
 
+# An overall sketch is merged in one task from a sketch per partition, each of some hundred kilobytes.
+# Partitions are therefore combined, without a shuffle, until there are no more than this.
+_MAX_SKETCHES = 8192
+
 
 def estimate_reviewing_users(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Distinct users per state and category, per state (null categories) and overall (both null).
@@ -65,7 +69,8 @@ def estimate_quantiles(
         quantiles = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
         return F.struct(F.lit(name).alias("column_name"), F.count(value).alias("num_values"), quantiles.alias("values"))
 
-    summaries = rows.agg(F.array(*(summary(name) for name in columns)).alias("all")).select(F.inline("all"))
+    sketched = rows.coalesce(_MAX_SKETCHES).agg(F.array(*(summary(name) for name in columns)).alias("summaries"))
+    summaries = sketched.select(F.inline("summaries"))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("percent", "quantile_value")
     return summaries.select("*", by_percent).select("column_name", "percent", "num_values", "quantile_value")
 
@@ -78,7 +83,7 @@ def estimate_frequent_terms(terms: DataFrame, tolerance: float = 0.001) -> DataF
     """
     most_returned = int(1 / tolerance)
     leaders = F.call_function("approx_top_k", F.col("term"), F.lit(most_returned), F.lit(10 * most_returned))
-    sketched = terms.agg(leaders.alias("leaders"), F.count("*").alias("total_tokens"))
+    sketched = terms.coalesce(_MAX_SKETCHES).agg(leaders.alias("leaders"), F.count("*").alias("total_tokens"))
     counts = sketched.select(F.inline("leaders").alias("term", "approx_count"), "total_tokens")
     return counts.where(F.col("approx_count") >= 1.5 * tolerance * F.col("total_tokens"))
 

@@ -24,6 +24,7 @@ from refinery.plans.integration import (
 )
 from refinery.plans.loading import load_export
 from refinery.plans.refresh import Increment, delivered_pairs, find_later_reviews
+from refinery.schemas import FIELD_ALIASES, FieldAliases
 from refinery.session import run_together
 from refinery.sources.files import Folder
 from refinery.sources.history_table import HistoryTable
@@ -58,13 +59,15 @@ def quality_reports(raw: RawData) -> dict[str, DataFrame]:
     }
 
 
-def files_to_history(spark: SparkSession, export_dir: str, out_dir: str, run_date: date) -> DataFrame:
+def files_to_history(
+    spark: SparkSession, export_dir: str, out_dir: str, run_date: date, aliases: FieldAliases = FIELD_ALIASES
+) -> DataFrame:
     """Turn a JSON export into the first version of the history, and return that as read back.
 
     Beside the history it saves each dataset's quarantine and line ledger, an inventory and the four
     quality reports. Running it again replaces all of them.
     """
-    raw = load_export(spark, export_dir, f"{out_dir}/loaded")
+    raw = load_export(spark, export_dir, f"{out_dir}/loaded", aliases)
     history, _ = run_together(
         spark,
         lambda: open_history(spark, out_dir).start(unify(raw), run_date),

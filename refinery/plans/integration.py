@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from refinery.functions.logic import all_of
 from refinery.operators.cleaning import strip_non_alphanumeric
 from refinery.operators.combine import union_sparse
-from refinery.operators.joins import join_on
+from refinery.operators.joins import join_on, left_join_many
 from refinery.operators.merge import latest_per_key, override_column
 from refinery.plans.cleaning import (
     clean_businesses,
@@ -105,7 +105,7 @@ class UnifiedParts:
 
     def business_side(self) -> DataFrame:
         """The columns of the unified table that depend on the business alone: a row per business and listing."""
-        return self.counts.join(self.listings, "business_id", "left")
+        return left_join_many(self.counts, self.listings, "business_id")
 
     def pair_side(self) -> DataFrame:
         """The other columns, a row per pair and profile; a business without reviews has one row of nulls.
@@ -115,7 +115,7 @@ class UnifiedParts:
         return self._with_profiles(with_unreviewed(self.pairs, self.counts))
 
     def _with_profiles(self, pairs: DataFrame) -> DataFrame:
-        return join_on(pairs, self.profiles, ["user_id"], "left")
+        return left_join_many(pairs, self.profiles, "user_id")
 
 
 def unify(raw: RawData) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from refinery.errors import DataCheckError
 from refinery.functions.json_text import last_of_each_name, object_fields
-from refinery.schemas import DATASETS
+from refinery.schemas import DATASETS, FIELD_ALIASES, FieldAliases
 from refinery.session import run_together
 from refinery.sources.inputs import RawData, read_input
 from refinery.sources.json_lines import (
@@ -33,7 +33,9 @@ class Loaded:
     ledger: DataFrame
 
 
-def load_dataset(spark: SparkSession, export_dir: str, dataset: str, out_dir: str) -> Loaded:
+def load_dataset(
+    spark: SparkSession, export_dir: str, dataset: str, out_dir: str, aliases: FieldAliases = FIELD_ALIASES
+) -> Loaded:
     """Load all files of a dataset under its declared schema, saving the results below ``<out_dir>/<dataset>``.
 
     The files are read and parsed once, into Parquet. Bad lines go to a quarantine table and don't stop
@@ -41,7 +43,7 @@ def load_dataset(spark: SparkSession, export_dir: str, dataset: str, out_dir: st
     """
     reading = Observation()
     lines = read_lines(spark, export_dir, dataset).observe(reading, F.count("*").alias("lines"))
-    parsed = without_good_text(parse_lines(lines, {dataset: DATASETS[dataset]}))
+    parsed = without_good_text(parse_lines(lines, {dataset: DATASETS[dataset]}, aliases))
     parsed = Table(spark, f"{out_dir}/{dataset}/lines").overwrite(parsed)
     quarantine, ledger = run_together(
         spark,
@@ -52,10 +54,11 @@ def load_dataset(spark: SparkSession, export_dir: str, dataset: str, out_dir: st
     return Loaded(loaded_rows(parsed, dataset), quarantine, ledger)
 
 
-def load_export(spark: SparkSession, export_dir: str, out_dir: str) -> RawData:
+def load_export(spark: SparkSession, export_dir: str, out_dir: str, aliases: FieldAliases = FIELD_ALIASES) -> RawData:
     """Run ``load_dataset`` for all five datasets side by side."""
-    loads = run_together(spark, *(partial(load_dataset, spark, export_dir, name, out_dir) for name in DATASETS))
-    return RawData(**{name: loaded.rows for name, loaded in zip(DATASETS, loads, strict=True)})
+    loads = (partial(load_dataset, spark, export_dir, name, out_dir, aliases) for name in DATASETS)
+    results = zip(DATASETS, run_together(spark, *loads), strict=True)
+    return RawData(**{name: loaded.rows for name, loaded in results})
 
 
 def account_for_lines(parsed: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Declared shapes of the raw datasets and of the tables that accompany them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 TEXT, WHOLE, REAL = StringType(), LongType(), DoubleType()
@@ -61,6 +63,7 @@ USER = record(
 DATASETS = {"business": BUSINESS, "checkin": CHECKIN, "review": REVIEW, "tip": TIP, "user": USER}
 
 # Second spellings that some JSON exports use, by dataset and field.
+FieldAliases = Mapping[str, Mapping[str, str]]
 FIELD_ALIASES = {"business": {"stars": "Stars", "review_count": "Review_count"}}
 
 INPUT_TABLES = {

@@ -5,6 +5,7 @@ or to the dataset whose subfolder it lies in (``review/4.json``). In place of a
 folder of part files, which together count as one file.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from refinery.functions.json_text import is_object, parse_record
 from refinery.functions.logic import any_of, evaluate_once
-from refinery.schemas import DATASETS, FIELD_ALIASES
+from refinery.schemas import DATASETS, FIELD_ALIASES, FieldAliases
 from refinery.sources.files import Folder
 from refinery.sources.inputs import WATCH_OPTIONS
 
@@ -26,8 +27,12 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 def read_lines(spark: SparkSession, export_dir: str, dataset: str) -> DataFrame:
     """All lines of all files of one dataset, as ``dataset``, ``file_name`` and ``line``."""
-    lines = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(f"{export_dir}/*{dataset}*"), export_dir)
-    return lines.where(F.col("dataset") == dataset).withColumn("dataset", F.lit(dataset))
+    entries = Folder(spark, export_dir).names()
+    names = [name for name in entries if re.findall(_DATASET_IN_NAME, name)[:1] == [dataset]]
+    # Without any entry, Spark reports the dataset's subfolder as missing.
+    paths = [f"{export_dir}/{_without_wildcards(name)}" for name in names or [dataset]]
+    lines = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(paths), export_dir)
+    return lines.withColumn("dataset", F.lit(dataset))
 
 
 def watch_lines(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -35,14 +40,16 @@ def watch_lines(spark: SparkSession, export_dir: str) -> DataFrame:
     return _with_origin(spark.readStream.options(**_TEXT_OPTIONS | WATCH_OPTIONS).text(str(export_dir)), export_dir)
 
 
-def parse_lines(lines: DataFrame, datasets: Mapping[str, StructType] = DATASETS) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, datasets: Mapping[str, StructType] = DATASETS, aliases: FieldAliases = FIELD_ALIASES
+) -> DataFrame:
     """Parse each line with the schema of its ``dataset``, in one pass; lines of other datasets are left out.
 
     Adds ``outcome``, and one struct column per dataset that holds the record of its loaded lines.
     """
     line, dataset = F.col("line"), F.col("dataset")
     records = {
-        name: F.when(dataset == name, _parse_with_aliases(line, schema, FIELD_ALIASES.get(name, {})))
+        name: F.when(dataset == name, _parse_with_aliases(line, schema, aliases.get(name, {})))
         for name, schema in datasets.items()
     }
     outcome = (
@@ -109,6 +116,11 @@ def _parse_with_aliases(line: Column, schema: StructType, aliases: Mapping[str,
     return evaluate_once(parse_record(line, extended(aliases)).cast(extended(apart)), merge_spellings)
 
 
+def _without_wildcards(name: str) -> str:
+    """Escape the characters that Spark would read as a pattern in a path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", name)
+
+
 def _with_origin(text: DataFrame, export_dir: str) -> DataFrame:
     """Name the dataset and file of each line, from a path written ``scheme:/a/b`` or ``scheme://host/a/b``."""
     path = F.col("_metadata.file_path")

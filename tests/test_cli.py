@@ -1,5 +1,6 @@
 """The command line, driven through the life of a history table."""
 
+import json
 import shutil
 from datetime import date
 from pathlib import Path
@@ -11,8 +12,10 @@ from refinery.catalog import batch_jobs, purpose, stream_jobs
 from refinery.cli import main
 from refinery.plans import cleaning_sql, deliveries_sql, history_sql
 from refinery.plans.history import open_history
+from refinery.schemas import DATASETS
 from refinery.sources.tables import Table
 from refinery.streaming import counts
+from tests.awkward import awkward_tables, write_export
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -29,6 +32,19 @@ def test_a_restored_history_takes_further_deliveries(spark, awkward_dir, tmp_pat
     assert_matches_sql(Table(spark, f"{restored}/as_of/2024-01-15").read(), awkward_dir, deliveries_sql.HISTORY_AS_OF)
 
 
+def test_an_export_may_spell_a_field_its_own_way(spark, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    files = {
+        f"{dataset}_1.json": [json.dumps(row).replace("member_since", "joined") for row in tables[f"{dataset}_raw"]]
+        for dataset in DATASETS
+    }
+    folders = ["--export", write_export(tmp_path / "export", files), "--out", str(tmp_path)]
+    main(["load", *folders, "--date", "2024-01-01", "--alias", "user.member_since=joined"], spark)
+    assert_matches_sql(open_history(spark, tmp_path).read(), awkward_dir, history_sql.HISTORY_INITIAL_LOAD)
+    with pytest.raises(SystemExit):
+        main(["load", *folders, "--alias", "user.joined=member_since"], spark)
+
+
 def test_a_job_saves_its_result_and_side_outputs(spark, awkward_dir, tmp_path):
     main(["job", "tip_clean", "--data", awkward_dir, "--out", str(tmp_path)], spark)
     saved = {

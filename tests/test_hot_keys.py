@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from refinery.operators.joins import join_on
+from refinery.operators.joins import join_on, left_join_many
 from refinery.operators.terms import weigh_terms
 from refinery.plans.analytics import rate_places
 from refinery.plans.friends import find_circles
@@ -49,6 +49,20 @@ def test_a_join_against_an_aggregate_splits_the_hot_key(spark, hot_key):
     assert_rows(joined.groupBy("count").agg(F.count("*")), [(1, ROWS * 2 // 3), (ROWS // 3, ROWS // 3)])
 
 
+def test_a_key_with_a_third_of_the_right_rows_is_joined_by_many_tasks(spark):
+    right = spark.range(ROWS, numPartitions=16).selectExpr("if(id % 3 = 0, '', string(id)) AS key", "id")
+    joined = left_join_many(right.select("key").distinct(), right, "key", slice_rows=200)
+    assert largest_task_share(joined) < 0.1
+
+
+@pytest.mark.parametrize("slice_rows", [1, 7, 1000])
+def test_slicing_changes_no_row_of_a_left_join(spark, slice_rows):
+    left = spark.createDataFrame([(key,) for key in ("hot", "hot", "one", "none", "", None)], "key string")
+    keys = ["hot"] * 40 + [None] * 20 + ["one", "unused", "", ""]
+    right = spark.createDataFrame([(key, n or None) for n, key in enumerate(keys)], "key string, n int")
+    assert_rows(left_join_many(left, right, "key", slice_rows), left.join(right, "key", "left"))
+
+
 def test_a_join_that_cannot_split_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         join_on(spark.range(1), spark.range(1), ["id"], "full")

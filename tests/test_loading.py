@@ -35,14 +35,14 @@ def test_every_line_is_loaded_skipped_or_quarantined(spark, tmp_path, dataset):
 
 
 def test_a_file_is_found_by_its_name_or_its_subfolder(spark, tmp_path):
-    tips = ["tip.json", "site_tip12.json", "tip_by_user.json/0.txt", "tip/user_3.json"]
+    tips = ["tip.json", "site_tip[12].json", "tip_by_user.json/0.txt", "tip/user_3.json"]
     others = ["multiple.json", "tips.json", "user_tip.json", "user/tip.json"]
     export = write_export(tmp_path / "tip" / "export", {name: [json.dumps({"text": name})] for name in tips + others})
 
     loaded = loading.load_dataset(spark, export, "tip", str(tmp_path / "out"))
 
     assert_rows(loaded.rows.select("text"), [(name,) for name in tips])
-    files = ["tip.json", "site_tip12.json", "tip_by_user.json", "user_3.json"]
+    files = ["tip.json", "site_tip[12].json", "tip_by_user.json", "user_3.json"]
     assert_rows(loaded.ledger.select("file_name"), [(name,) for name in files])
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         loading.load_dataset(spark, export, "review", str(tmp_path / "out"))
