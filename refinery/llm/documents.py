@@ -31,5 +31,6 @@ def whole_row() -> Column:
 def restore_row(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """Unpack ``whole_row`` and add the results, each in place of an input column of its name if there is one."""
     columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    columns.update({name.lower(): value.alias(name) for name, value in results.items()})
-    return rows.select(*columns.values())
+    columns.update({name.lower(): F.col(name) for name in results})
+    # In a single projection, a result could resolve a working column's name to an unpacked column.
+    return rows.select("row", *(value.alias(name) for name, value in results.items())).select(*columns.values())
