@@ -5,6 +5,7 @@ key looks like in any alphabet. All of them are drawn from a seed; none is a rea
 """
 
 import random
+import re
 import string
 import uuid
 from collections.abc import Sequence
@@ -25,6 +26,7 @@ _KEY_ALPHABETS = (
 _KEY_PREFIXES = ("", "", "", "", "sk-", "sk_live_", "ghp_", "xoxb-", "AIza", "eyJ", "key-")
 # Text before and after a value. Secrets and harmless values both occur in each, except that passwords need a cue.
 _FRAMES = ((" ", " "), (" ", " "), ("\n", "\n"), (' = "', '"'), (": ", "\n"), ("=", "&"), (" '", "',"), (" (", ")."))
+_MAIL_FRAME = (" ", "@mail.example.org ")
 _CUES = ((" Bearer ", "\n"), (' pwd = "', '"'), (" passphrase: ", "\n"), (" password is ", ". "), (" auth=", "&"))
 _WORDS = (
     "account action build cache client config content data default element error event file first format handler "
@@ -36,16 +38,19 @@ _WORDS = (
 def made_up_findings(count: int, surroundings: Sequence[Finding], seed: int) -> list[tuple[Finding, bool]]:
     """``count`` findings with their labels, secret and harmless in turn, amid the contexts of ``surroundings``."""
     draw = random.Random(seed)
+    # Names are also built from the corpus's own words, or any unfamiliar word would look random.
+    own_words = [word for before, _, after in surroundings for word in re.findall("[a-z]{3,}", f"{before} {after}")]
     examples = []
     for number in range(count):
         is_secret = number % 2 == 0
         cued = is_secret and draw.random() < 0.3
-        opening, closing = draw.choice(_CUES if cued else _FRAMES)
+        opening, closing = draw.choice(_CUES if cued else (*_FRAMES, _MAIL_FRAME))
         if surroundings and draw.random() < 0.6:
             before, _, after = draw.choice(surroundings)
         else:
             before, after = (" ".join(draw.choices(_WORDS, k=draw.randint(0, 6))) for _ in range(2))
-        value = _key(draw, shortest=10 if cued else 20) if is_secret else _harmless(draw)
+        vocabulary = draw.choice([_WORDS, own_words or _WORDS])
+        value = _key(draw, shortest=10 if cued else 20) if is_secret else _harmless(draw, vocabulary)
         before, after = before.rstrip() + opening, closing + after.lstrip()
         examples.append(((before[-CONTEXT_CHARACTERS:], value, after[:CONTEXT_CHARACTERS]), is_secret))
     return examples
@@ -55,8 +60,8 @@ def _key(draw: random.Random, shortest: int) -> str:
     return draw.choice(_KEY_PREFIXES) + "".join(draw.choices(draw.choice(_KEY_ALPHABETS), k=draw.randint(shortest, 56)))
 
 
-def _harmless(draw: random.Random) -> str:
-    words = draw.choices(_WORDS, k=draw.randint(2, 6))
+def _harmless(draw: random.Random, vocabulary: Sequence[str]) -> str:
+    words = draw.choices(vocabulary, k=draw.randint(2, 6))
     numbers = [str(draw.randrange(256)) for _ in range(4)]
     forms = (
         "_".join(words),
@@ -66,6 +71,7 @@ def _harmless(draw: random.Random) -> str:
         f"/{'/'.join(words)}.html",
         f"//www.{words[0]}.org/{'-'.join(words[1:])}/{numbers[0]}",
         f"{words[0]}{numbers[0]}.{words[1]}.com",
+        words[0] + draw.choice(("", ".", "_", "-")) + numbers[0],
         f"{words[0]}-v{'.'.join(numbers[:3])}",
         ".".join(numbers),
         f"{draw.randint(1990, 2030)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}T{draw.randrange(24):02}",
