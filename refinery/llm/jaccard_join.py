@@ -142,7 +142,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _links(cell: list[dict], similarity: Similarity, merge: bool) -> Iterator[tuple[bytes, bytes, float]]:
     for seat in cell:
         seat["set"] = similarity.shingles(seat.pop("text"))
-    cell.sort(key=lambda seat: len(seat["set"]))
+    # The order is total, so that a retried task finds the same spanning forest.
+    cell.sort(key=lambda seat: (len(seat["set"]), seat["set_id"]))
     numbers = {}
     labels = np.array([numbers.setdefault(seat["label"], len(numbers)) for seat in cell])
     indexed = np.array([seat["indexed"] for seat in cell])

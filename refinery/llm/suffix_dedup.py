@@ -52,7 +52,7 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, *, task_s
     # At most one fingerprint for every two buckets can be this frequent.
     crowd = max(_SMALLEST_CROWD, 2 * candidates.count() / buckets)
     crowded = candidates.where(F.col("occurrences") > crowd).select("fingerprint").toArrow()[0].to_numpy()
-    per_document = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_set("suffix").alias("suffixes"))
+    per_document = candidates.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("suffix")).alias("suffixes"))
     runs = _sorted_runs(join_on(texts, per_document, DOCUMENT_KEY), windows, buckets, crowded, task_suffixes)
     ranges = per_bucket(runs, lambda rows: _merged_repeats(rows, windows), "id long, digest long, start int, end int")
     removals = settle(ranges.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
@@ -91,10 +91,15 @@ def _with_repeated_seed(texts: DataFrame, windows: Windows, buckets: int) -> Dat
         prints, totals = (pa.array(column[kept], mask=silent) for column in (prints, totals))
         return pa.table(dict(id=ids, digest=digests, suffix=suffixes, fingerprint=prints, occurrences=totals))
 
-    packed = texts.mapInArrow(scatter, "bucket int, places binary, prints binary, counts binary")
+    packed = _in_fixed_order(texts).mapInArrow(scatter, "bucket int, places binary, prints binary, counts binary")
     return per_bucket(packed, keep_repeated, "id long, digest long, suffix long, fingerprint int, occurrences long")
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """What a task settles itself and what it sends on depends on the order of its rows; a retry must do the same."""
+    return texts.sortWithinPartitions(*DOCUMENT_KEY)
+
+
 def _elected(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places and seed fingerprints of the elected suffixes, for a slice of the texts at a time."""
     for batch in batches:
@@ -134,7 +139,8 @@ def _sorted_runs(
                 places = np.column_stack([*keys, suffixes[first : first + step]]).view(PLACE).ravel()
                 yield from _exchanged(windows.cut(data, offsets[rows], places), windows, buckets, crowded).to_batches()
 
-    return texts.mapInArrow(sort_and_send, ", ".join(["bucket int", *(f"{name} binary" for name in _RUN_FIELDS)]))
+    schema = ", ".join(["bucket int", *(f"{name} binary" for name in _RUN_FIELDS)])
+    return _in_fixed_order(texts).mapInArrow(sort_and_send, schema)
 
 
 def _exchanged(suffixes: Suffixes, windows: Windows, buckets: int, crowded: np.ndarray) -> pa.Table:
