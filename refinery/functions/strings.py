@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from refinery.functions.logic import all_of
 
 # What cleaning removes from identifiers: all but a-z, A-Z and 0-9. Java matches this named ASCII class
-# by a table lookup, several times faster than the three ranges.
+# by a table lookup, up to twice as fast as the three ranges.
 NON_ALPHANUMERIC = r"\P{Alnum}"
 
 # What joins the items of a list held in one text.

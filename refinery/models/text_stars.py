@@ -3,13 +3,14 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.models.evaluation import (
     HOLDOUT_START,
+    NEUTRAL_STARS,
     PREDICTION_COLUMNS,
     clip_to_scale,
     mean_stars,
@@ -24,30 +25,23 @@ from refinery.sources.scratch import materialize, output_folder
 from refinery.sources.tables import Table
 
 
-def common_words(training: DataFrame, size: int, min_reviews: int) -> list[str]:
-    """The words found in the most reviews, at most ``size`` of them; ties go by the alphabet."""
-    words = training.select(F.explode(F.array_distinct("text")).alias("word")).where(F.col("word") != "")
-    frequent = words.groupBy("word").count().where(F.col("count") >= min_reviews)
-    return [row.word for row in frequent.orderBy(F.desc("count"), "word").limit(size).collect()]
-
-
 def predict_from_words(
-    training: DataFrame, rows: DataFrame, num_weights: int = 1024, min_reviews: int = 10, penalty: float = 1.0
+    training: DataFrame, rows: DataFrame, num_weights: int = 1 << 17, penalty: float = 1.0, passes: int = 50
 ) -> DataFrame:
     """Learn ``stars`` from the token lists in ``text``, and add ``predicted_stars`` to ``rows``.
 
-    The model has one weight per common word. With so few weights a single pass over the training
-    rows gives the exact solution, where a gradient method would need dozens.
+    Every word is hashed to one of ``num_weights`` weights, so rare words count too and no vocabulary is
+    gathered. The weights are found by at most ``passes`` steps of L-BFGS over all training rows.
     """
-    vocabulary = common_words(training, num_weights, min_reviews)
-    if not vocabulary:
-        return rows.withColumn("predicted_stars", F.lit(mean_stars(training)))
+    size = training.count()
+    if not size:
+        return rows.withColumn("predicted_stars", F.lit(NEUTRAL_STARS))
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=num_weights),
         Normalizer(inputCol="counts", outputCol="features"),
-        LinearRegression(labelCol="stars", regParam=penalty / training.count(), standardization=False, solver="normal"),
+        LinearRegression(labelCol="stars", regParam=penalty / size, standardization=False, maxIter=passes),
     ]
-    words = F.coalesce("text", F.array())
+    words = F.array_remove(F.coalesce("text", F.array()), "")
     model = Pipeline(stages=stages).fit(training.withColumn("words", words))
     predicted = model.transform(rows.withColumn("words", words))
     return predicted.select(*rows.columns, clip_to_scale(F.col("prediction")).alias("predicted_stars"))

@@ -1,70 +1,88 @@
 """Recurring topics in review text, found by latent Dirichlet allocation.
 
-A business's reviews together form one document. They are pooled as word counts, so even the most
-reviewed business is a single vector no longer than the vocabulary.
+A business's reviews together form one document. Every word is hashed into one of a fixed number of
+buckets, so the model's size doesn't depend on the vocabulary, and even the most reviewed business is a
+single vector no longer than that.
 """
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.strings import is_present
-from refinery.operators.terms import count_terms
+from refinery.operators.joins import join_on
+from refinery.operators.ranking import top_per_group
+from refinery.operators.terms import count_terms, weigh_terms
 from refinery.plans.cleaning import clean_reviews
+from refinery.schemas import record
 from refinery.sources.inputs import read_inputs
 from refinery.sources.scratch import materialize
 
 _RESULT = "business_id string, topic int, share double, top_terms array<string>"
 
-
-def telling_words(term_counts: DataFrame, size: int, max_share: float = 0.25) -> list[str]:
-    """The most widespread words, at most ``size``, among those that several but not most businesses use."""
-    spread = term_counts.groupBy("term").count()
-    num_businesses = term_counts.agg(F.count_distinct("business_id")).scalar()
-    telling = spread.where(F.col("count").between(2, F.greatest(num_businesses * max_share, F.lit(2))))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").limit(size).collect()]
+# What a word weighs even if every business uses it.
+_LEAST_RARITY = 0.05
+# The weight that smooths a topic, spread over all buckets so that their number doesn't change its strength.
+_PRIOR_WORDS = 200
 
 
 def find_topics(
     term_counts: DataFrame,
     num_topics: int = 10,
-    vocabulary_size: int = 2000,
-    passes: int = 10,
+    num_buckets: int = 1 << 15,
+    passes: int = 15,
     terms_per_topic: int = 10,
     seed: int = 1,
 ) -> DataFrame:
     """One row per business and topic: the topic's ``share`` of the business's text, and its ``top_terms``.
 
-    A business's shares add up to 1; one that uses no telling word gets equal shares.
+    Every business with a word is returned, and its shares add up to 1. No word is left out. Counts are
+    damped and weighted by rarity, so that neither one business nor an everyday word dictates a topic.
     """
-    spark = term_counts.sparkSession
-    vocabulary = telling_words(term_counts, vocabulary_size)
-    if not vocabulary:
-        return spark.createDataFrame([], _RESULT)
-    documents = materialize(_documents(term_counts, vocabulary))
+    if term_counts.isEmpty():
+        return term_counts.sparkSession.createDataFrame([], _RESULT)
+    rarity = F.col("tfidf") / F.col("tf") + _LEAST_RARITY
+    words = weigh_terms(term_counts, term_counts.select("business_id").distinct()).select(
+        "business_id",
+        "term",
+        F.pmod(F.hash("term"), F.lit(num_buckets)).alias("bucket"),
+        ((1 + F.log("tf")) * rarity).alias("weight"),
+    )
+    documents = materialize(_documents(words, num_buckets))
     # Every pass sees all documents, so the model can take large steps from the start.
     lda = LDA(k=num_topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.1, seed=seed)
-    model = lda.fit(documents)
+    # Documents start out as broad mixtures, which keeps unrelated trades from locking into one topic early.
+    model = lda.setDocConcentration([2.0]).setTopicConcentration(_PRIOR_WORDS / num_buckets).fit(documents)
 
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
-    top_terms = F.transform("termIndices", lambda at: F.get(words, at)).alias("top_terms")
-    topics = model.describeTopics(terms_per_topic).select("topic", top_terms)
     mixes = model.transform(documents).select("business_id", vector_to_array("topicDistribution").alias("mix"))
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.array_repeat(F.lit(1 / num_topics), num_topics))
-    shares = mixes.select("business_id", F.posexplode(mix).alias("topic", "share"))
+    shares = mixes.select("business_id", F.posexplode("mix").alias("topic", "share"))
+    topics = _leading_terms(model.describeTopics(num_buckets), words, terms_per_topic)
     # There is one row per topic, so the broadcast is bounded.
     return shares.join(F.broadcast(topics), "topic").select("business_id", "topic", "share", "top_terms")
 
 
-def _documents(term_counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Per business, a ``features`` vector of damped counts, so that no one business dictates a topic."""
-    # A business's list holds each word of the vocabulary at most as often as the logarithm of its count.
-    mentions = F.array_repeat("term", F.round(1 + F.log("tf")).cast("int"))
-    words = F.flatten(F.collect_list(F.when(F.col("term").isin(vocabulary), mentions)))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    return vectorizer.transform(term_counts.groupBy("business_id").agg(words.alias("words"))).drop("words")
+def _documents(words: DataFrame, num_buckets: int) -> DataFrame:
+    """Per business, the sparse ``features`` vector of the weights in its buckets."""
+    buckets = words.groupBy("business_id", "bucket").agg(F.sum("weight").alias("weight"))
+    entries = F.sort_array(F.collect_list(F.struct("bucket", "weight")))
+    # Spark has no function that builds a sparse vector, but it reads one from the JSON of its fields.
+    fields = {"type": F.lit(0), "size": F.lit(num_buckets), "indices": entries["bucket"], "values": entries["weight"]}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
+    features = F.from_json(F.to_json(F.struct(vector.alias("features"))), record(features=VectorUDT()))["features"]
+    return buckets.groupBy("business_id").agg(features.alias("features"))
+
+
+def _leading_terms(topics: DataFrame, words: DataFrame, size: int) -> DataFrame:
+    """Each ``topic`` with its ``top_terms``. A bucket's weight in a topic goes to its terms by their part in it."""
+    terms = words.groupBy("bucket", "term").agg(F.sum("weight").alias("weight"))
+    totals = terms.groupBy("bucket").agg(F.sum("weight").alias("total"))
+    buckets = topics.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("bucket", "in_topic"))
+    in_topic = F.col("in_topic") * F.col("weight") / F.col("total")
+    candidates = join_on(terms, buckets.join(totals, "bucket"), ["bucket"])
+    best = top_per_group(candidates, ["topic"], [in_topic.desc(), "term"], size)
+    return best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("top_terms"))
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,31 +7,24 @@ from refinery.functions.words import letters_only, split_words, tokenize
 from refinery.operators.joins import join_on
 from refinery.sources.scratch import materialize
 
-# A stop list up to this long becomes part of the expression; a longer one is joined.
-MAX_INLINE_STOP_WORDS = 10_000
+# The stop list is sent to every task as part of an expression, so a longer one is refused.
+MAX_STOP_WORDS = 200_000
 
 # The weights of at most this many common terms, each at most this long, are broadcast.
 MAX_COMMON_TERMS = 200_000
 _MAX_COMMON_TERM_BYTES = 40
 
 
-def prepare_tokens(
-    rows: DataFrame, column: str, stop_words: DataFrame, *, max_inline: int = MAX_INLINE_STOP_WORDS
-) -> DataFrame:
+def prepare_tokens(rows: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
     """Replace a text column by its list of lower-case words, without punctuation and stop words.
 
     Order and repeats stay, as do the empty tokens that ``tokenize`` keeps. Null text gives null.
     """
+    listed = [row.word for row in stop_words.dropna(subset="word").take(MAX_STOP_WORDS + 1)]
+    if len(listed) > MAX_STOP_WORDS:
+        raise ValueError(f"a stop list may have at most {MAX_STOP_WORDS} words")
     tokens = rows.withColumn(column, letters_only(column)).withColumn(column, tokenize(F.col(column)))
-    listed = [row.word for row in stop_words.dropna(subset="word").limit(max_inline + 1).collect()]
-    if len(listed) <= max_inline:
-        return tokens.withColumn(column, F.filter(column, lambda token: ~token.isin(listed)))
-
-    words = tokens.select(column).distinct().withColumn("word", F.explode(F.array_distinct(column)))
-    stopped = join_on(words, stop_words, ["word"], "left_semi")
-    per_text = stopped.groupBy(column).agg(F.collect_set("word").alias("_stopped"))
-    kept = F.filter(column, lambda token: ~F.array_contains("_stopped", token).eqNullSafe(True))
-    return join_on(tokens, per_text, [column], "left").withColumn(column, kept).drop("_stopped")
+    return tokens.withColumn(column, F.filter(column, lambda token: ~token.isin(listed)))
 
 
 def explode_terms(rows: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:

@@ -114,16 +114,17 @@ def test_row_digests_tell_rows_apart_as_distinct_does(spark):
     assert rows.select(row_digest(rows.schema)).distinct().count() == rows.distinct().count() == 5
 
 
-@pytest.mark.parametrize("max_inline", [100, 1], ids=["short list", "long list"])
-def test_tokens_equal_those_of_the_spark_ml_stages(spark, max_inline):
+@pytest.mark.parametrize("unused_words", [0, 12_000], ids=["short list", "long list"])
+def test_tokens_equal_those_of_the_spark_ml_stages(spark, unused_words):
     stop_list = ["the", "and", "don't"]
-    stop_words = spark.createDataFrame([(word,) for word in stop_list], "word string")
+    padded = [*(f"unused{n}" for n in range(unused_words)), *stop_list]
+    stop_words = spark.createDataFrame([(word,) for word in padded], "word string")
     rows = texts(spark, *TEXTS, *TEXTS)
     letters = rows.dropna().withColumn("value", letters_only("value"))
     split = Tokenizer(inputCol="value", outputCol="words").transform(letters)
     expected = StopWordsRemover(inputCol="words", outputCol="kept", stopWords=stop_list).transform(split).collect()
 
-    tokens = prepare_tokens(rows, "value", stop_words, max_inline=max_inline)
+    tokens = prepare_tokens(rows, "value", stop_words)
     assert_rows(tokens, [(row.given, row.kept) for row in expected] + [(None, None)] * 2)
     terms = explode_terms(rows, "value", stop_words)
     assert_rows(terms, [(row.given, word) for row in expected for word in row.kept if word])

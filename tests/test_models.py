@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.models.categories import category_from_text, suggest_categories
+from refinery.models.evaluation import star_errors
 from refinery.models.ratings import rating_prediction
 from refinery.models.recommendations import best_candidates, business_recommendations, score_candidates
-from refinery.models.text_stars import review_stars_from_text
+from refinery.models.text_stars import predict_from_words, review_stars_from_text
 from refinery.models.topics import find_topics, review_topics
 from refinery.plans.cleaning_sql import BUSINESS_CLEAN, REVIEW_CLEAN
+from refinery.plans.text_sql import REVIEW_TEXT_TOKENS
 from refinery.sources.tables import Table
 from tests.awkward import awkward_tables, write_tables
 from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows
@@ -138,10 +140,29 @@ def test_a_business_is_never_suggested_a_label_that_only_it_has(spark):
     assert_rows(suggest_categories(counts.select("business_id"), counts, labels), expected)
 
 
-def test_topic_shares_of_a_business_add_up_to_one(spark, data_dir):
+def test_a_signal_that_only_rare_words_carry_is_learned(spark):
+    dice = random.Random(6)
+    common = [f"common{n}" for n in range(1500)]
+    stars = {f"rare{n}": dice.choice([1.0, 5.0]) for n in range(4000)}
+
+    def reviews(copies):
+        rows = [([word] * 3 + dice.sample(common, 6), stars[word]) for word in stars for _ in range(copies)]
+        return spark.createDataFrame(rows, "text array<string>, stars double")
+
+    predictions = predict_from_words(reviews(4), reviews(1))
+    [(_, error, baseline)] = rows_of(star_errors(predictions, 3.0))
+    assert error < 0.5 * baseline
+
+
+def test_every_business_with_a_word_gets_topic_shares_that_add_up_to_one(spark, data_dir):
     mixes = review_topics(spark, data_dir).groupBy("business_id")
-    for _, topics, share, fewest_terms in rows_of(mixes.agg(F.count("*"), F.sum("share"), F.min(F.size("top_terms")))):
-        assert (topics, share) == (10, pytest.approx(1)) and fewest_terms > 0
+    words = f"SELECT business_id, unnest(text) AS word FROM ({REVIEW_TEXT_TOKENS})"
+    expected = sql_rows(data_dir, f"SELECT DISTINCT business_id FROM ({words}) WHERE business_id <> '' AND word <> ''")
+    uneven = F.max("share") > F.min("share")
+    assert_rows(
+        mixes.agg(F.count("*"), F.sum("share"), F.min(F.size("top_terms")) > 0, uneven),
+        [(business, 10, 1.0, True, True) for (business,) in expected],
+    )
 
 
 def test_planted_topics_are_recovered(spark):
