@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.strings import is_present
@@ -34,9 +34,9 @@ CHECKED_NUMBERS = {
 # A sketch of 2**14 buckets takes at most 16 KiB and has a standard error of about 0.8%.
 _LOG_SKETCH_BUCKETS = 14
 
-# An overall sketch is merged in one task from a sketch per partition, each of some hundred kilobytes.
-# Partitions are therefore combined, without a shuffle, until there are no more than this.
-_MAX_SKETCHES = 8192
+# Every partition gives a sketch of some hundred kilobytes. They are first merged in this many groups, so the
+# task that makes the overall sketch gets no more than that, however wide the scan is.
+_SKETCH_GROUPS = 256
 
 
 def estimate_reviewing_users(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -60,16 +60,22 @@ def estimate_reviewing_users(businesses: DataFrame, reviews: DataFrame) -> DataF
 
 
 def estimate_quantiles(
-    rows: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = 10_000
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, sketch_size: int = 16_384
 ) -> DataFrame:
-    """Per column and percent, a value of the column whose rank is off by about ``1 / accuracy`` at most."""
+    """Per column and percent, a value of the column whose rank is off by about ``3 / sketch_size`` at most."""
 
-    def summary(name: str) -> Column:
-        value = F.nanvl(F.col(name).cast("double"), F.lit(None))
-        quantiles = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
-        return F.struct(F.lit(name).alias("column_name"), F.count(value).alias("num_values"), quantiles.alias("values"))
+    def sketch(name: str) -> Column:
+        return F.kll_sketch_agg_double(F.nanvl(F.col(name).cast("double"), F.lit(None)), sketch_size).alias(name)
 
-    sketched = rows.coalesce(_MAX_SKETCHES).agg(F.array(*(summary(name) for name in columns)).alias("summaries"))
+    def summary(name: str) -> Column:
+        merged = F.kll_merge_agg_double(name, sketch_size)
+        size = F.kll_sketch_get_n_double(merged)
+        quantiles = F.kll_sketch_get_quantile_double(merged, F.lit([percent / 100 for percent in percents]))
+        values = F.when(size > 0, quantiles)
+        return F.struct(F.lit(name).alias("column_name"), size.alias("num_values"), values.alias("values"))
+
+    groups = _in_sketch_groups(rows.select(*columns)).agg(*map(sketch, columns))
+    sketched = groups.agg(F.array(*map(summary, columns)).alias("summaries"))
     summaries = sketched.select(F.inline("summaries"))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("percent", "quantile_value")
     return summaries.select("*", by_percent).select("column_name", "percent", "num_values", "quantile_value")
@@ -82,12 +88,21 @@ def estimate_frequent_terms(terms: DataFrame, tolerance: float = 0.001) -> DataF
     ``tolerance``; cutting halfway between the two shares therefore satisfies both.
     """
     most_returned = int(1 / tolerance)
-    leaders = F.call_function("approx_top_k", F.col("term"), F.lit(most_returned), F.lit(10 * most_returned))
-    sketched = terms.coalesce(_MAX_SKETCHES).agg(leaders.alias("leaders"), F.count("*").alias("total_tokens"))
-    counts = sketched.select(F.inline("leaders").alias("term", "approx_count"), "total_tokens")
+    tracked = F.lit(10 * most_returned)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), tracked)
+    groups = _in_sketch_groups(terms).agg(sketch.alias("sketch"), F.count("*").alias("tokens"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    # Grouping by a constant gives no row without terms, where there would be no sketch to read.
+    overall = groups.groupBy(F.lit(True)).agg(merged.alias("sketch"), F.sum("tokens").alias("total_tokens"))
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_returned))
+    counts = overall.select(F.inline(leaders).alias("term", "approx_count"), "total_tokens")
     return counts.where(F.col("approx_count") >= 1.5 * tolerance * F.col("total_tokens"))
 
 
+def _in_sketch_groups(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("_group")
+
+
 def approx_reviewer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviewing users per state and category, per state and overall."""
     business, review = read_inputs(spark, data_dir, "business_raw", "review_raw")
