@@ -21,12 +21,12 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
         for package in (plans, models)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
-    return {name: job for module in modules for name, job in _jobs_in(module).items()}
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
 
 
 def stream_jobs() -> dict[str, Callable[..., StreamingQuery]]:
     """Every stream that takes a session, an input folder, an output folder and a trigger."""
-    return {"json_ingest": ingest.ingest_files, **_jobs_in(jobs)}
+    return {"json_ingest": ingest.ingest_files, **jobs_in(jobs)}
 
 
 def purpose(job: Callable) -> str:
@@ -40,7 +40,8 @@ def options(job: Callable) -> dict[str, date | tuple[str, ...]]:
     return {name: given.default for name, given in parameters.items() if isinstance(given.default, date | tuple)}
 
 
-def _jobs_in(module: ModuleType) -> dict[str, Callable]:
+def jobs_in(module: ModuleType) -> dict[str, Callable]:
+    """A module's own public functions that start with the parameters ``spark`` and ``data_dir``."""
     return {
         name: function
         for name, function in vars(module).items()
