@@ -76,13 +76,24 @@ class JaccardJoin:
 
         A group of near copies has quadratically many of them; ``groups`` doesn't need them.
         """
-        seats = self._seats().withColumns({"label": F.col("set_id"), "block": _block(F.col("blocks"))})
-        links = self._compare(_in_block_pairs(seats, F.col("blocks")), merge=False).distinct()
         others = self._class_ids().toDF("other_set_id", "other_class_id")
-        named = join_on(join_on(links, self._class_ids(), ["set_id"]), others, ["other_set_id"])
+        named = join_on(join_on(self._all_links(), self._class_ids(), ["set_id"]), others, ["other_set_id"])
         ends = ["class_id", "other_class_id"]
         return named.select(F.least(*ends).alias(ends[0]), F.greatest(*ends).alias(ends[1]), "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """Per row: ``doc_id``, and ``n_links``, how many other rows it is similar to. Costs what ``pairs`` do."""
+        sizes = self.members.groupBy("set_id").agg(F.count("*").alias("rows"))
+        links = settle(self._all_links().drop("jaccard"))
+        both_ways = links.union(links.select("other_set_id", "set_id"))
+        reached = join_on(both_ways, sizes.toDF("other_set_id", "rows"), ["other_set_id"]).select("set_id", "rows")
+        counts = reached.union(sizes).groupBy("set_id").agg((F.sum("rows") - 1).alias("n_links"))
+        return join_on(self.members, counts, ["set_id"], "left").select("doc_id", "n_links").fillna(0, "n_links")
+
+    def _all_links(self) -> DataFrame:
+        seats = self._seats().withColumns({"label": F.col("set_id"), "block": _block(F.col("blocks"))})
+        return self._compare(_in_block_pairs(seats, F.col("blocks")), merge=False).distinct()
+
     def _seats(self) -> DataFrame:
         return self.seated.select("set_id", "text", F.inline("seats"))
 

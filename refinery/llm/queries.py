@@ -99,17 +99,17 @@ def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``tokenized`` for the documents of a folder."""
-    return tokenized(read_table(spark, data_dir, "documents"))
+    """Every document as sampled SentencePiece ids, checked by decoding them."""
+    return tokenized(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def tokenized(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Per row: ``doc_id``, its sampled ``piece_ids``, ``n_pieces``, and whether decoding them is ``lossless``."""
+    """In place of ``text``: its sampled ``piece_ids``, ``n_pieces``, and whether decoding them is ``lossless``."""
     vocabulary = load_vocabulary(model_file)
-    rows = decode_pieces(encode_pieces(docs.select("doc_id", "text"), vocabulary), vocabulary, into="decoded")
+    rows = decode_pieces(encode_pieces(docs, vocabulary), vocabulary, into="decoded")
     n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
     lossless = F.col("decoded").eqNullSafe(F.col("text"))
-    return rows.select("doc_id", "piece_ids", n_pieces.alias("n_pieces"), lossless.alias("lossless"))
+    return rows.withColumns({"n_pieces": n_pieces, "lossless": lossless}).drop("text", "decoded")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
