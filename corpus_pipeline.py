@@ -13,7 +13,7 @@ from refinery.llm.exchange import settle
 from refinery.llm.jaccard_join import drop_near_duplicates
 from refinery.llm.language_id import keep_known_languages, train_language_model
 from refinery.llm.line_dedup import remove_repeated_lines
-from refinery.llm.mixing import cycled_schedules, plan_curriculum, training_order
+from refinery.llm.mixing import cycled_schedules, number_rows, plan_curriculum, training_order
 from refinery.llm.queries import CURRICULUM, read_table, tokenized
 
 
@@ -56,8 +56,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row of sampled piece ids for every row, checked by decoding. A null text gives null, an empty one no pieces."""
-    return tokenized(docs)
+    """For every row: ``doc_id``, its ``sequence`` in the training order, and sampled piece ids, checked by decoding.
+
+    A null text gives null and an empty one no pieces. Repeated rows get the same pieces.
+    """
+    return tokenized(number_rows(docs.select("doc_id", "text")))
 
 
 STAGES = [
