@@ -7,15 +7,17 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refinery.catalog import batch_jobs, options, purpose, stream_jobs
 from refinery.operators.history import as_of
 from refinery.plans.deliveries import DeliveryLoader
-from refinery.plans.etl import FullRun, files_to_history
+from refinery.plans.etl import FullRun, deliver_files, files_to_history, merge_files
 from refinery.plans.history import history_initial_load, open_history, summarise_history
 from refinery.schemas import DATASETS, FIELD_ALIASES
 from refinery.session import build_session
 from refinery.sources.backups import back_up, restore
+from refinery.sources.export_layout import SKIPPED, ExportLayout
 from refinery.sources.tables import Table
 
 _FOLDERS = {
@@ -39,10 +41,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a JSON export, clean and join it, and start the history."""
-    aliases = {dataset: dict(FIELD_ALIASES.get(dataset, {})) for dataset in DATASETS}
-    for dataset, field, spelling in args.alias:
-        aliases[dataset][field] = spelling
-    return summarise_history(files_to_history(spark, args.export, args.out, args.date, aliases))
+    return summarise_history(files_to_history(spark, args.export, args.out, args.date, _layout(args)))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a later full JSON export, and give the pairs that are new or have a later review a new version."""
+    return summarise_history(merge_files(spark, args.export, args.out, args.date, _layout(args)))
+
+
+def _deliver_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply JSON files of new and changed businesses, reviews or users to the history."""
+    return summarise_history(deliver_files(spark, args.export, args.out, args.date, _layout(args)))
 
 
 def _start(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -51,15 +60,9 @@ def _start(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Apply the deliveries that the history doesn't contain yet."""
-    return summarise_history(DeliveryLoader.open(spark, args.data, args.out).catch_up())
-
-
-def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write the merged changes into the history's rows, so that reading it needs no join."""
-    history = open_history(spark, args.out)
-    history.compact()
-    return summarise_history(history.read())
+    """Apply the deliveries that the history doesn't contain yet, and count the rows that are left waiting."""
+    loader = DeliveryLoader.open(spark, args.data, args.out, late_date=args.late_date)
+    return summarise_history(loader.catch_up()).withColumn("waiting_rows", F.lit(loader.waiting_rows))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -75,10 +78,9 @@ def _as_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _backup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the history as it stood on a day to a dated backup, unless that day has one."""
-    history = open_history(spark, args.out)
-    version = history.version_on(args.date)
-    back_up(history, args.backups, args.date, version)
-    return summarise_history(history.read(version))
+    rows, notes = open_history(spark, args.out).state_on(args.date)
+    back_up(rows, notes, args.backups, args.date)
+    return summarise_history(rows)
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -100,6 +102,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream that keeps tables current as files land."""
     job, trigger = stream_jobs()[args.name], {"availableNow": True} if args.once else None
     chosen = {name: getattr(args, name) for name in options(job)}
+    if _takes_layout(job):
+        chosen["layout"] = _layout(args)
     job(spark, args.source, args.out, trigger, **chosen).awaitTermination()
 
 
@@ -116,26 +120,53 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--date", type=date.fromisoformat, default=today, help=f"{date_help} (default: today)")
         return command
 
-    load = add("load", _load, "export", "out", date_help="start date of the first versions")
-    load.add_argument("--alias", type=_alias, action="append", default=[], help=_alias.__doc__)
+    _add_layout(add("load", _load, "export", "out", date_help="start date of the first versions"))
+    _add_layout(add("merge", _merge, "export", "out", date_help="start date of the new versions"))
+    _add_layout(add("deliver-json", _deliver_json, "export", "out", date_help="start date of the new versions"))
     add("start", _start, "data", "out", date_help="start date of the first versions")
-    add("deliver", _deliver, "data", "out")
-    add("compact", _compact, "out")
+    deliver = add("deliver", _deliver, "data", "out")
+    deliver.add_argument("--late-date", type=date.fromisoformat, help="run date for rows that would be left waiting")
     run = add("run", _run, "data", "out")
     run.add_argument("--date", type=date.fromisoformat, required=True, help="start date of the first versions")
     run.add_argument("--merge-date", type=date.fromisoformat, required=True, help="start date of the merged versions")
     add("as-of", _as_of, "out", date_help="day to look at")
     add("backup", _backup, "out", "backups", date_help="date of the backup")
     add("restore", _restore, "out", "backups", date_help="date of the backup")
-    for job in _offer(add("job", _job), batch_jobs()):
+    for job, _ in _offer(add("job", _job), batch_jobs()):
         _add_folders(job, "data", "out")
         job.add_argument("--no-copy", action="store_true", help="save only what the job itself saves")
-    for stream in _offer(add("stream", _stream), stream_jobs()):
+    for stream, job in _offer(add("stream", _stream), stream_jobs()):
         _add_folders(stream, "source", "out")
         stream.add_argument("--once", action="store_true", help="stop when all files that have landed are processed")
+        if _takes_layout(job):
+            _add_layout(stream)
     return parser
 
 
+def _takes_layout(job: Callable) -> bool:
+    return "layout" in inspect.signature(job).parameters
+
+
+def _add_layout(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--alias", type=_alias, action="append", default=[], help=_alias.__doc__)
+    command.add_argument("--files", type=_files, action="append", default=[], help=_files.__doc__)
+
+
+def _layout(args: argparse.Namespace) -> ExportLayout:
+    aliases = {dataset: dict(FIELD_ALIASES.get(dataset, {})) for dataset in DATASETS}
+    for dataset, field, spelling in args.alias:
+        aliases[dataset][field] = spelling
+    return ExportLayout(dict(args.files), aliases)
+
+
+def _files(text: str) -> tuple[str, str]:
+    """The dataset of files whose names don't tell it, such as review=user_review_* or skipped=photo*."""
+    dataset, _, pattern = text.partition("=")
+    if dataset not in (*DATASETS, SKIPPED) or not pattern:
+        raise argparse.ArgumentTypeError(f"{text!r} is neither <dataset>=<pattern> nor {SKIPPED}=<pattern>")
+    return pattern, dataset
+
+
 def _alias(text: str) -> tuple[str, str, str]:
     """A second spelling of a field in the files, such as user.member_since=joined."""
     declared, _, spelling = text.partition("=")
@@ -150,8 +181,10 @@ def _add_folders(command: argparse.ArgumentParser, *folders: str) -> None:
         command.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
 
 
-def _offer(command: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> list[argparse.ArgumentParser]:
-    """Let the command take one of the jobs by name, listing their purposes in its help; return their parsers."""
+def _offer(
+    command: argparse.ArgumentParser, jobs: Mapping[str, Callable]
+) -> list[tuple[argparse.ArgumentParser, Callable]]:
+    """Let the command take one of the jobs by name, listing their purposes in its help; return parsers and jobs."""
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name}\n    {purpose(job)}" for name, job in jobs.items())
     names = command.add_subparsers(dest="name", required=True, metavar="name", help="one of those listed below")
@@ -161,5 +194,5 @@ def _offer(command: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> li
         for option, default in options(job).items():
             reading = {"type": date.fromisoformat} if isinstance(default, date) else {"nargs": "+"}
             parser.add_argument(f"--{option.replace('_', '-')}", default=default, help=f"default: {default}", **reading)
-        parsers.append(parser)
+        parsers.append((parser, job))
     return parsers

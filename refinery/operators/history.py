@@ -77,18 +77,26 @@ def detect_differences(source: DataFrame, target: DataFrame, keys: Sequence[str]
     return join_on(source, differing_keys(compared, keys).select(*keys, "change_type"), keys, match_nulls=True)
 
 
-def close_versions(rows: DataFrame, changes: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
-    """End each open row on the ``start_date`` of its key's first change from a later load, if there is one.
+def apply_changes(
+    current: DataFrame, changes: DataFrame, keys: Sequence[str], day: date, *, reopen: bool = True
+) -> DataFrame:
+    """The current rows after a merge on ``day``, those that it closes included.
 
-    On both sides the column ``load`` numbers the loads, from 0. A key has one closing per load at most,
-    which bounds each window.
+    ``changes`` are whole rows with a ``change_type``, as ``detect_changes`` gives them. The rows of changed
+    keys close, and the changes become current versions. Without ``reopen``, just the new keys are inserted.
     """
-    closings = changes.select(*keys, load, "start_date").distinct().toDF(*keys, "_closed_by", "_closed_on")
-    previous = F.lag("_closed_by", default=0).over(Window.partitionBy(*keys).orderBy("_closed_by"))
-    is_next = (F.col("_previous") <= F.col(load)) & (F.col(load) < F.col("_closed_by"))
-    marked = join_on(rows, closings.withColumn("_previous", previous), keys, "left", match_nulls=True, where=is_next)
+    is_new = F.col("change_type") == NEW
+    closings = changes.where(~is_new).select(*keys).distinct().withColumn("_closed_on", F.lit(day))
     validity = {"end_date": F.coalesce("_closed_on", "end_date"), "flag": F.col("_closed_on").isNull()}
-    return marked.withColumns(validity).select(*rows.columns)
+    existing = join_on(current, closings, keys, "left", match_nulls=True).withColumns(validity).drop("_closed_on")
+    return existing.unionByName(open_versions(changes if reopen else changes.where(is_new), day).drop("change_type"))
+
+
+def as_recorded_on(history: DataFrame, day: date) -> DataFrame:
+    """The whole history as it stood on a day: without later versions, and with later closings undone."""
+    still_open = F.col("end_date") > day
+    validity = {"end_date": F.when(still_open, OPEN_END).otherwise(F.col("end_date")), "flag": still_open}
+    return history.where(F.col("start_date") <= day).withColumns(validity)
 
 
 def as_of(history: DataFrame, day: date) -> DataFrame:

@@ -41,22 +41,24 @@ def join_on(
     return left.join(right.withColumnsRenamed(right_keys), condition, how).drop(*right_keys.values())
 
 
-def left_join_many(left: DataFrame, right: DataFrame, key: str, slice_rows: int = 1_000_000) -> DataFrame:
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 1_000_000) -> DataFrame:
     """A left ``join_on`` for distinct right rows of which one key may have very many.
 
     Spark cannot split the right side of a left join, so this salts it. A key with more than ``slice_rows``
     right rows is dealt into slices of about that size, and its left rows are copied once per slice. The
-    map of those keys has at most one entry per ``slice_rows`` rows, and is normally empty.
+    list of those keys is broadcast: it has at most one entry per ``slice_rows`` rows, and is normally empty.
+    Counting and joining share the shuffle that made the right rows distinct, so those are computed once.
     """
-    right = right.where(F.col(key).isNotNull())
-    sizes = right.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("slices")).where(F.col("slices") > 1)
-    crowded = sizes.agg(F.map_from_entries(F.collect_list(F.struct(key, "slices")))).scalar()
-    slices = F.coalesce(F.try_element_at(crowded, F.col(key)), F.lit(1))
-    copies = left.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    dealt = right.withColumns({"_slice": F.pmod(F.xxhash64(*right.columns), slices), "_matched": F.lit(True)})
-    joined = join_on(copies, dealt, [key, "_slice"], "left")
+    right = right.where(all_of(F.col(key).isNotNull() for key in keys))
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    crowded = F.broadcast(sizes.where(F.col("_slices") > 1))
+    slices = F.coalesce("_slices", F.lit(1))
+    copies = join_on(left, crowded, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    own_slice = F.pmod(F.xxhash64(*right.columns), slices).alias("_slice")
+    dealt = join_on(right, crowded, keys, "left").select(*right.columns, own_slice, F.lit(True).alias("_matched"))
+    joined = join_on(copies, dealt, [*keys, "_slice"], "left", match_nulls=True)
     # A copy whose slice happens to be empty must not pass for a row without a match.
-    return joined.where(F.col("_matched") | (slices == 1)).drop("_slice", "_matched")
+    return joined.where(F.col("_matched") | (slices == 1)).drop("_slices", "_slice", "_matched")
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

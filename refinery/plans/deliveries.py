@@ -1,7 +1,7 @@
 """Applying dated deliveries to the saved history one after another, and reading what they did."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from refinery.errors import TableNotFoundError
 from refinery.functions.logic import total
 from refinery.operators.history import OPEN_END, as_of, check_periods
+from refinery.operators.joins import with_keys_in
 from refinery.plans.history import FIRST_RUN_DATE, delivered_rows, open_history, prepare_versions
 from refinery.plans.integration import PAIR
 from refinery.sources.history_table import HistoryTable
-from refinery.sources.inputs import Deliveries, RawData
+from refinery.sources.inputs import Deliveries
 from refinery.sources.scratch import output_folder
 from refinery.sources.tables import Version
 
@@ -21,60 +22,90 @@ logger = logging.getLogger(__name__)
 
 
 class DeliveryLoader:
-    """Applies the deliveries of ``days`` one after another; ``rows`` are their unified rows by ``run_date``.
+    """Applies runs one after another; ``rows`` are their unified rows by ``run_date``.
 
-    The table records the dates it contains, so a new loader continues where a stopped one left off.
+    ``runs`` gives for each run date the number of delivered records that have taken effect by then. The
+    table records both, so a new loader continues where a stopped one left off, and notices records that
+    came late. ``waiting_rows`` counts the records that none of the runs will apply.
     """
 
-    def __init__(self, history: HistoryTable, days: Sequence[date], rows: DataFrame | None):
+    def __init__(self, history: HistoryTable, runs: Mapping[date, int], rows: DataFrame | None, waiting_rows: int):
         self.history = history
-        self.days = list(days)
+        self.runs = dict(runs)
         self.rows = rows
+        self.waiting_rows = waiting_rows
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, out_dir: str, run_date: date | None = None) -> "DeliveryLoader":
-        """A loader for the deliveries in ``data_dir`` and the history of its first export.
+    def open(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str,
+        run_date: date | None = None,
+        late_date: date | None = None,
+    ) -> "DeliveryLoader":
+        """A loader for the deliveries in ``data_dir`` and the history in ``out_dir``, as described at ``of``."""
+        return cls.of(open_history(spark, out_dir), Deliveries.read(spark, data_dir), data_dir, run_date, late_date)
 
-        A missing history is started if ``run_date`` says as of when. Rows that came late, under a date
-        that the history has passed, take effect with the next delivery.
+    @classmethod
+    def of(
+        cls,
+        history: HistoryTable,
+        deliveries: Deliveries,
+        data_dir: str | None = None,
+        run_date: date | None = None,
+        late_date: date | None = None,
+    ) -> "DeliveryLoader":
+        """A loader with a run for every delivery date that the history hasn't reached.
+
+        A missing history is started from ``data_dir`` if ``run_date`` says as of when. Rows that came late,
+        under a date that the history has passed, take effect with the next delivery. If there is none, they
+        get a run of their own on ``late_date``, or else are reported as waiting.
         """
-        history = open_history(spark, out_dir)
         reached = max(history.run_dates(), default=run_date)
         if reached is None:
             raise TableNotFoundError(f"{history.location} holds no history to apply deliveries to")
-        deliveries = Deliveries.read(spark, data_dir)
-        days = deliveries.dates_after(reached)
-        if history.exists() and not days:
-            return cls(history, days, None)
-        deliveries = deliveries.not_before(min(days, default=reached))
-        return cls(history, days, delivered_rows(history, RawData.read(spark, data_dir), deliveries, reached))
+        if late_date and late_date < reached:
+            raise ValueError(f"cannot apply rows as of {late_date}: {history.location} is already at {reached}")
+        sizes = deliveries.rows_per_date()
+        unapplied = sum(sizes.values()) - history.fact("delivered_rows", 0)
+        days = sorted(day for day in sizes if day > reached) or ([late_date] if late_date and unapplied > 0 else [])
+        runs = {day: sum(size for delivered, size in sizes.items() if delivered <= day) for day in days}
+        waiting_rows = 0 if runs else max(unapplied, 0)
+        if waiting_rows:
+            logger.warning("%d delivered rows dated up to %s wait for a later delivery", waiting_rows, reached)
+        if history.exists() and not runs:
+            return cls(history, runs, None, waiting_rows)
+        rows = delivered_rows(history, deliveries.not_before(min(runs, default=reached)), data_dir, reached)
+        return cls(history, runs, rows, waiting_rows)
 
     def pending(self) -> list[date]:
-        """The delivery dates that the table doesn't contain yet, ascending."""
-        reached = self.history.run_dates()[-1]
-        return [day for day in self.days if day > reached]
+        """The dates of the runs that the table doesn't contain yet, ascending."""
+        reached = (self.history.run_dates()[-1], self.history.fact("delivered_rows", 0))
+        return [day for day, size in self.runs.items() if (day, size) > reached]
 
     def prepare(self, day: date) -> Version:
-        """Do all the work of the first pending delivery except publishing it."""
+        """Write the first pending run without publishing it, and check that its pairs' periods are sound."""
         if [day] != self.pending()[:1]:
             raise ValueError(f"{day} is not the next of the pending deliveries {self.pending()}")
-        return prepare_versions(self.history, self.rows.where(F.col("run_date") == day), day)
+        rows = self.rows.where(F.col("run_date") == day)
+        prepared = prepare_versions(self.history, rows, day, delivered_rows=self.runs[day])
+        check_periods(with_keys_in(self.history.read(prepared), rows, PAIR), PAIR)
+        return prepared
 
     def apply(self, day: date) -> bool:
         """Save a delivery wholly or not at all; false if the table already contains it."""
-        if day in self.history.run_dates():
+        if day in self.history.run_dates() and day not in self.pending():
             logger.info("skipping the delivery of %s, which is already applied", day)
             return False
-        self.history.finish_merge(self.prepare(day))
+        self.history.publish(self.prepare(day))
         logger.info("applied the delivery of %s", day)
         return True
 
     def catch_up(self) -> DataFrame:
-        """Apply all pending deliveries, check that their pairs' periods are sound, and return the whole table."""
+        """Apply all pending deliveries and return the whole table."""
         for day in self.pending():
             self.apply(day)
-        if self.rows is not None:
-            check_periods(self.history.read(among=self.rows), self.history.keys)
         return self.history.read()
 
 
@@ -98,20 +129,8 @@ def summarise_runs(history: DataFrame) -> DataFrame:
 def history_scd2_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = FIRST_RUN_DATE
 ) -> DataFrame:
-    """Apply the deliveries to the saved history date by date, rehearsing recovery on the way.
-
-    The first delivery is abandoned after its files are written, a new loader takes over, and the
-    last delivery is offered a second time. None of that shows in the table.
-    """
-    out_dir = output_folder(spark, out_dir)
-    stopped = DeliveryLoader.open(spark, data_dir, out_dir, run_date)
-    for day in stopped.pending()[:1]:
-        stopped.prepare(day)
-    history = open_history(spark, out_dir)
-    resumed = DeliveryLoader(history, stopped.days, stopped.rows)
-    resumed.catch_up()
-    resumed.apply(history.run_dates()[-1])
-    return history.read()
+    """Apply the deliveries to the saved history date by date, going on from wherever an earlier run stopped."""
+    return DeliveryLoader.open(spark, data_dir, output_folder(spark, out_dir), run_date).catch_up()
 
 
 def history_as_of(
@@ -122,13 +141,11 @@ def history_as_of(
     day: date = date(2024, 1, 15),
 ) -> DataFrame:
     """Apply any pending deliveries, and read the unified table as the saved history recorded it on ``day``."""
-    loader = DeliveryLoader.open(spark, data_dir, output_folder(spark, out_dir), run_date)
-    return as_of(loader.catch_up(), day)
+    return as_of(history_scd2_deliveries(spark, data_dir, out_dir, run_date), day)
 
 
 def history_run_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = FIRST_RUN_DATE
 ) -> DataFrame:
     """Apply any pending deliveries, and count what each run opened and closed, so that an odd one stands out."""
-    loader = DeliveryLoader.open(spark, data_dir, output_folder(spark, out_dir), run_date)
-    return summarise_runs(loader.catch_up())
+    return summarise_runs(history_scd2_deliveries(spark, data_dir, out_dir, run_date))

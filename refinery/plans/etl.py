@@ -2,17 +2,29 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import fields
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.errors import DataCheckError
 from refinery.operators.combine import union_labelled
 from refinery.plans import cleaning
 from refinery.plans.audits import list_datasets
-from refinery.plans.history import FIRST_RUN_DATE, MERGE_DATE, open_history
+from refinery.plans.baseline import Baseline, listings_by_raw_id, profiles_by_raw_id
+from refinery.plans.deliveries import DeliveryLoader
+from refinery.plans.history import (
+    FIRST_RUN_DATE,
+    MERGE_DATE,
+    baseline_folder,
+    merge_export,
+    open_baseline,
+    open_history,
+    start_history,
+)
 from refinery.plans.integration import (
     PAIR,
     UnifiedParts,
@@ -20,16 +32,16 @@ from refinery.plans.integration import (
     listing_details,
     profile_details,
     summarise_pairs,
-    unify,
 )
-from refinery.plans.loading import load_export
-from refinery.plans.refresh import Increment, delivered_pairs, find_later_reviews
-from refinery.schemas import FIELD_ALIASES, FieldAliases
+from refinery.plans.loading import load_datasets
+from refinery.plans.refresh import Increment
+from refinery.schemas import DATASETS
 from refinery.session import run_together
+from refinery.sources.export_layout import ExportLayout
 from refinery.sources.files import Folder
 from refinery.sources.history_table import HistoryTable
 from refinery.sources.inputs import Deliveries, RawData
-from refinery.sources.scratch import materialize, output_folder
+from refinery.sources.scratch import output_folder
 from refinery.sources.tables import Table, save_missing_tables, save_tables
 
 logger = logging.getLogger(__name__)
@@ -60,17 +72,62 @@ def quality_reports(raw: RawData) -> dict[str, DataFrame]:
 
 
 def files_to_history(
-    spark: SparkSession, export_dir: str, out_dir: str, run_date: date, aliases: FieldAliases = FIELD_ALIASES
+    spark: SparkSession, export_dir: str, out_dir: str, run_date: date, layout: ExportLayout = ExportLayout()
 ) -> DataFrame:
     """Turn a JSON export into the first version of the history, and return that as read back.
 
     Beside the history it saves each dataset's quarantine and line ledger, an inventory and the four
     quality reports. Running it again replaces all of them.
     """
-    raw = load_export(spark, export_dir, f"{out_dir}/loaded", aliases)
+    return _take_in_export(spark, export_dir, out_dir, run_date, layout, start_history)
+
+
+def merge_files(
+    spark: SparkSession, export_dir: str, out_dir: str, run_date: date, layout: ExportLayout = ExportLayout()
+) -> DataFrame:
+    """Like ``files_to_history`` for a later full export, which is merged into the history as new versions."""
+    open_history(spark, out_dir).finished()
+    return _take_in_export(spark, export_dir, out_dir, run_date, layout, merge_export)
+
+
+def deliver_files(
+    spark: SparkSession, export_dir: str, out_dir: str, run_date: date, layout: ExportLayout = ExportLayout()
+) -> DataFrame:
+    """Apply JSON files of new and changed businesses, reviews or users to the history; return the whole table.
+
+    The records are kept beside the baseline, because later deliveries build on them. Sending a delivery again
+    changes no row. Of conflicting records for one id within a delivery, the greatest counts.
+    """
+    history = open_history(spark, out_dir)
+    open_baseline(history, data_dir=None)
+    if run_date < history.run_dates()[-1]:
+        raise ValueError(f"cannot deliver as of {run_date}: the history is already at {history.run_dates()[-1]}")
+    folder = baseline_folder(history)
+    tables = {field.name: Table(spark, f"{folder}/{field.name}_updates") for field in fields(Deliveries)}
+    present = [dataset for dataset, entries in layout.entries(spark, export_dir).items() if entries]
+    if not present or set(present) - set(tables):
+        raise DataCheckError(f"a delivery needs files of only {', '.join(tables)}, but {export_dir} has {present}")
+    loaded = load_datasets(spark, export_dir, present, f"{out_dir}/delivered/{run_date}", layout)
+    for name, table in tables.items():
+        rows = loaded[name] if name in loaded else spark.createDataFrame([], DATASETS[name])
+        arrival = F.lit(table.latest().number).cast("long")
+        table.append(rows.select(arrival.alias("update_id"), F.lit(run_date).alias("batch_date"), "*"))
+    deliveries = Deliveries(**{name: table.read() for name, table in tables.items()})
+    return DeliveryLoader.of(history, deliveries, late_date=run_date).catch_up()
+
+
+def _take_in_export(
+    spark: SparkSession,
+    export_dir: str,
+    out_dir: str,
+    run_date: date,
+    layout: ExportLayout,
+    update: Callable[[HistoryTable, RawData, date], DataFrame],
+) -> DataFrame:
+    raw = RawData(**load_datasets(spark, export_dir, DATASETS, f"{out_dir}/loaded", layout))
     history, _ = run_together(
         spark,
-        lambda: open_history(spark, out_dir).start(unify(raw), run_date),
+        lambda: update(open_history(spark, out_dir), raw, run_date),
         lambda: save_tables(spark, out_dir, {"dataset_inventory": list_datasets(raw), **quality_reports(raw)}),
     )
     return history
@@ -96,9 +153,17 @@ class FullRun:
 
     def run(self) -> DataFrame:
         """Do whatever is left to do, and return the manifest."""
-        for stage in (self.clean, self.integrate, self.start_history, self.detect_changes, self.merge):
-            logger.info("stage %s", stage.__name__)
-            stage()
+
+        def in_turn(*stages: Callable[[], None]) -> None:
+            for stage in stages:
+                logger.info("stage %s", stage.__name__)
+                stage()
+
+        in_turn(self.clean)
+        # The changes follow from the cleaned tables alone, so they needn't wait for the history.
+        branches = [(self.integrate, self.start_history), (self.detect_changes,)]
+        run_together(self.spark, *(partial(in_turn, *stages) for stages in branches))
+        in_turn(self.merge)
         return self.manifest()
 
     def clean(self) -> None:
@@ -127,7 +192,7 @@ class FullRun:
             counts=self._counts,
             listings=listing_details(self.read("business_clean")),
             pairs=summarise_pairs(self.read("review_clean")),
-            profiles=profile_details(self.read("user_clean")),
+            profiles=profile_details(cleaning.valid_accounts(self.raw.user)),
         )
         self._save_unfinished({"unified_table": parts.unify()})
 
@@ -140,10 +205,13 @@ class FullRun:
         """Save the unified rows that the deliveries add or give a later review."""
         changes = self._table("history_detect_changes")
         if not changes.exists():
-            deliveries = self.deliveries.all_on(self.merge_date)
-            pairs = materialize(delivered_pairs(self.read("review_clean"), deliveries))
-            source = Increment(self.raw, deliveries, self._counts, pairs).rows()
-            changes.overwrite(find_later_reviews(source, self.history.current(among=pairs)))
+            baseline = Baseline(
+                counts=self._counts,
+                listings=listings_by_raw_id(self.raw.business),
+                reviews=cleaning.slim_reviews(self.read("review_clean")),
+                profiles=profiles_by_raw_id(self.raw.user),
+            )
+            changes.overwrite(Increment.of(baseline, self.deliveries.all_on(self.merge_date)).changes())
 
     def merge(self) -> None:
         """Merge the saved changes into the history."""

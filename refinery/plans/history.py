@@ -4,15 +4,20 @@ The rows of one user and business, usually one per category, are versioned toget
 load replaces a saved history. The other jobs continue the one they find, and start one if there is none.
 """
 
+import uuid
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.errors import TableNotFoundError
 from refinery.functions.logic import total
 from refinery.operators.combine import union_all
-from refinery.plans.integration import PAIR, unify
-from refinery.plans.refresh import Increment, Timeline, find_later_reviews
+from refinery.operators.joins import with_keys_in
+from refinery.plans.baseline import Baseline
+from refinery.plans.integration import PAIR
+from refinery.plans.refresh import Increment, find_later_reviews
 from refinery.session import run_together
 from refinery.sources.backups import back_up, restore
 from refinery.sources.history_table import HistoryTable
@@ -30,15 +35,42 @@ def open_history(spark: SparkSession, out_dir: str) -> HistoryTable:
     return HistoryTable(spark, f"{out_dir}/history", PAIR)
 
 
-def delivered_rows(history: HistoryTable, raw: RawData, deliveries: Deliveries, run_date: date) -> DataFrame:
-    """Compute the rows to merge. A missing history is started meanwhile, from the same pass over the inputs."""
+def baseline_folder(history: HistoryTable, name: str | None = None) -> str:
+    """Where a baseline lies; by default that of the last full export which the history took in."""
+    return f"{history.location}/baselines/{name or history.fact('baseline')}"
+
+
+def save_baseline(history: HistoryTable, raw: RawData) -> tuple[Baseline, str]:
+    """Save an export's baseline under a new name. It takes effect once a run of the history records that name."""
+    name = uuid.uuid4().hex
+    return Baseline.of(raw).save(baseline_folder(history, name)), name
+
+
+def open_baseline(history: HistoryTable, data_dir: str | None) -> Baseline:
+    """The history's baseline. A restored history has none, and gets it back from the raw tables of ``data_dir``."""
+    location = baseline_folder(history)
+    if found := Baseline.find(history.spark, location):
+        return found
+    if data_dir is None:
+        raise TableNotFoundError(f"{history.location} has no baseline; merge a full export into it first")
+    return Baseline.of(RawData.read(history.spark, data_dir)).save(location)
+
+
+def start_history(history: HistoryTable, raw: RawData, run_date: date) -> DataFrame:
+    """Replace the history by the unified table of an export, and return it as read back."""
+    baseline, name = save_baseline(history, raw)
+    return history.start(baseline.unify(), run_date, baseline=name)
+
+
+def delivered_rows(history: HistoryTable, deliveries: Deliveries, data_dir: str | None, run_date: date) -> DataFrame:
+    """Compute the rows to merge. A missing history is started meanwhile, from the raw tables of ``data_dir``."""
     if history.exists():
-        return materialize(Increment.of(raw, deliveries).rows())
-    timeline = Timeline.of(raw, deliveries)
+        return materialize(Increment.of(open_baseline(history, data_dir), deliveries).rows())
+    baseline, name = save_baseline(history, RawData.read(history.spark, data_dir))
     _, rows = run_together(
         history.spark,
-        lambda: history.start(timeline.before().unify(), run_date),
-        lambda: materialize(timeline.during().rows()),
+        lambda: history.start(baseline.unify(), run_date, baseline=name),
+        lambda: materialize(Increment.of(baseline, deliveries).rows()),
     )
     return rows
 
@@ -49,18 +81,25 @@ def flag_changes(history: HistoryTable, source: DataFrame, run_date: date) -> Da
     A changed pair is left without a current row, so closed rows count as known too; otherwise a
     rerun would take the pair for a new one.
     """
-    return history.merge(find_later_reviews(source, history.read(among=source)), run_date, reopen=False)
+    known = with_keys_in(history.read(), source, PAIR)
+    return history.merge(find_later_reviews(source, known), run_date, reopen=False)
 
 
-def prepare_versions(history: HistoryTable, source: DataFrame, run_date: date) -> Version:
+def prepare_versions(history: HistoryTable, source: DataFrame, run_date: date, **facts: Any) -> Version:
     """Write, but don't yet publish, new versions for the pairs that are new or have a later review."""
-    return history.prepare_merge(find_later_reviews(source, history.current(among=source)), run_date)
+    return history.prepare_merge(find_later_reviews(source, history.current(among=source)), run_date, **facts)
 
 
 def add_versions(history: HistoryTable, source: DataFrame, run_date: date) -> DataFrame:
     """Close the current rows of changed pairs and insert new versions and new pairs; return the whole table."""
-    history.finish_merge(prepare_versions(history, source, run_date))
-    return history.read()
+    return history.read(history.publish(prepare_versions(history, source, run_date)))
+
+
+def merge_export(history: HistoryTable, raw: RawData, run_date: date) -> DataFrame:
+    """``add_versions`` for the unified table of a later full export, which deliveries build on from then on."""
+    current = history.current()
+    baseline, name = save_baseline(history, raw)
+    return history.merge(find_later_reviews(baseline.unify(), current), run_date, baseline=name, delivered_rows=0)
 
 
 def summarise_history(history: DataFrame) -> DataFrame:
@@ -86,14 +125,14 @@ def _merge_inputs(
     """The history, and the rows of all deliveries taken together."""
     history = open_history(spark, output_folder(spark, out_dir))
     deliveries = Deliveries.read(spark, data_dir).all_on(merge_date)
-    return history, delivered_rows(history, RawData.read(spark, data_dir), deliveries, run_date)
+    return history, delivered_rows(history, deliveries, data_dir, run_date)
 
 
 def history_initial_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = FIRST_RUN_DATE
 ) -> DataFrame:
     """Save the unified table as the first version of the history, replacing what was there, and read it back."""
-    return open_history(spark, output_folder(spark, out_dir)).start(unify(RawData.read(spark, data_dir)), run_date)
+    return start_history(open_history(spark, output_folder(spark, out_dir)), RawData.read(spark, data_dir), run_date)
 
 
 def history_merge(
@@ -131,9 +170,9 @@ def history_backup_restore(
     out_dir = output_folder(spark, out_dir)
     backup_dir = f"{out_dir}/backups"
     history, delivered = _merge_inputs(spark, data_dir, out_dir, run_date, merge_date)
-    back_up(history, backup_dir, run_date, history.version_on(run_date))
+    back_up(*history.state_on(run_date), backup_dir, run_date)
     add_versions(history, delivered, merge_date)
-    back_up(history, backup_dir, merge_date)
+    back_up(*history.state_on(merge_date), backup_dir, merge_date)
 
     def restored_summary(day: date) -> DataFrame:
         rows = restore(open_history(spark, f"{out_dir}/restored/{day}"), backup_dir, day)

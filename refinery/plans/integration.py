@@ -105,7 +105,7 @@ class UnifiedParts:
 
     def business_side(self) -> DataFrame:
         """The columns of the unified table that depend on the business alone: a row per business and listing."""
-        return left_join_many(self.counts, self.listings, "business_id")
+        return left_join_many(self.counts, self.listings, ["business_id"])
 
     def pair_side(self) -> DataFrame:
         """The other columns, a row per pair and profile; a business without reviews has one row of nulls.
@@ -115,7 +115,7 @@ class UnifiedParts:
         return self._with_profiles(with_unreviewed(self.pairs, self.counts))
 
     def _with_profiles(self, pairs: DataFrame) -> DataFrame:
-        return left_join_many(pairs, self.profiles, "user_id")
+        return left_join_many(pairs, self.profiles, ["user_id"])
 
 
 def unify(raw: RawData) -> DataFrame:

@@ -39,10 +39,14 @@ def delivered_states(delivered: DataFrame) -> DataFrame:
     return _identified(delivered).select(*KEY, *TRACKED, F.col("batch_date").alias("start_date"), "update_id")
 
 
+def daily_states(states: DataFrame) -> DataFrame:
+    """The states that count: on each day a business's last update, and any update beats a first state."""
+    return latest_per_key(states, [*KEY, "start_date"], ["update_id"])
+
+
 def listing_versions(states: DataFrame) -> DataFrame:
-    """One row per version. On each day a business's last update counts, and any update beats a first state."""
-    daily = latest_per_key(states, [*KEY, "start_date"], ["update_id"])
-    return versions_from_states(daily, KEY, TRACKED)
+    """One row per version that the ``daily_states`` give."""
+    return versions_from_states(daily_states(states), KEY, TRACKED)
 
 
 def track_listings(raw: DataFrame, delivered: DataFrame, first_day: date) -> DataFrame:

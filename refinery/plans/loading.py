@@ -1,20 +1,24 @@
 """Loading JSON-lines exports into typed tables, and explaining what the files held."""
 
+import logging
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.errors import DataCheckError
 from refinery.functions.json_text import last_of_each_name, object_fields
-from refinery.schemas import DATASETS, FIELD_ALIASES, FieldAliases
+from refinery.operators.combine import union_labelled
+from refinery.schemas import DATASETS
 from refinery.session import run_together
-from refinery.sources.inputs import RawData, read_input
+from refinery.sources.export_layout import ExportLayout
+from refinery.sources.inputs import read_input
 from refinery.sources.json_lines import (
     bad_lines,
     count_outcomes,
-    is_loaded,
     loaded_rows,
     parse_lines,
     read_lines,
@@ -23,48 +27,66 @@ from refinery.sources.json_lines import (
 from refinery.sources.scratch import materialize, output_folder
 from refinery.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Loaded:
-    """What came of one dataset's files: the typed rows, the bad lines, and the line counts of each file."""
+    """What came of one dataset's files: the typed rows, the bad lines, and the line counts of each file.
+
+    ``empty_columns`` are null in every row, which usually means that the files spell the field differently.
+    """
 
     rows: DataFrame
     quarantine: DataFrame
     ledger: DataFrame
+    empty_columns: list[str]
 
 
 def load_dataset(
-    spark: SparkSession, export_dir: str, dataset: str, out_dir: str, aliases: FieldAliases = FIELD_ALIASES
+    spark: SparkSession, export_dir: str, dataset: str, out_dir: str, layout: ExportLayout = ExportLayout()
 ) -> Loaded:
     """Load all files of a dataset under its declared schema, saving the results below ``<out_dir>/<dataset>``.
 
     The files are read and parsed once, into Parquet. Bad lines go to a quarantine table and don't stop
-    the load, but lost or added rows do.
+    the load, but lost or added rows do, and so does a file in the export that belongs to no dataset.
     """
     reading = Observation()
-    lines = read_lines(spark, export_dir, dataset).observe(reading, F.count("*").alias("lines"))
-    parsed = without_good_text(parse_lines(lines, {dataset: DATASETS[dataset]}, aliases))
+    lines = read_lines(spark, export_dir, dataset, layout.entries(spark, export_dir)[dataset])
+    lines = lines.observe(reading, F.count("*").alias("lines"))
+    parsed = without_good_text(parse_lines(lines, {dataset: DATASETS[dataset]}, layout.aliases))
     parsed = Table(spark, f"{out_dir}/{dataset}/lines").overwrite(parsed)
-    quarantine, ledger = run_together(
+    rows = loaded_rows(parsed, dataset)
+    quarantine, ledger, empty_columns = run_together(
         spark,
         lambda: Table(spark, f"{out_dir}/{dataset}/quarantine").overwrite(bad_lines(parsed)),
-        lambda: Table(spark, f"{out_dir}/{dataset}/ledger").overwrite(account_for_lines(parsed)),
+        lambda: Table(spark, f"{out_dir}/{dataset}/ledger").overwrite(account_for_lines(parsed, {dataset: rows})),
+        lambda: find_empty_columns(rows),
     )
     check_ledger(ledger, lines_read=reading.get["lines"])
-    return Loaded(loaded_rows(parsed, dataset), quarantine, ledger)
+    if empty_columns:
+        logger.warning("no %s record has a value for %s; is it spelled differently?", dataset, ", ".join(empty_columns))
+    return Loaded(rows, quarantine, ledger, empty_columns)
+
+
+def load_datasets(
+    spark: SparkSession, export_dir: str, datasets: Collection[str], out_dir: str, layout: ExportLayout
+) -> dict[str, DataFrame]:
+    """The rows of ``load_dataset`` for several datasets, loaded side by side."""
+    loads = (partial(load_dataset, spark, export_dir, name, out_dir, layout) for name in datasets)
+    return {name: loaded.rows for name, loaded in zip(datasets, run_together(spark, *loads), strict=True)}
 
 
-def load_export(spark: SparkSession, export_dir: str, out_dir: str, aliases: FieldAliases = FIELD_ALIASES) -> RawData:
-    """Run ``load_dataset`` for all five datasets side by side."""
-    loads = (partial(load_dataset, spark, export_dir, name, out_dir, aliases) for name in DATASETS)
-    results = zip(DATASETS, run_together(spark, *loads), strict=True)
-    return RawData(**{name: loaded.rows for name, loaded in results})
+def find_empty_columns(rows: DataFrame) -> list[str]:
+    """The columns that are null in every row; none if there are no rows."""
+    empty = rows.agg(*(F.every(F.col(name).isNull()) for name in rows.columns)).first()
+    return list(compress(rows.columns, empty))
 
 
-def account_for_lines(parsed: DataFrame) -> DataFrame:
-    """Per file, its lines, what became of them, and the rows that all files of its dataset give together."""
-    combined = parsed.groupBy("dataset").agg(F.count_if(is_loaded()).alias("dataset_rows"))
-    return count_outcomes(parsed).join(combined, "dataset")
+def account_for_lines(parsed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per file, its lines, what became of them, and the rows counted in its dataset's combined table."""
+    sizes = {name: rows.agg(F.count("*").alias("dataset_rows")) for name, rows in tables.items()}
+    return count_outcomes(parsed).join(union_labelled(sizes, "dataset"), "dataset")
 
 
 def check_ledger(ledger: DataFrame, lines_read: int | None = None) -> None:
@@ -107,8 +129,8 @@ def load_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def load_row_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every file in ``json_lines``; fails if combining the files changes the count."""
     lines = read_input(spark, data_dir, "json_lines").where(F.col("dataset").isin(*DATASETS))
-    outcomes = materialize(parse_lines(lines).select("dataset", "file_name", "outcome"))
-    ledger = materialize(account_for_lines(outcomes))
+    parsed = materialize(parse_lines(lines).select("dataset", "file_name", "outcome", *DATASETS))
+    ledger = materialize(account_for_lines(parsed, {name: loaded_rows(parsed, name) for name in DATASETS}))
     check_ledger(ledger, lines_read=lines.count())
     return ledger
 

@@ -1,6 +1,6 @@
 """Bringing the unified table up to date with later deliveries, and finding out what that changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,25 +8,23 @@ from pyspark.sql import functions as F
 
 from refinery.operators.combine import check_rows_conserved, union_all, union_sparse
 from refinery.operators.history import OPEN_END, compare_tuples, detect_changes, differing_keys
-from refinery.operators.joins import join_on, with_keys_in
+from refinery.operators.joins import join_on, left_join_many, with_keys_in
 from refinery.operators.merge import latest_per_key, replace_keys
-from refinery.plans.cleaning import clean_businesses, slim_reviews, valid_accounts, valid_reviews
+from refinery.plans.baseline import RAW_ID, Baseline, listings_by_raw_id, profiles_by_raw_id
+from refinery.plans.cleaning import slim_reviews, valid_reviews
 from refinery.plans.integration import (
     PAIR,
     PAIR_SUMMARY,
     UNIFIED_COLUMNS,
     UnifiedParts,
     combine_counts,
-    count_activity,
     count_tips_and_checkins,
-    listing_details,
-    profile_details,
     unify,
     with_unreviewed,
 )
 from refinery.schemas import DELIVERY_ORDER, REVIEW
 from refinery.sources.inputs import Deliveries, RawData, read_inputs
-from refinery.sources.scratch import materialize_all
+from refinery.sources.scratch import materialize, materialize_all
 
 TRACKED_COLUMNS = (
     "business_name",
@@ -65,13 +63,24 @@ def refresh(raw: RawData, deliveries: Deliveries) -> RawData:
     )
 
 
-def records_over_time(records: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """What ``replace_records`` gives after each run: every form of a record, valid ``since`` and ``until``."""
+def details_per_run(
+    first: DataFrame, delivered: DataFrame, describe: Callable[..., DataFrame], runs: DataFrame, key: str
+) -> DataFrame:
+    """For each cleaned id and ``run_date`` in ``runs``, the distinct details that ``replace_records`` leads to.
+
+    ``first`` are the details of the first export by raw id, and ``describe`` makes such details of raw records.
+    """
     delivered = delivered.where(F.col(key).isNotNull())
-    first_forms = join_on(records, delivered.groupBy(key).agg(F.min("run_date").alias("until")), [key], "left")
-    later_forms = latest_per_key(delivered, [key, "run_date"], DELIVERY_ORDER).withColumnRenamed("run_date", "since")
+    replaced = delivered.groupBy(F.col(key).alias(RAW_ID)).agg(F.min("run_date").alias("until"))
+    newest = latest_per_key(delivered, [key, "run_date"], DELIVERY_ORDER).withColumnRenamed("run_date", "since")
     until = F.lead("since").over(Window.partitionBy(key).orderBy("since"))
-    return union_sparse(first_forms, later_forms.withColumn("until", until))
+    later = describe(newest.withColumn("until", until), *_PERIOD)
+
+    wanted = runs.select(key, "run_date").distinct()
+    first_forms = join_on(join_on(first, wanted, [key]), replaced, [RAW_ID], "left")
+    forms = union_sparse(first_forms, join_on(later, wanted, [key]))
+    # Raw ids that become equal through cleaning can supply the same details twice.
+    return forms.where(_stands()).drop(RAW_ID, *_PERIOD).distinct()
 
 
 def pairs_over_time(first: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -98,47 +107,46 @@ def pairs_over_time(first: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def delivered_pairs(reviews: DataFrame, deliveries: Deliveries) -> DataFrame:
-    """The ``pairs_over_time`` of just the pairs with a delivered review, given the first export's clean reviews."""
-    delivered = _delivered_reviews(deliveries)
-    return pairs_over_time(with_keys_in(slim_reviews(reviews), delivered, PAIR), delivered)
-
-
 @dataclass(frozen=True)
 class Increment:
     """The part of the unified table that got a delivered review.
 
     Only such a review can make a pair new or its latest review later, so a merge needs no other rows.
-    ``counts`` are those of the first export, and ``pairs`` hold at least the ``delivered_pairs``.
+    ``pairs`` are the ``pairs_over_time`` of just those pairs. Of the first export only the baseline is read.
     """
 
-    raw: RawData
+    baseline: Baseline
     deliveries: Deliveries
-    counts: DataFrame
     pairs: DataFrame
 
     @classmethod
-    def of(cls, raw: RawData, deliveries: Deliveries) -> "Increment":
-        """Reduce reviews, tips and check-ins now. The deliveries must have their ``run_date``."""
-        counts, pairs = materialize_all(count_activity(raw), delivered_pairs(valid_reviews(raw.review), deliveries))
-        return cls(raw, deliveries, counts, pairs)
+    def of(cls, baseline: Baseline, deliveries: Deliveries) -> "Increment":
+        """Summarise the delivered pairs now. The deliveries must have their ``run_date``."""
+        delivered = _delivered_reviews(deliveries)
+        pairs = pairs_over_time(with_keys_in(baseline.reviews, delivered, PAIR), delivered)
+        return cls(baseline, deliveries, materialize(pairs))
 
     def rows(self) -> DataFrame:
-        """Per ``run_date``, the unified rows of the pairs that got a review in that run, as a rebuild gives them."""
-        listings = records_over_time(self.raw.business, self.deliveries.business, "business_id")
-        listings = listing_details(clean_businesses(listings, *_PERIOD), *_PERIOD)
-        accounts = records_over_time(self.raw.user, self.deliveries.user, "user_id")
-        profiles = profile_details(valid_accounts(accounts, *_PERIOD), *_PERIOD)
+        """Per ``run_date``, the unified rows of the pairs that got a review in that run, as a rebuild gives them.
 
+        Details are narrowed to the reviewed ids and made distinct before they are multiplied, so the wide rows
+        are never shuffled.
+        """
+        first, later = self.baseline, self.deliveries
         reviewed = self.pairs.where(F.col("run_date").isNotNull())
-        businesses = join_on(self._counts_per_run(reviewed), listings, ["business_id"], "left", where=_stands())
-        pairs = join_on(reviewed, profiles, ["user_id"], "left", where=_stands())
-        # Raw ids that become equal through cleaning can supply the same details twice, under different periods.
-        return join_on(pairs, businesses, ["business_id", "run_date"]).select(*UNIFIED_COLUMNS, "run_date").distinct()
+        listings = details_per_run(first.listings, later.business, listings_by_raw_id, reviewed, "business_id")
+        profiles = details_per_run(first.profiles, later.user, profiles_by_raw_id, reviewed, "user_id")
+        businesses = left_join_many(self._counts_per_run(reviewed), listings, ["business_id", "run_date"])
+        pairs = left_join_many(reviewed, profiles, ["user_id", "run_date"])
+        return join_on(pairs, businesses, ["business_id", "run_date"]).select(*UNIFIED_COLUMNS, "run_date")
 
     def pairs_before(self) -> DataFrame:
         """What the first export's unified table knows of the same pairs."""
-        return with_unreviewed(self.pairs.where(F.col("run_date").isNull()), self.counts)
+        return with_unreviewed(self.pairs.where(F.col("run_date").isNull()), self.baseline.counts)
+
+    def changes(self) -> DataFrame:
+        """The ``rows`` that are new or have a later review than in the first export, with ``change_type``."""
+        return find_later_reviews(self.rows(), self.pairs_before())
 
     def _counts_per_run(self, reviewed: DataFrame) -> DataFrame:
         """The counts of each business after each run that reviews it; users new to it add to the first count."""
@@ -146,12 +154,12 @@ class Increment:
         runs = reviewed.groupBy("business_id", "run_date").agg(newcomers.alias("newcomers"))
         so_far = F.sum("newcomers").over(Window.partitionBy("business_id").orderBy("run_date"))
         users = (F.zeroifnull("num_of_user_who_reviewed") + so_far).cast("int")
-        return runs.join(self.counts, "business_id").withColumn("num_of_user_who_reviewed", users)
+        return runs.join(self.baseline.counts, "business_id").withColumn("num_of_user_who_reviewed", users)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The unified table before, during and after any number of runs, from one pass over the big datasets."""
+    """The unified table before and after any number of runs, from one pass over the big datasets."""
 
     raw: RawData
     deliveries: Deliveries
@@ -173,11 +181,6 @@ class Timeline:
         """The parts of the first export."""
         return UnifiedParts.with_details(self.raw, *self._counts_and_pairs("run_date IS NULL"))
 
-    def during(self) -> Increment:
-        """What the deliveries bring."""
-        counts, _ = self._counts_and_pairs("run_date IS NULL")
-        return Increment(self.raw, self.deliveries, counts, self.pairs)
-
     def after(self) -> UnifiedParts:
         """The parts once all deliveries have taken effect."""
         return UnifiedParts.with_details(refresh(self.raw, self.deliveries), *self._counts_and_pairs("is_last"))
@@ -213,7 +216,7 @@ def find_tracked_changes(source: UnifiedParts, target: UnifiedParts, tracked: Se
 
 
 def _stands() -> Column:
-    """Whether a form from ``records_over_time`` is the valid one on a row's ``run_date``."""
+    """Whether a form of a record is the valid one on a row's ``run_date``."""
     since, run_date, until = F.col("since"), F.col("run_date"), F.col("until")
     return (since.isNull() | (since <= run_date)) & (until.isNull() | (run_date < until))
 
@@ -237,8 +240,8 @@ def unified_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed unified rows that are new, or have a later review, compared with the first export."""
-    increment = Increment.of(RawData.read(spark, data_dir), Deliveries.read(spark, data_dir).all_on(OPEN_END))
-    return find_later_reviews(increment.rows(), increment.pairs_before())
+    deliveries = Deliveries.read(spark, data_dir).all_on(OPEN_END)
+    return Increment.of(Baseline.of(RawData.read(spark, data_dir)), deliveries).changes()
 
 
 def history_tracked_changes(spark: SparkSession, data_dir: str, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:

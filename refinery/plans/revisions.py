@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.operators.combine import require_columns
 from refinery.operators.history import detect_differences
 from refinery.operators.merge import override_column
-from refinery.plans.history import FIRST_RUN_DATE, MERGE_DATE, open_history
-from refinery.plans.integration import PAIR, UNIFIED_COLUMNS, last_corrections, unify
+from refinery.plans.history import FIRST_RUN_DATE, MERGE_DATE, open_history, start_history
+from refinery.plans.integration import PAIR, UNIFIED_COLUMNS, last_corrections
 from refinery.plans.refresh import TRACKED_COLUMNS, Timeline
 from refinery.sources.history_table import HistoryTable
 from refinery.sources.inputs import RawData, read_input
@@ -49,7 +49,7 @@ def history_tracked_apply(
     """Give every pair whose ``tracked`` columns the deliveries changed a new version in the saved history."""
     history, timeline = open_history(spark, output_folder(spark, out_dir)), Timeline.of_one_run(spark, data_dir)
     if not history.exists():
-        history.start(timeline.before().unify(), run_date)
+        start_history(history, timeline.raw, run_date)
     return version_differences(history, timeline.after().unify(), tracked, merge_date)
 
 
@@ -63,5 +63,5 @@ def history_star_corrections(
     """Record the manual ``star_corrections`` in the saved history, keeping the former stars as closed versions."""
     history = open_history(spark, output_folder(spark, out_dir))
     if not history.exists():
-        history.start(unify(RawData.read(spark, data_dir)), run_date)
+        start_history(history, RawData.read(spark, data_dir), run_date)
     return version_corrections(history, read_input(spark, data_dir, "star_corrections"), merge_date)

@@ -1,29 +1,30 @@
 """Dated, self-contained copies of a saved table."""
 
+from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.errors import DataCheckError, TableNotFoundError
 from refinery.functions.logic import total
-from refinery.sources.tables import Table, Version
+from refinery.sources.tables import Table
 
 
-def back_up(table: Table, backup_dir: str, day: date, version: Version | None = None) -> bool:
-    """Copy a version, by default the newest, to ``<backup_dir>/<day>``, taking its fingerprint on the way.
+def back_up(rows: DataFrame, notes: Mapping[str, Any], backup_dir: str, day: date) -> bool:
+    """Copy a table's rows and notes to ``<backup_dir>/<day>``, taking their fingerprint on the way.
 
     A finished backup is never touched again: if the day has one, the result is false. An unfinished
     one is simply started over.
     """
-    backup = _backup_of(table, backup_dir, day)
+    backup = _backup_of(rows.sparkSession, backup_dir, day)
     base = backup.latest()
     if base.number:
         return False
-    version = version or table.finished()
-    rows, original = table.read(version), Observation()
+    original = Observation()
     folders = backup.write_files(rows.observe(original, *_fingerprint(rows)))
-    backup.publish(base.followed_by(folders, rows.schema, {"fingerprint": original.get, "notes": version.notes}))
+    backup.publish(base.followed_by(folders, rows.schema, {"fingerprint": original.get, "notes": notes}))
     return True
 
 
@@ -32,7 +33,7 @@ def restore(target: Table, backup_dir: str, day: date) -> DataFrame:
 
     The restored rows are published only if they and their types equal what was backed up.
     """
-    backup = _backup_of(target, backup_dir, day)
+    backup = _backup_of(target.spark, backup_dir, day)
     saved = backup.latest()
     if not saved.number:
         raise TableNotFoundError(f"{backup_dir} holds no finished backup of {day}")
@@ -44,8 +45,8 @@ def restore(target: Table, backup_dir: str, day: date) -> DataFrame:
     return rows
 
 
-def _backup_of(table: Table, backup_dir: str, day: date) -> Table:
-    return Table(table.spark, f"{backup_dir}/{day.isoformat()}")
+def _backup_of(spark: SparkSession, backup_dir: str, day: date) -> Table:
+    return Table(spark, f"{backup_dir}/{day.isoformat()}")
 
 
 def _fingerprint(rows: DataFrame) -> list[Column]:

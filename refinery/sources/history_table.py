@@ -1,11 +1,10 @@
-"""A saved type 2 history whose merges write only their changes.
+"""A saved type 2 history in plain Parquet: one folder of current rows, and a folder of closed rows per merge.
 
-Changed keys are scattered over all files, so closing their rows in place would rewrite the whole table
-for every delivery. Instead a merge saves its changes beside the rows, and reading closes the rows that
-they supersede. ``compact`` does that closing once and for all; closed rows are never rewritten after it.
+A merge joins the current rows to its changes once and writes them anew. Closed rows are never read or
+rewritten by it, and reading the history is a scan that filters can reach.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -13,117 +12,87 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.errors import TableNotFoundError
-from refinery.operators.history import NEW, close_versions, open_versions
+from refinery.operators.history import apply_changes, as_recorded_on, open_versions
 from refinery.operators.joins import with_keys_in
-from refinery.sources.tables import Table, Version
+from refinery.sources.scratch import materialize
+from refinery.sources.tables import Table, Version, partition_value
 
-# The roles of a table's folders. A full write saves current and closed rows. A merge saves the rows of
-# new keys, and those of changed keys as replacements or, if they are not to be inserted, as mere closings.
-_CURRENT, _CLOSED, _ADDED, _REPLACING, _CLOSING = "current", "closed", "added", "replacing", "closing"
+_CURRENT, _CLOSED = "current", "closed"
 
 
 class HistoryTable(Table):
-    """A history of the rows of ``keys``. Once more than ``max_change_folders`` wait, a merge also compacts.
+    """A history of the rows of ``keys``.
 
-    The run dates of the first load and of every merge are published together with the rows, so the
-    table itself says which deliveries it contains.
+    The date of the first load and of every merge is published together with the rows, along with any
+    facts that the run wants remembered, so the table itself says which deliveries it contains.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_change_folders: int = 16):
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
         super().__init__(spark, location)
         self.keys = list(keys)
-        self.max_change_folders = max_change_folders
 
-    def start(self, rows: DataFrame, run_date: date) -> DataFrame:
+    def start(self, rows: DataFrame, run_date: date, **facts: Any) -> DataFrame:
         """Replace the table by a first version of every row, and return it as read back."""
-        base, rows = self.latest(), open_versions(rows, run_date).withColumn("_load", F.lit(0))
-        # All rows have the same role, and a partitioned write would sort the whole table to find that out.
-        folders = self.write_files(rows, f"_role={_CURRENT}")
-        return self.read(self.publish(base.followed_by(folders, rows.schema, {"run_dates": [run_date.isoformat()]})))
+        base, rows = self.latest(), open_versions(rows, run_date)
+        # All rows are current, and a partitioned write would sort the whole table to find that out.
+        folders = self.write_files(rows, f"_state={_CURRENT}")
+        return self.read(self.publish(base.followed_by(folders, rows.schema, {"runs": {str(run_date): facts}})))
 
     def prepare_overwrite(self, rows: DataFrame, **notes: Any) -> Version:
         """Write replacement rows, which already have validity columns."""
-        return self._prepare_settled(self.latest(), [], rows, notes)
-
-    def read(self, version: Version | None = None, *, among: DataFrame | None = None) -> DataFrame:
-        """The rows of all versions, or only those of the keys that occur in ``among``."""
-        version = version or self.finished()
-        rows = self._unsettled(version, among)
-        if closed := _folders(version, _CLOSED):
-            rows = rows.unionByName(self._narrowed(self.scan(version, closed), among).drop("_load"))
-        return rows
+        return self._prepare(self.latest(), [], rows, notes)
 
     def current(self, *, among: DataFrame | None = None) -> DataFrame:
         """The rows whose ``flag`` is true, or only those of the keys that occur in ``among``."""
-        return self._unsettled(self.finished(), among).where("flag")
+        version = self.finished()
+        rows = self.scan(version, _folders(version, _CURRENT))
+        return rows if among is None else with_keys_in(rows, among, self.keys)
 
     def run_dates(self) -> list[date]:
         """The dates of the first load and of all merges since, ascending."""
-        return _run_dates(self.latest())
-
-    def version_on(self, day: date) -> Version:
-        """The newest version that contains no run after ``day``."""
-        version = self.finished()
-        while any(run_date > day for run_date in _run_dates(version)):
-            if version.number == 1:
-                raise TableNotFoundError(f"{self.location} was started after {day}")
-            version = self.version(version.number - 1)
-        return version
-
-    def prepare_merge(self, changes: DataFrame, run_date: date, *, reopen: bool = True) -> Version:
-        """Write a merge without showing it; ``finish_merge`` then shows its closings and inserts together.
-
-        ``changes`` are whole rows with a ``change_type``, as ``detect_changes`` gives them. The current rows
-        of changed keys close on ``run_date``, and the changes become current versions. Without ``reopen``,
-        changed keys are only closed, and just the new keys are inserted. Nothing is deleted.
-        """
-        base = self.finished()
-        run_dates = sorted({*base.notes.get("run_dates", []), run_date.isoformat()})
-        if run_dates[-1] != run_date.isoformat():
-            raise ValueError(f"cannot merge as of {run_date}: {self.location} is already at {run_dates[-1]}")
-        role = F.when(F.col("change_type") == NEW, _ADDED).otherwise(_REPLACING if reopen else _CLOSING)
-        rows = open_versions(changes, run_date).withColumns({"_load": F.lit(base.number), "_role": role})
-        rows = rows.drop("change_type")
-        schema = rows.drop("_role").schema
-        self.require_same_columns(base, schema)
-        return base.followed_by(base.folders + self.write_partitions(rows, "_role"), schema, {"run_dates": run_dates})
+        return [date.fromisoformat(day) for day in _runs(self.latest())]
 
-    def finish_merge(self, prepared: Version) -> None:
-        """Publish a prepared merge."""
-        self.publish(prepared)
-        if len(_folders(prepared, _ADDED, _REPLACING, _CLOSING)) > self.max_change_folders:
-            self.compact()
+    def fact(self, name: str, default: Any = None) -> Any:
+        """What the newest run that recorded a fact of this name said."""
+        return next((facts[name] for facts in reversed(_runs(self.latest()).values()) if name in facts), default)
 
-    def merge(self, changes: DataFrame, run_date: date, *, reopen: bool = True) -> DataFrame:
-        """Prepare and finish a merge, and return the table as read back."""
-        self.finish_merge(self.prepare_merge(changes, run_date, reopen=reopen))
-        return self.read()
+    def state_on(self, day: date) -> tuple[DataFrame, dict[str, Any]]:
+        """The rows and notes as they stood after the last run on or before ``day``, told from the validity dates."""
+        version = self.finished()
+        runs = {run_date: facts for run_date, facts in _runs(version).items() if run_date <= str(day)}
+        if not runs:
+            raise TableNotFoundError(f"{self.location} was started after {day}")
+        return as_recorded_on(self.read(version), day), {"runs": runs}
 
-    def compact(self) -> None:
-        """Write the waiting changes into the current rows, so that reading needs no join."""
+    def prepare_merge(self, changes: DataFrame, run_date: date, *, reopen: bool = True, **facts: Any) -> Version:
+        """Write the outcome of ``apply_changes`` without showing it; ``publish`` then shows all of it at once."""
         base = self.finished()
-        self.publish(self._prepare_settled(base, _folders(base, _CLOSED), self._unsettled(base), base.notes))
-
-    def _unsettled(self, version: Version, among: DataFrame | None = None) -> DataFrame:
-        """The rows that were saved as current, closed where a waiting change supersedes them."""
-        rows = self._narrowed(self.scan(version, _folders(version, _CURRENT, _ADDED, _REPLACING)), among)
-        if changed := _folders(version, _REPLACING, _CLOSING):
-            rows = close_versions(rows, self.scan(version, changed), self.keys, "_load")
-        return rows.drop("_load")
-
-    def _narrowed(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
-        return rows if among is None else with_keys_in(rows, among, self.keys)
-
-    def _prepare_settled(self, base: Version, kept: list[str], rows: DataFrame, notes: dict[str, Any]) -> Version:
-        rows = rows.withColumn("_load", F.lit(0))
-        role = F.when(F.col("flag"), _CURRENT).otherwise(_CLOSED)
-        folders = self.write_partitions(rows.withColumn("_role", role), "_role")
+        runs = _runs(base)
+        if max(runs) > str(run_date):
+            raise ValueError(f"cannot merge as of {run_date}: {self.location} is already at {max(runs)}")
+        schema = open_versions(changes.drop("change_type"), run_date).schema
+        self.require_same_columns(base, schema)
+        notes = {"runs": runs | {str(run_date): runs.get(str(run_date), {}) | facts}}
+        changes = materialize(changes)
+        if changes.isEmpty():
+            return base.followed_by(base.folders, schema, notes)
+        merged = apply_changes(self.scan(base, _folders(base, _CURRENT)), changes, self.keys, run_date, reopen=reopen)
+        return self._prepare(base, _folders(base, _CLOSED), merged, notes)
+
+    def merge(self, changes: DataFrame, run_date: date, *, reopen: bool = True, **facts: Any) -> DataFrame:
+        """Prepare and publish a merge, and return the table as read back."""
+        return self.read(self.publish(self.prepare_merge(changes, run_date, reopen=reopen, **facts)))
+
+    def _prepare(self, base: Version, kept: list[str], rows: DataFrame, notes: Mapping[str, Any]) -> Version:
+        state = F.when(F.col("flag"), _CURRENT).otherwise(_CLOSED)
+        folders = self.write_partitions(rows.withColumn("_state", state), "_state")
         return base.followed_by(kept + folders, rows.schema, notes)
 
 
-def _folders(version: Version, *roles: str) -> list[str]:
-    return [folder for folder in version.folders if folder.rpartition("=")[2] in roles]
+def _folders(version: Version, state: str) -> list[str]:
+    return [folder for folder in version.folders if partition_value(folder) == state]
 
 
-def _run_dates(version: Version) -> list[date]:
-    return [date.fromisoformat(day) for day in version.notes.get("run_dates", [])]
+def _runs(version: Version) -> dict[str, dict[str, Any]]:
+    """The facts of each run by its ISO date, ascending."""
+    return version.notes.get("runs", {})

@@ -77,10 +77,9 @@ class Deliveries:
         """The deliveries with a ``run_date``: their own date, but ``day`` for those delivered earlier."""
         return self._with_run_date(F.greatest("batch_date", F.lit(day)))
 
-    def dates_after(self, day: date) -> list[date]:
-        """The delivery dates after a day, ascending. There is at most one per calendar day."""
-        dates = union_all(self._tables(), ["batch_date"]).where(F.col("batch_date") > day).distinct()
-        return sorted(row.batch_date for row in dates.collect())
+    def rows_per_date(self) -> dict[date, int]:
+        """How many records each delivery brought. There is at most one delivery per calendar day."""
+        return dict(union_all(self._tables(), ["batch_date"]).groupBy("batch_date").count().collect())
 
     def _with_run_date(self, run_date: Column) -> "Deliveries":
         return Deliveries(*(rows.withColumn("run_date", run_date) for rows in self._tables()))

@@ -1,12 +1,7 @@
-"""JSON-lines files, read with a declared schema so that every line is accounted for.
-
-A file in an export folder belongs to the first dataset that is a word of its name (``review_4.json``),
-or to the dataset whose subfolder it lies in (``review/4.json``). In place of a file there may be a
-folder of part files, which together count as one file.
-"""
+"""JSON-lines files, read with a declared schema so that every line is accounted for."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,29 +10,27 @@ from pyspark.sql.types import StructField, StructType
 from refinery.functions.json_text import is_object, parse_record
 from refinery.functions.logic import any_of, evaluate_once
 from refinery.schemas import DATASETS, FIELD_ALIASES, FieldAliases
+from refinery.sources.export_layout import ExportLayout
 from refinery.sources.files import Folder
 from refinery.sources.inputs import WATCH_OPTIONS
 
 # What can become of a line. The last two are the reasons for quarantine.
 LOADED, BLANK, NOT_AN_OBJECT, WRONG_TYPE = "loaded", "blank", "not_an_object", "wrong_type"
 
-_DATASET_IN_NAME = f"(?<![a-z])({'|'.join(DATASETS)})(?![a-z])"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, export_dir: str, dataset: str) -> DataFrame:
-    """All lines of all files of one dataset, as ``dataset``, ``file_name`` and ``line``."""
-    entries = Folder(spark, export_dir).names()
-    names = [name for name in entries if re.findall(_DATASET_IN_NAME, name)[:1] == [dataset]]
+def read_lines(spark: SparkSession, export_dir: str, dataset: str, entries: Sequence[str]) -> DataFrame:
+    """All lines of a dataset's entries in an export folder, as ``dataset``, ``file_name`` and ``line``."""
     # Without any entry, Spark reports the dataset's subfolder as missing.
-    paths = [f"{export_dir}/{_without_wildcards(name)}" for name in names or [dataset]]
-    lines = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(paths), export_dir)
-    return lines.withColumn("dataset", F.lit(dataset))
+    paths = [f"{export_dir}/{_without_wildcards(name)}" for name in entries or [dataset]]
+    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(paths), export_dir, lambda _: F.lit(dataset))
 
 
-def watch_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    """A stream of the lines of the files that land in an export folder, with the columns of ``read_lines``."""
-    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS | WATCH_OPTIONS).text(str(export_dir)), export_dir)
+def watch_lines(spark: SparkSession, export_dir: str, layout: ExportLayout) -> DataFrame:
+    """A stream of the lines of all files that land in an export folder; ``dataset`` is the layout's claim."""
+    text = spark.readStream.options(**_TEXT_OPTIONS | WATCH_OPTIONS).text(str(export_dir))
+    return _with_origin(text, export_dir, layout.claim)
 
 
 def parse_lines(
@@ -121,14 +114,13 @@ def _without_wildcards(name: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", name)
 
 
-def _with_origin(text: DataFrame, export_dir: str) -> DataFrame:
+def _with_origin(text: DataFrame, export_dir: str, claim: Callable[[Column], Column]) -> DataFrame:
     """Name the dataset and file of each line, from a path written ``scheme:/a/b`` or ``scheme://host/a/b``."""
     path = F.col("_metadata.file_path")
     segments = F.split(path, "/")
     below_export = Folder(text.sparkSession, export_dir).depth() + F.when(path.contains("://"), 3).otherwise(1)
     entry, inner_entry = F.get(segments, below_export), F.get(segments, below_export + 1)
-    dataset = F.regexp_extract(entry, _DATASET_IN_NAME, 1)
     file_name = F.coalesce(F.when(entry.isin(*DATASETS), inner_entry), entry)
     # Plus signs in a path are literal, while url_decode would read them as blanks.
     file_name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
-    return text.select(dataset.alias("dataset"), file_name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(claim(entry).alias("dataset"), file_name.alias("file_name"), F.col("value").alias("line"))

@@ -1,9 +1,9 @@
 """Saved Parquet tables whose changes appear wholly or not at all.
 
-Every write goes to a new folder under ``data/``. It becomes part of the table only when a small
-numbered file under ``versions/`` names it, so a job that dies while writing leaves the table as it
-was, and a job may read a table while it writes the next version. Nothing is ever deleted. A table
-takes one writer at a time; a writer that finds it was overtaken fails instead of losing a change.
+Every write goes to a new folder under ``data/``. It becomes part of the table only when the newest
+of the small pointer files under ``versions/`` names it, so a job that dies while writing leaves the
+table as it was. The named folders hold exactly the table's rows, for any Parquet reader. Nothing is
+ever deleted. A table takes one writer at a time; one that finds it was overtaken fails.
 """
 
 import json
@@ -13,15 +13,15 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from refinery.errors import ConcurrentWriteError, TableNotFoundError
-from refinery.operators.combine import union_all
 from refinery.operators.joins import join_on
 from refinery.session import run_together
 from refinery.sources.files import Folder
+from refinery.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class Table:
                 found, step = found + step, step * 2
             else:
                 step //= 2
-        return self.version(found) if found else _NOT_CREATED
+        return Version(**json.loads(self._versions.read_text(_file_name(found)))) if found else _NOT_CREATED
 
     def finished(self) -> Version:
         """The newest finished version, which must exist."""
@@ -71,14 +71,8 @@ class Table:
             raise TableNotFoundError(f"{self.location} holds no finished table")
         return version
 
-    def version(self, number: int) -> Version:
-        """A finished version by its number, counted from 1."""
-        if not self._versions.has(_file_name(number)):
-            raise TableNotFoundError(f"{self.location} has no version {number}")
-        return Version(**json.loads(self._versions.read_text(_file_name(number))))
-
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes don't affect them."""
+        """The table's rows, or those of a prepared version. Later writes don't affect them."""
         version = version or self.finished()
         return self.scan(version, version.folders)
 
@@ -101,12 +95,6 @@ class Table:
         self.require_same_columns(base, rows.schema)
         self.publish(base.followed_by(base.folders + self.write_files(rows), rows.schema, notes))
 
-    def compact(self) -> None:
-        """Rewrite the same rows and notes into one folder, so that reading no longer has to combine many."""
-        base = self.finished()
-        rows = self.read(base)
-        self.publish(base.followed_by(self.write_files(rows), rows.schema, base.notes))
-
     def require_same_columns(self, base: Version, schema: StructType) -> None:
         """Raise ``ValueError`` unless rows of that schema can be added to a version."""
         if base.number and StructType.fromJson(base.schema).simpleString() != schema.simpleString():
@@ -142,37 +130,54 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table for frequent small upserts, where rewriting all rows each time would cost too much.
+    """A table partitioned by a hash of its ``keys``, so that a few keys can be read or replaced without the rest.
 
-    An upsert saves only its own rows, and they hide all older rows of the same keys when the table
-    is read. After ``max_patches`` upserts the next one folds them all into a single folder again.
+    The number of buckets is fixed when the table is first written or overwritten. It is the session's number
+    of shuffle partitions unless ``buckets`` says otherwise.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_patches: int = 16):
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], buckets: int | None = None):
         super().__init__(spark, location)
         self.keys = list(keys)
-        self.max_patches = max_patches
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """For each key, the rows of the newest write that held it."""
-        version = version or self.finished()
-        patches = [self.scan(version, [folder]) for folder in version.folders[1:]]
-        return self._overlay(self.scan(version, version.folders[:1]), patches)
+    def prepare_overwrite(self, rows: DataFrame, **notes: Any) -> Version:
+        """Write replacement rows into their buckets."""
+        notes["buckets"] = self.buckets
+        return self.latest().followed_by(self._write_buckets(rows, self.buckets), rows.schema, notes)
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The saved rows of the buckets that the keys of ``rows`` fall in; the other buckets aren't opened."""
+        version = self.finished()
+        return self.scan(version, self._folders_of(rows, version))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Replace all saved rows of the keys in ``rows``, null matching null. Repeating it changes nothing."""
-        self.append(rows)
-        if len(self.latest().folders) - 1 > self.max_patches:
-            self.compact()
-
-    def _overlay(self, base: DataFrame, patches: list[DataFrame]) -> DataFrame:
-        if not patches:
-            return base
-        patched = union_all(patch.withColumn("_patch", F.lit(at)) for at, patch in enumerate(patches))
-        newest = patched.groupBy(*self.keys).agg(F.max("_patch").alias("_patch"))
-        untouched = join_on(base, newest, self.keys, "left_anti", match_nulls=True)
-        replacements = join_on(patched, newest, [*self.keys, "_patch"], "left_semi", match_nulls=True)
-        return untouched.unionByName(replacements.drop("_patch"))
+        """Replace all saved rows of the keys in ``rows``, null matching null, by rewriting their buckets."""
+        base = self.latest()
+        if not base.number:
+            self.overwrite(rows)
+            return
+        self.require_same_columns(base, rows.schema)
+        rows = materialize(rows)
+        touched = self._folders_of(rows, base)
+        others = join_on(self.scan(base, touched), rows.select(*self.keys), self.keys, "left_anti", match_nulls=True)
+        written = self._write_buckets(others.unionByName(rows), base.notes["buckets"])
+        self.publish(base.followed_by(sorted({*base.folders} - {*touched}) + written, rows.schema, base.notes))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).alias("_bucket")
+
+    def _folders_of(self, rows: DataFrame, version: Version) -> list[str]:
+        wanted = {str(bucket) for (bucket,) in rows.select(self._bucket(version.notes["buckets"])).distinct().collect()}
+        return [folder for folder in version.folders if partition_value(folder) in wanted]
+
+    def _write_buckets(self, rows: DataFrame, buckets: int) -> list[str]:
+        return self.write_partitions(rows.select("*", self._bucket(buckets)).hint("rebalance", "_bucket"), "_bucket")
+
+
+def partition_value(folder: str) -> str:
+    """The value in the name of a folder from ``write_partitions``."""
+    return folder.rpartition("=")[2]
 
 
 def save_tables(spark: SparkSession, out_dir: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

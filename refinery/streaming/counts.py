@@ -11,7 +11,7 @@ from refinery.plans.flattening import readable_visits
 from refinery.schemas import TIP
 from refinery.sources.tables import KeyedTable
 from refinery.streaming.repeats import combine_copies, first_arrivals
-from refinery.streaming.sinks import Trigger, upsert_totals
+from refinery.streaming.sinks import Trigger, stream_folder, upsert_totals
 
 # A review written more than this many days before its delivery is late.
 LATE_AFTER_DAYS = 7
@@ -19,7 +19,7 @@ LATE_AFTER_DAYS = 7
 
 def tip_counts(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The table that ``keep_tip_counts`` maintains."""
-    return KeyedTable(spark, f"{out_dir}/tip_count", ["business_id"])
+    return KeyedTable(spark, stream_folder(out_dir, "tip_count"), ["business_id"])
 
 
 def keep_tip_counts(raw_tips: DataFrame, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
@@ -30,7 +30,7 @@ def keep_tip_counts(raw_tips: DataFrame, out_dir: str, trigger: Trigger = None)
 
 def daily_checkins(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The table that ``keep_daily_checkins`` maintains."""
-    return KeyedTable(spark, f"{out_dir}/checkin_daily", ["business_id", "checkin_day"])
+    return KeyedTable(spark, stream_folder(out_dir, "checkin_daily"), ["business_id", "checkin_day"])
 
 
 def keep_daily_checkins(raw_checkins: DataFrame, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
@@ -47,7 +47,7 @@ def keep_daily_checkins(raw_checkins: DataFrame, out_dir: str, trigger: Trigger
 
 def delivery_faults(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The table that ``watch_delivery_faults`` maintains."""
-    return KeyedTable(spark, f"{out_dir}/review_delivery_faults", ["batch_date"])
+    return KeyedTable(spark, stream_folder(out_dir, "review_delivery_faults"), ["batch_date"])
 
 
 def watch_delivery_faults(delivered_reviews: DataFrame, out_dir: str, trigger: Trigger = None) -> StreamingQuery:

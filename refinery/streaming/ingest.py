@@ -1,5 +1,6 @@
 """Loading the JSON files of all five datasets as they land, each file exactly once."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,23 +10,38 @@ from pyspark.sql.streaming import StreamingQuery
 from refinery.operators.combine import union_labelled, union_sparse
 from refinery.schemas import DATASETS, TEXT, record
 from refinery.session import run_together
+from refinery.sources.export_layout import AMBIGUOUS, UNCLAIMED, ExportLayout
 from refinery.sources.json_lines import bad_lines, loaded_rows, parse_lines, watch_lines, without_good_text
 from refinery.sources.tables import Table
-from refinery.streaming.sinks import Trigger, append_once, for_each_batch
+from refinery.streaming.sinks import Trigger, append_once, for_each_batch, stream_folder
 
-QUARANTINE = "quarantine"
+logger = logging.getLogger(__name__)
 
+QUARANTINE, STRAY_FILES = "quarantine", "stray_files"
 
-def ingest_files(spark: SparkSession, export_dir: str, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
-    """Watch an export folder, and append good rows to a table per dataset and bad lines to a quarantine."""
-    return for_each_batch(watch_lines(spark, export_dir), partial(ingest_batch, out_dir=out_dir), out_dir, trigger)
 
+def ingest_files(
+    spark: SparkSession, export_dir: str, out_dir: str, trigger: Trigger = None, layout: ExportLayout = ExportLayout()
+) -> StreamingQuery:
+    """Watch an export folder, and append good rows to a table per dataset and bad lines to a quarantine.
 
-def ingest_batch(lines: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Parse a batch once and deal it out to the six tables. A repeat only fills in the tables that lack it."""
+    A file that the layout neither assigns nor skips doesn't stop the stream. It is listed in ``stray_files``
+    with its number of lines, and logged; to load it, land it again under a name that tells its dataset.
+    """
+    handle = partial(ingest_batch, out_dir=out_dir, layout=layout)
+    return for_each_batch(watch_lines(spark, export_dir, layout), handle, stream_folder(out_dir, "ingested"), trigger)
+
+
+def ingest_batch(lines: DataFrame, batch_id: int, out_dir: str, layout: ExportLayout) -> None:
+    """Parse a batch once and deal it out to the tables. A repeat only fills in the tables that lack it."""
     spark = lines.sparkSession
-    parsed = without_good_text(parse_lines(lines)).persist()
+    parsed = without_good_text(parse_lines(lines, aliases=layout.aliases)).persist()
     shares = {name: loaded_rows(parsed, name, "file_name") for name in DATASETS} | {QUARANTINE: bad_lines(parsed)}
+    stray = lines.where(F.col("dataset").isin(UNCLAIMED, AMBIGUOUS))
+    if example := stray.first():
+        logger.warning("%s is %s and wasn't loaded; see the table %s", example.file_name, example.dataset, STRAY_FILES)
+        files = stray.groupBy("file_name", F.col("dataset").alias("reason"))
+        shares[STRAY_FILES] = files.agg(F.count("*").alias("num_lines"))
     appends = (partial(append_once, ingested(spark, out_dir, name), rows, batch_id) for name, rows in shares.items())
     try:
         run_together(spark, *appends)
@@ -34,8 +50,8 @@ def ingest_batch(lines: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def ingested(spark: SparkSession, out_dir: str, name: str) -> Table:
-    """The table of one dataset, or the quarantine."""
-    return Table(spark, f"{out_dir}/{name}")
+    """The table of one dataset, the quarantine, or the list of stray files."""
+    return Table(spark, stream_folder(out_dir, f"ingested/{name}"))
 
 
 def count_ingested(spark: SparkSession, out_dir: str) -> DataFrame:

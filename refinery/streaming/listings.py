@@ -1,7 +1,8 @@
 """Maintaining the type 2 history of business listings from a stream of delivered records.
 
-Beside the history lies a log of all states, including those that changed nothing when they came:
-a record that arrives late can turn such a state into a version of its own.
+Beside the history lie all daily states, including those that changed nothing when they came: a record
+that arrives late can turn such a state into a version of its own. Both tables are bucketed by business,
+and a batch reads and rewrites only the buckets of the businesses that it holds.
 """
 
 from datetime import date
@@ -9,14 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from refinery.plans.listings import KEY, delivered_states, first_states, listing_versions
-from refinery.sources.tables import KeyedTable, Table
-from refinery.streaming.sinks import Trigger, refold_touched_keys
+from refinery.operators.joins import with_keys_in
+from refinery.plans.listings import KEY, daily_states, delivered_states, first_states, listing_versions
+from refinery.session import run_together
+from refinery.sources.scratch import materialize
+from refinery.sources.tables import KeyedTable
+from refinery.streaming.sinks import Trigger, for_each_batch, stream_folder
 
 
 def listing_history(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The table that ``keep_listing_history`` maintains."""
-    return KeyedTable(spark, f"{out_dir}/business_history", KEY)
+    return KeyedTable(spark, stream_folder(out_dir, "business_history"), KEY)
 
 
 def keep_listing_history(
@@ -26,7 +30,17 @@ def keep_listing_history(
 
     A late record takes its place by date, splitting or moving versions that are already saved.
     """
-    spark = delivered.sparkSession
-    log, view = Table(spark, f"{out_dir}/business_states"), listing_history(spark, out_dir)
-    first, arriving = first_states(raw_businesses, run_date), delivered_states(delivered)
-    return refold_touched_keys(first, arriving, log, view, listing_versions, trigger)
+    states = KeyedTable(delivered.sparkSession, stream_folder(out_dir, "business_states"), KEY)
+    history = listing_history(delivered.sparkSession, out_dir)
+    if not states.exists():
+        states.overwrite(first_states(raw_businesses, run_date))
+    if not history.exists():
+        history.overwrite(listing_versions(states.read()))
+
+    def merge_batch(arrived: DataFrame, _: int) -> None:
+        # A business is always derived from all of its states, so a repeated batch changes nothing.
+        known = with_keys_in(states.read_buckets_of(arrived), arrived, KEY)
+        touched = materialize(daily_states(known.unionByName(arrived)))
+        run_together(states.spark, lambda: states.upsert(touched), lambda: history.upsert(listing_versions(touched)))
+
+    return for_each_batch(delivered_states(delivered), merge_batch, history.location, trigger)

@@ -5,22 +5,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from refinery.functions.digests import row_digest
-from refinery.operators.joins import join_on
-from refinery.plans.cleaning import slim_reviews, valid_reviews
+from refinery.operators.joins import left_join_many
+from refinery.plans.cleaning import review_facts, slim_reviews, valid_reviews
 from refinery.plans.integration import PAIR, summarise_pairs
-from refinery.sources.tables import KeyedTable, Table, save_missing_tables
-from refinery.streaming.repeats import first_arrivals
-from refinery.streaming.sinks import Trigger, append_rows, read_appended, refold_touched_keys
+from refinery.sources.tables import KeyedTable, Table
+from refinery.streaming.repeats import combine_copies, first_arrivals
+from refinery.streaming.sinks import (
+    Trigger,
+    append_once,
+    append_rows,
+    for_each_batch,
+    read_appended,
+    stream_folder,
+    upsert_totals,
+)
 
 
 def clean_arriving_reviews(raw_reviews: DataFrame, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
     """Append each distinct clean review exactly once, late and undated ones included."""
-    return append_rows(first_arrivals(valid_reviews(raw_reviews)), f"{out_dir}/review_clean", trigger)
+    return append_rows(first_arrivals(valid_reviews(raw_reviews)), stream_folder(out_dir, "review_clean"), trigger)
 
 
 def read_clean_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """What ``clean_arriving_reviews`` has saved so far."""
-    return read_appended(spark, f"{out_dir}/review_clean")
+    return read_appended(spark, stream_folder(out_dir, "review_clean"))
 
 
 def enrich_arriving_reviews(
@@ -28,26 +36,39 @@ def enrich_arriving_reviews(
 ) -> StreamingQuery:
     """Append every valid delivered review with the details of its clean listing and account, or nulls.
 
-    The details are saved at the first start, which spares every batch the cleaning and keeps them the
-    same across restarts.
+    The details are saved at the first start, which keeps them the same across restarts. They are bucketed
+    by id, and a batch reads only the buckets of its own ids.
     """
-    listings = businesses.select("business_id", F.col("name").alias("business_name"), "city", "state")
-    details = {"business_details": listings.distinct(), "user_details": users.select("user_id", "user_name").distinct()}
-    saved = save_missing_tables(businesses.sparkSession, out_dir, details)
-    rows = valid_reviews(delivered_reviews, "update_id").select("update_id", "review_id", *PAIR, "stars", "review_date")
-    rows = join_on(rows, saved["business_details"], ["business_id"], "left")
-    rows = join_on(rows, saved["user_details"], ["user_id"], "left")
-    return append_rows(rows, f"{out_dir}/review_enriched", trigger)
+    spark = businesses.sparkSession
+    details = {
+        "business": businesses.select("business_id", F.col("name").alias("business_name"), "city", "state"),
+        "user": users.select("user_id", "user_name"),
+    }
+    lookups = [KeyedTable(spark, stream_folder(out_dir, f"{name}_details"), [f"{name}_id"]) for name in details]
+    for lookup, rows in zip(lookups, details.values(), strict=True):
+        if not lookup.exists():
+            lookup.overwrite(rows.distinct())
+    enriched = enriched_reviews(spark, out_dir)
 
+    def enrich_batch(arrived: DataFrame, batch_id: int) -> None:
+        rows = arrived
+        for lookup in lookups:
+            rows = left_join_many(rows, lookup.read_buckets_of(arrived), lookup.keys)
+        append_once(enriched, rows, batch_id)
 
-def read_enriched_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    """What ``enrich_arriving_reviews`` has saved so far."""
-    return read_appended(spark, f"{out_dir}/review_enriched")
+    valid = valid_reviews(delivered_reviews, "update_id")
+    columns = ["update_id", "review_id", *PAIR, "stars", "review_date"]
+    return for_each_batch(valid.select(*columns), enrich_batch, enriched.location, trigger)
+
+
+def enriched_reviews(spark: SparkSession, out_dir: str) -> Table:
+    """The table that ``enrich_arriving_reviews`` appends to."""
+    return Table(spark, stream_folder(out_dir, "review_enriched"))
 
 
 def pair_summaries(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The table that ``keep_pair_summaries`` maintains."""
-    return KeyedTable(spark, f"{out_dir}/review_pair_summary", PAIR)
+    return KeyedTable(spark, stream_folder(out_dir, "review_pair_summary"), PAIR)
 
 
 def keep_pair_summaries(
@@ -55,17 +76,20 @@ def keep_pair_summaries(
 ) -> StreamingQuery:
     """Start from the first export's summaries, and keep each pair's mean stars and latest time current.
 
-    The ratings behind them are saved too, so that a review seen before adds nothing while an edit counts.
+    Spark's keyed state holds each pair's sum, count and latest time, and a digest of every review, so that
+    a review seen before adds nothing while an edit counts. The first export enters that state with the
+    first batch and is never read again.
     """
     spark = first_reviews.sparkSession
-    log, view = Table(spark, f"{out_dir}/review_ratings"), pair_summaries(spark, out_dir)
-    return refold_touched_keys(_ratings(first_reviews), _ratings(arriving_reviews), log, view, _summarise, trigger)
+    first, summaries = Table(spark, stream_folder(out_dir, "first_ratings")), pair_summaries(spark, out_dir)
+    if not first.exists():
+        first.overwrite(_ratings(review_facts(first_reviews)))
+    if not summaries.exists():
+        summaries.overwrite(summarise_pairs(first.read()))
+    arriving = _ratings(combine_copies(slim_reviews(valid_reviews(arriving_reviews))))
+    ratings = spark.readStream.schema(arriving.schema).parquet(*first.paths()).unionByName(arriving)
+    return upsert_totals(summarise_pairs(ratings.dropDuplicates(["digest"])), summaries, trigger)
 
 
-def _ratings(raw_reviews: DataFrame) -> DataFrame:
-    reviews = slim_reviews(valid_reviews(raw_reviews))
+def _ratings(reviews: DataFrame) -> DataFrame:
     return reviews.select(*PAIR, "stars", "review_date", row_digest(reviews.schema).alias("digest"))
-
-
-def _summarise(ratings: DataFrame) -> DataFrame:
-    return summarise_pairs(ratings.distinct())

@@ -11,7 +11,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from refinery.operators.joins import with_keys_in
 from refinery.session import default_settings
 from refinery.sources.tables import KeyedTable, Table
 
@@ -28,6 +27,11 @@ STATE_SETTINGS = {
 }
 
 
+def stream_folder(out_dir: str, name: str) -> str:
+    """Where a stream keeps a table: apart from those of batch jobs, so that both can share an output folder."""
+    return f"{out_dir}/streams/{name}"
+
+
 def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], location: str, trigger: Trigger
 ) -> StreamingQuery:
@@ -51,33 +55,6 @@ def upsert_totals(totals: DataFrame, table: KeyedTable, trigger: Trigger) -> Str
     return for_each_batch(totals, lambda changed, _: table.upsert(changed), table.location, trigger)
 
 
-def refold_touched_keys(
-    first: DataFrame,
-    arriving: DataFrame,
-    log: Table,
-    view: KeyedTable,
-    fold: Callable[[DataFrame], DataFrame],
-    trigger: Trigger,
-) -> StreamingQuery:
-    """Append each batch to a log, then replace the view's rows of its keys by ``fold`` of their logged records.
-
-    A key is always derived from all of its records, so neither arrival order nor a repeated batch matters.
-    The log and the view begin with the ``first`` records, which a restart doesn't read again.
-    """
-    if not log.exists():
-        log.overwrite(first)
-    if not view.exists():
-        view.overwrite(fold(log.read()))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_once(log, batch, batch_id)
-        logged = log.latest()
-        arrived = log.scan(logged, logged.folders[-1:])
-        view.upsert(fold(with_keys_in(log.read(logged), arrived, view.keys)))
-
-    return for_each_batch(arriving, handle, log.location, trigger)
-
-
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows unless the table already has that batch; its number is saved with the rows."""
     if batch_id > table.latest().notes.get("batch_id", -1):

@@ -1,16 +1,19 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.schemas import INPUT_TABLES
+from refinery.sources.tables import Table
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -62,6 +65,14 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
         assert_rows(frame, expected.fetchall())
 
 
+def assert_plain_parquet(table: Table) -> None:
+    """Assert that reading a table is a mere scan, of files that give any Parquet reader the same rows."""
+    rows = table.read()
+    files = [file for folder in table.paths() for file in Path(folder).glob("*.parquet")]
+    assert_rows(rows, [row for file in files for row in pq.ParquetFile(file).read().to_pylist()])
+    assert not re.search("Join|Exchange", rows._jdf.queryExecution().executedPlan().toString())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

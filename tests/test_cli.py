@@ -10,11 +10,12 @@ import pytest
 
 from refinery.catalog import batch_jobs, purpose, stream_jobs
 from refinery.cli import main
+from refinery.errors import DataCheckError
 from refinery.plans import cleaning_sql, deliveries_sql, history_sql
 from refinery.plans.history import open_history
 from refinery.schemas import DATASETS
 from refinery.sources.tables import Table
-from refinery.streaming import counts
+from refinery.streaming import counts, ingest
 from tests.awkward import awkward_tables, write_export
 from tests.support import assert_matches_sql, assert_rows
 
@@ -25,7 +26,6 @@ def test_a_restored_history_takes_further_deliveries(spark, awkward_dir, tmp_pat
     main(["backup", "--out", live, "--backups", backups, "--date", "2024-01-02"], spark)
     main(["restore", "--out", restored, "--backups", backups, "--date", "2024-01-02"], spark)
     main(["deliver", "--data", awkward_dir, "--out", restored], spark)
-    main(["compact", "--out", restored], spark)
     main(["as-of", "--out", restored, "--date", "2024-01-15"], spark)
 
     assert_matches_sql(open_history(spark, live).read(), awkward_dir, history_sql.HISTORY_INITIAL_LOAD)
@@ -45,6 +45,50 @@ def test_an_export_may_spell_a_field_its_own_way(spark, awkward_dir, tmp_path):
         main(["load", *folders, "--alias", "user.joined=member_since"], spark)
 
 
+def json_review(user, day):
+    votes = {"stars": 4, "useful": 0, "funny": 0, "cool": 0}
+    return json.dumps(votes | {"user_id": user, "business_id": "b", "date": f"{day} 12:00:00"})
+
+
+def test_json_exports_and_deliveries_close_and_add_versions(spark, tmp_path):
+    def take_in(command, day, files):
+        export = write_export(tmp_path / day, files)
+        main([command, "--export", export, "--out", str(tmp_path / "out"), "--date", day], spark)
+        history = open_history(spark, tmp_path / "out").read()
+        return history.selectExpr("user_id", "num_of_user_who_reviewed", "business_name", "month(start_date)", "flag")
+
+    listing = {"business_id": "b", "stars": 4, "review_count": 1, "categories": "Tea"}
+    first = {"checkin.json": [], "user.json": [], "review.json": [json_review("ann", "2023-05-05")]}
+    first["business.json"] = [json.dumps(listing | {"name": "Old"})]
+    first["tip.json"] = [json.dumps({"business_id": "b", "compliment_count": 0})]
+    assert_rows(take_in("load", "2024-01-01", first), [("ann", 1, "Old", 1, True)])
+
+    second = first | {"reviews_2.json": [json_review("ann", "2024-01-20"), json_review("bo", "2024-01-21")]}
+    settled = [("ann", 1, "Old", 1, False), ("ann", 2, "Old", 2, True)]
+    assert_rows(take_in("merge", "2024-02-01", second), [*settled, ("bo", 2, "Old", 2, True)])
+
+    renamed = {"business.json": [json.dumps(listing | {"name": "New"})]}
+    renamed["review.json"] = [json_review("bo", "2024-02-20")]
+    settled += [("bo", 2, "Old", 2, False), ("bo", 2, "New", 3, True)]
+    for _ in range(2):
+        assert_rows(take_in("deliver-json", "2024-03-01", renamed), settled)
+    newcomer = {"review.json": [json_review("cy", "2024-03-20")]}
+    assert_rows(take_in("deliver-json", "2024-04-01", newcomer), [*settled, ("cy", 3, "New", 4, True)])
+    with pytest.raises(DataCheckError, match="files of only business, review, user"):
+        take_in("deliver-json", "2024-05-01", first)
+
+
+def test_deliver_says_how_many_rows_it_leaves_waiting(spark, awkward_dir, tmp_path, capsys):
+    def waiting_rows(*options):
+        main(["deliver", "--data", awkward_dir, "--out", str(tmp_path), *options], spark)
+        return int(capsys.readouterr().out.split("|")[-2])
+
+    main(["start", "--data", awkward_dir, "--out", str(tmp_path), "--date", "2025-01-01"], spark)
+    assert waiting_rows() == sum(len(rows) for name, rows in awkward_tables().items() if name.endswith("_updates"))
+    assert waiting_rows("--late-date", "2025-01-02") == waiting_rows() == 0
+    assert not open_history(spark, tmp_path).read().where("start_date = '2025-01-02'").isEmpty()
+
+
 def test_a_job_saves_its_result_and_side_outputs(spark, awkward_dir, tmp_path):
     main(["job", "tip_clean", "--data", awkward_dir, "--out", str(tmp_path)], spark)
     saved = {
@@ -70,13 +114,23 @@ def test_a_stream_catches_up_with_the_files_that_have_landed(spark, awkward_dir,
     assert_matches_sql(counts.tip_counts(spark, out).read(), awkward_dir, cleaning_sql.TIP_COUNT)
 
 
+def test_a_job_and_a_stream_can_share_an_output_folder(spark, awkward_dir, tmp_path):
+    out = str(tmp_path / "out")
+    for name in ("tip_1.json", "tip_2.json"):
+        # The broken line is made up for the test.
+        export = write_export(tmp_path / "export", {name: ["cut off {"]})
+        main(["stream", "json_ingest", "--source", export, "--out", out, "--once"], spark)
+        main(["job", "load_quarantine", "--data", awkward_dir, "--out", out, "--no-copy"], spark)
+    assert_rows(ingest.count_ingested(spark, out), [("tip", "tip_1.json", 0, 1), ("tip", "tip_2.json", 0, 1)])
+
+
 @pytest.mark.parametrize("name", sorted(stream_jobs().keys() - {"json_ingest"}))
 def test_every_stream_over_tables_starts_and_saves_rows(spark, awkward_dir, tmp_path, name):
     for table in Path(awkward_dir).glob("*.parquet"):
         (tmp_path / "in" / table.name).mkdir(parents=True)
         shutil.copy(table, tmp_path / "in" / table.name)
     main(["stream", name, "--source", str(tmp_path / "in"), "--out", str(tmp_path / "out"), "--once"], spark)
-    assert list(tmp_path.glob("out/*/progress/commits/0"))
+    assert list(tmp_path.glob("out/streams/*/progress/commits/0"))
     assert any(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet"))
 
 

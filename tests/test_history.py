@@ -1,6 +1,8 @@
 """Change detection, merges and type 2 histories: their edge cases, reruns and restarts."""
 
+import shutil
 from datetime import date
+from functools import partial
 
 import pytest
 from hypothesis import example, given
@@ -34,7 +36,7 @@ from refinery.sources.inputs import read_inputs
 from refinery.sources.scratch import materialize
 from refinery.sources.tables import Table
 from tests.awkward import write_tables
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_plain_parquet, assert_rows, rows_of
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
 HISTORY = "key string, time int, start_date date, end_date date, flag boolean"
@@ -74,11 +76,10 @@ LOADS = st.dictionaries(st.sampled_from([None, "", "a", "b"]), st.none() | st.in
 
 
 @search_settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(loads=st.lists(LOADS, max_size=4), max_change_folders=st.sampled_from([1, 16]))
-@example(loads=[{"a": 0, None: 0}, {"a": 1, "b": 0}, {"a": 2, "b": 1}, {"a": 3, None: 3}], max_change_folders=16)
-@example(loads=[{"a": 0, None: 0}, {"a": 1, "b": 0}, {"a": 2, "b": 1}, {"a": 3, None: 3}], max_change_folders=2)
-def test_loads_build_the_history_that_a_row_by_row_merge_builds(spark, tmp_path_factory, loads, max_change_folders):
-    table, expected = HistoryTable(spark, tmp_path_factory.mktemp("history"), ["key"], max_change_folders), []
+@given(loads=st.lists(LOADS, max_size=4))
+@example(loads=[{"a": 0, None: 0}, {"a": 1, "b": 0}, {"a": 2, "b": 1}, {"a": 3, None: 3}])
+def test_loads_build_the_history_that_a_row_by_row_merge_builds(spark, tmp_path_factory, loads):
+    table, expected = HistoryTable(spark, tmp_path_factory.mktemp("history"), ["key"]), []
     table.start(timed(spark), JAN)
     for day, load in zip((JAN, FEB, FEB, MAR), loads, strict=False):
         for key, time in load.items():
@@ -106,35 +107,32 @@ def test_unsound_periods_are_found(spark, periods):
         check_periods(spark.createDataFrame([(None, 1, *period) for period in periods], HISTORY), ["key"])
 
 
-def test_merges_write_only_their_changes_and_go_forward_in_time(spark, tmp_path):
+def test_merges_go_forward_in_time_and_an_empty_one_writes_nothing(spark, tmp_path):
     table = HistoryTable(spark, tmp_path, ["key"])
     with pytest.raises(TableNotFoundError):
         table.current()
     first_files = set(table.start(timed(spark, ("a", 1), ("b", 1)), JAN).inputFiles())
 
-    history = merge_later(table, timed(spark, ("a", 2), ("b", 1)), FEB)
-    assert first_files <= set(history.inputFiles())
-    assert spark.read.parquet(*set(history.inputFiles()) - first_files).count() == 1
+    assert set(merge_later(table, timed(spark, ("b", 1)), FEB).inputFiles()) == first_files
     with pytest.raises(ValueError, match="already at"):
         merge_later(table, timed(spark, ("a", 4)), JAN)
     with pytest.raises(ValueError, match="doesn't match"):
         merge_later(table, timed(spark, ("a", 4)).withColumn("extra", F.lit(1)), MAR)
 
 
-def test_compaction_changes_no_row_and_leaves_closed_files_alone(spark, tmp_path):
+def test_a_merged_history_is_plain_parquet_and_closed_files_are_left_alone(spark, tmp_path):
     table = HistoryTable(spark, tmp_path, ["key"])
     table.start(timed(spark, ("a", 1), ("b", 1)), JAN)
-    merge_later(table, timed(spark, ("a", 2)), FEB)
-    table.compact()
+    in_february = rows_of(merge_later(table, timed(spark, ("a", 2)), FEB))
     closed_files = set(table.read().inputFiles()) - set(table.current().inputFiles())
 
-    merged = rows_of(merge_later(table, timed(spark, ("a", 3)), MAR))
-    table.compact()
-    assert_rows(table.read(), merged)
+    merge_later(table, timed(spark, ("a", 3)), MAR)
+    assert_plain_parquet(table)
     assert closed_files and closed_files <= set(table.read().inputFiles())
     assert table.run_dates() == [JAN, FEB, MAR]
     assert_rows(as_of(table.read(), FEB), [("a", 2, FEB, MAR, False), ("b", 1, JAN, OPEN_END, True)])
-    assert_rows(table.read(among=timed(spark, ("a", 0))).select("time", "flag"), [(1, False), (2, False), (3, True)])
+    assert_rows(table.read().where("key = 'a'").select("time", "flag"), [(1, False), (2, False), (3, True)])
+    assert_rows(table.state_on(FEB)[0], in_february)
 
 
 @pytest.mark.parametrize(
@@ -147,6 +145,7 @@ def test_merging_a_full_refresh_twice_equals_merging_it_once(spark, awkward_dir,
     source = materialize(unified_refresh(spark, awkward_dir))
     for _ in range(2):
         assert_matches_sql(merge(open_history(spark, tmp_path), source, MERGE_DATE), awkward_dir, statement)
+    assert_plain_parquet(open_history(spark, tmp_path))
 
 
 @pytest.mark.parametrize(
@@ -159,10 +158,11 @@ def test_merging_a_full_refresh_twice_equals_merging_it_once(spark, awkward_dir,
     ],
 )
 def test_a_job_continues_the_saved_history_and_may_be_repeated(spark, awkward_dir, tmp_path, job, statement):
-    first_files = set(history_initial_load(spark, awkward_dir, tmp_path).inputFiles())
+    history_initial_load(spark, awkward_dir, tmp_path)
+    first_load = open_history(spark, tmp_path).fact("baseline")
     for _ in range(2):
         assert_matches_sql(job(spark, awkward_dir, tmp_path), awkward_dir, statement)
-        assert first_files <= set(open_history(spark, tmp_path).read().inputFiles())
+        assert open_history(spark, tmp_path).fact("baseline") == first_load
 
 
 def test_a_backup_taken_late_holds_the_history_of_its_own_day(spark, awkward_dir, tmp_path):
@@ -170,7 +170,7 @@ def test_a_backup_taken_late_holds_the_history_of_its_own_day(spark, awkward_dir
     summaries = history_backup_restore(spark, awkward_dir, tmp_path)
     assert_matches_sql(summaries, awkward_dir, history_sql.HISTORY_BACKUP_RESTORE)
     with pytest.raises(TableNotFoundError, match="started after"):
-        open_history(spark, tmp_path).version_on(date(2023, 12, 31))
+        open_history(spark, tmp_path).state_on(date(2023, 12, 31))
 
 
 def test_deliveries_resume_after_a_crash_and_are_applied_once(spark, awkward_dir, tmp_path, monkeypatch):
@@ -186,7 +186,9 @@ def test_deliveries_resume_after_a_crash_and_are_applied_once(spark, awkward_dir
     with pytest.raises(ZeroDivisionError):
         crashing.catch_up()
 
-    resumed = DeliveryLoader.open(spark, awkward_dir, tmp_path)
+    # The second delivery has nothing but the updates and what the first run saved.
+    updates_only = shutil.copytree(awkward_dir, tmp_path / "updates", ignore=shutil.ignore_patterns("*_raw.parquet"))
+    resumed = DeliveryLoader.open(spark, str(updates_only), tmp_path)
     assert_rows(resumed.history.read(), after_first)
     assert resumed.pending() == [second]
     resumed.catch_up()
@@ -194,7 +196,7 @@ def test_deliveries_resume_after_a_crash_and_are_applied_once(spark, awkward_dir
     assert_matches_sql(resumed.history.read(), awkward_dir, deliveries_sql.HISTORY_SCD2_DELIVERIES)
 
 
-def test_rows_under_a_date_already_passed_take_effect_with_the_next_delivery(spark, tmp_path):
+def test_rows_under_a_date_already_passed_take_effect_with_the_next_delivery(spark, tmp_path, caplog):
     def deliver(*reviews):
         sound = {"business_id": "b", "stars": 3.0, "useful": 0, "funny": 0, "cool": 0, "date": "2024-01-05 00:00:00"}
         rows = [sound | {"update_id": n, "user_id": user, "batch_date": day} for n, (user, day) in enumerate(reviews)]
@@ -205,12 +207,26 @@ def test_rows_under_a_date_already_passed_take_effect_with_the_next_delivery(spa
     history_initial_load(spark, deliver(("on time", FEB)), out)
     DeliveryLoader.open(spark, str(tmp_path), out).catch_up()
     late = [("on time", FEB), ("late row", FEB), ("late delivery", date(2024, 1, 20))]
-    assert DeliveryLoader.open(spark, deliver(*late), out).pending() == []
+    idle = DeliveryLoader.open(spark, deliver(*late), out)
+    assert (idle.pending(), idle.waiting_rows) == ([], 2) and "2 delivered rows" in caplog.text
 
     history = DeliveryLoader.open(spark, deliver(*late, ("next", MAR)), out).catch_up()
     expected = [(None, JAN), ("ontime", FEB), ("laterow", MAR), ("latedelivery", MAR), ("next", MAR)]
     assert_rows(history.select("user_id", "start_date"), expected)
 
+    data_dir = deliver(*late, ("next", MAR), ("last", JAN))
+    history = DeliveryLoader.open(spark, data_dir, out, late_date=MAR).catch_up()
+    assert_rows(history.select("user_id", "start_date"), [*expected, ("last", MAR)])
+    assert DeliveryLoader.open(spark, data_dir, out).waiting_rows == 0
+
+
+def test_a_delivery_that_would_leave_unsound_periods_is_not_published(spark, awkward_dir, tmp_path, monkeypatch):
+    loader = DeliveryLoader.open(spark, awkward_dir, tmp_path, FIRST_RUN_DATE)
+    monkeypatch.setattr(loader.history, "prepare_merge", partial(loader.history.prepare_merge, reopen=False))
+    with pytest.raises(DataCheckError, match="unsound period"):
+        loader.catch_up()
+    assert loader.history.run_dates() == [FIRST_RUN_DATE]
+
 
 def test_a_full_run_redoes_only_unfinished_tables(spark, awkward_dir, tmp_path):
     def start():

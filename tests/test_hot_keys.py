@@ -1,18 +1,25 @@
 """One key, term or row that makes up a third of the data must not end up in a single task."""
 
 import math
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from refinery.operators.history import OPEN_END
 from refinery.operators.joins import join_on, left_join_many
 from refinery.operators.terms import weigh_terms
+from refinery.plans import refresh
 from refinery.plans.analytics import rate_places
+from refinery.plans.baseline import RAW_ID, Baseline
 from refinery.plans.friends import find_circles
 from refinery.plans.integration import UnifiedParts
+from refinery.sources.inputs import Deliveries, RawData
 from refinery.sources.scratch import materialize
 from refinery.streaming.repeats import first_arrivals
 from refinery.streaming.sinks import append_rows, read_appended
+from tests.awkward import write_tables
 from tests.support import assert_rows, settings
 
 ROWS = 60_000
@@ -51,7 +58,7 @@ def test_a_join_against_an_aggregate_splits_the_hot_key(spark, hot_key):
 
 def test_a_key_with_a_third_of_the_right_rows_is_joined_by_many_tasks(spark):
     right = spark.range(ROWS, numPartitions=16).selectExpr("if(id % 3 = 0, '', string(id)) AS key", "id")
-    joined = left_join_many(right.select("key").distinct(), right, "key", slice_rows=200)
+    joined = left_join_many(right.select("key").distinct(), right, ["key"], slice_rows=200)
     assert largest_task_share(joined) < 0.1
 
 
@@ -60,7 +67,7 @@ def test_slicing_changes_no_row_of_a_left_join(spark, slice_rows):
     left = spark.createDataFrame([(key,) for key in ("hot", "hot", "one", "none", "", None)], "key string")
     keys = ["hot"] * 40 + [None] * 20 + ["one", "unused", "", ""]
     right = spark.createDataFrame([(key, n or None) for n, key in enumerate(keys)], "key string, n int")
-    assert_rows(left_join_many(left, right, "key", slice_rows), left.join(right, "key", "left"))
+    assert_rows(left_join_many(left, right, ["key"], slice_rows), left.join(right, "key", "left"))
 
 
 def test_a_join_that_cannot_split_is_refused(spark):
@@ -93,6 +100,28 @@ def test_the_unified_rows_of_a_hot_business_are_built_by_many_tasks(hot_business
     assert largest_task_share(unified) < 0.1
 
 
+@pytest.mark.parametrize("crowded", ["business_id", "user_id"])
+def test_the_delivered_rows_of_an_id_with_very_many_records_are_built_by_many_tasks(
+    spark, hot_business, tmp_path, monkeypatch, crowded
+):
+    def details(rows, key, name):
+        rows = rows.withColumns({RAW_ID: F.col(key), name: F.md5(key)})
+        return rows.withColumn(key, F.lit("1")) if key == crowded else rows
+
+    review = {"user_id": "1", "business_id": "1", "stars": 3.0, "useful": 0, "funny": 0, "cool": 0}
+    data_dir = write_tables(tmp_path, {"review_updates": [review | {"update_id": 1, "batch_date": OPEN_END}]})
+    baseline = replace(
+        Baseline.of(RawData.read(spark, data_dir)),
+        counts=hot_business.counts,
+        listings=details(hot_business.listings, "business_id", "business_name"),
+        profiles=details(hot_business.profiles, "user_id", "user_name"),
+    )
+    monkeypatch.setattr(refresh, "left_join_many", partial(left_join_many, slice_rows=200))
+    rows = refresh.Increment.of(baseline, Deliveries.read(spark, data_dir).all_on(OPEN_END)).rows()
+    assert rows.count() == (hot_business.listings if crowded == "business_id" else hot_business.profiles).count()
+    assert largest_task_share(rows) < 0.1
+
+
 def test_the_ratings_of_a_hot_business_reach_its_place_through_a_split_join(hot_business, capsys):
     places = rate_places(hot_business)
     assert [place.num_reviewers for place in places.collect()] == [ROWS]

@@ -1,17 +1,19 @@
 """Every job whose result SQL can state returns exactly that result, on realistic, awkward and empty input."""
 
 import importlib
+import itertools
 import pkgutil
 
 import pytest
 
-import refinery
+from refinery import models, plans
 from tests.support import assert_matches_sql
 
 
 def jobs_with_sql():
     """A job ``some_name`` is stated by the constant ``SOME_NAME`` of the ``*_sql`` module beside its own."""
-    for found in pkgutil.walk_packages(refinery.__path__, "refinery."):
+    listings = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (plans, models))
+    for found in itertools.chain(*listings):
         if found.name.endswith("_sql"):
             jobs = importlib.import_module(found.name.removesuffix("_sql"))
             for name, statement in vars(importlib.import_module(found.name)).items():

@@ -12,6 +12,7 @@ from refinery.errors import DataCheckError
 from refinery.plans import history_sql, loading
 from refinery.plans.etl import files_to_history
 from refinery.schemas import DATASETS
+from refinery.sources.export_layout import SKIPPED, ExportLayout
 from refinery.sources.tables import Table
 from tests.awkward import BROKEN_LINES, TRICKY_LINES, awkward_tables, write_export
 from tests.plain_json import JSON_TYPES, as_object, judge, judged_lines
@@ -35,19 +36,46 @@ def test_every_line_is_loaded_skipped_or_quarantined(spark, tmp_path, dataset):
 
 
 def test_a_file_is_found_by_its_name_or_its_subfolder(spark, tmp_path):
-    tips = ["tip.json", "site_tip[12].json", "tip_by_user.json/0.txt", "tip/user_3.json"]
-    others = ["multiple.json", "tips.json", "user_tip.json", "user/tip.json"]
-    export = write_export(tmp_path / "tip" / "export", {name: [json.dumps({"text": name})] for name in tips + others})
+    tips = ["tip.json", "site_tip[12].json", "tips_2.json", "Tip_3.json/0.txt", "tip/user_3.json"]
+    files = {name: [json.dumps({"text": name})] for name in [*tips, "Businesses.json", "user/tip.json", "_SUCCESS"]}
+    export = write_export(tmp_path / "tip" / "export", files)
 
     loaded = loading.load_dataset(spark, export, "tip", str(tmp_path / "out"))
 
     assert_rows(loaded.rows.select("text"), [(name,) for name in tips])
-    files = ["tip.json", "site_tip[12].json", "tip_by_user.json", "user_3.json"]
-    assert_rows(loaded.ledger.select("file_name"), [(name,) for name in files])
+    assert_rows(loaded.ledger.select("file_name"), [(name,) for name in [*tips[:3], "Tip_3.json", "user_3.json"]])
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         loading.load_dataset(spark, export, "review", str(tmp_path / "out"))
 
 
+def test_a_file_of_unclear_dataset_stops_the_load_until_it_is_assigned_or_skipped(spark, tmp_path):
+    names = ["review_1.json", "user_review_4.json", "multiple.json"]
+    export = write_export(tmp_path / "export", {name: [json.dumps({"text": name})] for name in names})
+    with pytest.raises(DataCheckError, match="multiple.json is unclaimed, user_review_4.json is ambiguous"):
+        loading.load_dataset(spark, export, "review", str(tmp_path / "out"))
+
+    layout = ExportLayout({"user_review_*": "review", "multiple.json": SKIPPED})
+    loaded = loading.load_dataset(spark, export, "review", str(tmp_path / "out"), layout)
+    assert_rows(loaded.rows.select("text"), [(name,) for name in names[:2]])
+
+
+def test_columns_that_no_line_fills_are_reported(spark, tmp_path, caplog):
+    export = write_export(tmp_path / "export", {"checkin.json": ['{"business_id": "b", "Date": "today"}', "{}"]})
+    assert loading.load_dataset(spark, export, "checkin", str(tmp_path / "out")).empty_columns == ["date"]
+    assert "no checkin record has a value for date" in caplog.text
+
+
+@pytest.mark.parametrize("spoil", [lambda rows: rows.offset(1), lambda rows: rows.union(rows.limit(1))])
+def test_a_combined_table_that_lost_or_gained_a_row_fails(spark, awkward_dir, tmp_path, monkeypatch, spoil):
+    combine = loading.loaded_rows
+    monkeypatch.setattr(loading, "loaded_rows", lambda *args: spoil(combine(*args)))
+    export = write_export(tmp_path / "export", {"tip_1.json": ["{}"], "tip_2.json": ["{}"]})
+    with pytest.raises(DataCheckError, match="lost or added"):
+        loading.load_dataset(spark, export, "tip", str(tmp_path / "out"))
+    with pytest.raises(DataCheckError, match="lost or added"):
+        loading.load_row_conservation(spark, awkward_dir)
+
+
 def test_a_very_long_line_stays_whole(spark, tmp_path):
     visits = ", ".join(["2020-01-01 10:00:00"] * 1_100_000)
     export = write_export(tmp_path, {"checkin/1.json": [json.dumps({"business_id": "b", "date": visits})]})
@@ -83,7 +111,7 @@ def test_a_ledger_that_does_not_add_up_fails(spark, counts):
 def test_a_ledger_that_lacks_a_line_that_was_read_fails(spark):
     parsed = spark.createDataFrame([("tip", "1.json", "loaded")], "dataset string, file_name string, outcome string")
     with pytest.raises(DataCheckError, match="2 lines were read"):
-        loading.check_ledger(loading.account_for_lines(parsed), lines_read=2)
+        loading.check_ledger(loading.account_for_lines(parsed, {"tip": parsed}), lines_read=2)
 
 
 def test_census_counts_fields_by_json_type(spark, data_dir):

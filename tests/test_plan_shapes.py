@@ -1,41 +1,27 @@
 """Properties of the physical plans that cost nothing on small tables but decide the cost on large ones."""
 
 import re
-from collections import Counter
 
 import pytest
 
 from refinery.plans.audits import merge_key_check, orphan_report
 from refinery.plans.cleaning import review_quality_report, reviewed_user_count
 from refinery.plans.estimates import approx_numeric_quantiles, approx_reviewer_counts
-from refinery.plans.integration import unified_table
+from refinery.plans.integration import unified_table, unify
+from refinery.sources.inputs import RawData
 from tests.support import settings
 
 
-def without_subqueries(plan):
-    """The lines of a printed plan, without the plans nested below its ``Subquery`` nodes."""
-    kept, subquery_depth = [], None
-    for line in plan.splitlines():
-        node = line.lstrip(" :+-")
-        depth = len(line) - len(node)
-        # The headings of a nested plan may be printed no deeper than the node that it belongs to.
-        is_nested_heading = node.startswith("==") and not line.startswith("+- ==")
-        if subquery_depth is None or (depth <= subquery_depth and not is_nested_heading):
-            subquery_depth = depth if node.startswith("Subquery") else None
-            kept.append(line)
-    return "\n".join(kept)
-
-
 @pytest.fixture
 def final_plan(spark, sample_dir, capsys):
-    """Runs a job and gives the plan that adaptive execution ended with, apart from its scalar subqueries."""
+    """Runs a job and gives the plan that adaptive execution ended with, subqueries included."""
 
     def run(job):
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             rows = job(spark, sample_dir)
             rows.collect()
             rows.explain()
-        return without_subqueries(capsys.readouterr().out).partition("== Initial Plan ==")[0]
+        return capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0]
 
     return run
 
@@ -56,9 +42,24 @@ def test_a_job_that_needs_no_review_text_reads_none(final_plan, job):
     assert scans and not any("text:" in columns for columns in scans)
 
 
-def test_both_halves_of_the_unified_table_share_their_scans(final_plan):
+def test_the_unified_table_reads_review_text_once_and_gathers_nothing_in_one_task(final_plan):
     plan = final_plan(unified_table)
-    scans = Counter(re.findall(r"(\w+)_raw\.parquet", plan))
-    assert scans == {"business": 1, "checkin": 1, "tip": 1, "user": 1, "review": 2}
     assert len(re.findall(r"review_raw\.parquet.*ReadSchema: .*text:", plan)) == 1
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Subquery|Python", plan)
+
+
+def test_all_parts_of_the_unified_table_share_their_scans(spark, sample_dir):
+    # A final plan omits the stages whose result was empty, so the rows are counted as they are really read.
+    def counted(rows, seen):
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    raw = vars(RawData.read(spark, sample_dir))
+    seen = {name: spark.sparkContext.accumulator(0) for name in raw}
+    unify(RawData(**{name: counted(rows, seen[name]) for name, rows in raw.items()})).collect()
+    scans = {name: seen[name].value / rows.count() for name, rows in raw.items()}
+    assert scans == {"business": 1, "checkin": 1, "tip": 1, "user": 1, "review": 2}

@@ -1,6 +1,7 @@
 """Streams end with the batch results, across restarts and with a batch that is processed twice."""
 
 import json
+import shutil
 from collections import Counter
 from datetime import date
 from functools import partial
@@ -11,11 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from refinery.catalog import stream_jobs
 from refinery.functions.times import utc_day
 from refinery.plans import cleaning_sql, integration_sql, listings_sql, refresh_sql
 from refinery.plans.flattening import checkin_events
 from refinery.plans.history import FIRST_RUN_DATE
 from refinery.schemas import DATASETS
+from refinery.sources.export_layout import SKIPPED, ExportLayout
 from refinery.sources.inputs import read_input, watch_input
 from refinery.sources.tables import Table
 from refinery.streaming import counts, ingest, listings, reviews
@@ -78,7 +81,7 @@ def test_tip_counts(spark, awkward_dir, out_dir, feed):
 
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, out_dir, feed):
     feed(awkward_dir, "tip_raw", counts.keep_tip_counts, crash=False)
-    assert list(Path(out_dir).glob("tip_count/progress/state/**/*.changelog"))
+    assert list(Path(out_dir).glob("streams/tip_count/progress/state/**/*.changelog"))
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
@@ -126,7 +129,7 @@ def test_enrichment_keeps_unmatched_rows_and_multiplies_conflicts(spark, tmp_pat
     )
     rows = [{"business_id": "b-1", "user_id": "u_1"}, {"business_id": "--"}, {}, {"business_id": "b1", "cool": -1}]
     feed(delivered_reviews(tmp_path, *rows), "review_updates", enrich, crash=False)
-    enriched = reviews.read_enriched_reviews(spark, out_dir).select("update_id", "business_name", "user_name")
+    enriched = reviews.enriched_reviews(spark, out_dir).read().select("update_id", "business_name", "user_name")
     assert_rows(enriched, [(0, "Old", "Una"), (0, "New", "Una"), (1, "Blank", None), (2, None, None)])
 
 
@@ -148,3 +151,35 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path, out_dir, crash_after
             outcomes = Counter(outcome for outcome, _ in judged[name])
             expected.append((dataset, name, outcomes["loaded"], outcomes["not_an_object"] + outcomes["wrong_type"]))
     assert_rows(ingest.count_ingested(spark, out_dir), expected)
+
+
+def test_a_landed_file_is_loaded_skipped_on_request_or_listed_as_stray(spark, tmp_path, out_dir):
+    names = ["Reviews_2.json", "user_review_4.json", "photo.json", "notes.txt", "remarks.json"]
+    export = write_export(tmp_path / "export", dict.fromkeys(names, ["{}", "{}"]))
+    layout = ExportLayout({"*.txt": SKIPPED, "remarks*": "tip"})
+    ingest.ingest_files(spark, export, out_dir, UNTIL_CAUGHT_UP, layout).awaitTermination()
+    assert_rows(ingest.count_ingested(spark, out_dir), [("review", names[0], 2, 0), ("tip", names[4], 2, 0)])
+    stray = ingest.ingested(spark, out_dir, ingest.STRAY_FILES).read()
+    assert_rows(stray, [("user_review_4.json", "ambiguous", 2), ("photo.json", "unclaimed", 2)])
+
+
+@pytest.mark.parametrize("name", ["pair_summary", "business_history", "review_enrich"])
+def test_a_batch_of_one_row_opens_one_bucket_of_each_table(spark, sample_dir, tmp_path, out_dir, monkeypatch, name):
+    updates = "business_updates" if name == "business_history" else "review_updates"
+    landed = tmp_path / f"{updates}.parquet"
+    landed.mkdir()
+    for table in Path(sample_dir).glob("*_raw.parquet"):
+        shutil.copy(table, tmp_path)
+    rows = pq.read_table(Path(sample_dir, landed.name))
+
+    def land(number):
+        pq.write_table(rows.slice(number, 1), landed / f"{number}.parquet")
+        query = stream_jobs()[name](spark, str(tmp_path), out_dir, UNTIL_CAUGHT_UP)
+        query.awaitTermination()
+        return query
+
+    land(0)
+    scan, opened = Table.scan, []
+    monkeypatch.setattr(Table, "scan", lambda *args: opened.append(len(args[-1])) or scan(*args))
+    assert sum(progress.numInputRows for progress in land(1).recentProgress) < 10
+    assert set(opened) == {1}

@@ -15,7 +15,7 @@ from refinery.sources.inputs import read_input
 from refinery.sources.scratch import materialize, shared_root
 from refinery.sources.sorted_files import check_order, export_sorted, key_runs
 from refinery.sources.tables import KeyedTable, Table
-from tests.support import assert_rows, settings
+from tests.support import assert_plain_parquet, assert_rows, settings
 
 DAY = date(2024, 1, 1)
 
@@ -63,23 +63,34 @@ def test_append_adds_rows_of_the_same_shape_only(spark, tmp_path):
         table.append(spark.range(1))
 
 
-def test_upserts_replace_all_rows_of_their_keys_and_get_folded(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, ["key"], max_patches=2), []
+def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path):
+    expected = []
     batches = [[("a", 1), ("a", 2), (None, 1), ("b", 1)], [("a", 3)], []]
     batches += [[(None, 4), (None, 5)], [("c", 6)], [("c", 6)]]
-    for batch in batches:
+    for buckets, batch in enumerate(batches, start=2):
+        table = KeyedTable(spark, tmp_path, ["key"], buckets)
         table.upsert(pairs(spark, *batch))
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
         assert_rows(table.read(), expected)
-        assert len(table.latest().folders) <= 3
+        assert_plain_parquet(table)
+        assert len(table.paths()) <= 2
+
+
+def test_a_few_keys_are_read_and_replaced_without_the_other_buckets(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=10)
+    table.overwrite(pairs(spark, *((str(n), n) for n in range(200))))
+    before = set(table.paths())
+    assert len(table.read_buckets_of(pairs(spark, ("7", 0))).inputFiles()) == 1
+    table.upsert(pairs(spark, ("7", 0)))
+    assert len(before) == 10 and len(before & set(table.paths())) == 9
 
 
 def test_a_backup_outlives_later_changes_and_is_never_replaced(spark, tmp_path):
     table, backups = Table(spark, tmp_path / "table"), tmp_path / "backups"
     table.overwrite(pairs(spark, ("a", None), (None, 1)), origin="first")
-    assert back_up(table, backups, DAY)
+    assert back_up(table.read(), table.latest().notes, backups, DAY)
     table.overwrite(pairs(spark, ("b", 2)))
-    assert not back_up(table, backups, DAY)
+    assert not back_up(table.read(), {}, backups, DAY)
 
     target = Table(spark, tmp_path / "restored")
     assert_rows(restore(target, backups, DAY), [("a", None), (None, 1)])
@@ -93,7 +104,7 @@ def test_unfinished_and_altered_backups_are_not_restored(spark, tmp_path):
     with pytest.raises(TableNotFoundError):
         restore(target, backups, DAY)
 
-    assert back_up(table, backups, DAY)
+    assert back_up(table.read(), {}, backups, DAY)
     pairs(spark, ("a", 2)).write.parquet(f"{backup.location}/{backup.latest().folders[0]}", mode="overwrite")
     with pytest.raises(DataCheckError):
         restore(target, backups, DAY)
