@@ -12,8 +12,7 @@ from refinery.schemas import DATASETS, TEXT, record
 from refinery.session import run_together
 from refinery.sources.export_layout import AMBIGUOUS, UNCLAIMED, ExportLayout
 from refinery.sources.json_lines import bad_lines, loaded_rows, parse_lines, watch_lines, without_good_text
-from refinery.sources.tables import Table
-from refinery.streaming.sinks import Trigger, append_once, for_each_batch, stream_folder
+from refinery.streaming.sinks import BatchTable, Trigger, for_each_batch, stream_folder
 
 logger = logging.getLogger(__name__)
 
@@ -42,16 +41,16 @@ def ingest_batch(lines: DataFrame, batch_id: int, out_dir: str, layout: ExportLa
         logger.warning("%s is %s and wasn't loaded; see the table %s", example.file_name, example.dataset, STRAY_FILES)
         files = stray.groupBy("file_name", F.col("dataset").alias("reason"))
         shares[STRAY_FILES] = files.agg(F.count("*").alias("num_lines"))
-    appends = (partial(append_once, ingested(spark, out_dir, name), rows, batch_id) for name, rows in shares.items())
+    appends = (partial(ingested(spark, out_dir, name).append_once, rows, batch_id) for name, rows in shares.items())
     try:
         run_together(spark, *appends)
     finally:
         parsed.unpersist()
 
 
-def ingested(spark: SparkSession, out_dir: str, name: str) -> Table:
+def ingested(spark: SparkSession, out_dir: str, name: str) -> BatchTable:
     """The table of one dataset, the quarantine, or the list of stray files."""
-    return Table(spark, stream_folder(out_dir, f"ingested/{name}"))
+    return BatchTable(spark, stream_folder(out_dir, f"ingested/{name}"))
 
 
 def count_ingested(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from refinery.plans.integration import PAIR, summarise_pairs
 from refinery.sources.tables import KeyedTable, Table
 from refinery.streaming.repeats import combine_copies, first_arrivals
 from refinery.streaming.sinks import (
+    BatchTable,
     Trigger,
-    append_once,
     append_rows,
     for_each_batch,
     read_appended,
@@ -54,16 +54,16 @@ def enrich_arriving_reviews(
         rows = arrived
         for lookup in lookups:
             rows = left_join_many(rows, lookup.read_buckets_of(arrived), lookup.keys)
-        append_once(enriched, rows, batch_id)
+        enriched.append_once(rows, batch_id)
 
     valid = valid_reviews(delivered_reviews, "update_id")
     columns = ["update_id", "review_id", *PAIR, "stars", "review_date"]
     return for_each_batch(valid.select(*columns), enrich_batch, enriched.location, trigger)
 
 
-def enriched_reviews(spark: SparkSession, out_dir: str) -> Table:
+def enriched_reviews(spark: SparkSession, out_dir: str) -> BatchTable:
     """The table that ``enrich_arriving_reviews`` appends to."""
-    return Table(spark, stream_folder(out_dir, "review_enriched"))
+    return BatchTable(spark, stream_folder(out_dir, "review_enriched"))
 
 
 def pair_summaries(spark: SparkSession, out_dir: str) -> KeyedTable:

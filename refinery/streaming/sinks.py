@@ -5,6 +5,7 @@ get out of step. ``trigger`` holds the arguments of ``DataStreamWriter.trigger``
 ``{"availableNow": True}``; without it a batch starts whenever there is new input.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from refinery.session import default_settings
-from refinery.sources.tables import KeyedTable, Table
+from refinery.sources.files import Folder
+from refinery.sources.tables import KeyedTable
 
 Trigger = Mapping[str, Any] | None
 
@@ -55,10 +57,28 @@ def upsert_totals(totals: DataFrame, table: KeyedTable, trigger: Trigger) -> Str
     return for_each_batch(totals, lambda changed, _: table.upsert(changed), table.location, trigger)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows unless the table already has that batch; its number is saved with the rows."""
-    if batch_id > table.latest().notes.get("batch_id", -1):
-        table.append(rows, batch_id=batch_id)
+class BatchTable:
+    """A Parquet folder to which a stream adds one subfolder per batch, each wholly and only once."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location
+        self._batches = Folder(spark, f"{location}/rows")
+
+    def exists(self) -> bool:
+        """Whether any batch has been added."""
+        return any(not name.startswith("_") for name in self._batches.names())
+
+    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch unless it is there. It is written under a name that readers overlook, and then renamed."""
+        name, draft = f"{batch_id:010d}", f"_draft-{uuid.uuid4().hex}"
+        if not self._batches.has(name):
+            rows.write.parquet(f"{self.location}/rows/{draft}")
+            self._batches.move(draft, name)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.spark.read.parquet(f"{self.location}/rows", recursiveFileLookup=True)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, location: str, trigger: Trigger) -> StreamingQuery:

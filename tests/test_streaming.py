@@ -19,10 +19,11 @@ from refinery.plans.flattening import checkin_events
 from refinery.plans.history import FIRST_RUN_DATE
 from refinery.schemas import DATASETS
 from refinery.sources.export_layout import SKIPPED, ExportLayout
+from refinery.sources.files import Folder
 from refinery.sources.inputs import read_input, watch_input
 from refinery.sources.tables import Table
 from refinery.streaming import counts, ingest, listings, reviews
-from refinery.streaming.sinks import STATE_SETTINGS
+from refinery.streaming.sinks import STATE_SETTINGS, BatchTable
 from tests.awkward import BROKEN_LINES, TRICKY_LINES, write_export, write_tables
 from tests.plain_json import judge
 from tests.support import assert_matches_sql, assert_rows
@@ -37,16 +38,19 @@ def out_dir(tmp_path):
 
 @pytest.fixture
 def crash_after_saving(monkeypatch):
-    """Runs a stream that dies right after publishing a table version, before Spark notes the batch as done."""
-    publish = Table.publish
+    """Runs a stream that dies right after its rows became visible, before Spark notes the batch as done."""
 
-    def publish_and_die(table, version):
-        publish(table, version)
-        raise OSError("made-up crash")
+    def and_die(save):
+        def save_and_die(*args):
+            save(*args)
+            raise OSError("made-up crash")
+
+        return save_and_die
 
     def run(start):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(Table, "publish", publish_and_die)
+            patch.setattr(Table, "publish", and_die(Table.publish))
+            patch.setattr(BatchTable, "append_once", and_die(BatchTable.append_once))
             start().awaitTermination()
 
     return run
@@ -74,6 +78,17 @@ def test_each_clean_review_is_appended_once(spark, awkward_dir, out_dir, feed):
     assert_matches_sql(reviews.read_clean_reviews(spark, out_dir), awkward_dir, cleaning_sql.REVIEW_CLEAN)
 
 
+def test_a_batch_whose_write_failed_is_not_seen_and_can_be_added_again(spark, out_dir, monkeypatch):
+    table = BatchTable(spark, out_dir)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move", lambda *names: 1 / 0)
+        table.append_once(spark.range(2), 0)
+    assert not table.exists()
+    for _ in range(2):
+        table.append_once(spark.range(2), 0)
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_tip_counts(spark, awkward_dir, out_dir, feed):
     feed(awkward_dir, "tip_raw", counts.keep_tip_counts)
     assert_matches_sql(counts.tip_counts(spark, out_dir).read(), awkward_dir, cleaning_sql.TIP_COUNT)
@@ -128,7 +143,7 @@ def test_enrichment_keeps_unmatched_rows_and_multiplies_conflicts(spark, tmp_pat
         users=spark.createDataFrame([("u1", "Una")] * 2, "user_id string, user_name string"),
     )
     rows = [{"business_id": "b-1", "user_id": "u_1"}, {"business_id": "--"}, {}, {"business_id": "b1", "cool": -1}]
-    feed(delivered_reviews(tmp_path, *rows), "review_updates", enrich, crash=False)
+    feed(delivered_reviews(tmp_path, *rows), "review_updates", enrich)
     enriched = reviews.enriched_reviews(spark, out_dir).read().select("update_id", "business_name", "user_name")
     assert_rows(enriched, [(0, "Old", "Una"), (0, "New", "Una"), (1, "Blank", None), (2, None, None)])
 
