@@ -18,6 +18,11 @@ def document_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64("text").alias("digest")]
 
 
+def in_fixed_order(keyed: DataFrame) -> DataFrame:
+    """Sort partitions by ``document_key``, so that a retried task batches its rows as before and sends the same."""
+    return keyed.sortWithinPartitions(*DOCUMENT_KEY)
+
+
 def word_count(text: Column | str) -> Column:
     """How many runs of characters other than ASCII white space a text has; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

@@ -33,12 +33,13 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes.view(np.uint64) >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
 
 
-def pack(bucket: np.ndarray, **fields: np.ndarray) -> dict[str, pa.Array]:
-    """Columns with a row per distinct ``bucket``, which must ascend, and each field's entries as one binary."""
-    starts = np.flatnonzero(run_heads(bucket))
+def pack(bucket: np.ndarray, **fields: np.ndarray) -> pa.Table:
+    """A row per distinct ``bucket``, ascending, with each field's entries as one binary. Entries keep their order."""
+    order = np.argsort(bucket, kind="stable")
+    starts = np.flatnonzero(run_heads(bucket[order]))
     bounds = np.append(starts, len(bucket))
-    packed = {name: binary_array(values, bounds * values[:1].nbytes) for name, values in fields.items()}
-    return {"bucket": pa.array(bucket[starts].astype(np.int32)), **packed}
+    packed = {name: binary_array(values[order], bounds * values[:1].nbytes) for name, values in fields.items()}
+    return pa.table({"bucket": bucket[order[starts]].astype(np.int32), **packed})
 
 
 def unpack(rows: pa.Table, field: str, dtype: np.typing.DTypeLike) -> np.ndarray:

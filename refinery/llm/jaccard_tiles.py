@@ -2,7 +2,7 @@
 
 Size bands alone would leave a quadratic number of pairs, so tiles are also cut by the prefix filter (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). With all shingles ordered from rare to frequent,
-two similar sets must share one of the first few of each. Every shared shingle has an *anchor*, the least set that
+two similar sets must share one of the first few of each. Every shared shingle has an *anchor*, the first set that
 holds it, and a set joins the tiles of the anchors of its first shingles. The hundreds of shingles that near copies
 share thus lead to a handful of tiles, and a text that is mostly its own joins none, whatever boilerplate it has.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.arrays import binary_array, byte_lengths, run_heads, sized_slices
-from refinery.llm.documents import DOCUMENT_KEY
+from refinery.llm.documents import DOCUMENT_KEY, in_fixed_order
 from refinery.llm.exchange import bucket_count, bucket_of, pack, per_bucket, settle, unpack
 from refinery.llm.shingles import Similarity, set_digest
 from refinery.operators.joins import join_on
@@ -24,9 +24,8 @@ from refinery.operators.joins import join_on
 # Bounds the list that tasks are sent. A common shingle beyond it is counted like any other, only less evenly.
 MAX_COMMON_SHINGLES = 1 << 19
 
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES, _SLICE_ROWS = 1 << 23, 1 << 16
 _FREQUENT_IN_SLICE = 8
-_HOLDER = np.dtype([("key", "<i8"), ("rest", "<i8"), ("postings", "<i4")])
 _SURVEY = "doc_id long, id long, digest long, n_shingles long, set_id binary, shingle long, sets long, anchor long"
 
 
@@ -61,7 +60,7 @@ def seat_in_tiles(
     sets = members.where(F.col("set_id").isNotNull()).groupBy("set_id")
     sets = sets.agg(F.min(F.struct(*DOCUMENT_KEY, "n_shingles")).alias("first")).select("set_id", "first.*")
     shared = _shared_shingles(texts, members, frequent, similarity, task_shingles)
-    seats = settle(_banded(_prefix_anchors(shared, sets, similarity), similarity))
+    seats = settle(_banded(_prefix_anchors(shared, similarity).join(sets, "set_id"), similarity))
 
     load = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / task_shingles)
     tiles = seats.groupBy("tile").agg(
@@ -74,7 +73,7 @@ def seat_in_tiles(
 
 def _shingled(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
     for batch in batches:
-        for some in sized_slices(byte_lengths(batch["text"]), _SLICE_BYTES):
+        for some in sized_slices(byte_lengths(batch["text"]) + _SLICE_BYTES // _SLICE_ROWS, _SLICE_BYTES):
             sets = [similarity.shingles(text) for text in batch["text"][some].to_pylist()]
             yield batch[some], sets, [set_digest(one) for one in sets]
 
@@ -82,7 +81,7 @@ def _shingled(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iter
 def _postings(sets: list[np.ndarray], digests: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shingles of the distinct sets, the number of each one's set, and the sets' digests as two integers."""
     distinct = {digest: one for digest, one in zip(digests, sets, strict=True) if digest}
-    owners = np.repeat(np.arange(len(distinct), dtype=np.int32), [len(one) for one in distinct.values()])
+    owners = np.repeat(np.arange(len(distinct), dtype=np.uint16), [len(one) for one in distinct.values()])
     halves = np.frombuffer(b"".join(distinct), "<i8").reshape(-1, 2)
     return np.concatenate([np.empty(0, np.uint64), *distinct.values()]).view(np.int64), owners, halves
 
@@ -99,7 +98,10 @@ def _frequent_shingles(sets: list[np.ndarray], digests: list[bytes | None]) -> p
 def _shared_shingles(
     texts: DataFrame, members: DataFrame, frequent: DataFrame, similarity: Similarity, task_shingles: int
 ) -> DataFrame:
-    """How many ``shingles`` of each ``set_id`` have a certain ``frequency`` above 1 and a certain ``anchor``.
+    """How many ``shingles`` of each ``holder`` have a certain ``frequency`` above 1 and a certain ``anchor``.
+
+    A holder is a set within a slice of the texts, so a posting names it in two bytes. Each has one more row, without
+    frequency, that gives its ``set_id`` and all its ``shingles``.
 
     Within a bucket, shingles are told apart by 32 bits. A collision makes two of them look like one more frequent
     shingle to all sets alike, which can add a seat but never lose one. A shingle common enough to overfill its bucket
@@ -114,69 +116,72 @@ def _shared_shingles(
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = pd.Index(common_shingles)
-        for _, sets, digests in _shingled(batches, similarity):
-            shingles, owners, halves = _postings(sets, digests)
-            # The lowest codes are the places in the common list.
-            places = listed.get_indexer(shingles)
-            codes = np.where(places >= 0, places, np.maximum(shingles & 0xFFFFFFFF, len(listed))).astype(np.uint32)
-            bucket = bucket_of(np.where(places >= 0, halves[owners, 0], shingles), buckets)
-            order = np.argsort(bucket, kind="stable")
-            bucket, owners = bucket[order], owners[order]
-            starts = np.flatnonzero(run_heads(bucket, owners))
-            holders = np.rec.fromarrays([*halves[owners[starts]].T, np.diff(starts, append=len(order))], _HOLDER)
-            yield pa.record_batch(pack(bucket, codes=codes[order]) | pack(bucket[starts], holders=holders))
+        for rows, sets, digests in _shingled(batches, similarity):
+            packed = _packed(*_postings(sets, digests), listed, buckets)
+            yield from packed.append_column("first", pa.repeat(rows["number"][0], len(packed))).to_batches()
 
     def count(rows: pa.Table) -> pa.Table:
-        codes, owners, halves = _sorted_postings(unpack(rows, "codes", np.uint32), unpack(rows, "holders", _HOLDER))
-        starts = np.flatnonzero(run_heads(codes))
-        counts = np.diff(starts, append=len(codes))
-        frequencies, anchors = counts.copy(), halves[owners[starts], 0]
-        listed = codes[starts][codes[starts] < len(common_sets)]
-        frequencies[: len(listed)], anchors[: len(listed)] = postings + common_sets[listed], common_anchors[listed]
-        shared = frequencies > 1
-        held = pa.table(
-            {
-                "owner": owners[np.repeat(shared, counts)],
-                "frequency": np.repeat(frequencies[shared], counts[shared]),
-                "anchor": np.repeat(anchors[shared], counts[shared]),
-            }
-        )
-        classes = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
-        set_ids = binary_array(halves[classes["owner"].to_numpy()], np.arange(len(classes) + 1) * 16)
-        return classes.drop_columns("owner").rename_columns({"count_all": "shingles"}).append_column("set_id", set_ids)
-
-    packed = texts.select("text").mapInArrow(scatter, "bucket int, codes binary, holders binary")
-    return per_bucket(packed, count, "frequency long, anchor long, shingles long, set_id binary")
-
-
-def _sorted_postings(codes: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A bucket's postings by code and then set, in the form of ``_postings``. A set that came twice counts once."""
-    order = np.lexsort([holders["rest"], holders["key"]])
-    distinct = order[run_heads(holders["key"][order], holders["rest"][order])]
-    numbers = np.full(len(holders), -1, np.int32)
-    numbers[distinct] = np.arange(len(distinct))
-    owners = np.repeat(numbers, holders["postings"])
-    postings = (codes.astype(np.uint64) << 32 | owners.view(np.uint32))[owners >= 0]
-    postings.sort()
-    halves = np.column_stack([holders["key"][distinct], holders["rest"][distinct]])
-    return (postings >> 32).astype(np.uint32), postings.astype(np.int32), halves
-
-
-def _prefix_anchors(shared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The anchors of the shingles that could be the rarest which a set shares with a partner.
+        both = [_count_shared(rows, postings + common_sets, common_anchors), _list_holders(rows)]
+        return pa.concat_tables(both, promote_options="default")
+
+    numbered = in_fixed_order(texts).select("text", F.monotonically_increasing_id().alias("number"))
+    packed = numbered.mapInArrow(scatter, "bucket int, codes binary, owners binary, holders binary, first long")
+    return per_bucket(packed, count, "holder long, frequency long, anchor long, shingles long, set_id binary")
+
+
+def _packed(shingles: np.ndarray, owners: np.ndarray, halves: np.ndarray, common: pd.Index, buckets: int) -> pa.Table:
+    """A slice's postings and holders in their buckets. The lowest codes are the places in the ``common`` list."""
+    places = common.get_indexer(shingles)
+    codes = np.where(places >= 0, places, np.maximum(shingles & 0xFFFFFFFF, len(common))).astype(np.uint32)
+    homes = bucket_of(halves[:, 0], buckets)
+    bucket = np.where(places >= 0, homes[owners], bucket_of(shingles, buckets))
+    holders = np.column_stack([np.arange(len(halves)), np.bincount(owners), halves])
+    both = [pack(bucket, codes=codes, owners=owners), pack(homes, holders=holders)]
+    return pa.concat_tables(both, promote_options="default")
+
+
+def _count_shared(rows: pa.Table, common_frequencies: np.ndarray, common_anchors: np.ndarray) -> pa.Table:
+    holders = np.repeat(rows["first"].to_numpy(), byte_lengths(rows["owners"]) // 2) + unpack(rows, "owners", np.uint16)
+    # Sorting codes with their places attached is much faster than asking for the order.
+    keyed = np.sort(unpack(rows, "codes", np.uint32).astype(np.uint64) << 32 | np.arange(len(holders), dtype=np.uint64))
+    codes, holders = keyed >> 32, holders[keyed.astype(np.uint32)]
+    starts = np.flatnonzero(run_heads(codes))
+    counts = np.diff(starts, append=len(codes))
+    frequencies, anchors = counts.copy(), np.minimum.reduceat(holders, starts)
+    listed = codes[starts][codes[starts] < len(common_anchors)]
+    frequencies[: len(listed)], anchors[: len(listed)] = common_frequencies[listed], common_anchors[listed]
+    shared = frequencies > 1
+    held = pa.table(
+        {
+            "holder": holders[np.repeat(shared, counts)],
+            "frequency": np.repeat(frequencies[shared], counts[shared]),
+            "anchor": np.repeat(anchors[shared], counts[shared]),
+        }
+    )
+    classes = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
+    return classes.rename_columns({"count_all": "shingles"})
+
+
+def _list_holders(rows: pa.Table) -> pa.Table:
+    holders = unpack(rows, "holders", np.int64).reshape(-1, 4)
+    numbers = np.repeat(rows["first"].to_numpy(), byte_lengths(rows["holders"]) // 32) + holders[:, 0]
+    set_ids = binary_array(holders[:, 2:], np.arange(len(holders) + 1) * 16)
+    return pa.table({"holder": numbers, "shingles": holders[:, 1], "set_id": set_ids})
+
+
+def _prefix_anchors(shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``set_id`` with the anchors of the shingles that could be the rarest which it shares with a partner.
 
     From that shingle on, a set must still have a whole overlap's worth left. The overlap is a larger part of the
     smaller set of a pair, which is what ``indexed`` asks for.
     """
-    threshold = similarity.threshold
-    of_smaller = 2 * threshold / (1 + threshold)
-    from_the_end = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("anchor"))
-    tails = shared.withColumn("tail", F.sum("shingles").over(from_the_end))
-    anchors = tails.groupBy("set_id", "anchor").agg(F.max("tail").alias("tail")).join(sets, "set_id")
-    probing, indexed = (
-        F.col("tail") * share.denominator >= F.col("n_shingles") * share.numerator for share in (threshold, of_smaller)
-    )
-    return anchors.where(probing).withColumn("indexed", indexed)
+    from_the_end = Window.partitionBy("holder").orderBy(F.desc_nulls_first("frequency"), F.desc("anchor"))
+    set_id, size = (F.first(name).over(from_the_end) for name in ("set_id", "shingles"))
+    tail = F.sum("shingles").over(from_the_end) - size
+    shares = {"probing": similarity.threshold, "indexed": 2 * similarity.threshold / (1 + similarity.threshold)}
+    enough = ((tail * share.denominator >= size * share.numerator).alias(name) for name, share in shares.items())
+    prefixes = shared.select(set_id.alias("set_id"), "anchor", *enough).where("probing")
+    return prefixes.groupBy("set_id", "anchor").agg(F.max("indexed").alias("indexed"))
 
 
 def _banded(anchors: DataFrame, similarity: Similarity) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm.arrays import binary_array, byte_lengths, byte_view, list_view, offsets_of, run_heads, sized_slices
-from refinery.llm.documents import DOCUMENT_KEY, document_key, restore_row, whole_row
+from refinery.llm.documents import DOCUMENT_KEY, document_key, in_fixed_order, restore_row, whole_row
 from refinery.llm.exchange import bucket_count, bucket_of, pack, per_bucket, settle, unpack
 from refinery.llm.sparse_suffixes import PLACE, Suffixes, Windows, fingerprints, merge_ranges
 from refinery.llm.suffix_runs import common_prefixes, front_code, merge_runs, read_run, sort_rows
@@ -76,10 +76,7 @@ def _with_repeated_seed(texts: DataFrame, windows: Windows, buckets: int) -> Dat
             seeds, _ = pd.factorize(prints)
             counts = np.where(_first_appearances(seeds), np.bincount(seeds)[seeds], 0).astype(np.int32)
             bucket = bucket_of(np.where(counts > 0, prints, _document_hashes(places)), buckets)
-            order = np.argsort(bucket, kind="stable")
-            yield pa.record_batch(
-                pack(bucket[order], places=places[order], prints=prints[order].astype(np.int32), counts=counts[order])
-            )
+            yield from pack(bucket, places=places, prints=prints.astype(np.int32), counts=counts).to_batches()
 
     def keep_repeated(rows: pa.Table) -> pa.Table:
         prints, counts = unpack(rows, "prints", np.int32), unpack(rows, "counts", np.int32)
@@ -91,15 +88,10 @@ def _with_repeated_seed(texts: DataFrame, windows: Windows, buckets: int) -> Dat
         prints, totals = (pa.array(column[kept], mask=silent) for column in (prints, totals))
         return pa.table(dict(id=ids, digest=digests, suffix=suffixes, fingerprint=prints, occurrences=totals))
 
-    packed = _in_fixed_order(texts).mapInArrow(scatter, "bucket int, places binary, prints binary, counts binary")
+    packed = in_fixed_order(texts).mapInArrow(scatter, "bucket int, places binary, prints binary, counts binary")
     return per_bucket(packed, keep_repeated, "id long, digest long, suffix long, fingerprint int, occurrences long")
 
 
-def _in_fixed_order(texts: DataFrame) -> DataFrame:
-    """What a task settles itself and what it sends on depends on the order of its rows; a retry must do the same."""
-    return texts.sortWithinPartitions(*DOCUMENT_KEY)
-
-
 def _elected(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places and seed fingerprints of the elected suffixes, for a slice of the texts at a time."""
     for batch in batches:
@@ -140,7 +132,7 @@ def _sorted_runs(
                 yield from _exchanged(windows.cut(data, offsets[rows], places), windows, buckets, crowded).to_batches()
 
     schema = ", ".join(["bucket int", *(f"{name} binary" for name in _RUN_FIELDS)])
-    return _in_fixed_order(texts).mapInArrow(sort_and_send, schema)
+    return in_fixed_order(texts).mapInArrow(sort_and_send, schema)
 
 
 def _exchanged(suffixes: Suffixes, windows: Windows, buckets: int, crowded: np.ndarray) -> pa.Table:
@@ -148,8 +140,7 @@ def _exchanged(suffixes: Suffixes, windows: Windows, buckets: int, crowded: np.n
     suffixes = suffixes.take(sort_rows(suffixes.strings))
     repeated = windows.repeats(suffixes.places, common_prefixes(suffixes.strings), suffixes.preceding)
     settled = np.rec.fromarrays(list(windows.covered(suffixes.places, repeated).values()), _RANGE)
-    anywhere = bucket_of(_document_hashes(settled), buckets)
-    ranges = pack(np.sort(anywhere), ranges=settled[np.argsort(anywhere)])
+    ranges = pack(bucket_of(_document_hashes(settled), buckets), ranges=settled)
 
     new = windows.extents(suffixes.places) & ~repeated
     prints = fingerprints(windows.seed_hashes(suffixes.strings))
@@ -167,8 +158,8 @@ def _exchanged(suffixes: Suffixes, windows: Windows, buckets: int, crowded: np.n
     shared[starts] = 0
     tails, offsets = front_code(suffixes.strings, shared)
     runs = pack(bucket, places=suffixes.places, shared=shared, preceding=suffixes.preceding)
-    runs["tails"] = binary_array(tails, offsets[np.append(starts, len(bucket))])
-    return pa.concat_tables([pa.table(runs), pa.table(ranges)], promote_options="default")
+    runs = runs.append_column("tails", binary_array(tails, offsets[np.append(starts, len(bucket))]))
+    return pa.concat_tables([runs, ranges], promote_options="default")
 
 
 def _merged_repeats(rows: pa.Table, windows: Windows) -> pa.Table:
