@@ -46,12 +46,16 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], slice
 
     Spark cannot split the right side of a left join, so this salts it. A key with more than ``slice_rows``
     right rows is dealt into slices of about that size, and its left rows are copied once per slice. The
-    list of those keys is broadcast: it has at most one entry per ``slice_rows`` rows, and is normally empty.
-    Counting and joining share the shuffle that made the right rows distinct, so those are computed once.
+    list of those keys is broadcast: it has at most one entry per ``slice_rows`` rows. It is looked for at
+    once, and is normally empty, which leaves a plain join. The right rows should therefore be saved.
     """
     right = right.where(all_of(F.col(key).isNotNull() for key in keys))
     sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    crowded = F.broadcast(sizes.where(F.col("_slices") > 1))
+    crowded = sizes.where(F.col("_slices") > 1)
+    if crowded.isEmpty():
+        details = [name for name in right.columns if name not in keys]
+        return left.join(right, list(keys), "left").select(*left.columns, *details)
+    crowded = F.broadcast(crowded)
     slices = F.coalesce("_slices", F.lit(1))
     copies = join_on(left, crowded, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     own_slice = F.pmod(F.xxhash64(*right.columns), slices).alias("_slice")

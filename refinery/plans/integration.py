@@ -20,7 +20,9 @@ from refinery.plans.cleaning import (
     valid_accounts,
     valid_reviews,
 )
+from refinery.session import run_together
 from refinery.sources.inputs import RawData, read_input
+from refinery.sources.scratch import materialize
 
 PAIR = ("user_id", "business_id")
 _COUNTS = ("tip_count", "checkin_count", "num_of_user_who_reviewed")
@@ -98,14 +100,16 @@ class UnifiedParts:
         result is never shuffled.
         """
         # Users are attached first, while there is still one narrow row per pair.
-        pairs, businesses = self._with_profiles(_with_business(self.pairs)), self.business_side()
+        pairs, businesses = run_together(
+            self.pairs.sparkSession, lambda: self._with_profiles(_with_business(self.pairs)), self.business_side
+        )
         # Null ids are removed from the pairs alone, so both uses of the businesses share their shuffles.
         reviewed = join_on(pairs, businesses, ["business_id"], match_nulls=True)
         return union_sparse(reviewed.select(*UNIFIED_COLUMNS), _without_reviews(businesses))
 
     def business_side(self) -> DataFrame:
         """The columns of the unified table that depend on the business alone: a row per business and listing."""
-        return left_join_many(self.counts, self.listings, ["business_id"])
+        return left_join_many(self.counts, materialize(self.listings), ["business_id"])
 
     def pair_side(self) -> DataFrame:
         """The other columns, a row per pair and profile; a business without reviews has one row of nulls.
@@ -115,7 +119,7 @@ class UnifiedParts:
         return self._with_profiles(with_unreviewed(self.pairs, self.counts))
 
     def _with_profiles(self, pairs: DataFrame) -> DataFrame:
-        return left_join_many(pairs, self.profiles, ["user_id"])
+        return left_join_many(pairs, materialize(self.profiles), ["user_id"])
 
 
 def unify(raw: RawData) -> DataFrame:

@@ -23,6 +23,7 @@ from refinery.plans.integration import (
     with_unreviewed,
 )
 from refinery.schemas import DELIVERY_ORDER, REVIEW
+from refinery.session import run_together
 from refinery.sources.inputs import Deliveries, RawData, read_inputs
 from refinery.sources.scratch import materialize, materialize_all
 
@@ -71,16 +72,16 @@ def details_per_run(
     ``first`` are the details of the first export by raw id, and ``describe`` makes such details of raw records.
     """
     delivered = delivered.where(F.col(key).isNotNull())
-    replaced = delivered.groupBy(F.col(key).alias(RAW_ID)).agg(F.min("run_date").alias("until"))
+    replaced = delivered.groupBy(F.col(key).alias(RAW_ID)).agg(F.min("run_date").alias("replaced_on"))
     newest = latest_per_key(delivered, [key, "run_date"], DELIVERY_ORDER).withColumnRenamed("run_date", "since")
     until = F.lead("since").over(Window.partitionBy(key).orderBy("since"))
     later = describe(newest.withColumn("until", until), *_PERIOD)
 
-    wanted = runs.select(key, "run_date").distinct()
-    first_forms = join_on(join_on(first, wanted, [key]), replaced, [RAW_ID], "left")
-    forms = union_sparse(first_forms, join_on(later, wanted, [key]))
+    forms = join_on(union_sparse(first, later), runs.select(key, "run_date").distinct(), [key])
+    ends = F.when(F.col("since").isNull(), F.col("replaced_on")).otherwise(F.col("until"))
+    forms = join_on(forms, replaced, [RAW_ID], "left").withColumn("until", ends)
     # Raw ids that become equal through cleaning can supply the same details twice.
-    return forms.where(_stands()).drop(RAW_ID, *_PERIOD).distinct()
+    return forms.where(_stands()).drop(RAW_ID, "replaced_on", *_PERIOD).distinct()
 
 
 def pairs_over_time(first: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -134,10 +135,16 @@ class Increment:
         """
         first, later = self.baseline, self.deliveries
         reviewed = self.pairs.where(F.col("run_date").isNotNull())
-        listings = details_per_run(first.listings, later.business, listings_by_raw_id, reviewed, "business_id")
-        profiles = details_per_run(first.profiles, later.user, profiles_by_raw_id, reviewed, "user_id")
-        businesses = left_join_many(self._counts_per_run(reviewed), listings, ["business_id", "run_date"])
-        pairs = left_join_many(reviewed, profiles, ["user_id", "run_date"])
+
+        def with_listings() -> DataFrame:
+            listings = details_per_run(first.listings, later.business, listings_by_raw_id, reviewed, "business_id")
+            return left_join_many(self._counts_per_run(reviewed), materialize(listings), ["business_id", "run_date"])
+
+        def with_profiles() -> DataFrame:
+            profiles = details_per_run(first.profiles, later.user, profiles_by_raw_id, reviewed, "user_id")
+            return left_join_many(reviewed, materialize(profiles), ["user_id", "run_date"])
+
+        businesses, pairs = run_together(reviewed.sparkSession, with_listings, with_profiles)
         return join_on(pairs, businesses, ["business_id", "run_date"]).select(*UNIFIED_COLUMNS, "run_date")
 
     def pairs_before(self) -> DataFrame:
@@ -240,8 +247,11 @@ def unified_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed unified rows that are new, or have a later review, compared with the first export."""
-    deliveries = Deliveries.read(spark, data_dir).all_on(OPEN_END)
-    return Increment.of(Baseline.of(RawData.read(spark, data_dir)), deliveries).changes()
+    baseline, deliveries = Baseline.of(RawData.read(spark, data_dir)), Deliveries.read(spark, data_dir).all_on(OPEN_END)
+    increment, counts = run_together(
+        spark, lambda: Increment.of(baseline, deliveries), lambda: materialize(baseline.counts)
+    )
+    return replace(increment, baseline=replace(baseline, counts=counts)).changes()
 
 
 def history_tracked_changes(spark: SparkSession, data_dir: str, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:

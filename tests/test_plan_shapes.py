@@ -49,7 +49,7 @@ def test_the_unified_table_reads_review_text_once_and_gathers_nothing_in_one_tas
 
 
 def test_all_parts_of_the_unified_table_share_their_scans(spark, sample_dir):
-    # A final plan omits the stages whose result was empty, so the rows are counted as they are really read.
+    # Some parts are computed ahead of the final plan, so the rows are counted as they are really read.
     def counted(rows, seen):
         def count(batches):
             for batch in batches:
