@@ -76,13 +76,20 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
 
 
 def train_secret_model(
-    findings: DataFrame, *, recall: float = 0.99, max_examples: int = 4000, made_up: int = 8000, seed: int = 0
+    findings: DataFrame,
+    *,
+    recall: float = 0.99,
+    max_examples: int = 4000,
+    max_example_length: int = 1000,
+    made_up: int = 8000,
+    seed: int = 0,
 ) -> SecretModel:
     """Train on labelled findings, laid out as by ``label_by_rules``, and calibrate on a held-out quarter of the values.
 
-    The network sees at most ``max_examples`` findings, half of each class, and ``made_up`` generated ones. Platt
-    scaling and the threshold use every held-out finding. The threshold is one half, or lower if that is what it takes
-    to keep a share ``recall`` of the held-out secrets, among the given ones and among generated ones.
+    The network sees at most ``max_examples`` findings of up to ``max_example_length`` characters, half of each class,
+    and ``made_up`` generated ones. Platt scaling and the threshold use every held-out finding, however long. The
+    threshold is one half, or lower if that is what it takes to keep a share ``recall`` of the held-out secrets, among
+    the given ones and among generated ones.
 
     Findings without value or label are ignored, null context is empty, and repeated findings count once. Without any
     findings, the model learns from the generated ones alone.
@@ -94,7 +101,8 @@ def train_secret_model(
     held_out = F.pmod(F.xxhash64(F.lit(seed), "value"), F.lit(_FOLDS)) == 0
 
     def sample(is_secret: bool) -> list[tuple]:
-        rows = usable.where(~held_out & (F.col("is_secret") == is_secret)).select(*_FINDING)
+        short = F.length(F.concat(*_FINDING)) <= max_example_length
+        rows = usable.where(~held_out & short & (F.col("is_secret") == is_secret)).select(*_FINDING)
         return [tuple(row) for row in rows.orderBy(F.xxhash64(*_FINDING), *_FINDING).take(max_examples // 2)]
 
     secret, harmless = sample(True), sample(False)
@@ -152,8 +160,9 @@ def _logit_histogram(findings: DataFrame, network: CharCnn) -> np.ndarray:
 
     @F.arrow_udf("double")
     def logit(before: pa.Array, value: pa.Array, after: pa.Array) -> pa.Array:
-        parts = (part.to_pylist() for part in (before, value, after))
-        return pa.array(_in_steps(network.logits(list(zip(*parts, strict=True)))))
+        batch = list(zip(before.to_pylist(), value.to_pylist(), after.to_pylist(), strict=True))
+        logits = [network.logits(batch[some]) for some in sized_slices(byte_lengths(value), _SLICE_BYTES)]
+        return pa.array(_in_steps(np.concatenate(logits)))
 
     counted = findings.select(logit(*_FINDING).alias("logit"), "is_secret").groupBy("logit", "is_secret").count()
     return np.array(sorted(counted.collect()), float).reshape(-1, 3)
