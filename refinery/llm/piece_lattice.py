@@ -6,6 +6,7 @@ in proportion to its share of that sum, and goes on from where the piece starts
 runs once per distinct such *word* of a batch, and both passes advance through all words together.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -14,11 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
 
-from refinery.llm.arrays import binary_array, byte_view, joined_ranges, mix64, offsets_of
+from refinery.llm.arrays import binary_array, byte_view, joined_ranges, mix64, offsets_of, sized_slices
 
 # Low enough that a byte piece is never drawn where ordinary pieces can spell the character.
 _BYTE_LOG_WEIGHT = -1e4
 _CHANCE_BITS = 30
+# Bounds the lattice of a very long text.
+_LATTICE_BYTES = 5 << 19
 
 
 @dataclass(frozen=True)
@@ -99,24 +102,34 @@ def sample_pieces(
     cuts[1:-1] = ~vocabulary.spanned_pairs[(data[:-1].astype(np.uint16) << 8) | data[1:]]
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
-    words = pc.dictionary_encode(binary_array(data, bounds))
-    lattice = _Lattice(vocabulary, *byte_view(words.dictionary))
+    streams = seeds.view(np.uint64) - offsets[:-1].astype(np.uint64)
+    streams = np.repeat(streams, np.diff(np.searchsorted(bounds, offsets)))
     log_weights = np.where(vocabulary.is_fallback, _BYTE_LOG_WEIGHT, alpha * vocabulary.log_probabilities)
-    chances = lattice.filter_forward(log_weights)
 
-    piece_lengths = np.diff(vocabulary.spelling_offsets)
-    word_counts = np.diff(np.searchsorted(bounds, offsets))
-    streams = np.repeat(seeds.view(np.uint64) - offsets[:-1].astype(np.uint64), word_counts)
-    nodes, ends = lattice.last_nodes[words.indices.to_numpy()], bounds[1:]
     ending_at = np.full(len(data) + 1, -1, np.int32)
+    for some in sized_slices(np.diff(bounds), _LATTICE_BYTES):
+        word_bounds = bounds[some.start : some.stop + 1]
+        for ends, pieces in _sample_backward(vocabulary, log_weights, data, word_bounds, streams[some]):
+            ending_at[ends] = pieces
+    ends = np.flatnonzero(ending_at >= 0)
+    return ending_at[ends], np.searchsorted(ends, offsets, "right")
+
+
+def _sample_backward(
+    vocabulary: Vocabulary, log_weights: np.ndarray, data: np.ndarray, bounds: np.ndarray, streams: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where the last piece of each word ends and which it is, then the same for the pieces before, until all start."""
+    words = pc.dictionary_encode(binary_array(data, bounds))
+    lattice = _Lattice(vocabulary, *byte_view(words.dictionary))
+    chances, piece_lengths = lattice.filter_forward(log_weights), np.diff(vocabulary.spelling_offsets)
+    nodes, ends = lattice.last_nodes[words.indices.to_numpy()], bounds[1:]
     while len(nodes):
         edges = lattice.draw_edges(chances, nodes, mix64(streams + ends.view(np.uint64)))
-        ending_at[ends] = pieces = lattice.pieces[edges]
+        pieces = lattice.pieces[edges]
+        yield ends, pieces
         nodes, ends = lattice.sources[edges], ends - piece_lengths[pieces]
         unfinished = np.flatnonzero(nodes >= 0)
         nodes, ends, streams = nodes[unfinished], ends[unfinished], streams[unfinished]
-    ends = np.flatnonzero(ending_at >= 0)
-    return ending_at[ends], np.searchsorted(ends, offsets, "right")
 
 
 class _Lattice:

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm.arrays import binary_array, byte_lengths, byte_view, list_view, offsets_of, sized_slices
+from refinery.llm.documents import restore_row, whole_row
 from refinery.llm.piece_lattice import Vocabulary, sample_pieces
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _WORD_MARK = "▁"
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES, _SLICE_PIECES = 1 << 21, 1 << 17
 
 
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
@@ -44,31 +45,39 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
 
 
 def encode_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, *, alpha: float = 0.5, keys: Sequence[str] = ("doc_id",), seed: int = 0
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    alpha: float = 0.5,
+    keys: Sequence[str] = ("doc_id",),
+    seed: int = 0,
+    verify: bool = False,
 ) -> DataFrame:
     """Add ``piece_ids``, one segmentation of the whole ``text`` drawn from all that the vocabulary allows.
 
     ``alpha`` 0 makes all segmentations equally likely, and a large one picks the most probable. The draw depends
     only on the text, its ``keys`` and ``seed``, so reruns, retried tasks and repeated rows agree; change the seed
     for another epoch. Texts are not normalised. Characters without a piece, and the word mark itself, become bytes.
+    With ``verify``, the same task decodes the ids as ``decode_pieces`` does and adds whether that was ``lossless``.
 
     Every row is returned. A null text gives null, an empty one no pieces, and a null key is a value like any other.
+    Texts may have any length, though a single word of many thousand letters is slow.
     """
     if not 0 <= alpha <= 100:
         raise ValueError("alpha must be between 0 and 100")
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("piece_ids array<int>, lossless boolean")
     def sampled_pieces(texts: pa.Array, seeds: pa.Array) -> pa.Array:
         parts = []
         for some in sized_slices(byte_lengths(texts), _SLICE_BYTES):
-            pieces, offsets = sample_pieces(vocabulary, *byte_view(texts[some]), seeds[some].to_numpy(), alpha)
-            parts.append(pa.ListArray.from_arrays(offsets, pieces, mask=texts[some].is_null()))
+            lists = _encode(vocabulary, texts[some], seeds[some], alpha)
+            same = pc.equal(_decode(vocabulary, lists), texts[some]) if verify else pa.nulls(len(lists), "bool")
+            parts.append(pa.StructArray.from_arrays([lists, same.fill_null(True)], ["piece_ids", "lossless"]))
         return pa.concat_arrays(parts)
 
-    text = F.col("text")
-    if vocabulary.leading_space:
-        text = F.when(text != "", F.concat(F.lit(" "), text)).otherwise(text)
-    return docs.withColumn("piece_ids", sampled_pieces(text.cast("binary"), F.xxhash64(F.lit(seed), *keys)))
+    encoded = sampled_pieces(F.col("text").cast("binary"), F.xxhash64(F.lit(seed), *keys))
+    results = {name: F.col("encoded")[name] for name in (["piece_ids", "lossless"] if verify else ["piece_ids"])}
+    return restore_row(docs.select(whole_row(), encoded.alias("encoded")), results)
 
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, into: str = "text") -> DataFrame:
@@ -80,17 +89,26 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, into: str = "text") -
 
     @F.arrow_udf("binary")
     def spelled(lists: pa.Array) -> pa.Array:
-        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return pa.concat_arrays([_spell(vocabulary, lists[some]) for some in sized_slices(counts, _SLICE_BYTES // 16)])
+        return _decode(vocabulary, lists)
 
     return rows.withColumn(into, F.make_valid_utf8(spelled("piece_ids").cast("string")))
 
 
-def _spell(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
-    pieces, counts = list_view(lists)
-    known = (pieces >= 0) & (pieces < len(vocabulary.is_fallback))
-    data, piece_offsets = vocabulary.spell(pieces[known].astype(np.intp))
-    texts = binary_array(data, piece_offsets[offsets_of(known)[offsets_of(counts)]])
+def _encode(vocabulary: Vocabulary, texts: pa.Array, seeds: pa.Array, alpha: float) -> pa.Array:
+    if vocabulary.leading_space:
+        texts = pc.if_else(byte_lengths(texts) > 0, pc.binary_replace_slice(texts, 0, 0, " "), texts)
+    pieces, offsets = sample_pieces(vocabulary, *byte_view(texts), seeds.to_numpy(), alpha)
+    return pa.ListArray.from_arrays(offsets, pieces, mask=texts.is_null())
+
+
+def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    parts = []
+    for some in sized_slices(pc.list_value_length(lists).fill_null(0).to_numpy(), _SLICE_PIECES):
+        pieces, counts = list_view(lists[some])
+        known = (pieces >= 0) & (pieces < len(vocabulary.is_fallback))
+        data, piece_offsets = vocabulary.spell(pieces[known].astype(np.intp))
+        parts.append(binary_array(data, piece_offsets[offsets_of(known)[offsets_of(counts)]]))
+    texts = pa.concat_arrays(parts)
     if vocabulary.leading_space:
         texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
     return pc.if_else(lists.is_valid(), texts, None)

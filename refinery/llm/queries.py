@@ -9,7 +9,7 @@ from refinery.llm.language_id import identify_languages, train_language_model
 from refinery.llm.line_dedup import remove_repeated_lines
 from refinery.llm.mixing import cycled_schedules, plan_curriculum
 from refinery.llm.neighbours import nearest_neighbours
-from refinery.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
+from refinery.llm.pieces import encode_pieces, load_vocabulary
 from refinery.llm.secret_rules import RULE_KINDS
 from refinery.llm.secret_scan import label_by_rules, scan_secrets, train_secret_model
 from refinery.llm.sharding import assign_shards, shard_names
@@ -105,11 +105,8 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """In place of ``text``: its sampled ``piece_ids``, ``n_pieces``, and whether decoding them is ``lossless``."""
-    vocabulary = load_vocabulary(model_file)
-    rows = decode_pieces(encode_pieces(docs, vocabulary), vocabulary, into="decoded")
-    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
-    lossless = F.col("decoded").eqNullSafe(F.col("text"))
-    return rows.withColumns({"n_pieces": n_pieces, "lossless": lossless}).drop("text", "decoded")
+    rows = encode_pieces(docs, load_vocabulary(model_file), verify=True)
+    return rows.withColumn("n_pieces", F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")).drop("text")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

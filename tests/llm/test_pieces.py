@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from os import environ
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from refinery.llm.arrays import byte_view, mix64
 from refinery.llm.piece_lattice import sample_pieces
 from refinery.llm.pieces import DEFAULT_MODEL, decode_pieces, encode_pieces, load_vocabulary
-from tests.llm.corpus import assert_extra_columns_kept, documents, prose, with_clashing_columns
+from tests.llm.corpus import assert_extra_columns_kept, documents, plan_of, prose, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -84,6 +85,15 @@ def test_the_key_and_the_seed_decide_the_draw(spark, vocabulary):
     assert first == again and len({tuple(row.piece_ids) for row in first + other}) == 60
 
 
+def test_verifying_encodes_once_and_notices_a_loss(spark, vocabulary):
+    # Swapping two bytes' pieces stands in for a damaged model.
+    swapped = vocabulary.single_bytes[[{ord("1"): ord("2"), ord("2"): ord("1")}.get(byte, byte) for byte in range(256)]]
+    docs = documents(spark, [(1, "text"), (2, "12"), (3, None)])
+    rows = encode_pieces(docs, replace(vocabulary, single_bytes=swapped), verify=True)
+    assert plan_of(rows).count("sampled_pieces(") == 1
+    assert_rows(rows.select("doc_id", "lossless"), [(1, True), (2, False), (3, True)])
+
+
 def test_decoding_skips_what_spells_nothing(spark, vocabulary, library):
     rows = [([1, *library.encode("Hi there"), None, -5, 10**6, 2],), ([library.piece_to_id("<0xC3>")],)]
     decoded = decode_pieces(spark.createDataFrame(rows, "piece_ids array<int>"), vocabulary)
