@@ -69,7 +69,8 @@ def assert_plain_parquet(table: Table) -> None:
     """Assert that reading a table is a mere scan, of files that give any Parquet reader the same rows."""
     rows = table.read()
     files = [file for folder in table.paths() for file in Path(folder).glob("*.parquet")]
-    assert_rows(rows, [row for file in files for row in pq.ParquetFile(file).read().to_pylist()])
+    readers = (pq.ParquetFile(file, coerce_int96_timestamp_unit="us") for file in files)
+    assert_rows(rows, [row for reader in readers for row in reader.read().to_pylist()])
     assert not re.search("Join|Exchange", rows._jdf.queryExecution().executedPlan().toString())
 
 
