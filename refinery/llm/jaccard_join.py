@@ -23,7 +23,7 @@ from refinery.operators.graph import connected_components
 from refinery.operators.joins import join_on
 
 # One set in so many also visits its block's parent block, which ties a large group together across its blocks.
-_VISITORS = 16
+_VISITORS = 8
 _LINKS = pa.schema({"set_id": pa.binary(), "other_set_id": pa.binary(), "jaccard": pa.float64()})
 _LINKS_PER_BATCH = 10_000
 
@@ -110,7 +110,7 @@ class JaccardJoin:
     def _components(self) -> DataFrame:
         """Connect sets within blocks first, and across blocks only where that left them apart."""
         block = _block(F.col("blocks"))
-        visits = F.when(F.hash("tile", "set_id") % _VISITORS == 0, F.shiftright(block, 3)).otherwise(block)
+        visits = F.when(F.hash("tile", "set_id") % _VISITORS == 0, F.shiftright(block, 1)).otherwise(block)
         seats = self._seats().withColumn("block", F.explode(F.array_distinct(F.array(block, visits))))
         within = seats.withColumns({"label": F.col("set_id"), "cell": F.xxhash64("tile", "block")})
         links = self._compare(within, merge=True).drop("jaccard").distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.arrays import binary_array, byte_lengths, run_heads, sized_slices
 from refinery.llm.documents import DOCUMENT_KEY, in_fixed_order
-from refinery.llm.exchange import bucket_count, bucket_of, pack, per_bucket, settle, unpack
+from refinery.llm.exchange import bucket_count, bucket_of, pack, per_bucket, settle, shuffle_partitions, unpack
 from refinery.llm.shingles import Similarity, set_digest
 from refinery.operators.joins import join_on
 
@@ -26,6 +26,7 @@ MAX_COMMON_SHINGLES = 1 << 19
 
 _SLICE_BYTES, _SLICE_ROWS = 1 << 23, 1 << 16
 _FREQUENT_IN_SLICE = 8
+_SMALLEST_FAIR_BLOCK = 48
 _SURVEY = "doc_id long, id long, digest long, n_shingles long, set_id binary, shingle long, sets long, anchor long"
 
 
@@ -62,6 +63,9 @@ def seat_in_tiles(
     shared = _shared_shingles(texts, members, frequent, similarity, task_shingles)
     seats = settle(_banded(_prefix_anchors(shared, similarity).join(sets, "set_id"), similarity))
 
+    # On a wide cluster, blocks shrink until none is much more than a partition's fair share.
+    fair_share = seats.count() / shuffle_partitions(texts.sparkSession)
+    block_sets = min(block_sets, max(fair_share, _SMALLEST_FAIR_BLOCK))
     load = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / task_shingles)
     tiles = seats.groupBy("tile").agg(
         F.least(F.ceil(load), F.count("*")).alias("blocks"), ((F.count("*") > 1) & F.max("indexed")).alias("has_pair")
