@@ -59,7 +59,10 @@ def plan_curriculum(
         whole_row(),
         F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), *keys).alias("draw"),
-    ).withColumn("slot", F.struct("row.source", F.shiftright("draw", 64 - slot_bits).alias("number")))
+    )
+    # With the type that it has once saved, the slot needs no cast, and the join and the window share one shuffle.
+    slot = F.struct("row.source", F.shiftright("draw", 64 - slot_bits)).cast("struct<source string, number long>")
+    rows = rows.withColumn("slot", slot)
 
     slots = materialize(rows.groupBy("slot").agg(F.sum("size").alias("size")).select("*", "slot.source"))
     sources = slots.groupBy("source").agg(F.sum("size").alias("source_size"))

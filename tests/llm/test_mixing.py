@@ -67,6 +67,13 @@ def test_the_order_follows_each_schedule(spark):
     assert "rangepartitioning" in plan_of(ordered) and "Python" not in plan_of(ordered)
 
 
+def test_planning_shuffles_the_documents_once(spark):
+    docs = documents(spark, [(1, "text", None, "web")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(plan_curriculum(docs, schedules_of(spark, web=[1.0])))
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+
+
 def test_rows_are_numbered_in_the_order_they_were_saved_in(spark, tmp_path):
     ordered = spark.range(500).select((499 - F.col("id")).alias("place"), F.lit("extra").alias("file")).orderBy("place")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
