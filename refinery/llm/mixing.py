@@ -90,24 +90,28 @@ def training_order(plan: DataFrame) -> DataFrame:
     return copies.drop("positions").orderBy("position", "source")
 
 
-def number_rows(ordered: DataFrame) -> DataFrame:
-    """Add ``sequence``, counted from 0, to sorted rows or to a scan of the Parquet files that they were saved in.
+def number_rows(saved: DataFrame) -> DataFrame:
+    """Add ``sequence``, counted from 0, to a scan of Parquet files that were written in order.
 
     A scan hands files to tasks in any order, so a row's number is worked out from its file's name and its place there.
-    Rows that don't come from files are saved first.
+    Rows that don't come from Parquet files are saved first.
     """
     try:
-        origin = ordered.metadataColumn("_metadata")
+        rows = _with_place_in_file(saved)
     except AnalysisException:
-        return number_rows(materialize(ordered))
-    # Part numbers are padded to five digits only, so a longer name is a later one.
-    file = F.struct(F.length(origin["file_path"]).alias("length"), origin["file_path"].alias("path"))
-    rows = ordered.select(whole_row(), file.alias("file"), origin["row_index"].alias("place"))
+        rows = _with_place_in_file(materialize(saved))
     files = running_totals(rows.groupBy("file").agg((F.max("place") + 1).alias("rows")), [], ["file"], F.col("rows"))
     firsts = materialize(files.select("file", (F.col("running") - F.col("rows")).alias("first")))
     return restore_row(rows.join(firsts, "file"), {"sequence": F.col("first") + F.col("place")})
 
 
+def _with_place_in_file(saved: DataFrame) -> DataFrame:
+    origin = saved.metadataColumn("_metadata")
+    # Part numbers are padded to five digits only, so a longer name is a later one.
+    file = F.struct(F.length(origin["file_path"]).alias("length"), origin["file_path"].alias("path"))
+    return saved.select(whole_row(), file.alias("file"), origin["row_index"].alias("place"))
+
+
 def _size_before(group: str, order: str) -> Column:
     so_far = Window.partitionBy(group).orderBy(order, "size").rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")
