@@ -15,6 +15,17 @@ from refinery.session import default_settings
 from refinery.sources.scratch import materialize
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    Spark's default of 64 MB is held several times over outside the executor's heap. The setting has to outlast this
+    call, because it is read when a result is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm.documents import DOCUMENT_KEY, document_key, restore_row, whole_row
-from refinery.llm.exchange import settle, shuffle_partitions
-from refinery.llm.jaccard_tiles import seat_in_tiles, survey
+from refinery.llm.exchange import bound_arrow_batches, settle, shuffle_partitions
+from refinery.llm.jaccard_tiles import describe_sets, seat_in_tiles
 from refinery.llm.shingles import Similarity, similar_in_tile
 from refinery.operators.graph import connected_components
 from refinery.operators.joins import join_on
@@ -51,8 +51,9 @@ class JaccardJoin:
         task_shingles: int = 3_000_000,
     ) -> "JaccardJoin":
         """Tile the documents. ``block_sets`` and ``task_shingles`` bound what one task holds and change no result."""
+        bound_arrow_batches(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), *document_key(), F.col("text").cast("binary"))
-        members, frequent = survey(texts, similarity)
+        members, frequent = describe_sets(texts, similarity)
         return cls(members, seat_in_tiles(texts, members, frequent, similarity, block_sets, task_shingles), similarity)
 
     def groups(self) -> DataFrame:

@@ -27,10 +27,10 @@ MAX_COMMON_SHINGLES = 1 << 19
 _SLICE_BYTES, _SLICE_ROWS = 1 << 23, 1 << 16
 _FREQUENT_IN_SLICE = 8
 _SMALLEST_FAIR_BLOCK = 48
-_SURVEY = "doc_id long, id long, digest long, n_shingles long, set_id binary, shingle long, sets long, anchor long"
+_DESCRIBED = "doc_id long, id long, digest long, n_shingles long, set_id binary, shingle long, sets long, anchor long"
 
 
-def survey(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def describe_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """In one pass: each row's ``n_shingles`` and ``set_id``, and partial counts of shingles that many sets hold."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +40,7 @@ def survey(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
             both = pa.concat_tables([described, _frequent_shingles(sets, digests)], promote_options="default")
             yield from both.to_batches()
 
-    found = settle(texts.mapInArrow(describe, _SURVEY))
+    found = settle(texts.mapInArrow(describe, _DESCRIBED))
     members = found.where(F.col("shingle").isNull()).select("doc_id", *DOCUMENT_KEY, "n_shingles", "set_id")
     return members, found.where(F.col("shingle").isNotNull()).select("shingle", "sets", "anchor")
 
@@ -109,7 +109,7 @@ def _shared_shingles(
 
     Within a bucket, shingles are told apart by 32 bits. A collision makes two of them look like one more frequent
     shingle to all sets alike, which can add a seat but never lose one. A shingle common enough to overfill its bucket
-    is dealt by set instead, and gets its anchor and the last rank from the survey.
+    is dealt by set instead, and gets its anchor and the last rank from ``describe_sets``.
     """
     postings = members.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = bucket_count(texts.sparkSession, postings, task_shingles)

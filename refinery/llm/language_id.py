@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.arrays import byte_lengths, mix64, offsets_of, sized_slices
 from refinery.llm.documents import restore_row, whole_row
+from refinery.llm.exchange import bound_arrow_batches
 
 UNDETERMINED = "und"
 # Bounds the prototypes that are collected and sent to every task.
@@ -118,6 +119,7 @@ def train_language_model(labelled: DataFrame, encoder: ProfileEncoder = ProfileE
         for name, profile in sums.items():
             yield pa.record_batch({"lang": [name] * len(profile), "axis": np.arange(len(profile)), "value": profile})
 
+    bound_arrow_batches(labelled.sparkSession)
     examples = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
     sums = examples.mapInArrow(partial_sums, "lang string, axis long, value long")
     totals = sums.groupBy("lang", "axis").agg(F.sum("value").alias("value"))
@@ -142,6 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         languages, scores = map(np.concatenate, zip(*found, strict=True))
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
 
+    bound_arrow_batches(docs.sparkSession)
     rows = docs.select(whole_row(), nearest_language(F.make_valid_utf8("text")).alias("found"))
     return restore_row(rows, {name: F.col("found")[name] for name in ("lang_pred", "score")})
 

@@ -21,7 +21,7 @@ from refinery.llm.arrays import binary_array, byte_view, joined_ranges, mix64, o
 _BYTE_LOG_WEIGHT = -1e4
 _CHANCE_BITS = 30
 # Bounds the lattice of a very long text.
-_LATTICE_BYTES = 5 << 19
+_LATTICE_BYTES = 5 << 18
 
 
 @dataclass(frozen=True)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from refinery.llm.arrays import binary_array, byte_lengths, byte_view, list_view, offsets_of, sized_slices
 from refinery.llm.documents import restore_row, whole_row
+from refinery.llm.exchange import bound_arrow_batches
 from refinery.llm.piece_lattice import Vocabulary, sample_pieces
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _WORD_MARK = "▁"
-_SLICE_BYTES, _SLICE_PIECES = 1 << 21, 1 << 17
+_SLICE_BYTES, _SLICE_PIECES = 1 << 20, 1 << 17
 
 
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
@@ -75,6 +76,7 @@ def encode_pieces(
             parts.append(pa.StructArray.from_arrays([lists, same.fill_null(True)], ["piece_ids", "lossless"]))
         return pa.concat_arrays(parts)
 
+    bound_arrow_batches(docs.sparkSession)
     encoded = sampled_pieces(F.col("text").cast("binary"), F.xxhash64(F.lit(seed), *keys))
     results = {name: F.col("encoded")[name] for name in (["piece_ids", "lossless"] if verify else ["piece_ids"])}
     return restore_row(docs.select(whole_row(), encoded.alias("encoded")), results)
@@ -91,6 +93,7 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, into: str = "text") -
     def spelled(lists: pa.Array) -> pa.Array:
         return _decode(vocabulary, lists)
 
+    bound_arrow_batches(rows.sparkSession)
     return rows.withColumn(into, F.make_valid_utf8(spelled("piece_ids").cast("string")))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.arrays import byte_lengths, sized_slices
 from refinery.llm.char_cnn import CharCnn, sigmoid, train
+from refinery.llm.exchange import bound_arrow_batches
 from refinery.llm.secret_examples import made_up_findings
 from refinery.llm.secret_rules import TELLTALE, Span, candidates, rule_spans
 from refinery.sources.scratch import materialize
@@ -71,6 +72,7 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.record_batch(list(zip(*rows, strict=True)), _LABELLED)
 
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(label, "before string, value string, after string, is_secret boolean")
 
@@ -131,6 +133,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     def secrets(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(model.spans(some), _SPANS) for some in _worth_reading(texts)])
 
+    bound_arrow_batches(docs.sparkSession)
     return docs.withColumn("secrets", secrets(F.make_valid_utf8("text")))
 
 

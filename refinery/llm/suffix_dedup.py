@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.arrays import binary_array, byte_lengths, byte_view, list_view, offsets_of, run_heads, sized_slices
 from refinery.llm.documents import DOCUMENT_KEY, document_key, in_fixed_order, restore_row, whole_row
-from refinery.llm.exchange import bucket_count, bucket_of, pack, per_bucket, settle, unpack
+from refinery.llm.exchange import bound_arrow_batches, bucket_count, bucket_of, pack, per_bucket, settle, unpack
 from refinery.llm.sparse_suffixes import PLACE, Suffixes, Windows, fingerprints, merge_ranges
 from refinery.llm.suffix_runs import common_prefixes, front_code, merge_runs, read_run, sort_rows
 from refinery.operators.joins import join_on
@@ -44,6 +44,7 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, *, task_s
     the same result.
     """
     windows = Windows(min_length)
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.where(F.octet_length("text") >= min_length).select(*document_key(), F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(docs.sparkSession, 2 * size // (windows.reach + 2), task_suffixes)
