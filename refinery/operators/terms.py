@@ -1,8 +1,9 @@
 """From prose to words, word counts and TF-IDF weights. Stop words are a table with a ``word`` column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.functions.stems import stem_each
 from refinery.functions.words import letters_only, split_words, tokenize
 from refinery.operators.joins import join_on
 from refinery.sources.scratch import materialize
@@ -40,6 +41,28 @@ def count_terms(rows: DataFrame, document: str, column: str, stop_words: DataFra
     return terms.groupBy(document, "term").agg(F.count("*").alias("tf"))
 
 
+def count_stems(tokens: DataFrame, column: str) -> DataFrame:
+    """One row per non-empty ``term`` in a column of token lists, with its ``stem`` and ``term_count``.
+
+    ``stem_count`` counts the occurrences of all forms of the stem, ``stem_rows`` the rows that hold any, and
+    ``usual_form`` is the most frequent one, the first by code point on a tie. Stems are found within each row,
+    so only counts are shuffled. The suffix rules bound the forms of a stem, and with them each window.
+    """
+    lists = tokens.select(F.array_remove(column, "").alias("term")).withColumn("stem", stem_each("term"))
+    # An entry without a term stands for a row that holds the stem.
+    held = F.transform(F.array_distinct("stem"), lambda stem: F.struct(F.lit(None).alias("term"), stem.alias("stem")))
+    counts = lists.select(F.inline(F.concat(F.arrays_zip("term", "stem"), held))).groupBy("term", "stem").count()
+    is_term, count, forms = F.col("term").isNotNull(), F.col("count"), Window.partitionBy("stem")
+    return counts.select(
+        "term",
+        "stem",
+        count.alias("term_count"),
+        F.sum(F.when(is_term, count)).over(forms).alias("stem_count"),
+        F.sum(F.when(~is_term, count)).over(forms).alias("stem_rows"),
+        F.min(F.when(is_term, F.struct(-count, "term"))).over(forms)["term"].alias("usual_form"),
+    ).where(is_term)
+
+
 def weigh_terms(counts: DataFrame, documents: DataFrame, max_common: int = MAX_COMMON_TERMS) -> DataFrame:
     """Add ``df`` and ``tfidf`` = tf * ln((N + 1) / (df + 1)) to term counts; N is the rows of ``documents``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from refinery.functions.strings import is_present
 from refinery.operators.combine import union_all
 from refinery.operators.ranking import top_per_group
-from refinery.operators.terms import count_terms, prepare_tokens, weigh_terms
+from refinery.operators.terms import count_stems, count_terms, prepare_tokens, weigh_terms
 from refinery.plans.cleaning import clean_reviews, clean_tips
 from refinery.sources.inputs import read_inputs
 from refinery.sources.scratch import materialize
@@ -42,6 +42,11 @@ def tip_text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_tokens(clean_tips(tip).select("user_id", "business_id", "tip_date", "text"), "text", stop_words)
 
 
+def review_stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prepared review word with its stem and counts, so that the forms of one word can count together."""
+    return count_stems(review_text_tokens(spark, data_dir), "text").withColumnRenamed("stem_rows", "stem_reviews")
+
+
 def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of every prepared word of every review."""
     review, stop_words = read_inputs(spark, data_dir, "review_raw", "stop_words")
