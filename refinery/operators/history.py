@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from refinery.errors import DataCheckError
 from refinery.functions.strings import LIST_SEPARATOR
 from refinery.operators.combine import union_sparse
-from refinery.operators.joins import join_on
+from refinery.operators.joins import join_on, with_keys_in
 
 # The validity columns, and the end date of a version that is still current.
 VALIDITY = ("start_date", "end_date", "flag")
@@ -92,6 +92,28 @@ def apply_changes(
     return existing.unionByName(open_versions(changes if reopen else changes.where(is_new), day).drop("change_type"))
 
 
+def replay_runs(current: DataFrame, runs: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
+    """What ``detect_changes`` and ``apply_changes`` give for each ``run_date`` of ``runs`` in turn, in one pass.
+
+    The periods are worked out on one narrow row per offered key and run, which bounds each window.
+    """
+    offered = runs.select(*keys, "run_date", time_column)
+    known = with_keys_in(current.select(*keys, time_column), offered, keys)
+    times = union_sparse(offered, known).groupBy(*keys, "run_date").agg(F.max(time_column).alias("_time"))
+    series = Window.partitionBy(*keys).orderBy("run_date")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    # Nothing is later than a null time, so a first version without one is never replaced.
+    is_later = F.first("_time").over(earlier).isNotNull() & (F.col("_time") > F.max("_time").over(earlier))
+    starts = times.withColumn("_starts", (F.row_number().over(series) == 1) | is_later).where("_starts")
+    periods = starts.select(*keys, "run_date", F.lead("run_date").over(series).alias("_closed_on"))
+
+    closings = periods.where(F.col("run_date").isNull() & F.col("_closed_on").isNotNull())
+    existing = join_on(current, closings, keys, "left", match_nulls=True)
+    opened = join_on(runs, periods, [*keys, "run_date"], match_nulls=True).withColumn("start_date", F.col("run_date"))
+    validity = {"end_date": F.coalesce("_closed_on", F.lit(OPEN_END)), "flag": F.col("_closed_on").isNull()}
+    return union_sparse(existing, opened).withColumns(validity).select(*current.columns)
+
+
 def as_recorded_on(history: DataFrame, day: date) -> DataFrame:
     """The whole history as it stood on a day: without later versions, and with later closings undone."""
     still_open = F.col("end_date") > day

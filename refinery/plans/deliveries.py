@@ -1,7 +1,7 @@
 """Applying dated deliveries to the saved history one after another, and reading what they did."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,11 @@ from refinery.sources.tables import Version
 logger = logging.getLogger(__name__)
 
 
+def records_per_run(sizes: Mapping[date, int], days: Iterable[date]) -> dict[date, int]:
+    """For run dates in ascending order, how many records the deliveries of these ``sizes`` have brought by then."""
+    return {day: sum(size for delivered, size in sizes.items() if delivered <= day) for day in sorted(days)}
+
+
 class DeliveryLoader:
     """Applies runs one after another; ``rows`` are their unified rows by ``run_date``.
 
@@ -56,7 +61,7 @@ class DeliveryLoader:
         run_date: date | None = None,
         late_date: date | None = None,
     ) -> "DeliveryLoader":
-        """A loader with a run for every delivery date that the history hasn't reached.
+        """A loader with a run for every delivery date that the history has neither reached nor withdrawn.
 
         A missing history is started from ``data_dir`` if ``run_date`` says as of when. Rows that came late,
         under a date that the history has passed, take effect with the next delivery. If there is none, they
@@ -67,10 +72,11 @@ class DeliveryLoader:
             raise TableNotFoundError(f"{history.location} holds no history to apply deliveries to")
         if late_date and late_date < reached:
             raise ValueError(f"cannot apply rows as of {late_date}: {history.location} is already at {reached}")
+        deliveries = deliveries.without(history.withdrawn_dates())
         sizes = deliveries.rows_per_date()
         unapplied = sum(sizes.values()) - history.fact("delivered_rows", 0)
         days = sorted(day for day in sizes if day > reached) or ([late_date] if late_date and unapplied > 0 else [])
-        runs = {day: sum(size for delivered, size in sizes.items() if delivered <= day) for day in days}
+        runs = records_per_run(sizes, days)
         waiting_rows = 0 if runs else max(unapplied, 0)
         if waiting_rows:
             logger.warning("%d delivered rows dated up to %s wait for a later delivery", waiting_rows, reached)

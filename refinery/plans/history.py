@@ -56,10 +56,10 @@ def open_baseline(history: HistoryTable, data_dir: str | None) -> Baseline:
     return Baseline.of(RawData.read(history.spark, data_dir)).save(location)
 
 
-def start_history(history: HistoryTable, raw: RawData, run_date: date) -> DataFrame:
+def start_history(history: HistoryTable, raw: RawData, run_date: date, **facts: Any) -> DataFrame:
     """Replace the history by the unified table of an export, and return it as read back."""
     baseline, name = save_baseline(history, raw)
-    return history.start(baseline.unify(), run_date, baseline=name)
+    return history.start(baseline.unify(), run_date, baseline=name, **facts)
 
 
 def delivered_rows(history: HistoryTable, deliveries: Deliveries, data_dir: str | None, run_date: date) -> DataFrame:
@@ -95,11 +95,12 @@ def add_versions(history: HistoryTable, source: DataFrame, run_date: date) -> Da
     return history.read(history.publish(prepare_versions(history, source, run_date)))
 
 
-def merge_export(history: HistoryTable, raw: RawData, run_date: date) -> DataFrame:
+def merge_export(history: HistoryTable, raw: RawData, run_date: date, **facts: Any) -> DataFrame:
     """``add_versions`` for the unified table of a later full export, which deliveries build on from then on."""
     current = history.current()
     baseline, name = save_baseline(history, raw)
-    return history.merge(find_later_reviews(baseline.unify(), current), run_date, baseline=name, delivered_rows=0)
+    changes = find_later_reviews(baseline.unify(), current)
+    return history.merge(changes, run_date, baseline=name, delivered_rows=0, deliveries=[], **facts)
 
 
 def summarise_history(history: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def _merge_inputs(
 ) -> tuple[HistoryTable, DataFrame]:
     """The history, and the rows of all deliveries taken together."""
     history = open_history(spark, output_folder(spark, out_dir))
-    deliveries = Deliveries.read(spark, data_dir).all_on(merge_date)
+    deliveries = Deliveries.read(spark, data_dir).without(history.withdrawn_dates()).all_on(merge_date)
     return history, delivered_rows(history, deliveries, data_dir, run_date)
 
 

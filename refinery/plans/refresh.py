@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -180,9 +181,10 @@ class Timeline:
         return cls(raw, deliveries, *materialize_all(count_tips_and_checkins(raw), pairs))
 
     @classmethod
-    def of_one_run(cls, spark: SparkSession, data_dir: str) -> "Timeline":
-        """The timeline of a folder's input tables, with all deliveries taking effect together."""
-        return cls.of(RawData.read(spark, data_dir), Deliveries.read(spark, data_dir).all_on(OPEN_END))
+    def of_one_run(cls, spark: SparkSession, data_dir: str, left_out: Sequence[date] = ()) -> "Timeline":
+        """The timeline of a folder's input tables, with the deliveries not ``left_out`` taking effect together."""
+        deliveries = Deliveries.read(spark, data_dir).without(left_out)
+        return cls.of(RawData.read(spark, data_dir), deliveries.all_on(OPEN_END))
 
     def before(self) -> UnifiedParts:
         """The parts of the first export."""

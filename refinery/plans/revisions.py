@@ -23,7 +23,8 @@ from refinery.sources.scratch import materialize, output_folder
 def version_differences(history: HistoryTable, source: DataFrame, tracked: Sequence[str], run_date: date) -> DataFrame:
     """Insert the new pairs of ``source``, and version those that differ in ``tracked``; return the whole table."""
     require_columns(source, tracked, "the unified table")
-    return history.merge(detect_differences(materialize(source), history.current(), PAIR, tracked), run_date)
+    changes = detect_differences(materialize(source), history.current(), PAIR, tracked)
+    return history.merge(changes, run_date, revised=True)
 
 
 def version_corrections(history: HistoryTable, corrections: DataFrame, run_date: date) -> DataFrame:
@@ -35,7 +36,7 @@ def version_corrections(history: HistoryTable, corrections: DataFrame, run_date:
     wanted = materialize(last_corrections(corrections))
     current = materialize(history.current(among=wanted).select(*UNIFIED_COLUMNS))
     corrected = override_column(current, wanted, PAIR, "stars").drop("corrected").distinct()
-    return history.merge(detect_differences(corrected, current, PAIR, ["stars"]), run_date)
+    return history.merge(detect_differences(corrected, current, PAIR, ["stars"]), run_date, revised=True)
 
 
 def history_tracked_apply(
@@ -47,7 +48,8 @@ def history_tracked_apply(
     tracked: Sequence[str] = TRACKED_COLUMNS,
 ) -> DataFrame:
     """Give every pair whose ``tracked`` columns the deliveries changed a new version in the saved history."""
-    history, timeline = open_history(spark, output_folder(spark, out_dir)), Timeline.of_one_run(spark, data_dir)
+    history = open_history(spark, output_folder(spark, out_dir))
+    timeline = Timeline.of_one_run(spark, data_dir, left_out=history.withdrawn_dates())
     if not history.exists():
         start_history(history, timeline.raw, run_date)
     return version_differences(history, timeline.after().unify(), tracked, merge_date)

@@ -4,8 +4,8 @@ A merge joins the current rows to its changes once and writes them anew. Closed
 rewritten by it, and reading the history is a scan that filters can reach.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,15 @@ class HistoryTable(Table):
 
     def run_dates(self) -> list[date]:
         """The dates of the first load and of all merges since, ascending."""
-        return [date.fromisoformat(day) for day in _runs(self.latest())]
+        return list(self.runs())
+
+    def runs(self) -> dict[date, dict[str, Any]]:
+        """The facts that each of the ``run_dates`` recorded."""
+        return {date.fromisoformat(day): facts for day, facts in _runs(self.latest()).items()}
+
+    def withdrawn_dates(self) -> list[date]:
+        """The dates of the deliveries that were taken back and must not be applied again."""
+        return [date.fromisoformat(day) for day in self.latest().notes.get("withdrawn", [])]
 
     def fact(self, name: str, default: Any = None) -> Any:
         """What the newest run that recorded a fact of this name said."""
@@ -62,7 +70,7 @@ class HistoryTable(Table):
         runs = {run_date: facts for run_date, facts in _runs(version).items() if run_date <= str(day)}
         if not runs:
             raise TableNotFoundError(f"{self.location} was started after {day}")
-        return as_recorded_on(self.read(version), day), {"runs": runs}
+        return as_recorded_on(self.read(version), day), version.notes | {"runs": runs}
 
     def prepare_merge(self, changes: DataFrame, run_date: date, *, reopen: bool = True, **facts: Any) -> Version:
         """Write the outcome of ``apply_changes`` without showing it; ``publish`` then shows all of it at once."""
@@ -72,7 +80,7 @@ class HistoryTable(Table):
             raise ValueError(f"cannot merge as of {run_date}: {self.location} is already at {max(runs)}")
         schema = open_versions(changes.drop("change_type"), run_date).schema
         self.require_same_columns(base, schema)
-        notes = {"runs": runs | {str(run_date): runs.get(str(run_date), {}) | facts}}
+        notes = base.notes | {"runs": runs | {str(run_date): runs.get(str(run_date), {}) | facts}}
         changes = materialize(changes)
         if changes.isEmpty():
             return base.followed_by(base.folders, schema, notes)
@@ -83,6 +91,24 @@ class HistoryTable(Table):
         """Prepare and publish a merge, and return the table as read back."""
         return self.read(self.publish(self.prepare_merge(changes, run_date, reopen=reopen, **facts)))
 
+    def prepare_withdrawal(
+        self, day: date, replay: Callable[[DataFrame], DataFrame], later_runs: Mapping[date, dict[str, Any]]
+    ) -> Version:
+        """Write, without showing it, the history with the runs from ``day`` on undone and ``later_runs`` instead.
+
+        ``replay`` applies those to the rows that were current on the eve of the day. Folders of rows that closed
+        before it are kept as they are; Parquet statistics tell which, so their rows aren't read.
+        """
+        base = self.finished()
+        affected = F.col("end_date") >= day
+        kept = [folder for folder in _folders(base, _CLOSED) if self.scan(base, [folder]).where(affected).isEmpty()]
+        others = self.scan(base, [folder for folder in base.folders if folder not in kept])
+        replayed = replay(as_recorded_on(others.where(affected), day - timedelta(days=1)))
+        runs = {run_date: facts for run_date, facts in _runs(base).items() if run_date < str(day)}
+        runs |= {str(run_date): later_runs[run_date] for run_date in sorted(later_runs)}
+        notes = {"runs": runs, "withdrawn": [*base.notes.get("withdrawn", []), str(day)]}
+        return self._prepare(base, kept, replayed.unionByName(others.where(~affected)), notes)
+
     def _prepare(self, base: Version, kept: list[str], rows: DataFrame, notes: Mapping[str, Any]) -> Version:
         state = F.when(F.col("flag"), _CURRENT).otherwise(_CLOSED)
         folders = self.write_partitions(rows.withColumn("_state", state), "_state")

@@ -1,5 +1,6 @@
 """The input tables: one Parquet table per name in a folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -69,6 +70,10 @@ class Deliveries:
         """Read the three ``*_updates`` tables of a folder."""
         return cls(*read_inputs(spark, data_dir, "business_updates", "review_updates", "user_updates"))
 
+    def without(self, days: Sequence[date]) -> "Deliveries":
+        """The deliveries of all other dates."""
+        return Deliveries(*(rows.where(~F.col("batch_date").isin(*days)) for rows in self._tables())) if days else self
+
     def all_on(self, day: date) -> "Deliveries":
         """The deliveries with a ``run_date``, the day on which a row takes effect: the same day for all."""
         return self._with_run_date(F.lit(day))
