@@ -1,4 +1,4 @@
-"""SHA-256 stand-ins for wide values.
+"""SHA-256 stand-ins for wide values, and checksums of whole tables.
 
 Where a long text only has to be compared, its 32-byte digest goes through the shuffle or into the
 state store instead. Unlike a 64-bit hash, it doesn't collide at any realistic number of rows.
@@ -6,10 +6,12 @@ state store instead. Unlike a 64-bit hash, it doesn't collide at any realistic n
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampType
 
+from refinery.functions.logic import total
+
 
 def text_digest(text: Column | str) -> Column:
     """The digest of a text; null for null."""
@@ -21,6 +23,17 @@ def row_digest(fields: Iterable[StructField]) -> Column:
     return text_digest(F.to_json(F.struct(*(_comparable(field).alias(field.name) for field in fields))))
 
 
+def fingerprint(rows: DataFrame) -> list[Column]:
+    """Aggregates for the types, the row count and a checksum that doesn't depend on the order of the rows."""
+    # xxhash64 skips nulls, so the flags keep (null, x) apart from (x, null).
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    return [
+        F.lit(rows.schema.simpleString()).alias("types"),
+        F.count("*").alias("num_rows"),
+        total(row_hash.cast("decimal(38,0)")).cast("string").alias("checksum"),
+    ]
+
+
 def _comparable(field: StructField) -> Column:
     value = F.col(field.name)
     match field.dataType:

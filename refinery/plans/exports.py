@@ -1,21 +1,92 @@
 """Files for consumers outside Spark."""
 
 import logging
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from refinery.plans.cleaning import clean_reviews
-from refinery.sources.inputs import read_input
+from refinery.operators.combine import union_all, union_labelled
+from refinery.operators.history import VALIDITY
+from refinery.plans import cleaning
+from refinery.plans.deliveries import DeliveryLoader
+from refinery.plans.history import FIRST_RUN_DATE
+from refinery.plans.integration import PAIR
+from refinery.session import run_together
+from refinery.sources.inputs import RawData, read_input
+from refinery.sources.publications import publish_copy
 from refinery.sources.scratch import output_folder
-from refinery.sources.sorted_files import export_sorted
+from refinery.sources.sorted_files import export_sorted, write_sorted
 from refinery.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
+def summarise_periods(history: DataFrame) -> DataFrame:
+    """Per period of validity in a history, its rows, its pairs and its latest review."""
+    versions = history.groupBy(*VALIDITY, *PAIR).agg(
+        F.count("*").alias("rows"), F.max("latest_review_date").alias("latest")
+    )
+    return versions.groupBy(*VALIDITY).agg(
+        F.sum("rows").alias("num_rows"), F.count("*").alias("num_pairs"), F.max("latest").alias("latest_review_date")
+    )
+
+
 def review_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the clean reviews in ascending business order; return each with its business's first position."""
     table = Table(spark, f"{output_folder(spark, out_dir)}/review_export")
-    exported = export_sorted(clean_reviews(read_input(spark, data_dir, "review_raw")), table, "business_id")
+    exported = export_sorted(cleaning.clean_reviews(read_input(spark, data_dir, "review_raw")), table, "business_id")
     logger.info("the ordered files are in %s", *table.paths())
     return exported.select("review_id", "business_id", "review_date", "first_position")
+
+
+def clean_tables_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the other cleaned tables and the counts per business in id order; return where each id's rows lie."""
+    raw, out_dir = RawData.read(spark, data_dir), output_folder(spark, out_dir)
+    tables = {
+        "business_clean": (cleaning.clean_businesses(raw.business), "business_id"),
+        "checkin_clean": (cleaning.count_checkins(raw.checkin), "business_id"),
+        "reviewed_user_count": (cleaning.count_reviewing_users(cleaning.valid_reviews(raw.review)), "business_id"),
+        "tip_clean": (cleaning.clean_tips(raw.tip), "business_id"),
+        "tip_count": (cleaning.count_tips(cleaning.clean_tips(raw.tip)), "business_id"),
+        "user_clean": (cleaning.clean_users(raw.user), "user_id"),
+    }
+
+    def export(name: str, rows: DataFrame, key: str) -> tuple[str, DataFrame]:
+        table = Table(spark, f"{out_dir}/{name}_export")
+        spans = write_sorted(rows, table, key)
+        logger.info("the ordered files of %s are in %s", name, *table.paths())
+        return name, spans.withColumnRenamed(key, "sort_id")
+
+    exports = (partial(export, name, rows, key) for name, (rows, key) in tables.items())
+    return union_labelled(dict(run_together(spark, *exports)), "table_name")
+
+
+def history_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = FIRST_RUN_DATE,
+    publish_dir: str | None = None,
+) -> DataFrame:
+    """Publish the history as plain Parquet after its first load and each delivery, and summarise every publication.
+
+    Publications go to ``publish_dir``, by default ``<out_dir>/published``. Each is measured on its own files
+    before the next delivery is applied. A run that stopped between the two publishes first when started again.
+    """
+    out_dir = output_folder(spark, out_dir)
+    loader = DeliveryLoader.open(spark, data_dir, out_dir, run_date)
+
+    def summary_of(day: date) -> Table:
+        return Table(spark, f"{out_dir}/publication_summaries/{day}")
+
+    def publish(day: date) -> None:
+        rows = publish_copy(loader.history, publish_dir or f"{out_dir}/published", day)
+        summary_of(day).overwrite(summarise_periods(rows).select(F.lit(day).alias("publish_date"), "*"))
+
+    publish(loader.history.run_dates()[-1])
+    for day in loader.pending():
+        loader.apply(day)
+        publish(day)
+    return union_all(summary.read() for summary in map(summary_of, loader.history.run_dates()) if summary.exists())

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.errors import DataCheckError, TableNotFoundError
-from refinery.functions.logic import total
+from refinery.functions.digests import fingerprint
 from refinery.sources.tables import Table
 
 
@@ -23,7 +23,7 @@ def back_up(rows: DataFrame, notes: Mapping[str, Any], backup_dir: str, day: dat
     if base.number:
         return False
     original = Observation()
-    folders = backup.write_files(rows.observe(original, *_fingerprint(rows)))
+    folders = backup.write_files(rows.observe(original, *fingerprint(rows)))
     backup.publish(base.followed_by(folders, rows.schema, {"fingerprint": original.get, "notes": notes}))
     return True
 
@@ -39,7 +39,7 @@ def restore(target: Table, backup_dir: str, day: date) -> DataFrame:
         raise TableNotFoundError(f"{backup_dir} holds no finished backup of {day}")
     restored = target.prepare_overwrite(backup.read(saved), **saved.notes["notes"])
     rows = target.read(restored)
-    if rows.agg(*_fingerprint(rows)).first().asDict() != saved.notes["fingerprint"]:
+    if rows.agg(*fingerprint(rows)).first().asDict() != saved.notes["fingerprint"]:
         raise DataCheckError(f"the backup of {day} in {backup_dir} no longer holds the rows that were backed up")
     target.publish(restored)
     return rows
@@ -47,14 +47,3 @@ def restore(target: Table, backup_dir: str, day: date) -> DataFrame:
 
 def _backup_of(spark: SparkSession, backup_dir: str, day: date) -> Table:
     return Table(spark, f"{backup_dir}/{day.isoformat()}")
-
-
-def _fingerprint(rows: DataFrame) -> list[Column]:
-    """Aggregates for the types, the row count and a checksum that doesn't depend on the order of the rows."""
-    # xxhash64 skips nulls, so the flags keep (null, x) apart from (x, null).
-    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
-    return [
-        F.lit(rows.schema.simpleString()).alias("types"),
-        F.count("*").alias("num_rows"),
-        total(row_hash.cast("decimal(38,0)")).cast("string").alias("checksum"),
-    ]

@@ -9,24 +9,32 @@ from refinery.sources.scratch import materialize
 from refinery.sources.tables import Table
 
 
-def export_sorted(rows: DataFrame, table: Table, key: str) -> DataFrame:
+def write_sorted(rows: DataFrame, table: Table, key: str) -> DataFrame:
     """Replace the table by files in ascending ``key`` order, nulls first; published only if the order holds.
 
-    Returns the rows as read back, each with the ``first_position`` of its key in the whole export.
+    Returns for each key its ``num_rows``, ``first_position`` and ``last_position``, as found in the files.
     """
     # The second range column lets a key with very many rows continue over several files.
     ranged = rows.repartitionByRange(key, F.xxhash64(*rows.columns)).sortWithinPartitions(key)
     version = table.prepare_overwrite(ranged)
-    exported = table.read(version)
-    runs = materialize(key_runs(exported, key))
+    runs = materialize(key_runs(table.read(version), key))
     check_order(runs, key)
     table.publish(version)
-    positions = runs.groupBy(key).agg(F.min("position").alias("first_position"))
-    return join_on(exported, positions, [key], match_nulls=True)
+    return runs.groupBy(key).agg(
+        F.sum("size").alias("num_rows"),
+        F.min("position").alias("first_position"),
+        F.max(F.col("position") + F.col("size") - 1).alias("last_position"),
+    )
+
+
+def export_sorted(rows: DataFrame, table: Table, key: str) -> DataFrame:
+    """``write_sorted``, returning the rows as read back, each with the ``first_position`` of its key."""
+    positions = write_sorted(rows, table, key).select(key, "first_position")
+    return join_on(table.read(), positions, [key], match_nulls=True)
 
 
 def key_runs(exported: DataFrame, key: str) -> DataFrame:
-    """From a scan of Parquet files, one row per file and key: where it starts and whether it is ``in_order``.
+    """From a scan of Parquet files, one row per file and key: its start, ``size`` and whether it is ``in_order``.
 
     ``position`` counts rows from 1 across the files in name order. Each window covers the keys of one
     file or one summary row per file, never the rows themselves.
@@ -48,6 +56,7 @@ def key_runs(exported: DataFrame, key: str) -> DataFrame:
     return runs.join(offsets, "file").select(
         "file",
         key,
+        "size",
         (F.col("offset") + F.col("first_row") + 1).alias("position"),
         (F.col("follows_previous") & (F.col("first_row") == smaller_in_file)).alias("in_order"),
     )

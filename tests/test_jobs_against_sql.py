@@ -26,7 +26,7 @@ JOBS = list(jobs_with_sql())
 
 
 def test_all_statements_are_found():
-    assert len(JOBS) >= 67
+    assert len(JOBS) >= 70
 
 
 @pytest.mark.parametrize(("job", "statement"), JOBS)
