@@ -10,6 +10,7 @@ from collections import defaultdict
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     FractionalType,
@@ -59,16 +60,7 @@ def parse_record(text: Column, schema: StructType) -> Column:
 
     Texts that parse cleanly are read once; only the others are looked at field by field.
     """
-    # A text field takes any value, so it needs no check.
-    typed = defaultdict(list)
-    for field in schema:
-        if not _is_text(field):
-            typed[field.dataType].append(field.name)
-
-    def is_misfit(entry: Column) -> Column:
-        return any_of(entry["name"].isin(names) & ~_fits(entry, data_type) for data_type, names in typed.items())
-
-    last_values_fit = ~F.exists(last_of_each_name(object_fields(text)), is_misfit)
+    last_values_fit = ~F.exists(last_of_each_name(object_fields(text)), lambda entry: _is_misfit(entry, schema))
     best_effort = F.from_json(text, schema, _STANDARD_JSON)
     return F.coalesce(parse_object(text, schema), F.when(last_values_fit, best_effort))
 
@@ -79,16 +71,46 @@ def object_fields(text: Column) -> Column:
     ``kind`` is null, boolean, integer, float, string, array or object. The result is null unless
     the text is exactly one valid object.
     """
-    # Read as text, "12" and 12 look the same. A blank after every quote is harmless to the syntax
-    # and makes strings, and nothing else, start with one.
-    marked = F.replace(text, F.lit('"'), F.lit('" '))
 
     def describe(entry: Column) -> Column:
         name = F.replace(F.substr(entry["key"], F.lit(2)), F.lit('" '), F.lit('"'))
         literal = entry["value"]
         return F.struct(name.alias("name"), _kind(literal).alias("kind"), literal.alias("literal"))
 
-    return F.transform(F.map_entries(parse_object(marked, MapType(TEXT, TEXT))), describe)
+    return F.transform(F.map_entries(parse_object(_marked(text), MapType(TEXT, TEXT))), describe)
+
+
+def object_values(text: Column) -> Column:
+    """Like ``object_fields``, as structs of name, kind and ``text``: a string's content, or another value's JSON."""
+
+    def describe(field: Column, entry: Column) -> Column:
+        return F.struct(entry["key"].alias("name"), field["kind"].alias("kind"), entry["value"].alias("text"))
+
+    return F.zip_with(object_fields(text), F.map_entries(parse_object(text, MapType(TEXT, TEXT))), describe)
+
+
+def array_values(text: Column) -> Column:
+    """The items of a valid list in the form of ``object_values``, all with the empty name."""
+
+    def describe(literal: Column, item: Column) -> Column:
+        return F.struct(F.lit("").alias("name"), _kind(literal).alias("kind"), item.alias("text"))
+
+    return F.zip_with(*(F.from_json(form, ArrayType(TEXT), _STANDARD_JSON) for form in (_marked(text), text)), describe)
+
+
+def misfits(text: Column, schema: StructType) -> Column:
+    """Those ``object_values`` that keep ``parse_record`` from accepting an object."""
+    entries = last_of_each_name(object_values(text))
+    return F.filter(entries, lambda entry: _is_misfit(entry.withField("literal", entry["text"]), schema))
+
+
+def with_values(text: Column, values: Column) -> Column:
+    """A non-empty object with more fields at its end, where they override earlier ones.
+
+    ``values`` are structs of a ``name`` that needs no escaping, and JSON ``text`` or null.
+    """
+    fields = F.transform(values, lambda value: F.format_string(',"%s":%s', value["name"], value["text"]))
+    return F.concat(F.regexp_replace(text, r"\}\s*\z", ""), F.array_join(fields, ""), F.lit("}"))
 
 
 def last_of_each_name(fields: Column) -> Column:
@@ -103,6 +125,12 @@ def last_of_each_name(fields: Column) -> Column:
     return evaluate_once(fields, keep_last)
 
 
+def _marked(text: Column) -> Column:
+    # Read as text, "12" and 12 look the same. A blank after every quote is harmless to the syntax
+    # and makes strings, and nothing else, start with one.
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
 def _kind(literal: Column) -> Column:
     return (
         F.when(literal.isNull(), "null")
@@ -115,6 +143,15 @@ def _kind(literal: Column) -> Column:
     )
 
 
+def _is_misfit(entry: Column, schema: StructType) -> Column:
+    # A text field takes any value, so it needs no check.
+    typed = defaultdict(list)
+    for field in schema:
+        if not _is_text(field):
+            typed[field.dataType].append(field.name)
+    return any_of(entry["name"].isin(names) & ~_fits(entry, data_type) for data_type, names in typed.items())
+
+
 def _fits(entry: Column, data_type: DataType) -> Column:
     kind = entry["kind"]
     match data_type:

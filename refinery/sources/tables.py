@@ -91,9 +91,13 @@ class Table:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, which must have the table's columns and types."""
+        self.publish(self.prepare_append(rows, **notes))
+
+    def prepare_append(self, rows: DataFrame, **notes: Any) -> Version:
+        """Write the rows of an ``append`` without showing them."""
         base = self.latest()
         self.require_same_columns(base, rows.schema)
-        self.publish(base.followed_by(base.folders + self.write_files(rows), rows.schema, notes))
+        return base.followed_by(base.folders + self.write_files(rows), rows.schema, notes)
 
     def require_same_columns(self, base: Version, schema: StructType) -> None:
         """Raise ``ValueError`` unless rows of that schema can be added to a version."""
