@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from refinery.catalog import batch_jobs, options, purpose, stream_jobs
 from refinery.operators.history import as_of
 from refinery.plans.deliveries import DeliveryLoader
-from refinery.plans.etl import FullRun, deliver_files, files_to_history, merge_files
+from refinery.plans.etl import FullRun, files_to_history, merge_files
+from refinery.plans.file_deliveries import deliver_files
 from refinery.plans.history import history_initial_load, open_history, summarise_history
+from refinery.plans.inferred_loading import load_inferred
+from refinery.plans.withdrawals import withdraw_delivery
 from refinery.schemas import DATASETS, FIELD_ALIASES
 from refinery.session import build_session
 from refinery.sources.backups import back_up, restore
 from refinery.sources.export_layout import SKIPPED, ExportLayout
+from refinery.sources.inputs import Deliveries
+from refinery.sources.publications import publish_copy
 from refinery.sources.tables import Table
 
 _FOLDERS = {
@@ -26,6 +31,7 @@ _FOLDERS = {
     "source": "folder to watch: a JSON export for json_ingest, else the folder with the Parquet input tables",
     "out": "folder of the saved tables",
     "backups": "folder of the dated backups",
+    "to": "folder from which other tools read the publications",
 }
 
 
@@ -50,10 +56,15 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _deliver_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Apply JSON files of new and changed businesses, reviews or users to the history."""
+    """Apply JSON files of new and changed records to the history."""
     return summarise_history(deliver_files(spark, args.export, args.out, args.date, _layout(args)))
 
 
+def _infer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a JSON export with whatever fields it has below <out>/inferred, and show extra and missing columns."""
+    return load_inferred(spark, args.export, f"{args.out}/inferred", _layout(args)).where(F.col("status") != "ok")
+
+
 def _start(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and join the raw Parquet tables, and start the history."""
     return summarise_history(history_initial_load(spark, args.data, args.out, args.date))
@@ -65,6 +76,17 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return summarise_history(loader.catch_up()).withColumn("waiting_rows", F.lit(loader.waiting_rows))
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take a faulty delivery back out of the history, keeping those that came after it."""
+    history, deliveries = open_history(spark, args.out), Deliveries.read(spark, args.data)
+    return summarise_history(withdraw_delivery(history, deliveries, args.date, args.data))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the history as it is now, as plain Parquet for other tools."""
+    return summarise_history(publish_copy(open_history(spark, args.out), args.to, args.date))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run or resume all stages from cleaning to the merge, saving every table."""
     return FullRun(spark, args.data, args.out, args.date, args.merge_date).run()
@@ -123,9 +145,13 @@ def _parser() -> argparse.ArgumentParser:
     _add_layout(add("load", _load, "export", "out", date_help="start date of the first versions"))
     _add_layout(add("merge", _merge, "export", "out", date_help="start date of the new versions"))
     _add_layout(add("deliver-json", _deliver_json, "export", "out", date_help="start date of the new versions"))
+    _add_layout(add("infer", _infer, "export", "out"))
     add("start", _start, "data", "out", date_help="start date of the first versions")
     deliver = add("deliver", _deliver, "data", "out")
     deliver.add_argument("--late-date", type=date.fromisoformat, help="run date for rows that would be left waiting")
+    withdraw = add("withdraw", _withdraw, "data", "out")
+    withdraw.add_argument("--date", type=date.fromisoformat, required=True, help="date of the faulty delivery")
+    add("publish", _publish, "out", "to", date_help="date of the publication")
     run = add("run", _run, "data", "out")
     run.add_argument("--date", type=date.fromisoformat, required=True, help="start date of the first versions")
     run.add_argument("--merge-date", type=date.fromisoformat, required=True, help="start date of the merged versions")
@@ -150,13 +176,14 @@ def _takes_layout(job: Callable) -> bool:
 def _add_layout(command: argparse.ArgumentParser) -> None:
     command.add_argument("--alias", type=_alias, action="append", default=[], help=_alias.__doc__)
     command.add_argument("--files", type=_files, action="append", default=[], help=_files.__doc__)
+    command.add_argument("--report-strays", action="store_true", help="list files of no dataset instead of stopping")
 
 
 def _layout(args: argparse.Namespace) -> ExportLayout:
     aliases = {dataset: dict(FIELD_ALIASES.get(dataset, {})) for dataset in DATASETS}
     for dataset, field, spelling in args.alias:
         aliases[dataset][field] = spelling
-    return ExportLayout(dict(args.files), aliases)
+    return ExportLayout(dict(args.files), aliases, strict=not args.report_strays)
 
 
 def _files(text: str) -> tuple[str, str]:

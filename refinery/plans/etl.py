@@ -3,28 +3,18 @@
 import json
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import fields
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.errors import DataCheckError
 from refinery.operators.combine import union_labelled
 from refinery.plans import cleaning
 from refinery.plans.audits import list_datasets
 from refinery.plans.baseline import Baseline, listings_by_raw_id, profiles_by_raw_id
-from refinery.plans.deliveries import DeliveryLoader
-from refinery.plans.history import (
-    FIRST_RUN_DATE,
-    MERGE_DATE,
-    baseline_folder,
-    merge_export,
-    open_baseline,
-    open_history,
-    start_history,
-)
+from refinery.plans.file_deliveries import ACTIVITY, saved_lines
+from refinery.plans.history import FIRST_RUN_DATE, MERGE_DATE, merge_export, open_history, start_history
 from refinery.plans.integration import (
     PAIR,
     UnifiedParts,
@@ -90,44 +80,20 @@ def merge_files(
     return _take_in_export(spark, export_dir, out_dir, run_date, layout, merge_export)
 
 
-def deliver_files(
-    spark: SparkSession, export_dir: str, out_dir: str, run_date: date, layout: ExportLayout = ExportLayout()
-) -> DataFrame:
-    """Apply JSON files of new and changed businesses, reviews or users to the history; return the whole table.
-
-    The records are kept beside the baseline, because later deliveries build on them. Sending a delivery again
-    changes no row. Of conflicting records for one id within a delivery, the greatest counts.
-    """
-    history = open_history(spark, out_dir)
-    open_baseline(history, data_dir=None)
-    if run_date < history.run_dates()[-1]:
-        raise ValueError(f"cannot deliver as of {run_date}: the history is already at {history.run_dates()[-1]}")
-    folder = baseline_folder(history)
-    tables = {field.name: Table(spark, f"{folder}/{field.name}_updates") for field in fields(Deliveries)}
-    present = [dataset for dataset, entries in layout.entries(spark, export_dir).items() if entries]
-    if not present or set(present) - set(tables):
-        raise DataCheckError(f"a delivery needs files of only {', '.join(tables)}, but {export_dir} has {present}")
-    loaded = load_datasets(spark, export_dir, present, f"{out_dir}/delivered/{run_date}", layout)
-    for name, table in tables.items():
-        rows = loaded[name] if name in loaded else spark.createDataFrame([], DATASETS[name])
-        arrival = F.lit(table.latest().number).cast("long")
-        table.append(rows.select(arrival.alias("update_id"), F.lit(run_date).alias("batch_date"), "*"))
-    deliveries = Deliveries(**{name: table.read() for name, table in tables.items()})
-    return DeliveryLoader.of(history, deliveries, late_date=run_date).catch_up()
-
-
 def _take_in_export(
     spark: SparkSession,
     export_dir: str,
     out_dir: str,
     run_date: date,
     layout: ExportLayout,
-    update: Callable[[HistoryTable, RawData, date], DataFrame],
+    update: Callable[..., DataFrame],
 ) -> DataFrame:
-    raw = RawData(**load_datasets(spark, export_dir, DATASETS, f"{out_dir}/loaded", layout))
+    loaded = load_datasets(spark, export_dir, DATASETS, f"{out_dir}/loaded", layout)
+    raw = RawData(**{name: dataset.rows for name, dataset in loaded.items()})
+    activity = saved_lines({name: loaded[name] for name in ACTIVITY}, out_dir)
     history, _ = run_together(
         spark,
-        lambda: update(open_history(spark, out_dir), raw, run_date),
+        lambda: update(open_history(spark, out_dir), raw, run_date, activity=activity),
         lambda: save_tables(spark, out_dir, {"dataset_inventory": list_datasets(raw), **quality_reports(raw)}),
     )
     return history
@@ -258,7 +224,5 @@ def etl_full_run(
     run_date: date = FIRST_RUN_DATE,
     merge_date: date = MERGE_DATE,
 ) -> DataFrame:
-    """Run the whole job in two sittings, the first ending after cleaning, and return the manifest."""
-    out_dir = output_folder(spark, out_dir)
-    FullRun(spark, data_dir, out_dir, run_date, merge_date).clean()
-    return FullRun(spark, data_dir, out_dir, run_date, merge_date).run()
+    """Run the whole job, going on from wherever an earlier run stopped, and return the manifest."""
+    return FullRun(spark, data_dir, output_folder(spark, out_dir), run_date, merge_date).run()

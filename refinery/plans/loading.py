@@ -14,7 +14,7 @@ from refinery.functions.json_text import last_of_each_name, object_fields
 from refinery.operators.combine import union_labelled
 from refinery.schemas import DATASETS
 from refinery.session import run_together
-from refinery.sources.export_layout import ExportLayout
+from refinery.sources.export_layout import AMBIGUOUS, UNCLAIMED, ExportLayout
 from refinery.sources.inputs import read_input
 from refinery.sources.json_lines import (
     bad_lines,
@@ -35,16 +35,23 @@ class Loaded:
     """What came of one dataset's files: the typed rows, the bad lines, and the line counts of each file.
 
     ``empty_columns`` are null in every row, which usually means that the files spell the field differently.
+    ``paths`` are the folders of the parsed lines.
     """
 
     rows: DataFrame
     quarantine: DataFrame
     ledger: DataFrame
     empty_columns: list[str]
+    paths: list[str]
 
 
 def load_dataset(
-    spark: SparkSession, export_dir: str, dataset: str, out_dir: str, layout: ExportLayout = ExportLayout()
+    spark: SparkSession,
+    export_dir: str,
+    dataset: str,
+    out_dir: str,
+    layout: ExportLayout = ExportLayout(),
+    with_place: bool = False,
 ) -> Loaded:
     """Load all files of a dataset under its declared schema, saving the results below ``<out_dir>/<dataset>``.
 
@@ -52,10 +59,11 @@ def load_dataset(
     the load, but lost or added rows do, and so does a file in the export that belongs to no dataset.
     """
     reading = Observation()
-    lines = read_lines(spark, export_dir, dataset, layout.entries(spark, export_dir)[dataset])
+    lines = read_lines(spark, export_dir, dataset, layout.entries(spark, export_dir)[dataset], with_place=with_place)
     lines = lines.observe(reading, F.count("*").alias("lines"))
     parsed = without_good_text(parse_lines(lines, {dataset: DATASETS[dataset]}, layout.aliases))
-    parsed = Table(spark, f"{out_dir}/{dataset}/lines").overwrite(parsed)
+    table = Table(spark, f"{out_dir}/{dataset}/lines")
+    parsed = table.overwrite(parsed)
     rows = loaded_rows(parsed, dataset)
     quarantine, ledger, empty_columns = run_together(
         spark,
@@ -66,15 +74,29 @@ def load_dataset(
     check_ledger(ledger, lines_read=reading.get["lines"])
     if empty_columns:
         logger.warning("no %s record has a value for %s; is it spelled differently?", dataset, ", ".join(empty_columns))
-    return Loaded(rows, quarantine, ledger, empty_columns)
+    return Loaded(rows, quarantine, ledger, empty_columns, table.paths())
 
 
 def load_datasets(
-    spark: SparkSession, export_dir: str, datasets: Collection[str], out_dir: str, layout: ExportLayout
-) -> dict[str, DataFrame]:
-    """The rows of ``load_dataset`` for several datasets, loaded side by side."""
-    loads = (partial(load_dataset, spark, export_dir, name, out_dir, layout) for name in datasets)
-    return {name: loaded.rows for name, loaded in zip(datasets, run_together(spark, *loads), strict=True)}
+    spark: SparkSession,
+    export_dir: str,
+    datasets: Collection[str],
+    out_dir: str,
+    layout: ExportLayout,
+    with_place: bool = False,
+) -> dict[str, Loaded]:
+    """``load_dataset`` for several datasets side by side."""
+    report_stray_files(spark, export_dir, out_dir, layout)
+    loads = (partial(load_dataset, spark, export_dir, name, out_dir, layout, with_place) for name in datasets)
+    return dict(zip(datasets, run_together(spark, *loads), strict=True))
+
+
+def report_stray_files(spark: SparkSession, export_dir: str, out_dir: str, layout: ExportLayout) -> None:
+    """Where files of no dataset don't stop a load, log them and list them in ``<out_dir>/stray_files``."""
+    if not layout.strict:
+        stray = layout.claims(spark, export_dir).where(F.col("claim").isin(UNCLAIMED, AMBIGUOUS))
+        for name, claim in Table(spark, f"{out_dir}/stray_files").overwrite(stray).collect():
+            logger.warning("%s in %s is %s and isn't loaded", name, export_dir, claim)
 
 
 def find_empty_columns(rows: DataFrame) -> list[str]:

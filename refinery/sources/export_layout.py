@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.errors import DataCheckError
@@ -28,11 +28,13 @@ class ExportLayout:
 
     ``files`` maps name patterns, in which ``*`` stands for anything, to a dataset or to ``SKIPPED``; the
     first that fits counts. Any other entry belongs to the one dataset that is a word of its name, in any
-    case and singular or plural. ``aliases`` are second spellings of fields.
+    case and singular or plural. ``aliases`` are second spellings of fields. An entry that belongs to no
+    dataset stops a load, or is only reported if ``strict`` is off.
     """
 
     files: Mapping[str, str] = field(default_factory=dict)
     aliases: FieldAliases = field(default_factory=FIELD_ALIASES.copy)
+    strict: bool = True
 
     def __post_init__(self):
         if unknown := set(self.files.values()) - {*DATASETS, SKIPPED}:
@@ -45,17 +47,22 @@ class ExportLayout:
         by_pattern = (F.when(entry.rlike(_as_regex(pattern)), dataset) for pattern, dataset in self.files.items())
         return F.coalesce(*by_pattern, by_name, F.lit(UNCLAIMED))
 
-    def entries(self, spark: SparkSession, export_dir: str) -> dict[str, list[str]]:
-        """The entries of each dataset. Raises ``DataCheckError`` if any is unclaimed or ambiguous.
+    def claims(self, spark: SparkSession, export_dir: str) -> DataFrame:
+        """Each entry's ``name`` and ``claim``.
 
         Like Spark itself, this overlooks markers and checksums, whose names start with ``_`` or a dot.
         """
         names = [name for name in Folder(spark, export_dir).names() if not name.startswith(("_", "."))]
         listing = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-        claims = dict(listing.select("name", self.claim(F.col("name"))).collect())
-        if stray := [f"{name} is {claim}" for name, claim in claims.items() if claim in (UNCLAIMED, AMBIGUOUS)]:
+        return listing.withColumn("claim", self.claim(F.col("name")))
+
+    def entries(self, spark: SparkSession, export_dir: str) -> dict[str, list[str]]:
+        """The entries of each dataset. If ``strict``, raises ``DataCheckError`` for unclaimed and ambiguous ones."""
+        claims = dict(self.claims(spark, export_dir).collect())
+        stray = [f"{name} is {claim}" for name, claim in claims.items() if claim in (UNCLAIMED, AMBIGUOUS)]
+        if stray and self.strict:
             raise DataCheckError(f"in {export_dir}, {', '.join(stray)}; assign each to a dataset or skip it")
-        return {dataset: [name for name in names if claims[name] == dataset] for dataset in DATASETS}
+        return {dataset: [name for name, claim in claims.items() if claim == dataset] for dataset in DATASETS}
 
 
 def _as_regex(pattern: str) -> str:

@@ -17,14 +17,22 @@ from refinery.sources.inputs import WATCH_OPTIONS
 # What can become of a line. The last two are the reasons for quarantine.
 LOADED, BLANK, NOT_AN_OBJECT, WRONG_TYPE = "loaded", "blank", "not_an_object", "wrong_type"
 
+# The column that sorts lines by their file's path and then as they stand in it.
+PLACE = "place"
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, export_dir: str, dataset: str, entries: Sequence[str]) -> DataFrame:
-    """All lines of a dataset's entries in an export folder, as ``dataset``, ``file_name`` and ``line``."""
+def read_lines(
+    spark: SparkSession, export_dir: str, dataset: str, entries: Sequence[str], *, with_place: bool = False
+) -> DataFrame:
+    """All lines of a dataset's entries in an export, as ``dataset``, ``file_name``, ``line`` and maybe ``PLACE``."""
     # Without any entry, Spark reports the dataset's subfolder as missing.
     paths = [f"{export_dir}/{_without_wildcards(name)}" for name in entries or [dataset]]
-    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(paths), export_dir, lambda _: F.lit(dataset))
+    text = spark.read.options(**_TEXT_OPTIONS).text(paths)
+    # One task reads a block from start to end, so the order doesn't depend on how the files were split.
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return _with_origin(text, export_dir, lambda _: F.lit(dataset), *([place.alias(PLACE)] if with_place else []))
 
 
 def watch_lines(spark: SparkSession, export_dir: str, layout: ExportLayout) -> DataFrame:
@@ -47,7 +55,7 @@ def parse_lines(
     }
     outcome = (
         F.when(any_of(F.col(name).isNotNull() for name in datasets), LOADED)
-        .when(line.rlike(r"\A\s*\z"), BLANK)
+        .when(is_blank(), BLANK)
         .when(is_object(line), WRONG_TYPE)
         .otherwise(NOT_AN_OBJECT)
     )
@@ -59,6 +67,11 @@ def without_good_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(is_bad(), F.col("line")))
 
 
+def is_blank() -> Column:
+    """Whether a line is empty or only white space."""
+    return F.col("line").rlike(r"\A\s*\z")
+
+
 def is_bad() -> Column:
     """Whether a parsed line belongs in quarantine."""
     return F.col("outcome").isin(NOT_AN_OBJECT, WRONG_TYPE)
@@ -114,7 +127,7 @@ def _without_wildcards(name: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", name)
 
 
-def _with_origin(text: DataFrame, export_dir: str, claim: Callable[[Column], Column]) -> DataFrame:
+def _with_origin(text: DataFrame, export_dir: str, claim: Callable[[Column], Column], *extra: Column) -> DataFrame:
     """Name the dataset and file of each line, from a path written ``scheme:/a/b`` or ``scheme://host/a/b``."""
     path = F.col("_metadata.file_path")
     segments = F.split(path, "/")
@@ -123,4 +136,5 @@ def _with_origin(text: DataFrame, export_dir: str, claim: Callable[[Column], Col
     file_name = F.coalesce(F.when(entry.isin(*DATASETS), inner_entry), entry)
     # Plus signs in a path are literal, while url_decode would read them as blanks.
     file_name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
-    return text.select(claim(entry).alias("dataset"), file_name.alias("file_name"), F.col("value").alias("line"))
+    origin = [claim(entry).alias("dataset"), file_name.alias("file_name")]
+    return text.select(*origin, F.col("value").alias("line"), *extra)

@@ -1,6 +1,7 @@
 """What loading a JSON line should give, worked out with Python's own parser."""
 
 import json
+import re
 
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
@@ -55,6 +56,25 @@ def judged_lines(data_dir: str) -> list[dict]:
     return [dict(zip(names, (*row, *judge(row[1], row[3])), strict=True)) for row in lines if row[1] in DATASETS]
 
 
+def inferred_columns(dataset: str, lines: list[str]) -> list[tuple]:
+    """Name, type, rows, values and status of each column that loading the lines without a schema gives."""
+    objects = [json.loads(line, object_pairs_hook=_lower_case_keys) for line in lines if as_object(line) is not None]
+    labels = {("integer",): "bigint", ("float",): "double", ("float", "integer"): "double", (): None}
+    labels |= {("boolean",): "boolean", ("object",): "struct", ("array",): "array"}
+    columns = []
+    for name in {name for fields in objects for name in fields} | set(DATASETS[dataset].names):
+        values = [fields[name] for fields in objects if fields.get(name) is not None]
+        types = {float if type(value) is int and not -(2**63) <= value < 2**63 else type(value) for value in values}
+        label = labels.get(tuple(sorted(JSON_TYPES[kind] for kind in types)), "string")
+        status = "extra" if name not in DATASETS[dataset].names else "ok" if values else "missing"
+        columns.append((name, label, len(objects), len(values), status))
+    return columns
+
+
+def _lower_case_keys(pairs: list[tuple]) -> dict:
+    return {re.sub("[A-Z]", lambda letter: letter[0].lower(), name): value for name, value in pairs}
+
+
 def _typed(value, data_type: DataType):
     match data_type, value:
         case _, None:

@@ -10,7 +10,6 @@ import pytest
 
 from refinery.catalog import batch_jobs, purpose, stream_jobs
 from refinery.cli import main
-from refinery.errors import DataCheckError
 from refinery.plans import cleaning_sql, deliveries_sql, history_sql
 from refinery.plans.history import open_history
 from refinery.schemas import DATASETS
@@ -73,9 +72,10 @@ def test_json_exports_and_deliveries_close_and_add_versions(spark, tmp_path):
     for _ in range(2):
         assert_rows(take_in("deliver-json", "2024-03-01", renamed), settled)
     newcomer = {"review.json": [json_review("cy", "2024-03-20")]}
-    assert_rows(take_in("deliver-json", "2024-04-01", newcomer), [*settled, ("cy", 3, "New", 4, True)])
-    with pytest.raises(DataCheckError, match="files of only business, review, user"):
-        take_in("deliver-json", "2024-05-01", first)
+    settled += [("cy", 3, "New", 4, True)]
+    assert_rows(take_in("deliver-json", "2024-04-01", newcomer), settled)
+    first_tip = {"tip.json": [json.dumps({"business_id": "c", "compliment_count": 0})]}
+    assert_rows(take_in("deliver-json", "2024-05-01", first_tip), [*settled, (None, None, None, 5, True)])
 
 
 def test_deliver_says_how_many_rows_it_leaves_waiting(spark, awkward_dir, tmp_path, capsys):
