@@ -62,3 +62,9 @@ def test_odd_rows(spark):
     assert_rows(nearest_neighbours(items.where("id < 6"), items, 5), [(0, 1, 8, 0.8), (0, 2, 6, 0.6), (0, 3, 7, -1.0)])
     assert nearest_neighbours(items, vectors(spark, []), 5).isEmpty()
     assert nearest_neighbours(vectors(spark, []), vectors(spark, []), 5).isEmpty()
+
+
+def test_an_id_with_many_rows_takes_one_rank(spark):
+    rows = [(0, [1.0, 0.0]), *((1, [100.0, float(at)]) for at in range(9)), (2, [4.0, 3.0]), (3, [3.0, 4.0])]
+    items = vectors(spark, rows)
+    assert_rows(nearest_neighbours(items.where("id = 0"), items, 3), [(0, 1, 1, 1.0), (0, 2, 2, 0.8), (0, 3, 3, 0.6)])
