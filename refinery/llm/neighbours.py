@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refinery.llm.arrays import list_view
+from refinery.llm.arrays import list_view, run_heads
 from refinery.llm.exchange import settle
 from refinery.llm.hilbert import Curves
-from refinery.llm.vectors import all_finite, best_matches, first_highest, kth_highest
+from refinery.llm.vectors import all_finite, best_matches, kth_highest
 from refinery.operators.ranking import running_totals, top_per_group
 
 MIN_WINDOW = 64
@@ -160,28 +160,35 @@ def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _nearest(
     queries: pa.Table, items: pa.Table | pa.RecordBatch, k: int, exclude_own: bool, window: int | None = None
 ) -> tuple[np.ndarray, ...]:
-    """Query row, item row and cosine of each query's ``k`` nearest items, which must be sorted by id."""
+    """Query row, item row and cosine of each query's ``k`` nearest ids. The items must be sorted by id."""
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if not len(queries) or not len(items):
         return found[0]
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, items))
     asking, held = _Vectors.of(queries["vector"], width), _Vectors.of(items["vector"], width)
     asking_units, held_units = asking.units, held.units
+    ids = items["id"].to_numpy()
+    firsts = np.flatnonzero(run_heads(ids))
     step = max(1, _SCORE_CELLS // len(items))
     for start in range(0, len(queries), step):
         some = queries.slice(start, step)
         rough = asking_units[start : start + step] @ held_units.T
         if exclude_own:
-            rough[some["id"].to_numpy()[:, None] == items["id"].to_numpy()] = -np.inf
+            rough[some["id"].to_numpy()[:, None] == ids] = -np.inf
         if window is not None:
             rough[np.abs(some["place"].to_numpy()[:, None] - items["place"].to_numpy()) > window] = -np.inf
-        query, item = np.nonzero(rough > kth_highest(rough, k) - _ROUNDING)
-        if len(query):
-            shortlist, column = np.unique(item, return_inverse=True)
-            exact = np.full((len(some), len(shortlist)), -np.inf)
-            lengths = asking.norms[start + query] * held.norms[item]
-            exact[query, column] = _dots(asking.values[start + query], held.values[item]) / lengths
-            query, column = first_highest(exact, k)
-            real = np.isfinite(exact[query, column])
-            found.append((start + query[real], shortlist[column[real]], exact[query, column][real]))
+        by_id = np.maximum.reduceat(rough, firsts, axis=1) if len(firsts) < len(ids) else rough
+        query, item = np.nonzero(rough > kth_highest(by_id, k) - _ROUNDING)
+        query += start
+        cosines = _dots(asking.values[query], held.values[item]) / (asking.norms[query] * held.norms[item])
+        best = _best_pairs(query, ids[item], cosines, k)
+        found.append((query[best], item[best], cosines[best]))
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
+def _best_pairs(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Where each query's ``k`` best ids have their highest score among some pairs. Ties go to the smaller id."""
+    order = np.lexsort([-scores, ids, queries])
+    order = order[run_heads(queries[order], ids[order])]
+    order = order[np.lexsort([ids[order], -scores[order], queries[order]])]
+    return order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
