@@ -19,11 +19,14 @@ from refinery.llm.arrays import list_view, run_heads
 from refinery.llm.exchange import settle
 from refinery.llm.hilbert import Curves
 from refinery.llm.vectors import all_finite, best_matches, kth_highest
+from refinery.operators.joins import join_on
 from refinery.operators.ranking import running_totals, top_per_group
 
 MIN_WINDOW = 64
+TILE_QUERIES = 4096
 
 _ROW_KEY = ["is_item", "id", "digest"]
+_PAGE = ["curve", "page"]
 _PAGE_ROWS = (256, 4096)
 _SCORE_CELLS = 1 << 16
 _KEYS_AT_ONCE = 1024
@@ -68,21 +71,38 @@ class CurveIndex:
         gaps = _true_neighbour_gaps(sample, self.rows.where("is_item"), k, exclude_own) if len(sample) else []
         return max(MIN_WINDOW, k + 1, *sorted(gaps)[: math.ceil(recall * len(gaps))])
 
-    def search(self, k: int, window: int, exclude_own: bool = True) -> DataFrame:
-        """Each query's ``k`` nearest among the items at most ``window`` places from it on any curve."""
+    def search(self, k: int, window: int, exclude_own: bool = True, tile_queries: int = TILE_QUERIES) -> DataFrame:
+        """Each query's ``k`` nearest among the items at most ``window`` places from it on any curve.
+
+        ``tile_queries`` bounds what one task holds and changes no result.
+        """
+
+        def rerank(tile: pa.Table) -> pa.Table:
+            queries, items = tile.filter(pc.invert(tile["is_item"])), tile.filter(tile["is_item"]).sort_by("id")
+            query, item, score = _nearest(queries, items, k, exclude_own, window)
+            return pa.table({"query_id": queries["id"].take(query), "id": items["id"].take(item), "score": score})
+
+        tiles = self.tiles(window, tile_queries).groupBy(*_PAGE, "turn")
+        return best_matches(tiles.applyInArrow(rerank, "query_id long, id long, score double"), k)
+
+    def tiles(self, window: int, tile_queries: int = TILE_QUERIES) -> DataFrame:
+        """Each row once for every tile, a ``turn`` at a ``page`` of a ``curve``, in which it takes part.
+
+        A page holds a bounded number of items, but any number of queries can reach it: all copies of a vector have
+        the same places. Those take turns of about ``tile_queries``, and the page's items are copied into each.
+        """
         page_rows = int(np.clip(window, *_PAGE_ROWS))
         points = self.rows.select("is_item", "id", "vector", F.posexplode("places").alias("curve", "place"))
         reach = F.when(F.col("is_item"), 0).otherwise(window)
         first, last = F.greatest(F.col("place") - reach, F.lit(0)), F.col("place") + reach
         paged = points.withColumn("page", F.explode(F.sequence(F.floor(first / page_rows), F.floor(last / page_rows))))
 
-        def rerank(page: pa.Table) -> pa.Table:
-            queries, items = page.filter(pc.invert(page["is_item"])), page.filter(page["is_item"]).sort_by("id")
-            query, item, score = _nearest(queries, items, k, exclude_own, window)
-            return pa.table({"query_id": queries["id"].take(query), "id": items["id"].take(item), "score": score})
-
-        found = paged.groupBy("curve", "page").applyInArrow(rerank, "query_id long, id long, score double")
-        return best_matches(found, k)
+        visits = paged.where(~F.col("is_item")).groupBy(*_PAGE).agg(F.ceil(F.count("*") / tile_queries).alias("turns"))
+        crowded = settle(visits.where(F.col("turns") > 1))
+        turns = F.coalesce("turns", F.lit(1))
+        own_turn = F.array(F.pmod(F.xxhash64("id", "vector"), turns))
+        taken = F.when(F.col("is_item"), F.sequence(F.lit(0), turns - 1)).otherwise(own_turn)
+        return join_on(paged, crowded, _PAGE, "left").select(*paged.columns, F.explode(taken).alias("turn"))
 
 
 def nearest_neighbours(

@@ -68,3 +68,13 @@ def test_an_id_with_many_rows_takes_one_rank(spark):
     rows = [(0, [1.0, 0.0]), *((1, [100.0, float(at)]) for at in range(9)), (2, [4.0, 3.0]), (3, [3.0, 4.0])]
     items = vectors(spark, rows)
     assert_rows(nearest_neighbours(items.where("id = 0"), items, 3), [(0, 1, 1, 1.0), (0, 2, 2, 0.8), (0, 3, 3, 0.6)])
+
+
+def test_the_queries_of_a_large_group_of_copies_take_turns(spark):
+    points = np.random.default_rng(9).normal(size=(1800, 8))
+    points[::3] = points[0]
+    items = vectors(spark, list(enumerate(points.tolist())))
+    index = CurveIndex.build(items, items, Curves(count=2))
+    tiles = index.tiles(MIN_WINDOW, tile_queries=50).where("NOT is_item").groupBy("curve", "page", "turn").count()
+    assert tiles.agg(F.max("count")).first()[0] < 100
+    assert_rows(index.search(3, MIN_WINDOW, tile_queries=50), map(tuple, index.search(3, MIN_WINDOW).collect()))
