@@ -3,18 +3,26 @@
 Each stage takes a session, the documents that its predecessor kept, and the input folder. All but the last return
 the columns they were given. Every stage accepts nulls in any column, empty and very long texts, repeated rows, extra
 columns and an empty table; its docstring says what becomes of them.
+
+``python corpus_pipeline.py --data <folder> --out <folder>`` runs all stages and keeps their results.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.documents import restore_row, whole_row
-from refinery.llm.exchange import settle
 from refinery.llm.jaccard_join import drop_near_duplicates
 from refinery.llm.language_id import keep_known_languages, train_language_model
 from refinery.llm.line_dedup import remove_repeated_lines
 from refinery.llm.mixing import cycled_schedules, number_rows, plan_curriculum, training_order
-from refinery.llm.queries import CURRICULUM, read_table, tokenized
+from refinery.llm.queries import CURRICULUM, tokenized
+from refinery.llm.stages import run_stages
+from refinery.session import build_session
+from refinery.sources.scratch import output_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,14 +80,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder. Each result is saved in the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a folder. Each result is saved as Parquet and read again.
+
+    Results go to a temporary part of the shared folder, or to ``out_dir``, from where a later run continues.
+    """
+    *_, last = run_stages(spark, STAGES, sf_dir, output_folder(spark, out_dir)).values()
+    return last.read()
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the unfinished stages, and print a JSON line per stage with its number of rows and where they lie."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids in training order.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet")
+    parser.add_argument("--out", required=True, help="folder for the stages' tables; finished ones are not redone")
+    args = parser.parse_args(argv)
+    for name, table in run_stages(spark or build_session(), STAGES, args.data, args.out).items():
+        print(json.dumps({"stage": name, "rows": table.read().count(), "folders": table.paths()}))
 
 
 def _with_others_apart(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs, and the whole row where its results can't replace a column. The text is carried once."""
     return docs.select(*inputs, whole_row().withField("text", F.lit("")).alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -14,7 +14,8 @@ from refinery.llm.arrays import binary_array, byte_view, run_heads
 from refinery.session import default_settings
 from refinery.sources.scratch import materialize
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -66,5 +67,5 @@ def per_bucket(packed: DataFrame, reduce: Callable[[pa.Table], pa.Table], schema
 
 def settle(rows: DataFrame) -> DataFrame:
     """``materialize`` rows, and let Spark drop the shuffle files behind them at once rather than some time later."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
         return materialize(rows)

@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, one by one and together."""
 
+import json
 import random
 from collections import Counter
 
@@ -59,3 +60,20 @@ def test_a_shortened_text_gets_its_new_length(spark):
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_line_reports_each_stage_and_a_second_run_keeps_its_files(spark, tmp_path, capsys):
+    draw = random.Random(24)
+    texts = [prose(draw, 60) for _ in range(10)]
+    rows = [(doc_id, text, "xx", "web") for doc_id, text in enumerate([*texts, texts[0], "404"])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def report():
+        corpus_pipeline.main(["--data", str(tmp_path), "--out", str(tmp_path / "out")], spark)
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    first = report()
+    assert [line["stage"] for line in first] == [name for name, _ in corpus_pipeline.STAGES]
+    assert [line["rows"] for line in first] == [11, 11, 10, 15, 15]
+    assert sorted(row.sequence for row in spark.read.parquet(*first[-1]["folders"]).collect()) == list(range(15))
+    assert report() == first
