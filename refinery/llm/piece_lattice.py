@@ -15,13 +15,14 @@ import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
 
-from refinery.llm.arrays import binary_array, byte_view, joined_ranges, mix64, offsets_of, sized_slices
+from refinery.llm.arrays import binary_array, byte_view, joined_ranges, mix64, offsets_of, run_heads
 
 # Low enough that a byte piece is never drawn where ordinary pieces can spell the character.
 _BYTE_LOG_WEIGHT = -1e4
 _CHANCE_BITS = 30
 # Bounds the lattice of a very long text.
 _LATTICE_BYTES = 5 << 18
+_STRETCH_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -89,12 +90,18 @@ class Vocabulary:
 
 
 def sample_pieces(
-    vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, alpha: float
+    vocabulary: Vocabulary,
+    data: np.ndarray,
+    offsets: np.ndarray,
+    seeds: np.ndarray,
+    alpha: float,
+    stretch_bytes: int = _STRETCH_BYTES,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Draw a segmentation of each text; return all piece ids laid end to end, and their offsets.
 
     A segmentation's chance is proportional to its probability to the power ``alpha``. Each draw is a hash of the
-    text's seed and a place in the text, so no other text of the batch has any influence.
+    text's seed and a place in the text, so no other text of the batch has any influence. A word longer than
+    ``stretch_bytes`` is read a stretch at a time, which bounds its lattice and changes no chance.
     """
     if not len(data):
         return np.empty(0, np.int32), np.zeros(len(offsets), np.int64)
@@ -107,9 +114,15 @@ def sample_pieces(
     log_weights = np.where(vocabulary.is_fallback, _BYTE_LOG_WEIGHT, alpha * vocabulary.log_probabilities)
 
     ending_at = np.full(len(data) + 1, -1, np.int32)
-    for some in sized_slices(np.diff(bounds), _LATTICE_BYTES):
-        word_bounds = bounds[some.start : some.stop + 1]
-        for ends, pieces in _sample_backward(vocabulary, log_weights, data, word_bounds, streams[some]):
+    is_long = np.diff(bounds) > stretch_bytes
+    firsts = np.flatnonzero(run_heads(bounds[:-1] // _LATTICE_BYTES, is_long) | is_long)
+    for first, last in pairwise([*firsts.tolist(), len(is_long)]):
+        words = data, bounds[first : last + 1], streams[first:last]
+        if is_long[first]:
+            steps = [_sample_long_word(vocabulary, log_weights, *words, stretch_bytes)]
+        else:
+            steps = _sample_backward(vocabulary, log_weights, *words)
+        for ends, pieces in steps:
             ending_at[ends] = pieces
     ends = np.flatnonzero(ending_at >= 0)
     return ending_at[ends], np.searchsorted(ends, offsets, "right")
@@ -132,6 +145,52 @@ def _sample_backward(
         nodes, ends, streams = nodes[unfinished], ends[unfinished], streams[unfinished]
 
 
+def _sample_long_word(
+    vocabulary: Vocabulary, log_weights: np.ndarray, data: np.ndarray, bounds: np.ndarray, stream: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pieces of one word end and which they are, from the lattices of ``step`` bytes at a time.
+
+    The draw at a byte needs only the sums of the few bytes before it. It is therefore made for every byte on the way
+    forward, and the way back just follows those draws.
+    """
+    start, end = bounds.tolist()
+    piece_lengths = np.diff(vocabulary.spelling_offsets)
+    reach = int(piece_lengths.max())
+    carried, drawn = np.append(np.full(reach - 1, -np.inf), 0.0), []
+    for first in range(start, end, step):
+        last = min(first + step, end)
+        pieces = _pieces_by_end(vocabulary, data[max(first - reach, start) : last], reach)[first - last :]
+        scores = np.where(pieces >= 0, log_weights[pieces], -np.inf)
+        log_sums = np.append(carried, np.empty(len(scores)))
+        for node, into_node in enumerate(scores):
+            into_node += log_sums[node : node + reach]
+            log_sums[node + reach] = np.logaddexp.reduce(into_node)
+        carried = log_sums[-reach:] - log_sums[-reach:].max()
+        chances = (np.exp(scores - log_sums[reach:, None]) * (1 << _CHANCE_BITS)).astype(np.int64).cumsum(axis=1)
+        marks = _below(chances[:, -1], mix64(stream + np.arange(first + 1, last + 1, dtype=np.uint64)))
+        drawn.append(pieces[np.arange(len(pieces)), (chances > marks[:, None]).argmax(axis=1)])
+    drawn, taken = np.concatenate(drawn), np.zeros(end - start, bool)
+    node = len(drawn) - 1
+    while node >= 0:
+        taken[node] = True
+        node -= piece_lengths[drawn[node]]
+    return start + 1 + np.flatnonzero(taken), drawn[taken]
+
+
+def _pieces_by_end(vocabulary: Vocabulary, word: np.ndarray, reach: int) -> np.ndarray:
+    """``[i, reach - n]`` is the piece of ``n`` bytes that ends with byte ``i`` of a word, or -1."""
+    lattice = _Lattice(vocabulary, word, np.array([0, len(word)]))
+    nodes = np.repeat(np.arange(len(word)), np.diff(lattice.first_edges))
+    pieces = np.full((len(word), reach), -1, np.int32)
+    pieces[nodes, reach - (nodes - lattice.sources)] = lattice.pieces
+    return pieces
+
+
+def _below(totals: np.ndarray, randoms: np.ndarray) -> np.ndarray:
+    """A whole number below each total, chosen evenly by a random 64-bit number."""
+    return (randoms >> 32).view(np.int64) * totals >> 32
+
+
 class _Lattice:
     """Every occurrence of a piece in some words, as an edge that ends at the node of its last byte.
 
@@ -192,7 +251,7 @@ class _Lattice:
         """One edge into each node, chosen by a random 64-bit number."""
         edges = self.first_edges[nodes]
         low = chances[edges]
-        marks = low + ((randoms >> 32).view(np.int64) * (chances[self.first_edges[1:][nodes]] - low) >> 32)
+        marks = low + _below(chances[self.first_edges[1:][nodes]] - low, randoms)
         upper = chances[1:]
         short = np.flatnonzero(upper[edges] <= marks)
         while len(short):

@@ -62,7 +62,7 @@ def encode_pieces(
     With ``verify``, the same task decodes the ids as ``decode_pieces`` does and adds whether that was ``lossless``.
 
     Every row is returned. A null text gives null, an empty one no pieces, and a null key is a value like any other.
-    Texts may have any length, though a single word of many thousand letters is slow.
+    Texts, words and runs of blanks may have any length.
     """
     if not 0 <= alpha <= 100:
         raise ValueError("alpha must be between 0 and 100")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from os import environ
@@ -31,9 +32,9 @@ def library():
     return sentencepiece.SentencePieceProcessor(model_file=str(Path(environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
 
 
-def sampled(vocabulary, texts, alpha):
+def sampled(vocabulary, texts, alpha, **options):
     seeds = mix64(np.arange(len(texts), dtype=np.uint64))
-    pieces, offsets = sample_pieces(vocabulary, *byte_view(pa.array(texts, pa.string())), seeds, alpha)
+    pieces, offsets = sample_pieces(vocabulary, *byte_view(pa.array(texts, pa.string())), seeds, alpha, **options)
     return [tuple(one.tolist()) for one in np.split(pieces, offsets[1:-1])][: len(texts)]
 
 
@@ -62,6 +63,23 @@ def test_pieces_spell_any_text_and_ignore_the_rest_of_the_batch(vocabulary, text
     assert sampled(vocabulary, ["other", *texts[1:]], 0.1)[1:] == found[1:]
 
 
+@pytest.mark.parametrize("alpha", [0, 0.5, 50])
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 100])
+def test_reading_long_words_in_stretches_changes_no_draw(vocabulary, alpha, stretch_bytes):
+    texts = ["a" * 301, "", f"so{' ' * 333}far {'-' * 250}{'=' * 250}", "─" * 90, "internationalisé" * 20, "🙂 the"]
+    assert sampled(vocabulary, texts, alpha, stretch_bytes=stretch_bytes) == sampled(vocabulary, texts, alpha)
+
+
+def test_a_very_long_run_of_blanks_needs_little_memory(vocabulary):
+    tracemalloc.start()
+    try:
+        (pieces,) = sampled(vocabulary, [" " * 200_000], 0.5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert vocabulary.spell(np.array(pieces))[0].tobytes() == b" " * 200_000 and peak < 60e6
+
+
 def test_odd_rows_survive_the_round_trip_here_and_in_the_library(spark, vocabulary, library):
     texts = ["", " ", "  two  blanks ", "a▁b", "<s> <0x41>", "ﬁ 𝔘 🙂\x00\r\n"]
     texts += ["x" * 5000, prose(random.Random(16), 400_000)]
