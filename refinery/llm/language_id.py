@@ -27,6 +27,7 @@ MAX_LANGUAGES = 8192
 # Texts are encoded a few dozen at a time, which bounds their matrix of n-gram counts.
 _SLICE_BYTES = 1 << 18
 _ROW_BYTES = 2048
+_STRETCH_CHARACTERS = 1 << 20
 _GRAMS_AT_ONCE = 512
 _GAP = " "
 
@@ -43,8 +44,23 @@ class ProfileEncoder:
         if self.dimensions < 64 or self.dimensions % 64 or self.order < 1:
             raise ValueError("dimensions must be a positive multiple of 64, and order at least 1")
 
-    def bundle(self, texts: Sequence[str], groups: np.ndarray) -> np.ndarray:
-        """Row ``g`` is the sum of the n-gram vectors of all texts whose group is ``g``."""
+    def bundle(self, texts: Sequence[str], groups: np.ndarray, stretch: int = _STRETCH_CHARACTERS) -> np.ndarray:
+        """Row ``g`` is the sum of the n-gram vectors of all texts whose group is ``g``.
+
+        A text is read ``stretch`` characters at a time, which changes no sum: what a stretch adds to the profile
+        depends only on the last few symbols before it.
+        """
+        profiles = self._bundle_at_once([text[:stretch] for text in texts], groups)
+        for text, group in zip(texts, groups, strict=True):
+            read = text[:stretch]
+            for start in range(stretch, len(text), stretch):
+                ending = _last_symbols(read, self.order)
+                read = ending + text[start : start + stretch]
+                before, after = self._bundle_at_once([ending, read], np.arange(2))
+                profiles[group] += after - before
+        return profiles
+
+    def _bundle_at_once(self, texts: Sequence[str], groups: np.ndarray) -> np.ndarray:
         alphabet, symbols, lengths = _spell(texts, self.order)
         starts = len(symbols) - self.order + 1
         grams = symbols[:starts].astype(np.int64)
@@ -181,6 +197,13 @@ def _spell(texts: Sequence[str], order: int) -> tuple[np.ndarray, np.ndarray, np
     return alphabet, np.delete(symbols, surplus), np.diff(offsets - np.searchsorted(surplus, offsets))
 
 
+def _last_symbols(text: str, count: int) -> str:
+    """The last letters and gaps of a text that goes on."""
+    # A further letter keeps a gap at the end of the text apart from the closing one.
+    alphabet, symbols, _ = _spell([f"{text}x"], 0)
+    return "".join(map(chr, alphabet[symbols[:-2][-count:]]))
+
+
 def _fold(character: str) -> str:
     return character.lower()[0] if unicodedata.category(character)[0] in "LM" else _GAP
 

@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from refinery.llm.language_id import ProfileEncoder, identify_languages, keep_known_languages, train_language_model
 from tests.llm.corpus import assert_extra_columns_kept, documents, prose, with_clashing_columns
@@ -37,6 +39,13 @@ def test_a_profile_is_the_sum_of_the_bound_letters_of_its_own_text(order):
         assert np.array_equal(profile, sum(bound, np.zeros(128)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text() | st.text("aBİ 1."), min_size=1, max_size=4), st.integers(1, 5), st.integers(1, 9))
+def test_reading_texts_in_stretches_changes_no_profile(texts, order, stretch):
+    encoder, groups = ProfileEncoder(64, order), np.arange(len(texts)) // 2
+    assert np.array_equal(encoder.bundle(texts, groups, stretch), encoder.bundle(texts, groups))
+
+
 def test_unseen_texts_get_their_language(spark, model):
     draw = random.Random(4)
     rows = [(at, sentence(draw, language, 2).upper(), language) for at, language in enumerate([*SYLLABLES] * 20)]
