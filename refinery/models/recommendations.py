@@ -18,19 +18,28 @@ from refinery.operators.joins import join_on, with_keys_in
 from refinery.operators.ranking import running_totals, top_per_group
 from refinery.plans.cleaning import clean_businesses, valid_reviews
 from refinery.plans.integration import PAIR
+from refinery.session import tasks_for
 from refinery.sources.inputs import read_inputs
 from refinery.sources.scratch import materialize, output_folder
 from refinery.sources.tables import Table
 
 LIST_SIZE = 10
 
+# Users are dealt into lanes of about this many visits, each of which brings several candidates.
+_VISITS_PER_LANE = 100_000
+
 
 def score_candidates(visits: DataFrame, businesses: DataFrame, size: int, overall_weight: float = 3) -> DataFrame:
     """Unvisited pairs with a ``score`` and the business's ``popularity``; they hold each user's best by either.
 
     ``visits`` are distinct pairs. A user who knows n businesses of a chart reads its first ``size`` + n
     entries, which leaves ``size`` unknown ones wherever the chart has that many.
+
+    All users read the top of the same few charts. Each lane of users therefore gets its own copy of the
+    pages that it reads, and the lanes grow in number with the visits, which bounds the work of a task.
     """
+    num_visits = visits.count()
+    lanes = tasks_for(visits.sparkSession, num_visits, _VISITS_PER_LANE)
     states = businesses.where(is_present("state")).groupBy("business_id").agg(F.min("state").alias("state"))
     charts_of_visit = F.explode(F.array_distinct(F.array("state", F.lit(None)))).alias("chart")
     charted = join_on(visits, states, ["business_id"], "left").select(*PAIR, charts_of_visit)
@@ -43,17 +52,16 @@ def score_candidates(visits: DataFrame, businesses: DataFrame, size: int, overal
     readers = charted.groupBy("user_id", "chart").agg(F.count("*").alias("known"))
     readers = join_on(readers, totals, ["chart"], match_nulls=True)
     depth = F.col("known") + size
-    read = join_on(
-        readers.withColumn("page", F.explode(F.sequence(_page(F.lit(1)), _page(depth)))),
-        entries.withColumn("page", _page(F.col("running"))),
-        ["chart", "page"],
-        match_nulls=True,
-        where=F.col("running") <= depth,
-    )
+    readers = readers.withColumn("page", F.explode(F.sequence(_page(F.lit(1)), _page(depth))))
+    readers = materialize(readers.withColumn("lane", F.pmod(F.xxhash64("user_id"), F.lit(lanes))))
+    wanted = readers.select("chart", "page", "lane").distinct()
+    copies = join_on(entries.withColumn("page", _page(F.col("running"))), wanted, ["chart", "page"], match_nulls=True)
+    read = join_on(readers, copies, ["chart", "page", "lane"], match_nulls=True, where=F.col("running") <= depth)
     local_pull = F.when(F.col("chart").isNotNull(), F.col("known") / F.col("chart_visits")).otherwise(0)
-    score = F.col("popularity") * (local_pull + overall_weight / visits.groupBy().count().scalar())
+    score = F.col("popularity") * (local_pull + overall_weight / max(num_visits, 1))
     offered = union_sparse(read.select(*PAIR, "popularity", score.alias("score")), visits)
-    unvisited = offered.groupBy(*PAIR).agg(
+    # The join's tasks are sized by its readers, not by the many rows that these yield, so grouping waits for a shuffle.
+    unvisited = offered.repartition(lanes, "user_id").groupBy(*PAIR).agg(
         F.max("score").alias("score"),
         F.max("popularity").alias("popularity"),
         F.every(F.col("score").isNotNull()).alias("new"),

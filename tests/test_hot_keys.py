@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from refinery.models import recommendations
 from refinery.operators.history import OPEN_END
 from refinery.operators.joins import join_on, left_join_many
 from refinery.operators.terms import weigh_terms
@@ -161,3 +162,20 @@ def test_few_copies_of_a_hot_row_reach_the_state_of_a_stream(spark, tmp_path):
     assert_rows(read_appended(spark, str(tmp_path / "out")), rows.distinct())
     [batch] = [progress for progress in query.recentProgress if progress.numInputRows]
     assert batch.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < ROWS / 1000
+
+
+def test_the_readers_of_one_chart_are_served_by_many_tasks(spark, monkeypatch):
+    joins = []
+
+    def recorded(*args, **options):
+        joins.append(join_on(*args, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(recommendations, "join_on", recorded)
+    visits = spark.range(3000).selectExpr("string(id) AS user_id", "string(id % 12) AS business_id")
+    businesses = spark.range(12).selectExpr("string(id) AS business_id", "'A' AS state")
+    # Readers are too narrow for Spark to see as skew, however many candidates they yield.
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert recommendations.score_candidates(visits, businesses, 10).count() == 3000 * 10 + 3000 // 12
+        [read] = [rows for rows in joins if {"user_id", "running"} <= set(rows.columns)]
+        assert largest_task_share(read) < 0.2
