@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from refinery.errors import DataCheckError
 from refinery.functions.strings import LIST_SEPARATOR
 from refinery.operators.combine import union_sparse
-from refinery.operators.joins import join_on, with_keys_in
+from refinery.operators.joins import join_on, sift_keys, with_keys_in
+from refinery.session import tasks_for
+from refinery.sources.scratch import materialize
 
 # The validity columns, and the end date of a version that is still current.
 VALIDITY = ("start_date", "end_date", "flag")
@@ -23,6 +25,9 @@ OPEN_END = date(9999, 12, 31)
 # The values of change_type.
 NEW, CHANGED, GONE = "new", "changed", "gone"
 
+# How many of the rows that fill one task are sampled to find the keys that have more.
+_SAMPLED_PER_TASK = 100
+
 
 def open_versions(rows: DataFrame, day: date) -> DataFrame:
     """Make each row a current version that starts on ``day``."""
@@ -68,13 +73,42 @@ def differing_keys(compared: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def detect_differences(source: DataFrame, target: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+def detect_differences(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], tracked: Sequence[str], rows_per_task: int = 500_000
+) -> DataFrame:
     """The source rows whose key is new or has other ``tracked`` tuples in the target, with ``change_type``.
 
     As in ``detect_changes``, keys that only the target has give no row.
+
+    Both sides are shuffled once, by key, and compared where they meet. Keys with more rows than one task should
+    take are compared tuple by tuple instead, which gives the same answer. Finding them reads both sides at once,
+    so these should be saved.
     """
-    compared = compare_tuples(source, target, keys, [name for name in tracked if name not in keys])
-    return join_on(source, differing_keys(compared, keys).select(*keys, "change_type"), keys, match_nulls=True)
+    tracked = [name for name in tracked if name not in keys]
+    sides = union_sparse(
+        source.withColumn("_source", F.lit(True)), target.select(*keys, *tracked, F.lit(False).alias("_source"))
+    )
+    tasks = tasks_for(source.sparkSession, sides.count(), rows_per_task)
+    share = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
+    sampled = sides.select(*keys).sample(share, seed=1).groupBy(*keys).count()
+    crowded = materialize(sampled.where(F.col("count") > share * rows_per_task))
+    if crowded.isEmpty():
+        return _differences_in_place(sides, keys, tracked, tasks)
+    large, small = sift_keys(sides, crowded, keys)
+    offered = large.where("_source").drop("_source")
+    differing = differing_keys(compare_tuples(offered, large.where(~F.col("_source")), keys, tracked), keys)
+    spread = join_on(offered, differing.select(*keys, "change_type"), keys, match_nulls=True)
+    return _differences_in_place(small, keys, tracked, tasks).unionByName(spread)
+
+
+def _differences_in_place(sides: DataFrame, keys: Sequence[str], tracked: Sequence[str], tasks: int) -> DataFrame:
+    """``detect_differences`` for the rows of both sides, told apart by ``_source``, in one shuffle and one sort."""
+    same_tuple, same_key = Window.partitionBy(*keys, *tracked), Window.partitionBy(*keys)
+    one_sided = F.min("_source").over(same_tuple) == F.max("_source").over(same_tuple)
+    change_type = F.when(F.min("_source").over(same_key), NEW).when(F.max("_one_sided").over(same_key), CHANGED)
+    compared = sides.repartition(tasks, *keys).withColumn("_one_sided", one_sided)
+    changes = compared.withColumn("change_type", change_type).where("_source")
+    return changes.dropna(subset="change_type").drop("_source", "_one_sided")
 
 
 def apply_changes(
@@ -84,11 +118,14 @@ def apply_changes(
 
     ``changes`` are whole rows with a ``change_type``, as ``detect_changes`` gives them. The rows of changed
     keys close, and the changes become current versions. Without ``reopen``, just the new keys are inserted.
+    Only rows that may close are shuffled.
     """
     is_new = F.col("change_type") == NEW
     closings = changes.where(~is_new).select(*keys).distinct().withColumn("_closed_on", F.lit(day))
     validity = {"end_date": F.coalesce("_closed_on", "end_date"), "flag": F.col("_closed_on").isNull()}
-    existing = join_on(current, closings, keys, "left", match_nulls=True).withColumns(validity).drop("_closed_on")
+    touched, untouched = sift_keys(current, changes.where(~is_new), keys)
+    existing = union_sparse(join_on(touched, closings, keys, "left", match_nulls=True), untouched)
+    existing = existing.withColumns(validity).drop("_closed_on")
     return existing.unionByName(open_versions(changes if reopen else changes.where(is_new), day).drop("change_type"))
 
 

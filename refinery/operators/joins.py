@@ -1,6 +1,7 @@
 """Equi-joins that stay parallel when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from refinery.functions.logic import all_of
 
 _SPLITTABLE = ("inner", "left", "left_semi", "left_anti")
 
+# The 64-bit words in a Bloom filter of keys. It passes about 1% of other keys when it holds five million.
+_FILTER_WORDS = 1 << 20
+
 
 def join_on(
     left: DataFrame,
@@ -69,3 +73,21 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     """The rows whose key occurs in ``other``, null matching null."""
     # Spark would move a semi join below the projections that make ``rows`` narrow, and shuffle them wide.
     return join_on(rows, other.select(*keys).distinct(), keys, match_nulls=True)
+
+
+def sift_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``, those whose key may occur in ``other`` and those whose key surely doesn't.
+
+    Null matches null, and the rows of a key stay together. The test is a Bloom filter of bounded size, which is
+    broadcast: more keys only let more rows through to the exact join that has to follow.
+    """
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    # Equal values hash alike only if they have the same type.
+    known = other.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
+    words = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    possible = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(possible).drop("_word", "_bits"), marked.where(~possible).drop("_word", "_bits")

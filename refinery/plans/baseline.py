@@ -53,7 +53,8 @@ class Baseline:
         """Compute and save the four tables side by side, and return them as read back."""
         return Baseline(**save_tables(self.counts.sparkSession, location, vars(self)))
 
-    def unify(self) -> DataFrame:
-        """The unified table of the export."""
-        pairs = summarise_pairs(self.reviews.distinct())
+    def unify(self, pairs: DataFrame | None = None) -> DataFrame:
+        """The unified table of the export. ``pairs`` is the summary of its reviews, if that is already known."""
+        if pairs is None:
+            pairs = summarise_pairs(self.reviews.distinct())
         return UnifiedParts(self.counts, listing_details(self.listings), pairs, profile_details(self.profiles)).unify()

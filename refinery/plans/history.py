@@ -5,6 +5,7 @@ load replaces a saved history. The other jobs continue the one they find, and st
 """
 
 import uuid
+from dataclasses import replace
 from datetime import date
 from typing import Any
 
@@ -17,7 +18,7 @@ from refinery.operators.combine import union_all
 from refinery.operators.joins import with_keys_in
 from refinery.plans.baseline import Baseline
 from refinery.plans.integration import PAIR
-from refinery.plans.refresh import Increment, find_later_reviews
+from refinery.plans.refresh import Increment, Timeline, find_later_reviews
 from refinery.session import run_together
 from refinery.sources.backups import back_up, restore
 from refinery.sources.history_table import HistoryTable
@@ -62,6 +63,13 @@ def start_history(history: HistoryTable, raw: RawData, run_date: date, **facts:
     return history.start(baseline.unify(), run_date, baseline=name, **facts)
 
 
+def start_from_timeline(history: HistoryTable, timeline: Timeline, run_date: date) -> DataFrame:
+    """``start_history`` for the first export of a timeline, whose reviews, tips and check-ins are already reduced."""
+    first, name = timeline.before(), uuid.uuid4().hex
+    baseline = replace(Baseline.of(timeline.raw), counts=first.counts).save(baseline_folder(history, name))
+    return history.start(baseline.unify(first.pairs), run_date, baseline=name)
+
+
 def delivered_rows(history: HistoryTable, deliveries: Deliveries, data_dir: str | None, run_date: date) -> DataFrame:
     """Compute the rows to merge. A missing history is started meanwhile, from the raw tables of ``data_dir``."""
     if history.exists():

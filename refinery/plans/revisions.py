@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.operators.combine import require_columns
 from refinery.operators.history import detect_differences
 from refinery.operators.merge import override_column
-from refinery.plans.history import FIRST_RUN_DATE, MERGE_DATE, open_history, start_history
+from refinery.plans.history import FIRST_RUN_DATE, MERGE_DATE, open_history, start_from_timeline, start_history
 from refinery.plans.integration import PAIR, UNIFIED_COLUMNS, last_corrections
 from refinery.plans.refresh import TRACKED_COLUMNS, Timeline
 from refinery.sources.history_table import HistoryTable
@@ -35,7 +35,7 @@ def version_corrections(history: HistoryTable, corrections: DataFrame, run_date:
     """
     wanted = materialize(last_corrections(corrections))
     current = materialize(history.current(among=wanted).select(*UNIFIED_COLUMNS))
-    corrected = override_column(current, wanted, PAIR, "stars").drop("corrected").distinct()
+    corrected = materialize(override_column(current, wanted, PAIR, "stars").drop("corrected").distinct())
     return history.merge(detect_differences(corrected, current, PAIR, ["stars"]), run_date, revised=True)
 
 
@@ -51,7 +51,7 @@ def history_tracked_apply(
     history = open_history(spark, output_folder(spark, out_dir))
     timeline = Timeline.of_one_run(spark, data_dir, left_out=history.withdrawn_dates())
     if not history.exists():
-        start_history(history, timeline.raw, run_date)
+        start_from_timeline(history, timeline, run_date)
     return version_differences(history, timeline.after().unify(), tracked, merge_date)
 
 

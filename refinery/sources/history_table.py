@@ -1,6 +1,6 @@
 """A saved type 2 history in plain Parquet: one folder of current rows, and a folder of closed rows per merge.
 
-A merge joins the current rows to its changes once and writes them anew. Closed rows are never read or
+A merge writes the current rows anew, but shuffles only those that it may close. Closed rows are never read or
 rewritten by it, and reading the history is a scan that filters can reach.
 """
 
@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from refinery.errors import TableNotFoundError
 from refinery.operators.history import apply_changes, as_recorded_on, open_versions
 from refinery.operators.joins import with_keys_in
+from refinery.session import default_settings
 from refinery.sources.scratch import materialize
 from refinery.sources.tables import Table, Version, partition_value
 
 _CURRENT, _CLOSED = "current", "closed"
 
+# With room for more open files than there are states, a task writes both without sorting its rows first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class HistoryTable(Table):
     """A history of the rows of ``keys``.
@@ -111,7 +115,8 @@ class HistoryTable(Table):
 
     def _prepare(self, base: Version, kept: list[str], rows: DataFrame, notes: Mapping[str, Any]) -> Version:
         state = F.when(F.col("flag"), _CURRENT).otherwise(_CLOSED)
-        folders = self.write_partitions(rows.withColumn("_state", state), "_state")
+        with default_settings(self.spark, _UNSORTED_WRITE):
+            folders = self.write_partitions(rows.withColumn("_state", state), "_state")
         return base.followed_by(kept + folders, rows.schema, notes)
 
 
