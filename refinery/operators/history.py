@@ -133,9 +133,11 @@ def replay_runs(current: DataFrame, runs: DataFrame, keys: Sequence[str], time_c
     """What ``detect_changes`` and ``apply_changes`` give for each ``run_date`` of ``runs`` in turn, in one pass.
 
     The periods are worked out on one narrow row per offered key and run, which bounds each window.
+    Current rows that no run offers aren't shuffled.
     """
     offered = runs.select(*keys, "run_date", time_column)
-    known = with_keys_in(current.select(*keys, time_column), offered, keys)
+    touched, untouched = sift_keys(current, offered, keys)
+    known = with_keys_in(touched.select(*keys, time_column), offered, keys)
     times = union_sparse(offered, known).groupBy(*keys, "run_date").agg(F.max(time_column).alias("_time"))
     series = Window.partitionBy(*keys).orderBy("run_date")
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
@@ -145,10 +147,10 @@ def replay_runs(current: DataFrame, runs: DataFrame, keys: Sequence[str], time_c
     periods = starts.select(*keys, "run_date", F.lead("run_date").over(series).alias("_closed_on"))
 
     closings = periods.where(F.col("run_date").isNull() & F.col("_closed_on").isNotNull())
-    existing = join_on(current, closings, keys, "left", match_nulls=True)
+    existing = join_on(touched, closings, keys, "left", match_nulls=True)
     opened = join_on(runs, periods, [*keys, "run_date"], match_nulls=True).withColumn("start_date", F.col("run_date"))
     validity = {"end_date": F.coalesce("_closed_on", F.lit(OPEN_END)), "flag": F.col("_closed_on").isNull()}
-    return union_sparse(existing, opened).withColumns(validity).select(*current.columns)
+    return union_sparse(existing, untouched, opened).withColumns(validity).select(*current.columns)
 
 
 def as_recorded_on(history: DataFrame, day: date) -> DataFrame:

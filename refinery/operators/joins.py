@@ -75,6 +75,12 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return join_on(rows, other.select(*keys).distinct(), keys, match_nulls=True)
 
 
+def with_few_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``with_keys_in`` for keys that only a small part of the rows have; the rest isn't shuffled."""
+    possible, _ = sift_keys(rows, other, keys)
+    return with_keys_in(possible, other, keys)
+
+
 def sift_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Without shuffling ``rows``, those whose key may occur in ``other`` and those whose key surely doesn't.
 

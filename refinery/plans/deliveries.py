@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from refinery.errors import TableNotFoundError
 from refinery.functions.logic import total
 from refinery.operators.history import OPEN_END, as_of, check_periods
-from refinery.operators.joins import with_keys_in
+from refinery.operators.joins import with_few_keys_in
 from refinery.plans.history import FIRST_RUN_DATE, delivered_rows, open_history, prepare_versions
 from refinery.plans.integration import PAIR
 from refinery.sources.history_table import HistoryTable
@@ -96,7 +96,7 @@ class DeliveryLoader:
             raise ValueError(f"{day} is not the next of the pending deliveries {self.pending()}")
         rows = self.rows.where(F.col("run_date") == day)
         prepared = prepare_versions(self.history, rows, day, delivered_rows=self.runs[day])
-        check_periods(with_keys_in(self.history.read(prepared), rows, PAIR), PAIR)
+        check_periods(with_few_keys_in(self.history.read(prepared), rows, PAIR), PAIR)
         return prepared
 
     def apply(self, day: date) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from refinery.operators.combine import check_rows_conserved, union_all, union_sparse
 from refinery.operators.history import OPEN_END, compare_tuples, detect_changes, differing_keys
-from refinery.operators.joins import join_on, left_join_many, with_keys_in
+from refinery.operators.joins import join_on, left_join_many, with_few_keys_in
 from refinery.operators.merge import latest_per_key, replace_keys
 from refinery.plans.baseline import RAW_ID, Baseline, listings_by_raw_id, profiles_by_raw_id
 from refinery.plans.cleaning import slim_reviews, valid_reviews
@@ -125,7 +125,7 @@ class Increment:
     def of(cls, baseline: Baseline, deliveries: Deliveries) -> "Increment":
         """Summarise the delivered pairs now. The deliveries must have their ``run_date``."""
         delivered = _delivered_reviews(deliveries)
-        pairs = pairs_over_time(with_keys_in(baseline.reviews, delivered, PAIR), delivered)
+        pairs = pairs_over_time(with_few_keys_in(baseline.reviews, delivered, PAIR), delivered)
         return cls(baseline, deliveries, materialize(pairs))
 
     def rows(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery.errors import TableNotFoundError
 from refinery.operators.history import apply_changes, as_recorded_on, open_versions
-from refinery.operators.joins import with_keys_in
+from refinery.operators.joins import with_few_keys_in
 from refinery.session import default_settings
 from refinery.sources.scratch import materialize
 from refinery.sources.tables import Table, Version, partition_value
@@ -50,7 +50,7 @@ class HistoryTable(Table):
         """The rows whose ``flag`` is true, or only those of the keys that occur in ``among``."""
         version = self.finished()
         rows = self.scan(version, _folders(version, _CURRENT))
-        return rows if among is None else with_keys_in(rows, among, self.keys)
+        return rows if among is None else with_few_keys_in(rows, among, self.keys)
 
     def run_dates(self) -> list[date]:
         """The dates of the first load and of all merges since, ascending."""

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from refinery.operators import history, joins
 from refinery.operators.history import OPEN_END, apply_changes, detect_differences, open_versions
 from refinery.operators.joins import join_on, sift_keys
+from refinery.plans.withdrawals import history_withdraw_delivery
+from tests.awkward import write_tables
 from tests.support import assert_rows, rows_of
 
-JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
+JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
 KEYS = 300
 
 
@@ -29,6 +31,19 @@ def joined_rows(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def few_updates(tmp_path):
+    """Many users who reviewed one business, and two deliveries in each of which one of them does so again."""
+    sound = {"business_id": "b", "stars": 3.0, "useful": 0, "funny": 0, "cool": 0}
+    reviews = [sound | {"user_id": str(n), "date": "2023-01-01 00:00:00"} for n in range(KEYS)]
+    updates = [
+        sound | {"user_id": str(n), "date": f"{day} 00:00:00", "update_id": n, "batch_date": day}
+        for n, day in enumerate((FEB, MAR))
+    ]
+    tips = [{"business_id": "b", "compliment_count": 0}]
+    return write_tables(tmp_path, {"tip_raw": tips, "review_raw": reviews, "review_updates": updates})
+
+
 @pytest.mark.parametrize("words", [1, 1 << 20], ids=["crowded filter", "roomy filter"])
 def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "_FILTER_WORDS", words)
@@ -65,3 +80,10 @@ def test_differences_are_those_between_sets_of_tuples(spark, rows_per_task):
     expected = [(None, 1.0, 0, "changed"), ("grew", 1.0, 0, "changed"), ("grew", None, 1, "changed")]
     found = detect_differences(table(after), table(before), ["key"], ["key", "value"], rows_per_task)
     assert_rows(found, [*expected, ("new", None, 0, "new")])
+
+
+def test_a_withdrawal_joins_only_the_delivered_pairs(spark, few_updates, joined_rows):
+    rows = history_withdraw_delivery(spark, few_updates, day=FEB)
+    periods = [(JAN, OPEN_END, KEYS - 1), (JAN, MAR, 1), (MAR, OPEN_END, 1)]
+    assert_rows(rows.groupBy("start_date", "end_date").count(), periods)
+    assert max(joined_rows) < KEYS / 10
