@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from refinery.errors import TableNotFoundError
 from refinery.functions.logic import total
 from refinery.operators.combine import union_all
-from refinery.operators.joins import with_keys_in
+from refinery.operators.joins import with_few_keys_in
 from refinery.plans.baseline import Baseline
 from refinery.plans.integration import PAIR
 from refinery.plans.refresh import Increment, Timeline, find_later_reviews
@@ -89,7 +89,7 @@ def flag_changes(history: HistoryTable, source: DataFrame, run_date: date) -> Da
     A changed pair is left without a current row, so closed rows count as known too; otherwise a
     rerun would take the pair for a new one.
     """
-    known = with_keys_in(history.read(), source, PAIR)
+    known = with_few_keys_in(history.read(), source, PAIR)
     return history.merge(find_later_reviews(source, known), run_date, reopen=False)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from refinery.operators import history, joins
 from refinery.operators.history import OPEN_END, apply_changes, detect_differences, open_versions
 from refinery.operators.joins import join_on, sift_keys
+from refinery.plans.deliveries import DeliveryLoader
 from refinery.plans.withdrawals import history_withdraw_delivery
 from tests.awkward import write_tables
 from tests.support import assert_rows, rows_of
@@ -87,3 +88,11 @@ def test_a_withdrawal_joins_only_the_delivered_pairs(spark, few_updates, joined_
     periods = [(JAN, OPEN_END, KEYS - 1), (JAN, MAR, 1), (MAR, OPEN_END, 1)]
     assert_rows(rows.groupBy("start_date", "end_date").count(), periods)
     assert max(joined_rows) < KEYS / 10
+
+
+def test_a_delivery_joins_only_its_own_pairs(spark, few_updates, tmp_path, joined_rows):
+    loader = DeliveryLoader.open(spark, few_updates, tmp_path / "out", JAN)
+    assert loader.apply(FEB)
+    periods = [(JAN, OPEN_END, KEYS - 1), (JAN, FEB, 1), (FEB, OPEN_END, 1)]
+    assert_rows(loader.history.read().groupBy("start_date", "end_date").count(), periods)
+    assert max(joined_rows) < KEYS / 10
