@@ -168,6 +168,20 @@ class KeyedTable(Table):
         written = self._write_buckets(others.unionByName(rows), base.notes["buckets"])
         self.publish(base.followed_by(sorted({*base.folders} - {*touched}) + written, rows.schema, base.notes))
 
+    def add_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's numbers, one row per key, to the saved totals, unless the table already contains the batch."""
+        # A stream saves its state only if the batch is computed, also when it is handed over again.
+        base, rows = self.latest(), materialize(rows)
+        if not base.number:
+            self.overwrite(rows, batch_id=batch_id)
+        elif batch_id > base.notes["batch_id"]:
+            self.require_same_columns(base, rows.schema)
+            touched = self._folders_of(rows, base)
+            sums = (F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in self.keys)
+            totals = self.scan(base, touched).unionByName(rows).groupBy(*self.keys).agg(*sums)
+            folders = sorted({*base.folders} - {*touched}) + self._write_buckets(totals, base.notes["buckets"])
+            self.publish(base.followed_by(folders, rows.schema, base.notes | {"batch_id": batch_id}))
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).alias("_bucket")
 

@@ -11,7 +11,7 @@ from refinery.plans.flattening import readable_visits
 from refinery.schemas import TIP
 from refinery.sources.tables import KeyedTable
 from refinery.streaming.repeats import combine_copies, first_arrivals
-from refinery.streaming.sinks import Trigger, stream_folder, upsert_totals
+from refinery.streaming.sinks import Trigger, for_each_batch, stream_folder, upsert_totals
 
 # A review written more than this many days before its delivery is late.
 LATE_AFTER_DAYS = 7
@@ -23,9 +23,13 @@ def tip_counts(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def keep_tip_counts(raw_tips: DataFrame, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
-    """Keep each business's number of clean tips current. A raw tip that arrives again counts once."""
-    counts = count_tips(valid_tips(first_arrivals(raw_tips.select(*TIP.names))))
-    return upsert_totals(counts, tip_counts(raw_tips.sparkSession, out_dir), trigger)
+    """Keep each business's number of clean tips current. A raw tip that arrives again counts once.
+
+    The saved table holds the running totals, so the stream keeps state only to recognise repeats.
+    """
+    table = tip_counts(raw_tips.sparkSession, out_dir)
+    tips = valid_tips(first_arrivals(raw_tips.select(*TIP.names))).select("business_id", "user_id")
+    return for_each_batch(tips, lambda new, number: table.add_once(count_tips(new), number), table.location, trigger)
 
 
 def daily_checkins(spark: SparkSession, out_dir: str) -> KeyedTable:

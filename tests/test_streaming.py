@@ -100,6 +100,13 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_tip_counts_keep_state_only_for_repeats_and_a_replayed_batch_counts_once(spark, tmp_path, out_dir, feed):
+    tips = [{"business_id": "b", "user_id": user, "compliment_count": 0} for user in ("a", "b", "b", "a", "a", "c")]
+    feed(write_tables(tmp_path, {"tip_raw": tips}), "tip_raw", counts.keep_tip_counts)
+    assert_rows(counts.tip_counts(spark, out_dir).read(), [("b", 3)])
+    assert len(list(Path(out_dir).glob("streams/tip_count/progress/state/*"))) == 1
+
+
 def test_daily_checkins(spark, awkward_dir, out_dir, feed):
     feed(awkward_dir, "checkin_raw", counts.keep_daily_checkins)
     days = checkin_events(spark, awkward_dir).groupBy("business_id", utc_day("checkin_date"))
