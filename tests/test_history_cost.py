@@ -10,6 +10,7 @@ from refinery.operators import history, joins
 from refinery.operators.history import OPEN_END, apply_changes, detect_differences, open_versions
 from refinery.operators.joins import join_on, sift_keys
 from refinery.plans.deliveries import DeliveryLoader
+from refinery.plans.exports import history_publish
 from refinery.plans.withdrawals import history_withdraw_delivery
 from tests.awkward import write_tables
 from tests.support import assert_rows, rows_of
@@ -96,3 +97,9 @@ def test_a_delivery_joins_only_its_own_pairs(spark, few_updates, tmp_path, joine
     periods = [(JAN, OPEN_END, KEYS - 1), (JAN, FEB, 1), (FEB, OPEN_END, 1)]
     assert_rows(loader.history.read().groupBy("start_date", "end_date").count(), periods)
     assert max(joined_rows) < KEYS / 10
+
+
+def test_publishing_after_each_delivery_joins_only_the_delivered_pairs(spark, few_updates, joined_rows):
+    sizes = history_publish(spark, few_updates).groupBy("publish_date").sum("num_rows")
+    assert_rows(sizes, [(JAN, KEYS), (FEB, KEYS + 1), (MAR, KEYS + 2)])
+    assert max(joined_rows) < KEYS / 10
