@@ -5,18 +5,15 @@ buckets, so the model's size doesn't depend on the vocabulary, and even the most
 single vector no longer than that.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.strings import is_present
+from refinery.models.lda import fit_topics
 from refinery.operators.joins import join_on
 from refinery.operators.ranking import top_per_group
 from refinery.operators.terms import count_terms, weigh_terms
 from refinery.plans.cleaning import clean_reviews
-from refinery.schemas import record
 from refinery.sources.inputs import read_inputs
 from refinery.sources.scratch import materialize
 
@@ -50,35 +47,38 @@ def find_topics(
         F.pmod(F.hash("term"), F.lit(num_buckets)).alias("bucket"),
         ((1 + F.log("tf")) * rarity).alias("weight"),
     )
-    documents = materialize(_documents(words, num_buckets))
-    # Every pass sees all documents, so the model can take large steps from the start.
-    lda = LDA(k=num_topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.1, seed=seed)
-    # Documents start out as broad mixtures, which keeps unrelated trades from locking into one topic early.
-    model = lda.setDocConcentration([2.0]).setTopicConcentration(_PRIOR_WORDS / num_buckets).fit(documents)
+    documents = materialize(_documents(words))
+    model = fit_topics(
+        documents,
+        num_topics,
+        num_buckets,
+        passes=passes,
+        # Documents start out as broad mixtures, which keeps unrelated trades from locking into one topic early.
+        mix_prior=2.0,
+        word_prior=_PRIOR_WORDS / num_buckets,
+        # Every pass draws as many documents as there are, so the model can take large steps from the start.
+        offset=1.0,
+        decay=0.1,
+        seed=seed,
+    )
 
-    mixes = model.transform(documents).select("business_id", vector_to_array("topicDistribution").alias("mix"))
-    shares = mixes.select("business_id", F.posexplode("mix").alias("topic", "share"))
-    topics = _leading_terms(model.describeTopics(num_buckets), words, terms_per_topic)
+    shares = model.mixes(documents, "business_id").select("business_id", F.posexplode("mix").alias("topic", "share"))
+    topics = _leading_terms(model.describe(documents.sparkSession), words, terms_per_topic)
     # There is one row per topic, so the broadcast is bounded.
     return shares.join(F.broadcast(topics), "topic").select("business_id", "topic", "share", "top_terms")
 
 
-def _documents(words: DataFrame, num_buckets: int) -> DataFrame:
-    """Per business, the sparse ``features`` vector of the weights in its buckets."""
+def _documents(words: DataFrame) -> DataFrame:
+    """Per business, its ``buckets`` in ascending order and their ``weights``."""
     buckets = words.groupBy("business_id", "bucket").agg(F.sum("weight").alias("weight"))
     entries = F.sort_array(F.collect_list(F.struct("bucket", "weight")))
-    # Spark has no function that builds a sparse vector, but it reads one from the JSON of its fields.
-    fields = {"type": F.lit(0), "size": F.lit(num_buckets), "indices": entries["bucket"], "values": entries["weight"]}
-    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
-    features = F.from_json(F.to_json(F.struct(vector.alias("features"))), record(features=VectorUDT()))["features"]
-    return buckets.groupBy("business_id").agg(features.alias("features"))
+    return buckets.groupBy("business_id").agg(entries["bucket"].alias("buckets"), entries["weight"].alias("weights"))
 
 
-def _leading_terms(topics: DataFrame, words: DataFrame, size: int) -> DataFrame:
+def _leading_terms(buckets: DataFrame, words: DataFrame, size: int) -> DataFrame:
     """Each ``topic`` with its ``top_terms``. A bucket's weight in a topic goes to its terms by their part in it."""
-    terms = words.groupBy("bucket", "term").agg(F.sum("weight").alias("weight"))
+    terms = materialize(words.groupBy("bucket", "term").agg(F.sum("weight").alias("weight")))
     totals = terms.groupBy("bucket").agg(F.sum("weight").alias("total"))
-    buckets = topics.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("bucket", "in_topic"))
     in_topic = F.col("in_topic") * F.col("weight") / F.col("total")
     candidates = join_on(terms, buckets.join(totals, "bucket"), ["bucket"])
     best = top_per_group(candidates, ["topic"], [in_topic.desc(), "term"], size)
