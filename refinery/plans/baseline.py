@@ -5,6 +5,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.operators.distinct import drop_few_repeats
 from refinery.plans.cleaning import clean_businesses, slim_reviews, valid_accounts, valid_reviews
 from refinery.plans.integration import UnifiedParts, count_activity, listing_details, profile_details, summarise_pairs
 from refinery.sources.inputs import RawData
@@ -56,5 +57,5 @@ class Baseline:
     def unify(self, pairs: DataFrame | None = None) -> DataFrame:
         """The unified table of the export. ``pairs`` is the summary of its reviews, if that is already known."""
         if pairs is None:
-            pairs = summarise_pairs(self.reviews.distinct())
+            pairs = summarise_pairs(drop_few_repeats(self.reviews))
         return UnifiedParts(self.counts, listing_details(self.listings), pairs, profile_details(self.profiles)).unify()

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.combine import union_all, union_labelled
+from refinery.operators.distinct import count_keys
 from refinery.operators.history import VALIDITY
+from refinery.operators.joins import join_on
 from refinery.plans import cleaning
 from refinery.plans.deliveries import DeliveryLoader
 from refinery.plans.history import FIRST_RUN_DATE
@@ -25,12 +27,11 @@ logger = logging.getLogger(__name__)
 
 def summarise_periods(history: DataFrame) -> DataFrame:
     """Per period of validity in a history, its rows, its pairs and its latest review."""
-    versions = history.groupBy(*VALIDITY, *PAIR).agg(
-        F.count("*").alias("rows"), F.max("latest_review_date").alias("latest")
-    )
-    return versions.groupBy(*VALIDITY).agg(
-        F.sum("rows").alias("num_rows"), F.count("*").alias("num_pairs"), F.max("latest").alias("latest_review_date")
+    sizes = history.groupBy(*VALIDITY).agg(
+        F.count("*").alias("num_rows"), F.max("latest_review_date").alias("latest_review_date")
     )
+    periods = join_on(sizes, count_keys(history, VALIDITY, PAIR), VALIDITY, match_nulls=True)
+    return periods.select(*VALIDITY, "num_rows", F.col("count").alias("num_pairs"), "latest_review_date")
 
 
 def review_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -32,7 +32,8 @@ class HistoryTable(Table):
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
-        super().__init__(spark, location)
+        # Current rows are written again and again, and Spark's default codec hardly shrinks their ids.
+        super().__init__(spark, location, spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd")
         self.keys = list(keys)
 
     def start(self, rows: DataFrame, run_date: date, **facts: Any) -> DataFrame:

@@ -25,7 +25,7 @@ def publish_copy(table: Table, place: str, day: date) -> DataFrame:
     A table's folders never change, so those that the previous publication has copied are shared with it.
     Publishing the same rows for the same day again does nothing.
     """
-    spark, source, target = table.spark, table.finished(), Table(table.spark, place)
+    spark, source, target = table.spark, table.finished(), Table(table.spark, place, table.compression)
     version = target.latest()
 
     def copy_of(folder: str) -> str:

@@ -42,11 +42,12 @@ _NOT_CREATED = Version(number=0, folders=[], schema={}, notes={})
 
 
 class Table:
-    """A versioned table at one location."""
+    """A versioned table at one location. ``compression`` is the codec of its files, by default the session's."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, compression: str | None = None):
         self.spark = spark
         self.location = str(location)
+        self.compression = compression
         self._versions = Folder(spark, f"{location}/versions")
 
     def exists(self) -> bool:
@@ -114,13 +115,13 @@ class Table:
     def write_files(self, rows: DataFrame, name: str = "rows") -> list[str]:
         """Write rows to a new folder called ``name``; no reader sees them until published."""
         folder = f"{_new_data_folder()}/{name}"
-        rows.write.parquet(f"{self.location}/{folder}")
+        rows.write.parquet(f"{self.location}/{folder}", compression=self.compression)
         return [folder]
 
     def write_partitions(self, rows: DataFrame, column: str) -> list[str]:
         """Like ``write_files``, but with a folder ``<column>=<value>`` per value, for which each task sorts."""
         folder = _new_data_folder()
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=column)
+        rows.write.parquet(f"{self.location}/{folder}", partitionBy=column, compression=self.compression)
         names = Folder(self.spark, f"{self.location}/{folder}").names()
         return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
 

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from refinery.cli import main
@@ -11,6 +12,8 @@ from refinery.errors import DataCheckError
 from refinery.plans.deliveries_sql import HISTORY_SCD2_DELIVERIES
 from refinery.plans.exports import history_publish
 from refinery.plans.exports_sql import HISTORY_PUBLISH
+from refinery.session import default_settings
+from refinery.sources.history_table import HistoryTable
 from refinery.sources.publications import publish_copy
 from refinery.sources.tables import Table
 from tests.support import assert_matches_sql, assert_rows
@@ -62,3 +65,14 @@ def test_files_with_other_rows_or_types_are_not_published(spark, tmp_path, monke
     with pytest.raises(DataCheckError):
         publish_copy(table, str(tmp_path / "public"), DAY)
     assert not Table(spark, tmp_path / "public").exists()
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_a_history_and_its_copies_are_compact_unless_the_session_chose_a_codec(spark, tmp_path, chosen, codec):
+    with default_settings(spark, chosen):
+        history = HistoryTable(spark, tmp_path / "history", ["id"])
+        history.start(spark.range(3), DAY)
+        history.merge(spark.range(1).selectExpr("id", "'changed' AS change_type"), date(2024, 2, 1))
+        publish_copy(history, str(tmp_path / "public"), DAY)
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {codec}
