history_publish: write, copy and measure untouched pairs once

Symptom: Each delivery changed about 2% of the history, yet all of it was read nine times and written twice per delivery.
Evidence: On 0.09 GB the job read 73.9 million rows for a history of 1.6 million; every merge replaced the one folder of current rows, so it was also copied, verified and summarised anew.
Fix: The first write puts the pairs that no delivery reviews into a folder of their own. Later merges of the run leave it alone, and publications share its copy and its summary.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2339 -> 1551 s, shuffle 4.27 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 6.14 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 207 -> 207 MB; at 6 GB of input CPU 10239 -> 5350 s, shuffle 27.54 -> 26.32 GB, spill 0.00 -> 0.00 GB, read 63.64 -> 37.12 GB, longest task 56 -> 45 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2013 -> 1502 s, shuffle 3.78 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 5.70 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 207 -> 207 MB.

@@ -82,7 +82,13 @@ def with_few_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
 
 
 def sift_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Without shuffling ``rows``, those whose key may occur in ``other`` and those whose key surely doesn't.
+    """Without shuffling ``rows``, those whose key may occur in ``other`` and those whose key surely doesn't."""
+    marked, possible = mark_keys(rows, other, keys, "_possible"), F.col("_possible")
+    return marked.where(possible).drop("_possible"), marked.where(~possible).drop("_possible")
+
+
+def mark_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
+    """Without shuffling ``rows``, add the column ``mark``: whether a row's key may occur in ``other``.
 
     Null matches null, and the rows of a key stay together. The test is a Bloom filter of bounded size, which is
     broadcast: more keys only let more rows through to the exact join that has to follow.
@@ -95,5 +101,4 @@ def sift_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[D
     known = other.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
     words = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    possible = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return marked.where(possible).drop("_word", "_bits"), marked.where(~possible).drop("_word", "_bits")
+    return marked.withColumn(mark, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")

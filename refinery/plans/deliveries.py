@@ -13,7 +13,8 @@ from refinery.operators.history import OPEN_END, as_of, check_periods
 from refinery.operators.joins import with_few_keys_in
 from refinery.plans.history import FIRST_RUN_DATE, delivered_rows, open_history, prepare_versions
 from refinery.plans.integration import PAIR
-from refinery.sources.history_table import HistoryTable
+from refinery.plans.refresh import reviewed_pairs
+from refinery.sources.history_table import HistoryTable, Scope, folders_in_scope
 from refinery.sources.inputs import Deliveries
 from refinery.sources.scratch import output_folder
 from refinery.sources.tables import Version
@@ -31,14 +32,23 @@ class DeliveryLoader:
 
     ``runs`` gives for each run date the number of delivered records that have taken effect by then. The
     table records both, so a new loader continues where a stopped one left off, and notices records that
-    came late. ``waiting_rows`` counts the records that none of the runs will apply.
+    came late. ``waiting_rows`` counts the records that none of the runs will apply. ``scope`` covers the pairs of
+    all runs, so that the rest of the history is written once and not by every run.
     """
 
-    def __init__(self, history: HistoryTable, runs: Mapping[date, int], rows: DataFrame | None, waiting_rows: int):
+    def __init__(
+        self,
+        history: HistoryTable,
+        runs: Mapping[date, int],
+        rows: DataFrame | None,
+        waiting_rows: int,
+        scope: Scope | None = None,
+    ):
         self.history = history
         self.runs = dict(runs)
         self.rows = rows
         self.waiting_rows = waiting_rows
+        self.scope = scope
 
     @classmethod
     def open(
@@ -82,8 +92,9 @@ class DeliveryLoader:
             logger.warning("%d delivered rows dated up to %s wait for a later delivery", waiting_rows, reached)
         if history.exists() and not runs:
             return cls(history, runs, None, waiting_rows)
-        rows = delivered_rows(history, deliveries.not_before(min(runs, default=reached)), data_dir, reached)
-        return cls(history, runs, rows, waiting_rows)
+        scope = Scope(reviewed_pairs(deliveries))
+        rows = delivered_rows(history, deliveries.not_before(min(runs, default=reached)), data_dir, reached, scope)
+        return cls(history, runs, rows, waiting_rows, scope)
 
     def pending(self) -> list[date]:
         """The dates of the runs that the table doesn't contain yet, ascending."""
@@ -95,8 +106,9 @@ class DeliveryLoader:
         if [day] != self.pending()[:1]:
             raise ValueError(f"{day} is not the next of the pending deliveries {self.pending()}")
         rows = self.rows.where(F.col("run_date") == day)
-        prepared = prepare_versions(self.history, rows, day, delivered_rows=self.runs[day])
-        check_periods(with_few_keys_in(self.history.read(prepared), rows, PAIR), PAIR)
+        prepared = prepare_versions(self.history, rows, day, scope=self.scope, delivered_rows=self.runs[day])
+        in_scope = self.history.scan(prepared, folders_in_scope(prepared, self.scope))
+        check_periods(with_few_keys_in(in_scope, rows, PAIR), PAIR)
         return prepared
 
     def apply(self, day: date) -> bool:

@@ -1,8 +1,9 @@
 """Files for consumers outside Spark."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from refinery.plans.deliveries import DeliveryLoader
 from refinery.plans.history import FIRST_RUN_DATE
 from refinery.plans.integration import PAIR
 from refinery.session import run_together
+from refinery.sources.history_table import folders_aside, folders_in_scope
 from refinery.sources.inputs import RawData, read_input
-from refinery.sources.publications import publish_copy
-from refinery.sources.scratch import output_folder
+from refinery.sources.publications import publish_copy, read_copies
+from refinery.sources.scratch import materialize, output_folder
 from refinery.sources.sorted_files import export_sorted, write_sorted
 from refinery.sources.tables import Table
 
@@ -34,6 +36,16 @@ def summarise_periods(history: DataFrame) -> DataFrame:
     return periods.select(*VALIDITY, "num_rows", F.col("count").alias("num_pairs"), "latest_review_date")
 
 
+def _add_summaries(parts: Iterable[DataFrame]) -> DataFrame:
+    """``summarise_periods`` of a whole, from that of parts which don't share a pair within any period."""
+    periods = union_all(parts).groupBy(*VALIDITY)
+    return periods.agg(
+        F.sum("num_rows").alias("num_rows"),
+        F.sum("num_pairs").alias("num_pairs"),
+        F.max("latest_review_date").alias("latest_review_date"),
+    )
+
+
 def review_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the clean reviews in ascending business order; return each with its business's first position."""
     table = Table(spark, f"{output_folder(spark, out_dir)}/review_export")
@@ -75,16 +87,25 @@ def history_publish(
 
     Publications go to ``publish_dir``, by default ``<out_dir>/published``. Each is measured on its own files
     before the next delivery is applied. A run that stopped between the two publishes first when started again.
+    The pairs that no delivery reviews lie in files that the publications share, which are copied and measured once.
     """
     out_dir = output_folder(spark, out_dir)
+    place = publish_dir or f"{out_dir}/published"
     loader = DeliveryLoader.open(spark, data_dir, out_dir, run_date)
 
     def summary_of(day: date) -> Table:
         return Table(spark, f"{out_dir}/publication_summaries/{day}")
 
+    @cache
+    def measure_shared(folder: str) -> DataFrame:
+        return materialize(summarise_periods(read_copies(spark, place, [folder])))
+
     def publish(day: date) -> None:
-        rows = publish_copy(loader.history, publish_dir or f"{out_dir}/published", day)
-        summary_of(day).overwrite(summarise_periods(rows).select(F.lit(day).alias("publish_date"), "*"))
+        publish_copy(loader.history, place, day)
+        version = loader.history.finished()
+        shared = [measure_shared(folder) for folder in folders_aside(version, loader.scope)]
+        others = summarise_periods(read_copies(spark, place, folders_in_scope(version, loader.scope)))
+        summary_of(day).overwrite(_add_summaries([*shared, others]).select(F.lit(day).alias("publish_date"), "*"))
 
     publish(loader.history.run_dates()[-1])
     for day in loader.pending():

@@ -21,7 +21,7 @@ from refinery.plans.integration import PAIR
 from refinery.plans.refresh import Increment, Timeline, find_later_reviews
 from refinery.session import run_together
 from refinery.sources.backups import back_up, restore
-from refinery.sources.history_table import HistoryTable
+from refinery.sources.history_table import HistoryTable, Scope
 from refinery.sources.inputs import Deliveries, RawData
 from refinery.sources.scratch import materialize, output_folder
 from refinery.sources.tables import Version
@@ -70,14 +70,16 @@ def start_from_timeline(history: HistoryTable, timeline: Timeline, run_date: dat
     return history.start(baseline.unify(first.pairs), run_date, baseline=name)
 
 
-def delivered_rows(history: HistoryTable, deliveries: Deliveries, data_dir: str | None, run_date: date) -> DataFrame:
+def delivered_rows(
+    history: HistoryTable, deliveries: Deliveries, data_dir: str | None, run_date: date, scope: Scope | None = None
+) -> DataFrame:
     """Compute the rows to merge. A missing history is started meanwhile, from the raw tables of ``data_dir``."""
     if history.exists():
         return materialize(Increment.of(open_baseline(history, data_dir), deliveries).rows())
     baseline, name = save_baseline(history, RawData.read(history.spark, data_dir))
     _, rows = run_together(
         history.spark,
-        lambda: history.start(baseline.unify(), run_date, baseline=name),
+        lambda: history.start(baseline.unify(), run_date, scope=scope, baseline=name),
         lambda: materialize(Increment.of(baseline, deliveries).rows()),
     )
     return rows
@@ -93,9 +95,12 @@ def flag_changes(history: HistoryTable, source: DataFrame, run_date: date) -> Da
     return history.merge(find_later_reviews(source, known), run_date, reopen=False)
 
 
-def prepare_versions(history: HistoryTable, source: DataFrame, run_date: date, **facts: Any) -> Version:
+def prepare_versions(
+    history: HistoryTable, source: DataFrame, run_date: date, *, scope: Scope | None = None, **facts: Any
+) -> Version:
     """Write, but don't yet publish, new versions for the pairs that are new or have a later review."""
-    return history.prepare_merge(find_later_reviews(source, history.current(among=source)), run_date, **facts)
+    changes = find_later_reviews(source, history.current(among=source, scope=scope))
+    return history.prepare_merge(changes, run_date, scope=scope, **facts)
 
 
 def add_versions(history: HistoryTable, source: DataFrame, run_date: date) -> DataFrame:

@@ -109,6 +109,11 @@ def pairs_over_time(first: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def reviewed_pairs(deliveries: Deliveries) -> DataFrame:
+    """The pair of each valid delivered review. No ``Increment`` of these deliveries, or some of them, has another."""
+    return valid_reviews(deliveries.review).select(*PAIR)
+
+
 @dataclass(frozen=True)
 class Increment:
     """The part of the unified table that got a delivered review.

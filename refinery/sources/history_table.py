@@ -1,9 +1,10 @@
-"""A saved type 2 history in plain Parquet: one folder of current rows, and a folder of closed rows per merge.
+"""A saved type 2 history in plain Parquet: one or two folders of current rows, and one of closed rows per merge.
 
 A merge writes the current rows anew, but shuffles only those that it may close. Closed rows are never read or
-rewritten by it, and reading the history is a scan that filters can reach.
+rewritten by it, nor are those set aside for its ``Scope``. Reading the history is a scan that filters can reach.
 """
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from typing import Any
@@ -13,15 +14,27 @@ from pyspark.sql import functions as F
 
 from refinery.errors import TableNotFoundError
 from refinery.operators.history import apply_changes, as_recorded_on, open_versions
-from refinery.operators.joins import with_few_keys_in
+from refinery.operators.joins import mark_keys, with_few_keys_in
 from refinery.session import default_settings
 from refinery.sources.scratch import materialize
 from refinery.sources.tables import Table, Version, partition_value
 
 _CURRENT, _CLOSED = "current", "closed"
 
-# With room for more open files than there are states, a task writes both without sorting its rows first.
-_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+# With room for more open files than there are states, a task writes them all without sorting its rows first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
+
+class Scope:
+    """A series of writes to one history, none of which may change a key that doesn't occur in ``keys``.
+
+    The first of them sets the current rows of other keys aside, in a folder that the rest neither read nor rewrite.
+    To any write outside the series, that is a folder of current rows like any other.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.keys = keys
+        self.aside_state = f"{_CURRENT}-{uuid.uuid4().hex}"
 
 
 class HistoryTable(Table):
@@ -36,21 +49,25 @@ class HistoryTable(Table):
         super().__init__(spark, location, spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd")
         self.keys = list(keys)
 
-    def start(self, rows: DataFrame, run_date: date, **facts: Any) -> DataFrame:
+    def start(self, rows: DataFrame, run_date: date, *, scope: Scope | None = None, **facts: Any) -> DataFrame:
         """Replace the table by a first version of every row, and return it as read back."""
         base, rows = self.latest(), open_versions(rows, run_date)
-        # All rows are current, and a partitioned write would sort the whole table to find that out.
-        folders = self.write_files(rows, f"_state={_CURRENT}")
+        if scope:
+            # A partitioned write of no rows leaves no file, but other readers need one to find the columns.
+            folders = self._write_states(rows, scope) or self.write_files(rows.limit(0), f"_state={_CURRENT}")
+        else:
+            # All rows are current, and a partitioned write would sort the whole table to find that out.
+            folders = self.write_files(rows, f"_state={_CURRENT}")
         return self.read(self.publish(base.followed_by(folders, rows.schema, {"runs": {str(run_date): facts}})))
 
     def prepare_overwrite(self, rows: DataFrame, **notes: Any) -> Version:
         """Write replacement rows, which already have validity columns."""
         return self._prepare(self.latest(), [], rows, notes)
 
-    def current(self, *, among: DataFrame | None = None) -> DataFrame:
-        """The rows whose ``flag`` is true, or only those of the keys that occur in ``among``."""
+    def current(self, *, among: DataFrame | None = None, scope: Scope | None = None) -> DataFrame:
+        """The rows whose ``flag`` is true and that ``scope`` hasn't set aside; with ``among``, only of its keys."""
         version = self.finished()
-        rows = self.scan(version, _folders(version, _CURRENT))
+        rows = self.scan(version, _folders(version, _CURRENT, scope))
         return rows if among is None else with_few_keys_in(rows, among, self.keys)
 
     def run_dates(self) -> list[date]:
@@ -77,7 +94,9 @@ class HistoryTable(Table):
             raise TableNotFoundError(f"{self.location} was started after {day}")
         return as_recorded_on(self.read(version), day), version.notes | {"runs": runs}
 
-    def prepare_merge(self, changes: DataFrame, run_date: date, *, reopen: bool = True, **facts: Any) -> Version:
+    def prepare_merge(
+        self, changes: DataFrame, run_date: date, *, reopen: bool = True, scope: Scope | None = None, **facts: Any
+    ) -> Version:
         """Write the outcome of ``apply_changes`` without showing it; ``publish`` then shows all of it at once."""
         base = self.finished()
         runs = _runs(base)
@@ -89,8 +108,9 @@ class HistoryTable(Table):
         changes = materialize(changes)
         if changes.isEmpty():
             return base.followed_by(base.folders, schema, notes)
-        merged = apply_changes(self.scan(base, _folders(base, _CURRENT)), changes, self.keys, run_date, reopen=reopen)
-        return self._prepare(base, _folders(base, _CLOSED), merged, notes)
+        current, aside = self.scan(base, _folders(base, _CURRENT, scope)), folders_aside(base, scope)
+        merged = apply_changes(current, changes, self.keys, run_date, reopen=reopen)
+        return self._prepare(base, _folders(base, _CLOSED) + aside, merged, notes, None if aside else scope)
 
     def merge(self, changes: DataFrame, run_date: date, *, reopen: bool = True, **facts: Any) -> DataFrame:
         """Prepare and publish a merge, and return the table as read back."""
@@ -114,15 +134,35 @@ class HistoryTable(Table):
         notes = {"runs": runs, "withdrawn": [*base.notes.get("withdrawn", []), str(day)]}
         return self._prepare(base, kept, replayed.unionByName(others.where(~affected)), notes)
 
-    def _prepare(self, base: Version, kept: list[str], rows: DataFrame, notes: Mapping[str, Any]) -> Version:
-        state = F.when(F.col("flag"), _CURRENT).otherwise(_CLOSED)
+    def _prepare(
+        self, base: Version, kept: list[str], rows: DataFrame, notes: Mapping[str, Any], split_by: Scope | None = None
+    ) -> Version:
+        return base.followed_by(kept + self._write_states(rows, split_by), rows.schema, notes)
+
+    def _write_states(self, rows: DataFrame, split_by: Scope | None) -> list[str]:
+        """In one pass, write a folder each of closed rows, of current rows, and of those outside a scope."""
+        current = F.lit(_CURRENT)
+        if split_by:
+            rows = mark_keys(rows, split_by.keys, self.keys, "_in_scope")
+            current = F.when(F.col("_in_scope"), _CURRENT).otherwise(split_by.aside_state)
+        state = F.when(F.col("flag"), current).otherwise(_CLOSED)
         with default_settings(self.spark, _UNSORTED_WRITE):
-            folders = self.write_partitions(rows.withColumn("_state", state), "_state")
-        return base.followed_by(kept + folders, rows.schema, notes)
+            return self.write_partitions(rows.withColumn("_state", state).drop("_in_scope"), "_state")
+
+
+def folders_aside(version: Version, scope: Scope | None) -> list[str]:
+    """The folders of current rows that were set aside for a scope, and so hold none of its keys."""
+    return [folder for folder in version.folders if scope and partition_value(folder) == scope.aside_state]
+
+
+def folders_in_scope(version: Version, scope: Scope | None) -> list[str]:
+    """The folders that may hold keys of a scope; without one, all."""
+    aside = folders_aside(version, scope)
+    return [folder for folder in version.folders if folder not in aside]
 
 
-def _folders(version: Version, state: str) -> list[str]:
-    return [folder for folder in version.folders if partition_value(folder) == state]
+def _folders(version: Version, state: str, scope: Scope | None = None) -> list[str]:
+    return [folder for folder in folders_in_scope(version, scope) if partition_value(folder).startswith(state)]
 
 
 def _runs(version: Version) -> dict[str, dict[str, Any]]:

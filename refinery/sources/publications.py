@@ -5,10 +5,11 @@ place. The ``*.parquet`` files in them hold exactly the table's rows. That file
 and checked, and earlier publications stay readable.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from refinery.errors import DataCheckError
 from refinery.functions.digests import fingerprint
@@ -36,7 +37,15 @@ def publish_copy(table: Table, place: str, day: date) -> DataFrame:
     notes = {"publish_date": str(day), "copies": dict(zip(source.folders, folders, strict=True))}
     if notes != version.notes:
         target.publish(version.followed_by(folders, table.read(source).schema, notes))
-    return spark.read.parquet(*target.paths()) if folders else target.read()
+    return read_copies(spark, place, source.folders)
+
+
+def read_copies(spark: SparkSession, place: str, folders: Sequence[str]) -> DataFrame:
+    """The part of the newest publication that stands for some of the table's folders, read from its files alone."""
+    target = Table(spark, place)
+    version = target.finished()
+    paths = [f"{place}/{version.notes['copies'][folder]}" for folder in folders]
+    return spark.read.parquet(*paths) if paths else target.scan(version, [])
 
 
 def _checked_copy(rows: DataFrame, target: Table) -> str:

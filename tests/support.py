@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -74,6 +74,21 @@ def assert_plain_parquet(table: Table) -> None:
     assert not re.search("Join|Exchange", rows._jdf.queryExecution().executedPlan().toString())
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    last = context.dagScheduler().nextStageId()
+    context.listenerBus().waitUntilEmpty()
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in _kept(spark, first, last))
+
+
+def _kept(spark: SparkSession, first: int, last: int) -> list[int]:
+    """The stages in a range that Spark still knows; in a long session it forgets those that it skipped."""
+    return [stage for stage in range(first, last) if spark.sparkContext.statusTracker().getStageInfo(stage)]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

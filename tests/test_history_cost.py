@@ -10,10 +10,14 @@ from refinery.operators import history, joins
 from refinery.operators.history import OPEN_END, apply_changes, detect_differences, open_versions
 from refinery.operators.joins import join_on, sift_keys
 from refinery.plans.deliveries import DeliveryLoader
+from refinery.plans.deliveries_sql import HISTORY_SCD2_DELIVERIES
 from refinery.plans.exports import history_publish
+from refinery.plans.exports_sql import HISTORY_PUBLISH
+from refinery.plans.history import open_history
 from refinery.plans.withdrawals import history_withdraw_delivery
+from refinery.sources.history_table import HistoryTable, Scope
 from tests.awkward import write_tables
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of, rows_read
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
 KEYS = 300
@@ -46,6 +50,25 @@ def few_updates(tmp_path):
     return write_tables(tmp_path, {"tip_raw": tips, "review_raw": reviews, "review_updates": updates})
 
 
+@pytest.fixture
+def odd_updates(tmp_path):
+    """Three small deliveries to a large history. Null ids, null times and repeats occur among them and beside them."""
+
+    def review(user, business, day):
+        sound = {"stars": 3.0, "useful": 0, "funny": 0, "cool": 0}
+        return sound | {"user_id": user, "business_id": business, "date": day and f"{day} 00:00:00"}
+
+    reviews = [review(str(n), "b", JAN) for n in range(10 * KEYS)]
+    reviews += 2 * [review(user, business, JAN) for user in (None, "", "0") for business in (None, "b", "c")]
+    reviews += [review("undated", business, None) for business in ("b", "c")]
+    pairs = 2 * [("0", "b"), (None, "b"), ("undated", "b"), ("new", "b"), ("0", None), (None, "unreviewed")]
+    updates = [review(*pair, day) | {"batch_date": day} for day in (date(2024, 1, 15), FEB, MAR) for pair in pairs]
+    updates += [review(user, "b", FEB) | {"batch_date": FEB} for user in ("1", "once")]
+    updates = [row | {"update_id": n} for n, row in enumerate(updates)]
+    tips = [{"business_id": business, "compliment_count": 0} for business in (None, "b", "c", "unreviewed")]
+    return write_tables(tmp_path, {"tip_raw": tips, "review_raw": reviews, "review_updates": updates})
+
+
 @pytest.mark.parametrize("words", [1, 1 << 20], ids=["crowded filter", "roomy filter"])
 def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "_FILTER_WORDS", words)
@@ -103,3 +126,24 @@ def test_publishing_after_each_delivery_joins_only_the_delivered_pairs(spark, fe
     sizes = history_publish(spark, few_updates).groupBy("publish_date").sum("num_rows")
     assert_rows(sizes, [(JAN, KEYS), (FEB, KEYS + 1), (MAR, KEYS + 2)])
     assert max(joined_rows) < KEYS / 10
+
+
+def test_publishing_does_not_read_undelivered_pairs_again_for_each_delivery(spark, odd_updates, tmp_path):
+    out_dir = tmp_path / "out"
+    # Six passes for the first load and five for its publication, but none for the three deliveries.
+    assert rows_read(spark, lambda: history_publish(spark, odd_updates, out_dir)) < 12 * 10 * KEYS
+    summaries = spark.read.parquet(f"{out_dir}/publication_summaries/*/data/*/rows")
+    assert_matches_sql(summaries, odd_updates, HISTORY_PUBLISH)
+    assert_matches_sql(open_history(spark, out_dir).read(), odd_updates, HISTORY_SCD2_DELIVERIES)
+
+
+def test_rows_set_aside_for_one_series_of_merges_take_part_in_any_other_merge(spark, tmp_path):
+    def changed(key):
+        return spark.range(key, key + 1).withColumn("change_type", F.lit("changed"))
+
+    table = HistoryTable(spark, tmp_path, ["id"])
+    table.start(spark.range(3), JAN, scope=Scope(changed(0)))
+    table.publish(table.prepare_merge(changed(1), FEB, scope=Scope(changed(1))))
+    closed = [(1, JAN, FEB, False), (2, JAN, MAR, False)]
+    current = [(key, day, OPEN_END, True) for key, day in enumerate((JAN, FEB, MAR))]
+    assert_rows(table.merge(changed(2), MAR), closed + current)

@@ -76,3 +76,8 @@ def test_a_history_and_its_copies_are_compact_unless_the_session_chose_a_codec(s
         publish_copy(history, str(tmp_path / "public"), DAY)
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {codec}
+
+
+def test_an_empty_publication_still_shows_its_columns(spark, empty_dir, tmp_path):
+    assert_rows(history_publish(spark, empty_dir, tmp_path), [])
+    assert duckdb.read_parquet(newest_files(tmp_path / "published")).shape == (0, 19)
