@@ -156,18 +156,29 @@ class KeyedTable(Table):
         version = self.finished()
         return self.scan(version, self._folders_of(rows, version))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace all saved rows of the keys in ``rows``, null matching null, by rewriting their buckets."""
+    def upsert(self, rows: DataFrame, combine: Sequence[Column] = (), **notes: Any) -> None:
+        """Replace all saved rows of the keys in ``rows``, null matching null, by rewriting their buckets.
+
+        ``combine`` gives an aggregate for each other column, under its name and of its type. A key then gets one row,
+        which combines its saved and its new rows.
+        """
+
+        def totals(parts: DataFrame) -> DataFrame:
+            return parts.groupBy(*self.keys).agg(*combine).select(*parts.columns)
+
         base = self.latest()
         if not base.number:
-            self.overwrite(rows)
+            self.overwrite(totals(rows) if combine else rows, **notes)
             return
         self.require_same_columns(base, rows.schema)
         rows = materialize(rows)
         touched = self._folders_of(rows, base)
-        others = join_on(self.scan(base, touched), rows.select(*self.keys), self.keys, "left_anti", match_nulls=True)
+        saved, offered = self.scan(base, touched), rows.select(*self.keys)
+        others = join_on(saved, offered, self.keys, "left_anti", match_nulls=True)
+        if combine:
+            rows = totals(join_on(saved, offered, self.keys, "left_semi", match_nulls=True).unionByName(rows))
         written = self._write_buckets(others.unionByName(rows), base.notes["buckets"])
-        self.publish(base.followed_by(sorted({*base.folders} - {*touched}) + written, rows.schema, base.notes))
+        self.publish(base.followed_by(sorted({*base.folders} - {*touched}) + written, rows.schema, base.notes | notes))
 
     def add_once(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's numbers, one row per key, to the saved totals, unless the table already contains the batch."""

@@ -38,15 +38,24 @@ def daily_checkins(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def keep_daily_checkins(raw_checkins: DataFrame, out_dir: str, trigger: Trigger = None) -> StreamingQuery:
-    """Keep the visits per business and UTC day current. Lists may span years and overlap; a visit counts once."""
+    """Keep the visits per business and UTC day current. Lists may span years and overlap; a visit counts once.
+
+    The saved table holds the running totals, so the stream keeps state only to recognise repeats.
+    """
     visits = combine_copies(readable_visits(raw_checkins)).distinct()
-    days = visits.groupBy("business_id", utc_day("checkin_date").alias("checkin_day"))
-    counts = days.agg(
-        F.count("*").alias("num_checkins"),
-        F.min("checkin_date").alias("first_checkin"),
-        F.max("checkin_date").alias("last_checkin"),
+    parts = visits.select(
+        "business_id",
+        utc_day("checkin_date").alias("checkin_day"),
+        F.lit(1).cast("bigint").alias("num_checkins"),
+        F.col("checkin_date").alias("first_checkin"),
+        F.col("checkin_date").alias("last_checkin"),
     )
-    return upsert_totals(counts, daily_checkins(raw_checkins.sparkSession, out_dir), trigger)
+    combine = [
+        F.sum("num_checkins").alias("num_checkins"),
+        F.min("first_checkin").alias("first_checkin"),
+        F.max("last_checkin").alias("last_checkin"),
+    ]
+    return upsert_totals(parts, daily_checkins(raw_checkins.sparkSession, out_dir), trigger, combine)
 
 
 def delivery_faults(spark: SparkSession, out_dir: str) -> KeyedTable:

@@ -6,10 +6,10 @@ get out of step. ``trigger`` holds the arguments of ``DataStreamWriter.trigger``
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from refinery.session import default_settings
@@ -52,9 +52,25 @@ def read_appended(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/rows")
 
 
-def upsert_totals(totals: DataFrame, table: KeyedTable, trigger: Trigger) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, by upserting only the groups that each batch changed."""
-    return for_each_batch(totals, lambda changed, _: table.upsert(changed), table.location, trigger)
+def upsert_totals(
+    totals: DataFrame, table: KeyedTable, trigger: Trigger, combine: Sequence[Column] = ()
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate, by upserting only the groups that each batch changed.
+
+    With ``combine``, the stream brings partial totals and needs no state for them. Those aggregates add each batch
+    to the saved totals, exactly once.
+    """
+
+    def save(changed: DataFrame, batch_id: int) -> None:
+        if not combine:
+            table.upsert(changed)
+        elif batch_id > table.latest().notes.get("batch_id", -1):
+            table.upsert(changed, combine, batch_id=batch_id)
+        else:
+            # A stream saves its state only if the batch is computed, also when it is handed over again.
+            changed.write.format("noop").mode("append").save()
+
+    return for_each_batch(totals, save, table.location, trigger)
 
 
 class BatchTable:

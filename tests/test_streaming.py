@@ -3,7 +3,7 @@
 import json
 import shutil
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -114,6 +114,22 @@ def test_daily_checkins(spark, awkward_dir, out_dir, feed):
     assert_rows(counts.daily_checkins(spark, out_dir).read(), expected)
 
 
+@pytest.mark.parametrize("opening", [None, "2020-05-01 12:00:00"], ids=["no visit at first", "a visit at first"])
+def test_daily_checkins_keep_state_only_for_repeats_and_a_replay_counts_once(spark, tmp_path, out_dir, feed, opening):
+    old, early, noon, late = datetime(1969, 12, 31, 23), *(datetime(2020, 5, 1, hour) for hour in (0, 12, 23))
+    # The lists, unreadable ones included, are made up for the test.
+    batches = [
+        [("b", opening), (None, f"{noon}"), ("--", f"{noon}")],
+        [("b", f"{late}, {late}"), ("b", f"{late}, {late}"), ("c", f"{noon}")],
+        [("b-", f"{early}, {noon}, {late}, {old}"), ("b", "2020-02-30 00:00:00, soon"), ("c", "")],
+    ]
+    lists = [{"business_id": key, "date": times} for turn in zip(*batches, strict=True) for key, times in turn]
+    feed(write_tables(tmp_path, {"checkin_raw": lists}), "checkin_raw", counts.keep_daily_checkins)
+    expected = [("b", old.date(), 1, old, old), ("b", noon.date(), 3, early, late), ("c", noon.date(), 1, noon, noon)]
+    assert_rows(counts.daily_checkins(spark, out_dir).read(), expected)
+    assert len(list(Path(out_dir).glob("streams/checkin_daily/progress/state/*"))) == 1
+
+
 def test_pair_summaries(spark, awkward_dir, out_dir, feed):
     first = read_input(spark, awkward_dir, "review_raw")
     feed(awkward_dir, "review_updates", partial(reviews.keep_pair_summaries, first))
