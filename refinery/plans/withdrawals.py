history_withdraw_delivery: keep the files of untouched pairs

Symptom: Taking one delivery back read the whole history three times and wrote it again, though most pairs have no delivered review.
Evidence: On 0.09 GB the withdrawal's write read 5.2 million rows and wrote 1.6 million, of which 1.45 million were unchanged rows that the load had already set aside.
Fix: The withdrawal keeps that folder unless it holds a version from the withdrawn day or later. Periods are still checked on the whole table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2071 -> 2098 s, shuffle 5.47 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 6.68 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 8195 -> 5560 s, shuffle 36.18 -> 36.22 GB, spill 0.00 -> 0.00 GB, read 56.74 -> 40.45 GB, longest task 63 -> 42 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1848 -> 1539 s, shuffle 4.93 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 6.31 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 207 -> 207 MB.

@@ -10,7 +10,7 @@ from refinery.operators.history import check_periods, replay_runs
 from refinery.plans.deliveries import DeliveryLoader, records_per_run
 from refinery.plans.history import FIRST_RUN_DATE, delivered_rows
 from refinery.plans.integration import PAIR
-from refinery.sources.history_table import HistoryTable
+from refinery.sources.history_table import HistoryTable, Scope
 from refinery.sources.inputs import Deliveries
 from refinery.sources.scratch import output_folder
 
@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 
 def withdraw_delivery(
-    history: HistoryTable, deliveries: Deliveries, day: date, data_dir: str | None = None
+    history: HistoryTable, deliveries: Deliveries, day: date, data_dir: str | None = None, scope: Scope | None = None
 ) -> DataFrame:
     """Make the history what it would be had the delivery of ``day`` never come, and return it as read back.
 
@@ -26,6 +26,9 @@ def withdraw_delivery(
     The table records the withdrawal along with the rows, so later loads leave the delivery out. A day without a
     delivery, or one already withdrawn, changes nothing. Only deliveries can be replayed: if another kind of
     run, such as a full export or a manual correction, has built on the delivery, this raises ``ValueError``.
+
+    With the ``scope`` of a loader of the same deliveries, the pairs that it set aside aren't wound back or rewritten.
+    Periods are checked on the whole table either way.
     """
     history.finished()
     deliveries = deliveries.without(history.withdrawn_dates())
@@ -45,7 +48,8 @@ def withdraw_delivery(
         rows = delivered_rows(history, deliveries.without([day]).not_before(min(later)), data_dir, min(runs))
         return replay_runs(current, rows.where(F.col("run_date") <= max(later)), PAIR, "latest_review_date")
 
-    prepared = history.prepare_withdrawal(day, replay, {run: {"delivered_rows": size} for run, size in later.items()})
+    later_runs = {run: {"delivered_rows": size} for run, size in later.items()}
+    prepared = history.prepare_withdrawal(day, replay, later_runs, scope)
     check_periods(history.read(prepared), PAIR)
     history.publish(prepared)
     logger.info("withdrew the delivery of %s and replayed %d later ones", day, len(later))
@@ -62,4 +66,4 @@ def history_withdraw_delivery(
     """Apply any pending deliveries, then take that of ``day`` back out of the saved history and keep the others."""
     loader = DeliveryLoader.open(spark, data_dir, output_folder(spark, out_dir), run_date)
     loader.catch_up()
-    return withdraw_delivery(loader.history, Deliveries.read(spark, data_dir), day, data_dir)
+    return withdraw_delivery(loader.history, Deliveries.read(spark, data_dir), day, data_dir, loader.scope)

@@ -117,16 +117,22 @@ class HistoryTable(Table):
         return self.read(self.publish(self.prepare_merge(changes, run_date, reopen=reopen, **facts)))
 
     def prepare_withdrawal(
-        self, day: date, replay: Callable[[DataFrame], DataFrame], later_runs: Mapping[date, dict[str, Any]]
+        self,
+        day: date,
+        replay: Callable[[DataFrame], DataFrame],
+        later_runs: Mapping[date, dict[str, Any]],
+        scope: Scope | None = None,
     ) -> Version:
         """Write, without showing it, the history with the runs from ``day`` on undone and ``later_runs`` instead.
 
         ``replay`` applies those to the rows that were current on the eve of the day. Folders of rows that closed
-        before it are kept as they are; Parquet statistics tell which, so their rows aren't read.
+        before it are kept as they are, and so are those set aside for ``scope`` if all their rows started before it.
+        Parquet statistics tell which, so their rows aren't read.
         """
         base = self.finished()
-        affected = F.col("end_date") >= day
+        affected, undone = F.col("end_date") >= day, F.col("start_date") >= day
         kept = [folder for folder in _folders(base, _CLOSED) if self.scan(base, [folder]).where(affected).isEmpty()]
+        kept += [folder for folder in folders_aside(base, scope) if self.scan(base, [folder]).where(undone).isEmpty()]
         others = self.scan(base, [folder for folder in base.folders if folder not in kept])
         replayed = replay(as_recorded_on(others.where(affected), day - timedelta(days=1)))
         runs = {run_date: facts for run_date, facts in _runs(base).items() if run_date < str(day)}

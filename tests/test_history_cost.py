@@ -15,6 +15,7 @@ from refinery.plans.exports import history_publish
 from refinery.plans.exports_sql import HISTORY_PUBLISH
 from refinery.plans.history import open_history
 from refinery.plans.withdrawals import history_withdraw_delivery
+from refinery.plans.withdrawals_sql import history_without
 from refinery.sources.history_table import HistoryTable, Scope
 from tests.awkward import write_tables
 from tests.support import assert_matches_sql, assert_rows, rows_of, rows_read
@@ -147,3 +148,20 @@ def test_rows_set_aside_for_one_series_of_merges_take_part_in_any_other_merge(sp
     closed = [(1, JAN, FEB, False), (2, JAN, MAR, False)]
     current = [(key, day, OPEN_END, True) for key, day in enumerate((JAN, FEB, MAR))]
     assert_rows(table.merge(changed(2), MAR), closed + current)
+
+
+def test_a_withdrawal_reads_undelivered_pairs_only_to_check_their_periods(spark, odd_updates, tmp_path):
+    out_dir = tmp_path / "out"
+    # Six passes for the first load, one over the baseline for the replay, and one for the periods.
+    assert rows_read(spark, lambda: history_withdraw_delivery(spark, odd_updates, out_dir, day=FEB)) < 9 * 10 * KEYS
+    assert_matches_sql(open_history(spark, out_dir).read(), odd_updates, history_without(str(FEB)))
+
+
+def test_a_withdrawal_undoes_versions_that_were_set_aside_afterwards(spark, tmp_path):
+    table, scope = HistoryTable(spark, tmp_path, ["id"]), Scope(spark.range(1))
+    changes = spark.range(2).withColumn("change_type", F.lit("changed"))
+    table.start(spark.range(3), JAN)
+    table.merge(changes.where("id = 1"), FEB)
+    table.publish(table.prepare_merge(changes.where("id = 0"), MAR, scope=scope))
+    wound_back = table.prepare_withdrawal(FEB, lambda current: current, {}, scope)
+    assert_rows(table.read(wound_back), [(key, JAN, OPEN_END, True) for key in range(3)])
